@@ -1,0 +1,7 @@
+SELECT high_school, avg(aid_offered) FILTER (residency = 'In-State') AS "In-State",
+       avg(aid_offered) FILTER (residency = 'Out-of-State') AS "Out-of-State",
+       avg(aid_offered) FILTER (residency = 'International') AS "International"
+FROM applications
+WHERE high_school IS NOT NULL AND NOT isnan(aid_offered)
+  AND residency IN ('In-State', 'Out-of-State', 'International')
+GROUP BY high_school

@@ -1,0 +1,5 @@
+SELECT field, max(n) FILTER (origin = 'aid_office') AS aid_office,
+       max(n) FILTER (origin = 'warehouse') AS warehouse
+FROM (SELECT origin, count(COLUMNS(* EXCLUDE (origin))) FROM aid_records GROUP BY origin)
+UNPIVOT (n FOR field IN (student_id, aid_year, item_type, amount, posted_at))
+GROUP BY field

@@ -1,0 +1,5 @@
+SELECT major, count(*) FILTER (gender = 'F') AS "F", count(*) FILTER (gender = 'M') AS "M",
+       count(*) FILTER (gender = 'X') AS "X", count(*) FILTER (gender = 'U') AS "U"
+FROM completions
+WHERE major IS NOT NULL AND gender IS NOT NULL
+GROUP BY major

@@ -1,0 +1,13 @@
+WITH majors AS (
+    SELECT student_id, completion_term, degree_level, major, min(row_id) AS first_row
+    FROM completions
+    WHERE student_id IS NOT NULL
+    GROUP BY ALL
+), degrees AS (
+    SELECT student_id, completion_term, degree_level, min(first_row) AS row_id,
+           coalesce(list(major ORDER BY first_row) FILTER (major IS NOT NULL), []) AS listed
+    FROM majors
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (listed), listed[1] AS "major 1", listed[2] AS "major 2", listed[3:] AS "major more"
+FROM degrees

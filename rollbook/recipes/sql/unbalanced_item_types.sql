@@ -1,0 +1,14 @@
+WITH signed AS (
+    SELECT item_type, aid_year, if(origin = 'warehouse', -amount, amount) AS amount
+    FROM aid_records
+    WHERE aid_year BETWEEN 2021 AND 2025
+)
+SELECT item_type,
+       (sum(amount) FILTER (aid_year = 2021))::DECIMAL(22, 2) AS "2021",
+       (sum(amount) FILTER (aid_year = 2022))::DECIMAL(22, 2) AS "2022",
+       (sum(amount) FILTER (aid_year = 2023))::DECIMAL(22, 2) AS "2023",
+       (sum(amount) FILTER (aid_year = 2024))::DECIMAL(22, 2) AS "2024",
+       (sum(amount) FILTER (aid_year = 2025))::DECIMAL(22, 2) AS "2025"
+FROM signed
+GROUP BY item_type
+HAVING sum(amount) <> 0

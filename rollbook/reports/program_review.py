@@ -40,6 +40,12 @@ def expected_categories() -> Column:
     return F.when(doctoral, F.lit([*usual, *codes.DOCTORAL_CATEGORIES])).otherwise(F.lit(usual))
 
 
+def expected_extracts(files: DataFrame) -> DataFrame:
+    """A row for each extract that is expected in a folder that holds any."""
+    folders = located(files).select(*PATH_PARTS[:-1]).distinct()
+    return folders.withColumn("category", F.explode(expected_categories()))
+
+
 def review_pack(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The figures of all expected extracts, and a blank row for each that is missing or broken.
 
@@ -54,9 +60,7 @@ def review_pack(files: DataFrame, rows: DataFrame) -> DataFrame:
         F.when(is_number, round_half_even(to_numeric("content"))).alias("number_value"),
         F.when(~is_number, F.col("content")).alias("text_value"),
     )
-    folders = located(files).select(*PATH_PARTS[:-1]).distinct()
-    expected = folders.withColumn("category", F.explode(expected_categories()))
-    missing = join_anti(expected, located(rows.where(F.isnull("error"))), PATH_PARTS)
+    missing = join_anti(expected_extracts(files), located(rows.where(F.isnull("error"))), PATH_PARTS)
     category_no = F.array_position(expected_categories(), F.col("category")).cast("int")
     return (
         figures.unionByName(missing, allowMissingColumns=True)

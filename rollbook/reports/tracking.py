@@ -21,7 +21,7 @@ RETURN_FIELDS = {
 }
 
 
-def tracking_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
     """The records of all returns as text, with their known fields and whether `well_formed`."""
     records = csv_records(drive_files(spark, data_dir, "tracking/", ".csv", folder))
     return records.select("*", is_well_formed().alias("well_formed"), *named_fields(RETURN_FIELDS))
@@ -47,7 +47,7 @@ def csv_folder_stack(
 
     Delivers the number of records in each file.
     """
-    records = tracking_records(spark, data_dir, folder)
+    records = _records(spark, data_dir, folder)
     counts = records.groupBy("file_path", "error").agg(F.count("record_no").alias("n_records"))
     Outputs(spark, output_dir, "csv_folder_stack").csv("file_counts", counts)
     return records.where(F.isnotnull("record_no")).select(
@@ -68,7 +68,7 @@ def tracking_file_unduplication(
 
     Delivers the list as CSV, and sets ragged records and unreadable files aside.
     """
-    records = tracking_records(spark, data_dir, folder)
+    records = _records(spark, data_dir, folder)
     listing = distinct_rows(records.where("well_formed").select(*RETURN_FIELDS.values()), "copies")
     reason = F.coalesce("error", F.when(~F.col("well_formed"), "ragged record")).alias("reason")
     refused = records.select("file_path", "record_no", reason, "fields").dropna(subset="reason")
@@ -81,5 +81,5 @@ def applicant_destinations(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
     """Count per college the offered and the denied applicants who ended up there."""
-    records = tracking_records(spark, data_dir, folder)
+    records = _records(spark, data_dir, folder)
     return destinations(records, read_table(spark, data_dir, "applications"))

@@ -29,7 +29,7 @@ def null_if_empty(col: ColumnLike) -> Column:
 
 def is_filled(col: ColumnLike) -> Column:
     """True if the text is neither null, empty nor all white space."""
-    return holds(strip(col) != "")
+    return holds(column(col).rlike(r"(?U)\S"))
 
 
 def normalize_text(col: ColumnLike, replacements: Mapping[str, str] | None = None) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ TRAITS = (
     "science_scholar_flag",
 )
 FIGURES = ("aid", "log_aid", "aid_unknown", "percentile", "percentile_unknown")
-FEATURE_SLOTS = 1024
+TRAIT_SLOTS = 256
 MAX_AID = 200_000
 
 
@@ -65,11 +65,12 @@ def fit_yield_model(labelled: DataFrame) -> PipelineModel:
     if enrolled in (0, cases):
         share = (enrolled + 1) / (cases + 2)
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {share}D AS probability FROM __THIS__")])
-    features = FeatureHasher(inputCols=[*TRAITS, *FIGURES], outputCol="features", numFeatures=FEATURE_SLOTS)
+    traits = FeatureHasher(inputCols=list(TRAITS), outputCol="traits", numFeatures=TRAIT_SLOTS)
+    features = VectorAssembler(inputCols=["traits", *FIGURES], outputCol="features")
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=1e-3, tol=1e-2, maxIter=10, predictionCol="probability"
     )
-    return Pipeline(stages=[features, regression]).fit(labelled)
+    return Pipeline(stages=[traits, features, regression]).fit(labelled)
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def dedupe_by_position(
     rest = [name for name in df.columns if name not in keys]
     if not rest:
         return df.distinct()
-    if has_one_direction(order):
+    if has_one_direction(order) and not any("map<" in kind for _, kind in df.dtypes):
         row = F.expr(f"struct({', '.join(map(quoted, rest))})")
         best = df.groupBy(*columns(keys)).agg(first_by(row, order).alias("_best"))
         paths = [quoted(name) if name in keys else f"_best.{quoted(name)}" for name in df.columns]
@@ -71,9 +71,9 @@ def flag_variants(
     `order_by` names a unique column. The verdicts are joined back on it, which cannot be skewed.
     """
     keys = columns_except(df, [*ignore, order_by, out])
-    firsts = df.groupBy(*columns(keys)).agg(
-        first_by(order_by, sort_keys(sort, order_by)).alias(order_by)
-    )
+    order = sort_keys(sort)
+    first = first_by(order_by, [*order, order_by]) if order else F.min(column(order_by))
+    firsts = df.groupBy(*columns(keys)).agg(first.alias(order_by))
     firsts = firsts.select(column(order_by), F.lit(True).alias("_is_first"))
     unchanged = column(out) if out in df.columns else None
     return (

@@ -1,4 +1,4 @@
-"""Following links between records. Edges are tables with the columns `source` and `target`."""
+"""Following links between records."""
 
 from __future__ import annotations
 
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from rollbook.operators.equijoin import equijoin
 from rollbook.plans import pin
 
-_MAX_LEVELS_APART = 32
+_STEPS_PER_PIN = 4
+_MAX_TABLES_APART = 32
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """The lowest node `root` of each group of linked nodes, for every other `node` in it.
 
+    `edges` has the columns `source` and `target`; their direction does not matter.
+
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). A chain shrinks by about half with each pass, and a node's
     neighbours are only ever aggregated or joined, never gathered in a list.
@@ -30,23 +33,44 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     return links
 
 
-def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The fewest steps `depth` from any starting `node` to each node that can be reached."""
-    frontier = pin(starts.select("node").distinct())
-    levels = [frontier.withColumn("depth", F.lit(0))]
-    depth = 0
-    while not frontier.isEmpty():
-        depth += 1
-        # Edges into reached nodes are dropped for good, so each step reads less than the last.
-        ahead = equijoin(edges, frontier, "target", "node", "left_anti")
-        marked = frontier.withColumn("taken", F.lit(True))
-        step = pin(equijoin(ahead, marked, "source", "node", "left"))
-        edges = step.where("taken IS NULL").drop("taken")
-        frontier = pin(step.where("taken").selectExpr("target AS node").distinct())
-        levels.append(frontier.withColumn("depth", F.lit(depth)))
-        if len(levels) > _MAX_LEVELS_APART:
-            levels = [pin(_stacked(levels).repartition("node"))]
-    return _stacked(levels)
+def shortest_depths(nodes: DataFrame) -> DataFrame:
+    """The fewest steps `depth` from a starting node to each `node`; null if there is no way.
+
+    `nodes` has a row per `node` with the list of its `targets` and whether it `is_start`. A node
+    that is reached but has no row of its own is in the result too, and is not `listed`.
+    """
+    state = nodes.selectExpr("node", "targets", "if(is_start, 0, null) AS depth", "true AS listed")
+    finished = []
+    while True:
+        for _ in range(_STEPS_PER_PIN):
+            state = _one_step_further(state)
+        state = pin(state)
+        if state.where("depth IS NOT NULL AND targets IS NOT NULL").isEmpty():
+            break
+        # Nodes whose links were followed take no further part, so each pass is smaller.
+        finished.append(state.where("targets IS NULL"))
+        state = state.where("targets IS NOT NULL")
+        if len(finished) > _MAX_TABLES_APART:
+            finished = [pin(_merged_by_node(_stacked(finished)))]
+    return _merged_by_node(_stacked([*finished, state])).drop("targets")
+
+
+def _one_step_further(state: DataFrame) -> DataFrame:
+    followed = F.when(F.isnotnull("depth"), F.array_compact("targets"))
+    visits = F.coalesce(F.array_prepend(followed, F.col("node")), F.array("node"))
+    reached = state.select("*", F.posexplode(visits).alias("place", "visited")).selectExpr(
+        "visited AS node",
+        "if(depth IS NULL, targets, null) AS targets",
+        "depth + if(place = 0, 0, 1) AS depth",
+        "listed AND place = 0 AS listed",
+    )
+    return _merged_by_node(reached)
+
+
+def _merged_by_node(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("node").agg(
+        F.max("targets").alias("targets"), F.min("depth").alias("depth"), F.max("listed").alias("listed")
+    )
 
 
 def _stacked(tables: list[DataFrame]) -> DataFrame:

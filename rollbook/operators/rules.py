@@ -8,15 +8,18 @@ What is shuffled is thus a few integers per person, however many rules they meet
 
 from __future__ import annotations
 
+import struct
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.names import column, quoted
+from rollbook.operators.counts import value_counts
 from rollbook.operators.equijoin import equijoin
 from rollbook.plans import collect_bounded, literal_table
 
@@ -28,32 +31,35 @@ _Rule = tuple[frozenset | None, ...]
 
 
 def count_by_rules(
-    facts: DataFrame, rules: DataFrame, id_col: str | None = None, out: str = "headcount"
+    facts: DataFrame,
+    rules: DataFrame,
+    id_col: str | None = None,
+    out: str = "headcount",
+    rows_out: str | None = None,
 ) -> DataFrame:
     """Add to each rule the number of distinct non-null ids, or else rows, that meet it.
 
     `rules` has a row per rule. Each of its list columns that is named like a column of `facts`
     holds the values allowed there: a null item allows null, and a null list allows anything.
+    `rows_out` adds the number of rows as well.
     """
-    dimensions = [
-        name for name, kind in rules.dtypes if kind.startswith("array") and name in facts.columns
-    ]
+    dimensions = [name for name, kind in rules.dtypes if kind.startswith("array") and name in facts.columns]
     numbers: dict[_Rule, int] = {}
     numbered = [
         (*row, numbers.setdefault(_conditions(row, dimensions), len(numbers)))
         for row in collect_bounded(rules, "the rule table")
     ]
-    schema = StructType(list(rules.schema)).add("_rule", "integer")
-    table = literal_table(facts.sparkSession, numbered, schema)
+    table = literal_table(facts.sparkSession, numbered, StructType(list(rules.schema)).add("_rule", "integer"))
+    measures = {out: id_col, **({rows_out: None} if rows_out else {})}
     distinct = list(numbers)
     passes = [
-        _count(facts, dimensions, distinct[first : first + RULES_PER_PASS], first, id_col)
-        for first in range(0, len(distinct), RULES_PER_PASS)
+        _count(facts, dimensions, distinct[first : first + RULES_PER_PASS], first, list(measures.values()))
+        for first in range(0, len(distinct) or 1, RULES_PER_PASS)
     ]
-    if not passes:
-        return rules.withColumn(out, F.lit(0).cast("long"))
-    counted = table.join(reduce(lambda a, b: a.union(b), passes), "_rule", "left")
-    return counted.withColumn(out, F.zeroifnull("_n")).drop("_rule", "_n")
+    sums = [F.sum(F.when(F.col("measure") == n, F.col("n"))).alias(name) for n, name in enumerate(measures)]
+    counts = reduce(lambda a, b: a.union(b), passes).groupBy("_rule").agg(*sums)
+    counted = table.join(F.broadcast(counts), "_rule", "left").drop("_rule")  # one row per rule
+    return counted.withColumns({name: F.zeroifnull(column(name)) for name in measures})
 
 
 def _conditions(row: Row, dimensions: Sequence[str]) -> _Rule:
@@ -65,49 +71,64 @@ def _count(
     dimensions: Sequence[str],
     rules: Sequence[_Rule],
     first_rule: int,
-    id_col: str | None,
+    id_cols: Sequence[str | None],
 ) -> DataFrame:
-    words = [f"_met_{n}" for n in range(-(-len(rules) // _WORD_BITS))]
-    met = facts.selectExpr("*", *(f"-1L AS {word}" for word in words))
-    for place, name in enumerate(dimensions):
-        met = _narrowed(met, name, [rule[place] for rule in rules], words)
-    if id_col:
-        people = met.where(column(id_col).isNotNull()).groupBy(column(id_col))
-        met = people.agg(*(F.expr(f"bit_or({word}) AS {word}") for word in words))
-    bit_sums = ", ".join(f"sum(shiftright(bits, {bit}) & 1)" for bit in range(_WORD_BITS))
+    """The count `n` per `_rule` and `measure`, which is a place in `id_cols`."""
+    n_words = len(rules) // _WORD_BITS + 1
+    allowed = {name: [rule[place] for rule in rules] for place, name in enumerate(dimensions)}
+    lookups = [_Lookup(facts, name, lists, n_words) for name, lists in allowed.items()]
+    words = [
+        " & ".join(["-1L", *(f"_bits_{place}[{word}]" for place in range(len(lookups)))])
+        for word in range(n_words)
+    ]
+
+    def patterns(measure: int, id_col: str | None) -> DataFrame:
+        """Each pattern of rules `met`, with the number `n` of people or rows that show it."""
+        rows = facts.where(column(id_col).isNotNull()) if id_col else value_counts(facts, dimensions, out="_n")
+        for place, lookup in enumerate(lookups):
+            rows = lookup.attach(rows, f"_bits_{place}")
+        if id_col:
+            any_row = F.expr(f"array({', '.join(f'bit_or({word})' for word in words)}) AS met")
+            met = value_counts(rows.groupBy(column(id_col)).agg(any_row), "met")
+        else:
+            met = rows.selectExpr(f"array({', '.join(words)}) AS met", "_n AS n")
+        return met.withColumn("measure", F.lit(measure))
+
+    bit_sums = ", ".join(f"sum(n * (shiftright(bits, {bit}) & 1))" for bit in range(_WORD_BITS))
     return (
-        met.selectExpr(f"posexplode(array({', '.join(words)})) AS (word, bits)")
+        reduce(lambda a, b: a.union(b), starmap(patterns, enumerate(id_cols)))
+        .selectExpr("measure", "n", "posexplode(met) AS (word, bits)")
         .where("bits != 0")
-        .groupBy("word")
+        .groupBy("measure", "word")
         .agg(F.expr(f"array({bit_sums}) AS counts"))
-        .selectExpr("word", "posexplode(counts) AS (bit, _n)")
-        .selectExpr(f"{first_rule} + word * {_WORD_BITS} + bit AS _rule", "_n")
+        .selectExpr("measure", "word", "posexplode(counts) AS (bit, n)")
+        .selectExpr("measure", f"{first_rule} + word * {_WORD_BITS} + bit AS _rule", "n")
+        .where(F.col("_rule") < first_rule + len(rules))
     )
 
 
-def _narrowed(
-    met: DataFrame, name: str, allowed: Sequence[frozenset | None], words: Sequence[str]
-) -> DataFrame:
-    """Clear in each row the bits of the rules that do not allow its value in one column."""
-    if all(values is None for values in allowed):
-        return met
-    indifferent = sum(1 << rule for rule, values in enumerate(allowed) if values is None)
-    by_value = defaultdict(lambda: indifferent)
-    for rule, values in enumerate(allowed):
-        for value in values or ():
-            by_value[value] |= 1 << rule
-    schema = f"{quoted(name)} {dict(met.dtypes)[name]}" + "".join(f", {w}_ok long" for w in words)
-    rows = ([value, *_as_words(bits, len(words))] for value, bits in by_value.items())
-    joined = equijoin(met, literal_table(met.sparkSession, rows, schema), name, how="left")
-    return joined.selectExpr(
-        *(quoted(other) for other in met.columns if other not in words),
-        *(
-            f"{word} & coalesce({word}_ok, {otherwise}L) AS {word}"
-            for word, otherwise in zip(words, _as_words(indifferent, len(words)))
-        ),
-    )
+class _Lookup:
+    """For one column: the bits of the rules that allow each of its values."""
+
+    def __init__(self, facts: DataFrame, name: str, allowed: Sequence[frozenset | None], n_words: int):
+        indifferent = sum(1 << rule for rule, values in enumerate(allowed) if values is None)
+        by_value = defaultdict(lambda: indifferent)
+        for rule, values in enumerate(allowed):
+            for value in values or ():
+                by_value[value] |= 1 << rule
+        self.name = name
+        self.unlisted = ", ".join(f"{word}L" for word in _as_words(indifferent, n_words))
+        self.table = literal_table(
+            facts.sparkSession,
+            ((value, _as_words(bits, n_words)) for value, bits in by_value.items()),
+            f"{quoted(name)} {dict(facts.dtypes)[name]}, _bits array<long>",
+        )
+
+    def attach(self, rows: DataFrame, out: str) -> DataFrame:
+        """Add the bits of each row's value."""
+        joined = equijoin(rows, self.table, self.name, how="left")
+        return joined.selectExpr("* EXCEPT (_bits)", f"coalesce(_bits, array({self.unlisted})) AS {out}")
 
 
-def _as_words(bits: int, count: int) -> list[int]:
-    data = bits.to_bytes(count * 8, "little")
-    return [int.from_bytes(data[n * 8 : n * 8 + 8], "little", signed=True) for n in range(count)]
+def _as_words(bits: int, count: int) -> tuple[int, ...]:
+    return struct.unpack(f"<{count}q", bits.to_bytes(count * 8, "little"))

@@ -64,7 +64,10 @@ def has_one_direction(order_by: Order) -> bool:
 
 
 def first_by(value: ColumnLike, order_by: Order) -> Column:
-    """An aggregate: `value` in the group's first row. All keys must run in one direction."""
+    """An aggregate: `value` in the group's first row. All keys must run in one direction.
+
+    The value itself settles any tie, so the result never depends on how rows are partitioned.
+    """
     keys = sort_keys(order_by)
     if not has_one_direction(keys):
         raise ValueError("first_by needs sort keys that all ascend or all descend")
@@ -74,5 +77,5 @@ def first_by(value: ColumnLike, order_by: Order) -> Column:
         if key.nulls_first == key.descending:
             fields.append(key.value.isNull())
         fields.append(key.value)
-    pick = F.max_by if keys[0].descending else F.min_by
-    return pick(column(value), F.struct(*fields))
+    pick = F.max if keys[0].descending else F.min
+    return pick(F.struct(*fields, column(value).alias("_value")))["_value"]

@@ -1,6 +1,6 @@
 """Shaping how a job runs: reuse of results, checked size bounds and parallelism."""
 
-from rollbook.plans.bounds import TooManyRowsError, collect_bounded, domain_of, literal_table
+from rollbook.plans.bounds import TooManyRowsError, collect_bounded, domain_of, literal_table, measured
 from rollbook.plans.parallel import run_together, spread
 from rollbook.plans.workspace import cached, pin, scratch_folder
 
@@ -10,6 +10,7 @@ __all__ = [
     "collect_bounded",
     "domain_of",
     "literal_table",
+    "measured",
     "pin",
     "run_together",
     "scratch_folder",

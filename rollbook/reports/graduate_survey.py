@@ -120,7 +120,7 @@ def answer_questions(rules: DataFrame, students: DataFrame) -> DataFrame:
     }
     tests = stack_tables(variants, "variant").select("entry_id", "variant", *conditions, "country", "offer_flag")
     facts = pin(as_facts(students).select("student_id", *conditions, "country", "offer_flag"))
-    counted = count_by_rules(facts, count_by_rules(facts, tests, "student_id", "people"), out="rows")
+    counted = count_by_rules(facts, tests, "student_id", out="people", rows_out="rows")
     counts = counted.groupBy("entry_id").agg(
         F.map_from_entries(F.collect_list(F.struct("variant", F.struct("people", "rows")))).alias("n")
     )

@@ -146,12 +146,9 @@ def portal_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portal_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a download: how many steps each page is from an index, and which were never saved."""
-    pages = pin(page_addresses(spread(read_table(spark, data_dir, "portal_pages")), TABLE_PAGE))
-    edges = pages.selectExpr("url AS source", "explode(addresses) AS target")
-    starts = pages.where(F.col("url").contains(INDEX_PAGE)).selectExpr("url AS node")
-    depths = shortest_depths(edges, starts).withColumnRenamed("node", "url")
-    saved = pages.select("url", F.lit(True).alias("saved"))
-    return depths.join(saved, "url", "full").fillna(False, "saved")
+    pages = page_addresses(spread(read_table(spark, data_dir, "portal_pages")), TABLE_PAGE)
+    nodes = pages.toDF("node", "targets").withColumn("is_start", F.col("node").contains(INDEX_PAGE))
+    return shortest_depths(nodes).toDF("url", "depth", "saved")
 
 
 def error_catalog(
@@ -168,7 +165,8 @@ def error_catalog(
     crosswalk = roster_list(read_table(spark, data_dir, "rosters"), "crosswalk")
     links = pin(error_links(pages, as_written=True))
     unknown = join_anti(links, codes, "error_code", "code", match_nulls=False)
-    followed = pin(follow_links(join_anti(links, unknown, "index_url"), spread(pages), codes))
+    details = pages.where(F.col("url").contains(DETAIL_LINK))
+    followed = pin(follow_links(join_anti(links, unknown, "index_url"), details, codes))
     out = Outputs(spark, output_dir, "error_catalog")
     with cached(extract_html_table(spread(pages), keep_empty=True)) as tables:
         catalog = pin(catalog_rows(followed, tables, crosswalk))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rollbook.functions import extract_pattern, flag, total
 from rollbook.functions.logic import first_case
 from rollbook.functions.text import text_after
-from rollbook.operators import filter_in, join_crosswalk, join_inner, with_constants
-from rollbook.plans import pin
+from rollbook.operators import filter_in, join_crosswalk, with_constants
+from rollbook.plans import measured, pin
 from rollbook.sources import lookup_list, read_table
 from rollbook.storage import Outputs
 
@@ -51,61 +51,73 @@ def decode_headers(headers: DataFrame, subjects: Sequence[str], years: Sequence[
     return filter_in(decoded, "report_year", years).dropna(subset=[*TABLE_KEY, "label"])
 
 
-def market_columns(cells: DataFrame, subjects: Sequence[str], years: Sequence[int]) -> DataFrame:
-    """The labels that are not empty nationwide, with their total `amount` and their `headers`.
+def market_layouts(cells: DataFrame, subjects: Sequence[str], years: Sequence[int]) -> DataFrame:
+    """One row per table, whose `layout` lists the labels that are not empty nationwide.
 
-    Cells are summed first, so each header is decoded once rather than once per institution.
+    Each label comes with its total `amount` and the `headers` it stands for. Cells are summed
+    first, so a header is decoded once rather than once per institution.
     """
-    sums = cells.groupBy("header").agg(total("content").alias("amount"))
-    return (
-        decode_headers(pin(sums), subjects, years)
+    sums = pin(cells.groupBy("header").agg(total("content").alias("amount")))
+    return measured(
+        decode_headers(sums, subjects, years)
         .groupBy(*TABLE_KEY, "label")
         .agg(F.sum("amount").alias("amount"), F.collect_list("header").alias("headers"))
         .where("amount != 0")
+        .groupBy(*TABLE_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("label", "amount", "headers"))).alias("layout"))
+        .withColumn("table_id", F.monotonically_increasing_id())
     )
 
 
-def market_rows(cells: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per table, the institutions that have something in it, with their `cells` there."""
-    kept = labels.select(*TABLE_KEY, "label", F.explode("headers").alias("header"))
-    cell = F.struct("label", F.col("content").alias("amount"))
+def market_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per table, the institutions that have something in it, with their `cells` and `amounts`."""
+    slots = layouts.select("table_id", F.posexplode("layout.headers").alias("slot", "headers"))
+    slot, content = F.col("slot"), F.col("content")
+    width = layouts.agg(F.max(F.size("layout"))).first()[0] or 1
     return (
-        join_inner(cells, kept, "header")
-        .groupBy(*TABLE_KEY, "unit_id", "institution_name")  # part of one row of the panel
-        .agg(F.collect_list(cell).alias("cells"), total("content").alias("row_total"))
+        cells.join(slots.select("table_id", slot, F.explode("headers").alias("header")), "header")
+        .groupBy("unit_id", "table_id", "institution_name")  # part of one row of the panel
+        .agg(
+            F.collect_list(F.struct(slot, content.alias("amount"))).alias("cells"),
+            F.array(*(F.sum(F.when(slot == n, content)) for n in range(width))).alias("amounts"),
+            F.sum(content).alias("row_total"),
+        )
         .where("row_total != 0")
-        .drop("row_total")
     )
 
 
-def market_sheet_lines(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def market_sheet_lines(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """The wide tables line by line: header, totals, institutions and totals again."""
-    layouts = labels.groupBy(*TABLE_KEY).agg(
-        F.sort_array(F.collect_list(F.struct("label", "amount"))).alias("layout")
-    )
-
-    def line(part: int, lead: Column, texts: Column) -> Column:
-        cells = F.concat(F.array(lead), texts.cast("array<string>"))
-        return F.struct(F.lit(part).alias("part"), cells.alias("cells"))
 
-    def amount_under(label: Column) -> Column:
-        matches = F.filter("cells", lambda cell: (cell["label"] == label) & F.isnotnull(cell["amount"]))
-        nothing = F.lit(None).cast("long")
-        return F.aggregate(matches, nothing, lambda so_far, cell: F.zeroifnull(so_far) + cell["amount"])
+    def line(part: int, lead: Column, values: str) -> Column:
+        texts = F.slice(values, 1, F.size("layout")).cast("array<string>")
+        return F.struct(F.lit(part).alias("part"), F.array_prepend(texts, lead).alias("cells"))
 
     frame = F.array(
-        line(0, F.lit("Institution Name"), F.col("layout.label")),
-        line(1, F.lit(TOTAL_LABEL), F.col("layout.amount")),
-        line(3, F.lit(TOTAL_LABEL), F.col("layout.amount")),
+        line(0, F.lit("Institution Name"), "layout.label"),
+        line(1, F.lit(TOTAL_LABEL), "layout.amount"),
+        line(3, F.lit(TOTAL_LABEL), "layout.amount"),
     )
-    body = F.array(line(2, F.col("institution_name"), F.transform("layout.label", amount_under)))
     return (
-        join_inner(rows, layouts, TABLE_KEY)
-        .select(*TABLE_KEY, "unit_id", F.inline(body))
+        rows.join(layouts, "table_id")
+        .select(*TABLE_KEY, "unit_id", line(2, F.col("institution_name"), "amounts").alias("line"))
+        .select(*TABLE_KEY, "unit_id", "line.*")
         .unionByName(layouts.select(*TABLE_KEY, F.inline(frame)), allowMissingColumns=True)
     )
 
 
+def market_cells(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The tables in long form: a row per cell, and one per label for its total."""
+    label = F.col("layout")[F.col("slot")]["label"].alias("label")
+    totals = layouts.select(*TABLE_KEY, F.lit(TOTAL_LABEL).alias("institution_name"), F.inline("layout"))
+    return (
+        rows.join(layouts, "table_id")
+        .select("*", F.inline("cells"))
+        .select(*TABLE_KEY, label, "unit_id", "institution_name", "amount")
+        .unionByName(totals.drop("headers"), allowMissingColumns=True)
+    )
+
+
 def credential_report(
     programs: DataFrame, accreditors: DataFrame, licensure: DataFrame, campus_state: str
 ) -> DataFrame:
@@ -139,16 +151,11 @@ def program_market_tables(
     """
     panel = read_table(spark, data_dir, "institution_panel")
     cells = panel.select("unit_id", "institution_name", F.inline("program_cells"))
-    labels = pin(market_columns(cells, subjects, years))
-    rows = pin(market_rows(cells, labels))
+    layouts = market_layouts(cells, subjects, years)
+    rows = pin(market_rows(cells, layouts))
     out = Outputs(spark, output_dir, "program_market_tables")
-    out.sheets("tables", market_sheet_lines(rows, labels), TABLE_KEY, ["part", "unit_id"])
-    totals = labels.withColumn("institution_name", F.lit(TOTAL_LABEL))
-    return (
-        rows.select("*", F.inline("cells"))
-        .unionByName(totals, allowMissingColumns=True)
-        .select(*TABLE_KEY, "label", "unit_id", "institution_name", "amount")
-    )
+    out.sheets("tables", market_sheet_lines(rows, layouts), TABLE_KEY, ["part", "unit_id"])
+    return market_cells(rows, layouts)
 
 
 def program_credentials(

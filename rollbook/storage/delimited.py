@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.functions import is_filled
+from rollbook.functions.logic import any_holds
 from rollbook.functions.names import Names
 from rollbook.operators.sort_keys import Order
 from rollbook.storage.layout import arranged
@@ -44,11 +46,11 @@ def read_delimited(
     return reader.csv(path, schema, sep=sep, header=header, multiLine=True, mode="FAILFAST")
 
 
-def write_sheets(lines: DataFrame, path: str, sheet_by: Names, order_by: Order) -> None:
+def write_sheets(lines: DataFrame, path: str, sheet_by: Names, order_by: Order = ()) -> None:
     """Export many CSV sheets with differing columns in one pass, a folder for each.
 
     Every row of `lines` is one line, headers included, given as the list of texts `cells`. A
-    large sheet is spread over several files; joined in name order, they are the sheet.
+    sheet may be spread over several files; joined in name order, they are the sheet.
     """
     rows, folders = arranged(lines, sheet_by, order_by)
     text = rows.select(*folders, _csv_line(F.col("cells")).alias("value"))
@@ -56,9 +58,19 @@ def write_sheets(lines: DataFrame, path: str, sheet_by: Names, order_by: Order)
 
 
 def _csv_line(cells: Column) -> Column:
+    def is_special(text: Column) -> Column:
+        return any_holds(text.contains(char) for char in ',"\r\n')
+
     def field(cell: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(r'[",\r\n]|\A\s*\z'), quoted).otherwise(cell)
+        return F.when(is_special(cell), quoted).otherwise(cell)
+
+    def joined(fields: Column) -> Column:
+        return F.array_join(fields, ",", null_replacement="")
 
-    line = F.array_join(F.transform(cells, field), ",", null_replacement="")
-    return F.when(line != "", line).otherwise('""')  # readers would skip a blank line
+    content = F.concat_ws("", cells)
+    return (
+        F.when(is_special(content), joined(F.transform(cells, field)))
+        .when((F.size(cells) > 1) | is_filled(content), joined(cells))
+        .otherwise(F.concat(F.lit('"'), content, F.lit('"')))  # readers would skip a blank line
+    )

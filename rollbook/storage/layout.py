@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.names import Names, column, name_list
 from rollbook.operators.sort_keys import Order, sort_columns
 
-_UNSAFE = r"[^A-Za-z0-9 &+._-]"
+_SAFE = "A-Za-z0-9 &+._-"
 _MAX_LABEL = 100
 
 
@@ -22,20 +22,23 @@ def folder_key(name: str) -> str:
 def folder_label(value: Column) -> Column:
     """A value as a folder name. Odd or long ones are simplified and told apart by a hash."""
     text = value.cast("string")
-    simple = F.substring(F.regexp_replace(text, _UNSAFE, "_"), 1, _MAX_LABEL)
+    simple = F.substring(F.regexp_replace(text, f"[^{_SAFE}]", "_"), 1, _MAX_LABEL)
     hashed = F.concat(simple, F.lit("~"), F.hex(F.xxhash64(text)))
-    return F.when((simple == text) & (text != ""), text).otherwise(hashed)
+    return F.when(text.rlike(rf"\A[{_SAFE}]{{1,{_MAX_LABEL}}}+\z"), text).otherwise(hashed)
 
 
 def arranged(df: DataFrame, partition_by: Names, order_by: Order) -> tuple[DataFrame, list[str]]:
     """The rows ready to be written, and the added columns that name their folders.
 
-    The values themselves stay in the files, since a folder name cannot hold every text. A
-    folder's rows are brought together so that it gets few files; a large one is still shared
-    among many tasks. With an order, a folder's files follow it when taken by name.
+    The values themselves stay in the files, since a folder name cannot hold every text. With an
+    order, rows are dealt out by range: a small folder gets one file, a large one is shared among
+    many tasks, and its files follow the order when taken by name. Without one nothing is shuffled
+    and rows keep the order they have.
     """
     labels = {folder_key(name): folder_label(column(name)) for name in name_list(partition_by)}
-    rows, folders = (df.withColumns(labels) if labels else df), list(labels)
-    if order := sort_columns(order_by):
-        return rows.orderBy(*folders, *order), folders
-    return (rows.hint("rebalance", *folders) if folders else rows), folders
+    order = sort_columns(order_by)
+    rows = df.repartitionByRange(*sort_columns(partition_by), *order) if order else df
+    if not labels:
+        return (rows.sortWithinPartitions(*order) if order else rows), []
+    rows = rows.withColumns({**labels, "_place": F.monotonically_increasing_id()})
+    return rows.sortWithinPartitions(*labels, *(order or ["_place"])).drop("_place"), list(labels)

@@ -42,7 +42,7 @@ class TermHeadcounts(Ledger):
             spark,
             f"{self.folder}/students",
             f"{group}, student_id long",
-            lambda rows: rows.distinct(),
+            lambda rows: rows,
             cluster_by="term_desc",
         )
         self.headcounts = MergeTable(

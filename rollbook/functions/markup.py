@@ -18,10 +18,10 @@ from rollbook.functions.text import strip
 # Quantifiers are possessive so that neither long pages nor broken ones cause backtracking.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-_COMMENT = r"!--.*?(?:-->|\z)"
-_SCRIPT = rf"(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\z)"
-_TAG_WITH_ATTRIBUTES = rf"(?<=(<))(/?[a-z][^\s/>]*+)[\s/]{_ATTRIBUTES}(>)"
-_TOKEN = rf"(?is)<(?:{_COMMENT}|{_SCRIPT}|{_TAG_WITH_ATTRIBUTES})"
+_COMMENT = r"<!--.*?(?:-->|\z)"
+_SCRIPT = rf"<(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\z)"
+_TAG_WITH_ATTRIBUTES = rf"(</?[a-z][^\s/>]*+)[\s/]{_ATTRIBUTES}(>)"
+_TOKEN = rf"(?is)(?=<)(?:{_COMMENT}|{_SCRIPT}|{_TAG_WITH_ATTRIBUTES})"
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=)))"
 
 # Spark searches a map from the front, so the everyday entities lead the standard's list.
@@ -67,7 +67,7 @@ def table_rows(html: ColumnLike, index: int = 0) -> Column:
 
     A table inside a cell is not counted; its text belongs to that cell.
     """
-    bare = F.regexp_replace(column(html), _TOKEN, "$2$3$4")
+    bare = F.regexp_replace(column(html), _TOKEN, "$2$3")  # tags lose their attributes
 
     def step(state: Column, piece: Column) -> Column:
         opens, closes = piece.rlike(r"(?i)\A<table>"), piece.rlike(r"(?i)\A</table>")

@@ -43,7 +43,8 @@ def term_year_gap(start: ColumnLike, end: ColumnLike) -> Column:
 def academic_year(col: ColumnLike, form: Literal["label", "code"] = "label") -> Column:
     """Spell the code 1920 as the label `19-20`, or find the code in text like `AY2019-20`."""
     if form == "label":
-        return F.regexp_replace(F.lpad(column(col).cast("string"), 4, "0"), "(..)(..)", "$1-$2")
+        digits = F.when(column(col).between(0, 9999), F.lpad(column(col).cast("string"), 4, "0"))
+        return F.overlay(digits, F.lit("-"), 3, 0)
     if form == "code":
         halves = F.regexp_extract(column(col), r"([0-9]{2}-[0-9]{2})(?![0-9])", 1)
         return F.replace(halves, F.lit("-")).try_cast("int")

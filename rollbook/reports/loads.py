@@ -22,7 +22,7 @@ from rollbook.sources import (
 from rollbook.sources.workbooks import header_positions
 from rollbook.storage import MergeTable, Outputs, read_report, write_report
 
-# The award sheet: its name, and each header with its column and type.
+# The award sheet: its name, and each header with its column and type. A filler row follows them.
 AWARD_SHEET = "Award Data"
 AWARD_COLUMNS = {
     "ID": ("student_id", LongType()),
@@ -73,7 +73,7 @@ def typed_sheet_load(
     names = {header: name for header, (name, _) in AWARD_COLUMNS.items()}
     out = Outputs(spark, output_dir, "typed_sheet_load")
     with cached(workbook_rows(files, AWARD_SHEET)) as rows:
-        awards = pin(rename_columns(sheet_table(rows, types), names).drop("sheet"))
+        awards = pin(rename_columns(sheet_table(rows, types, skip_data_rows=1), names).drop("sheet"))
         is_clean = F.size("bad_columns") == 0
         lacking = header_positions(rows, list(types)).where(F.size("missing") > 0)
         reason = F.concat(F.lit("missing headers: "), F.array_join("missing", ", "))

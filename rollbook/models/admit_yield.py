@@ -104,6 +104,8 @@ def admit_yield_model(
         with new_edition(spark, out.path("model")) as folder:
             fit_yield_model(past).save(folder)
         current = PipelineModel.load(folder).transform(cases.where(F.col("reporting_year") == year))
-        scored = pin(current.select("student_id", "row_id", "probability", "label", "aid"))
+        # Rounding hides the noise that the order of partial sums adds from one run to the next.
+        probability = F.round("probability", 8).alias("probability")
+        scored = pin(current.select("student_id", "row_id", probability, "label", "aid"))
     out.csv("quality", held_out_quality(scored))
     return scored.drop("label", "aid")

@@ -74,7 +74,8 @@ def flag_variants(
     order = sort_keys(sort)
     first = first_by(order_by, [*order, order_by]) if order else F.min(column(order_by))
     firsts = df.groupBy(*columns(keys)).agg(first.alias(order_by))
-    firsts = firsts.select(column(order_by), F.lit(True).alias("_is_first"))
+    # This side is narrow, which tempts Spark to broadcast it, but it may have as many rows as `df`.
+    firsts = firsts.select(column(order_by), F.lit(True).alias("_is_first")).hint("merge")
     unchanged = column(out) if out in df.columns else None
     return (
         equijoin(df, firsts, order_by, how="left")

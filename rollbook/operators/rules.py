@@ -1,9 +1,9 @@
-"""Exact headcounts for hundreds of overlapping population rules in one pass.
+"""Exact headcounts for hundreds of overlapping population rules at once.
 
 Joining rows to rules would multiply the table by the number of rules. Instead every rule is one
-bit. Each value of each column is looked up once, giving the bits of the rules that allow it; a
-row meets the rules whose bits survive all its columns, and a person those of any of their rows.
-What is shuffled is thus a few integers per person, however many rules they meet.
+bit. Each value of a column has the bits of the rules that allow it; a combination of values meets
+the rules whose bits survive all its columns, and a person those of any of their rows. What is
+shuffled is thus a few integers per person, however many rules they meet.
 """
 
 from __future__ import annotations
@@ -12,21 +12,20 @@ import struct
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
-from itertools import starmap
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.functions.names import column, quoted
+from rollbook.functions.names import column, columns
 from rollbook.operators.counts import value_counts
 from rollbook.operators.equijoin import equijoin
-from rollbook.plans import collect_bounded, literal_table
+from rollbook.plans import collect_bounded, literal_table, measured
 
-RULES_PER_PASS = 2048
+RULES_PER_PASS = 4096
 _WORD_BITS = 64
 
-# The allowed values per column; None allows anything.
+# The allowed values, as text, in each column; None allows anything.
 _Rule = tuple[frozenset | None, ...]
 
 
@@ -44,91 +43,87 @@ def count_by_rules(
     `rows_out` adds the number of rows as well.
     """
     dimensions = [name for name, kind in rules.dtypes if kind.startswith("array") and name in facts.columns]
+    if not dimensions:
+        raise ValueError("no list column of the rules is named like a column of the facts")
+    table, distinct = _numbered(rules, dimensions)
+    passes = []
+    for first in range(0, len(distinct) or 1, RULES_PER_PASS):
+        counts = _count(facts, dimensions, distinct[first : first + RULES_PER_PASS], id_col)
+        passes.append(counts.withColumn("_rule", F.col("_rule") + first))
+    counts = F.broadcast(reduce(lambda a, b: a.union(b), passes))  # at most one row per rule
+    results = {out: F.zeroifnull("_people" if id_col else "_rows")}
+    if rows_out:
+        results[rows_out] = F.zeroifnull("_rows")
+    return table.join(counts, "_rule", "left").withColumns(results).drop("_rule", "_people", "_rows")
+
+
+def _numbered(rules: DataFrame, dimensions: Sequence[str]) -> tuple[DataFrame, list[_Rule]]:
+    """The rule table with a `_rule` number that equal rules share, and the rules by number."""
+    lists = F.array(*(values.cast("array<string>") for values in columns(dimensions)))
     numbers: dict[_Rule, int] = {}
-    numbered = [
-        (*row, numbers.setdefault(_conditions(row, dimensions), len(numbers)))
-        for row in collect_bounded(rules, "the rule table")
-    ]
-    table = literal_table(facts.sparkSession, numbered, StructType(list(rules.schema)).add("_rule", "integer"))
-    measures = {out: id_col, **({rows_out: None} if rows_out else {})}
-    distinct = list(numbers)
-    passes = [
-        _count(facts, dimensions, distinct[first : first + RULES_PER_PASS], first, list(measures.values()))
-        for first in range(0, len(distinct) or 1, RULES_PER_PASS)
-    ]
-    sums = [F.sum(F.when(F.col("measure") == n, F.col("n"))).alias(name) for n, name in enumerate(measures)]
-    counts = reduce(lambda a, b: a.union(b), passes).groupBy("_rule").agg(*sums)
-    counted = table.join(F.broadcast(counts), "_rule", "left").drop("_rule")  # one row per rule
-    return counted.withColumns({name: F.zeroifnull(column(name)) for name in measures})
-
-
-def _conditions(row: Row, dimensions: Sequence[str]) -> _Rule:
-    return tuple(None if row[name] is None else frozenset(row[name]) for name in dimensions)
+    numbered = []
+    for *row, allowed in collect_bounded(rules.select("*", lists), "the rule table"):
+        rule = tuple(None if values is None else frozenset(values) for values in allowed)
+        numbered.append((*row, numbers.setdefault(rule, len(numbers))))
+    schema = StructType(list(rules.schema)).add("_rule", "integer")
+    return literal_table(rules.sparkSession, numbered, schema), list(numbers)
 
 
 def _count(
-    facts: DataFrame,
-    dimensions: Sequence[str],
-    rules: Sequence[_Rule],
-    first_rule: int,
-    id_cols: Sequence[str | None],
+    facts: DataFrame, dimensions: Sequence[str], rules: Sequence[_Rule], id_col: str | None
 ) -> DataFrame:
-    """The count `n` per `_rule` and `measure`, which is a place in `id_cols`."""
-    n_words = len(rules) // _WORD_BITS + 1
-    allowed = {name: [rule[place] for rule in rules] for place, name in enumerate(dimensions)}
-    lookups = [_Lookup(facts, name, lists, n_words) for name, lists in allowed.items()]
-    words = [
-        " & ".join(["-1L", *(f"_bits_{place}[{word}]" for place in range(len(lookups)))])
-        for word in range(n_words)
-    ]
-
-    def patterns(measure: int, id_col: str | None) -> DataFrame:
-        """Each pattern of rules `met`, with the number `n` of people or rows that show it."""
-        rows = facts.where(column(id_col).isNotNull()) if id_col else value_counts(facts, dimensions, out="_n")
-        for place, lookup in enumerate(lookups):
-            rows = lookup.attach(rows, f"_bits_{place}")
-        if id_col:
-            any_row = F.expr(f"array({', '.join(f'bit_or({word})' for word in words)}) AS met")
-            met = value_counts(rows.groupBy(column(id_col)).agg(any_row), "met")
-        else:
-            met = rows.selectExpr(f"array({', '.join(words)}) AS met", "_n AS n")
-        return met.withColumn("measure", F.lit(measure))
-
-    bit_sums = ", ".join(f"sum(n * (shiftright(bits, {bit}) & 1))" for bit in range(_WORD_BITS))
+    """The `_rows` and `_people` of each `_rule` that anything meets."""
+    combinations = _combinations(facts, dimensions, rules)
+    if id_col is None:
+        patterns = combinations.selectExpr("_met", "_rows", "0 AS _people")
+    else:
+        combinations = measured(combinations)
+        identified = facts.where(column(id_col).isNotNull()).select(*columns([id_col, *dimensions]))
+        people = equijoin(identified, combinations, dimensions).groupBy(column(id_col))
+        patterns = value_counts(people.agg(_word_by_word("bit_or", rules)), "_met", out="_people")
+        patterns = patterns.unionByName(combinations.select("_met", "_rows"), allowMissingColumns=True)
     return (
-        reduce(lambda a, b: a.union(b), starmap(patterns, enumerate(id_cols)))
-        .selectExpr("measure", "n", "posexplode(met) AS (word, bits)")
+        patterns.selectExpr("_rows", "_people", "posexplode(_met) AS (word, bits)")
         .where("bits != 0")
-        .groupBy("measure", "word")
-        .agg(F.expr(f"array({bit_sums}) AS counts"))
-        .selectExpr("measure", "word", "posexplode(counts) AS (bit, n)")
-        .selectExpr("measure", f"{first_rule} + word * {_WORD_BITS} + bit AS _rule", "n")
-        .where(F.col("_rule") < first_rule + len(rules))
+        .selectExpr("*", f"explode(sequence(0, {_WORD_BITS - 1})) AS bit")
+        .where("bit_get(bits, bit) = 1")
+        .groupBy(F.expr(f"word * {_WORD_BITS} + bit AS _rule"))
+        .agg(F.sum("_rows").alias("_rows"), F.sum("_people").alias("_people"))
+    )
+
+
+def _combinations(facts: DataFrame, dimensions: Sequence[str], rules: Sequence[_Rule]) -> DataFrame:
+    """Each combination of values that occurs, with its `_rows` and the bits of the rules `_met`."""
+    listed, unlisted = [], []
+    for place in range(len(dimensions)):
+        indifferent = sum(1 << number for number, rule in enumerate(rules) if rule[place] is None)
+        allowing = defaultdict(int)
+        for number, rule in enumerate(rules):
+            for value in rule[place] or ():
+                allowing[value] |= 1 << number
+        listed += [(place, value, _words(bits | indifferent, rules)) for value, bits in allowing.items()]
+        unlisted.append(F.expr(f"array({', '.join(f'{word}L' for word in _words(indifferent, rules))})"))
+    lookup = literal_table(facts.sparkSession, listed, "_place int, _value string, _met array<long>")
+    texts = F.array(*(value.cast("string") for value in columns(dimensions)))
+    counted = value_counts(facts, dimensions, out="_rows")
+    values = counted.select("*", F.posexplode(texts).alias("_place", "_value"))
+    return (
+        equijoin(values, lookup, ["_place", "_value"], how="left")
+        .withColumn("_met", F.coalesce("_met", F.array(*unlisted)[F.col("_place")]))
+        .groupBy(*columns(dimensions), "_rows")
+        .agg(_word_by_word("bit_and", rules))
     )
 
 
-class _Lookup:
-    """For one column: the bits of the rules that allow each of its values."""
+def _word_count(rules: Sequence[_Rule]) -> int:
+    return len(rules) // _WORD_BITS + 1
 
-    def __init__(self, facts: DataFrame, name: str, allowed: Sequence[frozenset | None], n_words: int):
-        indifferent = sum(1 << rule for rule, values in enumerate(allowed) if values is None)
-        by_value = defaultdict(lambda: indifferent)
-        for rule, values in enumerate(allowed):
-            for value in values or ():
-                by_value[value] |= 1 << rule
-        self.name = name
-        self.unlisted = ", ".join(f"{word}L" for word in _as_words(indifferent, n_words))
-        self.table = literal_table(
-            facts.sparkSession,
-            ((value, _as_words(bits, n_words)) for value, bits in by_value.items()),
-            f"{quoted(name)} {dict(facts.dtypes)[name]}, _bits array<long>",
-        )
 
-    def attach(self, rows: DataFrame, out: str) -> DataFrame:
-        """Add the bits of each row's value."""
-        joined = equijoin(rows, self.table, self.name, how="left")
-        return joined.selectExpr("* EXCEPT (_bits)", f"coalesce(_bits, array({self.unlisted})) AS {out}")
+def _words(bits: int, rules: Sequence[_Rule]) -> tuple[int, ...]:
+    count = _word_count(rules)
+    return struct.unpack(f"<{count}q", bits.to_bytes(count * _WORD_BITS // 8, "little"))
 
 
-def _as_words(bits: int, count: int) -> tuple[int, ...]:
-    return struct.unpack(f"<{count}q", bits.to_bytes(count * 8, "little"))
+def _word_by_word(aggregate: str, rules: Sequence[_Rule]) -> Column:
+    words = ", ".join(f"{aggregate}(_met[{word}])" for word in range(_word_count(rules)))
+    return F.expr(f"array({words}) AS _met")

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from rollbook import operators as ops
 from rollbook.codes import SIZE_BANDS
-from rollbook.sources import read_table
+from rollbook.reports.graduate_survey import template_questions, template_records
+from rollbook.reports.headcounts import rule_table
+from rollbook.reports.question_rules import RULE_COLUMNS, questions_to_rules
+from rollbook.sources import drive_files, lookup_list, read_table
 
 TWO_FALLS = ("2024 Fall", "2025 Fall")
 STUDY_YEARS = ("First-Year", "Second-Year", "Third-Year", "Fourth-Year", "Fifth-Year", "Graduate")
@@ -75,6 +78,23 @@ def enrollment_with_national_total(spark: SparkSession, data_dir: str) -> DataFr
     return ops.with_totals(panel, "institution_name", counts)
 
 
+def template_question_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the wording of each question in each template file would be understood."""
+    records = template_records(drive_files(spark, data_dir, "survey/", ".csv"))
+    questions = template_questions(records).withColumnRenamed("question", "label")
+    keywords = lookup_list(read_table(spark, data_dir, "lookups"), "race_keyword")
+    return questions_to_rules(questions, keywords).select("file_path", "col_no", "label", *RULE_COLUMNS)
+
+
+def applicants_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count distinct applicants under the population rules that admissions data can answer."""
+    entries = lookup_list(read_table(spark, data_dir, "lookups"), "headcount_rule")
+    rules = rule_table(entries, ["degree_level", "gender", "race"]).where(F.col("status") == "ok")
+    applications = read_table(spark, data_dir, "applications")
+    counted = ops.count_by_rules(applications, rules, "student_id", out="applicants")
+    return counted.select("rule_code", "applicants")
+
+
 def study_year_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each continuing student's year of study in two falls side by side."""
     return study_years_by_fall(read_table(spark, data_dir, "enrollment"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions import path_stem, term_year_gap
+from rollbook.functions import term_year_gap
 from rollbook.operators import (
     assign_pseudonyms,
     count_unique,
@@ -29,7 +29,7 @@ def years_deferred(deferrals: DataFrame, enrollment: DataFrame) -> DataFrame:
     listed = drop_null_rows(deferrals, "student_id").select(
         "student_id",
         F.col("row_id").alias("deferral_row_id"),
-        path_stem("file_name").alias("defer_year"),
+        F.regexp_replace("file_name", r"\.[^.]*\z", "").alias("defer_year"),
         F.col("person_name").alias("listed_name"),
     )
     rows = drop_null_rows(enrollment, "student_id").selectExpr(

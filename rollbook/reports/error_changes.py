@@ -18,8 +18,9 @@ from rollbook.operators import (
     lookup_first,
     mark_membership,
 )
-from rollbook.plans import cached, pin
+from rollbook.plans import cached, measured, pin
 from rollbook.reports.error_rows import SHEET_KEY, comment, error_sheets, facts, state_id_cell
+from rollbook.reports.loads import error_workbook_rows
 from rollbook.sources import lookup_list, read_table
 from rollbook.storage import Outputs
 
@@ -74,7 +75,7 @@ def change_log(rows: DataFrame, merge_sheets: DataFrame) -> DataFrame:
     """
     sheets = mark_membership(sheet_states(rows), merge_sheets, "sheet", "listed")
     merged = F.col("listed") & F.col("has_old") & ~F.col("comparable")
-    sheets = pin(sheets.select(*SHEET_KEY, "comparable", merged.alias("merged")))
+    sheets = measured(sheets.select(*SHEET_KEY, "comparable", merged.alias("merged")))
     old, new = rows.where("NOT is_new"), join_inner(rows.where("is_new"), sheets, SHEET_KEY)
 
     first_copies = (
@@ -137,16 +138,23 @@ def status_summary(rows: DataFrame, assignees: DataFrame, error_codes: DataFrame
 
 
 def error_change_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, old: int = 1, new: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    old: int = 1,
+    new: int = 2,
+    folder: str | None = None,
 ) -> DataFrame:
     """Compare two versions of each error report, marking new errors and carrying comments over.
 
     Delivers a folder per report with a section per sheet, in place of that report's earlier log,
-    and the old comments that found no row to go to.
+    and the old comments that found no row to go to. `folder` compares the workbooks in a folder in
+    place of the `error_rows` table.
     """
     merge_sheets = lookup_list(read_table(spark, data_dir, "lookups"), "merge_sheet")
     out = Outputs(spark, output_dir, "error_change_log")
-    with cached(two_versions(read_table(spark, data_dir, "error_rows"), old, new)) as rows:
+    with cached(two_versions(_error_rows(spark, data_dir, folder), old, new)) as rows:
         log = pin(change_log(rows, merge_sheets.selectExpr("code AS sheet")))
         out.together(
             lambda: out.sections(LOG_NAME, log, "report", rows.select("report"), ["sheet", "row_id"]),
@@ -156,16 +164,28 @@ def error_change_log(
 
 
 def error_status_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, old: int = 1, new: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    old: int = 1,
+    new: int = 2,
+    folder: str | None = None,
 ) -> DataFrame:
     """Summarize per error code its status, row changes, assignee and description.
 
     Replaces each report's summary section in the change log and leaves its other sections alone.
     """
     lookups = read_table(spark, data_dir, "lookups")
-    rows = two_versions(read_table(spark, data_dir, "error_rows"), old, new)
+    rows = two_versions(_error_rows(spark, data_dir, folder), old, new)
     summary = pin(status_summary(rows, lookup_list(lookups, "assignee"), lookup_list(lookups, "error_code")))
     page = summary.withColumnRenamed("sheet", "error_code").withColumn("sheet", F.lit(SUMMARY_SHEET))
     out = Outputs(spark, output_dir, "error_status_summary")
     out.sections(LOG_NAME, page, "report", page.select(*SHEET_KEY), "error_code")
     return summary
+
+
+def _error_rows(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    if folder is None:
+        return read_table(spark, data_dir, "error_rows")
+    return error_workbook_rows(spark, data_dir, folder=folder)

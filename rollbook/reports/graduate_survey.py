@@ -1,6 +1,7 @@
 """The national graduate survey: some 700 headcounts of enrollment, degrees and admissions.
 
-Questions become rules, and `count_by_rules` answers them all in one pass over the students.
+`question_rules` turns the wording of the questions into rules, and `graduate_answers` counts the
+students under all of them at once.
 """
 
 from __future__ import annotations
@@ -8,169 +9,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.codes import GRADUATE_LEVELS, NON_RESIDENT
-from rollbook.functions import flag, is_none_of, null_if_empty, strip
-from rollbook.operators import count_by_rules, dedupe_by_priority, stack_tables
+from rollbook.functions import null_if_empty
+from rollbook.operators import join_left, join_semi
 from rollbook.plans import pin
-from rollbook.reports.question_rules import (
-    levels_asked,
-    names_a_country,
-    questions_to_rules,
-    says,
-    with_countries,
+from rollbook.reports.graduate_answers import (
+    POPULATION_COLUMNS,
+    answer_country_questions,
+    answer_enrollment_questions,
+    answer_questions,
+    enrolled_students,
+    populations,
 )
+from rollbook.reports.question_rules import RULE_COLUMNS, names_a_country, questions_to_rules, with_countries
 from rollbook.sources import csv_records, drive_files, lookup_list, read_table
 from rollbook.storage import Outputs
 
-POPULATION_COLUMNS = ("row_id", "student_id", "degree_level", "gender", "race", "country")
-RULE_COLUMNS = (
-    "dataset",
-    "first_time",
-    "levels",
-    "study_load",
-    "genders",
-    "race",
-    "residents_only",
-    "offer_flags",
-    "not_tracked",
-)
-
-# Wording that asks for everyone, and countries for which finding nobody is known to be right.
-GRAND_TOTALS = ("total total", "total applications, total")
-CONFIRMED_ZEROS = ("saudi arabia", "indonesia")
-
 # A template file: its encoding, its title lines, and the record that holds the questions.
 TEMPLATE_ENCODING = "cp1252"
 TEMPLATE_TITLE_LINES = 1
 QUESTION_RECORD = 3
 
+ANSWER_COLUMNS = ("entry_id", "headcount", "status")
 
-def graduate_rows(table: DataFrame, *extra: str) -> DataFrame:
-    """The rows of identified graduate students."""
-    rows = table.where((F.col("career") == "GRAD") & F.isnotnull("student_id"))
-    return rows.select(*POPULATION_COLUMNS, *extra)
-
-
-def enrolled_students(enrollment: DataFrame) -> DataFrame:
-    """One row per student, at their highest level."""
-    rows = graduate_rows(enrollment, "entry_status", "study_load")
-    return dedupe_by_priority(rows, "student_id", {"degree_level": GRADUATE_LEVELS}, "row_id")
-
-
-def populations(enrollment: DataFrame, completions: DataFrame, applications: DataFrame) -> DataFrame:
-    """The three unduplicated datasets, stacked.
-
-    Degrees count once per student and level. Of a person's applications, the one they enrolled
-    on counts, then the one at the highest level, then one with an offer.
-    """
-    preferred = {"enrollment_flag": ["Y", "N"], "degree_level": GRADUATE_LEVELS, "offer_flag": [1, 0]}
-    applied = graduate_rows(applications, "enrollment_flag", "offer_flag")
-    awarded = graduate_rows(completions)
-    datasets = {
-        "enrollment": enrolled_students(enrollment),
-        "degrees": dedupe_by_priority(awarded, ["student_id", "degree_level"], {}, "row_id"),
-        "admissions": dedupe_by_priority(applied, "student_id", preferred, "row_id"),
-    }
-    return stack_tables(datasets, "dataset")
-
-
-def as_facts(students: DataFrame) -> DataFrame:
-    """The students with the derived columns that rules test."""
-    derived = {"country": F.lower(strip("country")), "resident": is_none_of("race", [NON_RESIDENT])}
-    return students.withColumns(derived)
-
-
-def only(value: Column | str) -> Column:
-    """The list that allows just this value, or nothing if it is null."""
-    return F.array_compact(F.array(value))
-
-
-def allowed_values() -> dict[str, Column]:
-    """A question's conditions as lists of allowed values, by the column of the facts they test."""
-    return {
-        "entry_status": F.when(F.col("first_time"), F.lit(["New"])),
-        "degree_level": F.col("levels"),
-        "study_load": F.when(F.isnotnull("study_load"), only("study_load")),
-        "gender": F.col("genders"),
-        "race": F.when(F.col("names_race"), only("race")),
-        "resident": F.when(F.col("residents_only"), F.lit([True])),
-    }
-
-
-def with_status(answers: DataFrame, headcount: Column) -> DataFrame:
-    """Set each question's `headcount`; one that has none is `unresolved`."""
-    answered = answers.withColumn("headcount", headcount.cast("long"))
-    return answered.withColumn("status", flag(F.isnull("headcount"), "unresolved", "ok"))
 
+def template_records(files: DataFrame) -> DataFrame:
+    """The records of template files."""
+    return csv_records(files, TEMPLATE_ENCODING, TEMPLATE_TITLE_LINES)
 
-def answer_questions(rules: DataFrame, students: DataFrame) -> DataFrame:
-    """Answer every question from the stacked `populations`.
 
-    A question stays unresolved, for a person to look at, if its country matches nobody or its
-    wording narrowed nothing down. Both more often mean unfamiliar wording than a true count.
-    """
-    # A question is counted with and without its country, and to see if its country is found.
-    conditions = {**allowed_values(), "dataset": only("dataset")}
-    country = F.when(names_a_country(), only("country"))
-    variants = {
-        "here": rules.withColumns({**conditions, "country": country, "offer_flag": F.col("offer_flags")}),
-        "found": rules.withColumns({**conditions, "country": country}),
-        "anywhere": rules.withColumns({**conditions, "offer_flag": F.col("offer_flags")}).drop("country"),
-        "everyone": rules.select("entry_id", only("dataset").alias("dataset")),
-    }
-    tests = stack_tables(variants, "variant").select("entry_id", "variant", *conditions, "country", "offer_flag")
-    facts = pin(as_facts(students).select("student_id", *conditions, "country", "offer_flag"))
-    counted = count_by_rules(facts, tests, "student_id", out="people", rows_out="rows")
-    counts = counted.groupBy("entry_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("variant", F.struct("people", "rows")))).alias("n")
-    )
-
-    n = F.col("n")
-    country_found = names_a_country() & (n["found"]["rows"] > 0)
-    country_missed = names_a_country() & ~country_found & ~says("total international students")
-    not_listed = names_a_country() & says("countries not listed")
-    matched = F.when(country_found, n["here"]).otherwise(n["anywhere"])
-    narrowed = (matched["rows"] < n["everyone"]["rows"]) | says(*GRAND_TOTALS)
-    headcount = (
-        F.when(not_listed, 0)
-        .when(country_missed, F.when(says(*CONFIRMED_ZEROS), 0))
-        .when(~F.col("not_tracked") & narrowed, matched["people"])
-    )
-    untracked = F.col("not_tracked") & ~not_listed & ~country_missed
+def template_questions(records: DataFrame) -> DataFrame:
+    """One row per template and column, with its `field_name` and `question`."""
     return (
-        with_status(rules.join(counts, "entry_id"), headcount)
-        .withColumn("status", F.when(untracked, "not_tracked").otherwise(F.col("status")))
-        .select("entry_id", "code", "label", "dataset", "headcount", "status")
+        records.where(F.col("record_no") == QUESTION_RECORD)
+        .select("file_path", "fields", F.posexplode("header").alias("place", "field_name"))
+        .select(
+            "file_path",
+            (F.col("place") + 1).alias("col_no"),
+            "field_name",
+            null_if_empty(F.get("fields", F.col("place"))).alias("question"),
+        )
     )
 
 
-def graduate_survey(
-    questions: DataFrame, students: DataFrame, race_keywords: DataFrame, country_aliases: DataFrame
-) -> DataFrame:
-    """The answer to each question, straight from its wording."""
-    rules = with_countries(questions_to_rules(questions, race_keywords), country_aliases)
-    return answer_questions(pin(rules), students)
+def written_answer() -> Column:
+    """An answer as it is filed: the count, `-` if unresolved, and blank if not tracked."""
+    return F.when(F.col("status") == "unresolved", "-").otherwise(F.col("headcount").cast("string"))
 
 
-def deliver_answers(out: Outputs, answers: DataFrame) -> None:
-    """Write the questionnaire as CSV: a column per question, with its code, text and answer."""
-    status = F.col("status")
-    answer = F.when(status == "unresolved", "-").otherwise(F.col("headcount").cast("string"))
+def questionnaire_lines(answers: DataFrame) -> DataFrame:
+    """Three lines with a column per question: its code, its text and its answer."""
     # `count_by_rules` has checked that the questions are few enough to make one line.
-    sheet = answers.agg(
-        F.sort_array(F.collect_list(F.struct("entry_id", "code", "label", answer.alias("answer")))).alias("q")
+    entry = F.struct("entry_id", "code", "label", written_answer().alias("answer"))
+    sheet = answers.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return sheet.select(F.explode(F.array("entries.code", "entries.label", "entries.answer")).alias("cells"))
+
+
+def filled_template_lines(records: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each template's records down to its questions, and a line of answers below them."""
+    entry = F.struct("col_no", written_answer().alias("answer"))
+    last = answers.groupBy("file_path").agg(F.sort_array(F.collect_list(entry))["answer"].alias("cells"))
+    above = join_semi(records.where(F.col("record_no") <= QUESTION_RECORD), last, "file_path")
+    return above.selectExpr("file_path", "fields AS cells", "record_no").unionByName(
+        last.withColumn("record_no", F.lit(QUESTION_RECORD + 1))
     )
-    lines = sheet.select(F.posexplode(F.array("q.code", "q.label", "q.answer")).alias("line", "cells"))
-    out.sheets("submission", lines, (), "line")
-
-
-def _rules(lookups: DataFrame) -> DataFrame:
-    return questions_to_rules(lookup_list(lookups, "survey_question"), lookup_list(lookups, "race_keyword"))
-
-
-def _populations(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = ("enrollment", "completions", "applications")
-    return populations(*(read_table(spark, data_dir, name) for name in names))
 
 
 def survey_template_questions(
@@ -180,8 +81,7 @@ def survey_template_questions(
 
     Delivers a list of the files that could not be read.
     """
-    files = drive_files(spark, data_dir, "survey/", ".csv", folder)
-    records = csv_records(files, TEMPLATE_ENCODING, TEMPLATE_TITLE_LINES)
+    records = template_records(drive_files(spark, data_dir, "survey/", ".csv", folder))
     unread = (
         records.groupBy("file_path", "error")
         .agg(F.count("record_no").alias("records"))
@@ -189,16 +89,7 @@ def survey_template_questions(
         .select("file_path", F.coalesce("error", F.lit("no question record")).alias("reason"))
     )
     Outputs(spark, output_dir, "survey_template_questions").csv("unreadable_files", unread)
-    return (
-        records.where(F.col("record_no") == QUESTION_RECORD)
-        .select("file_path", "fields", F.posexplode("header").alias("place", "field_name"))
-        .select(
-            "file_path",
-            (F.col("place") + 1).alias("col_no"),
-            "field_name",
-            null_if_empty(F.get("fields", F.col("place"))).alias("question"),
-        )
-    )
+    return template_questions(records)
 
 
 def survey_populations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,55 +99,32 @@ def survey_populations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_question_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the questions into a table of population rules that can be checked and edited."""
-    return _rules(read_table(spark, data_dir, "lookups")).select("entry_id", *RULE_COLUMNS)
+    return _listed_rules(read_table(spark, data_dir, "lookups")).select("entry_id", *RULE_COLUMNS)
 
 
-def survey_enrollment_answers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def survey_enrollment_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the enrollment questions by entry, level, load, race and gender.
 
     Delivers the answers below their questions, with `-` where the wording narrowed nothing down.
     """
-    rules = (
-        _rules(read_table(spark, data_dir, "lookups"))
-        .where(F.col("label").contains("Enrollment") & ~names_a_country())
-        .withColumn("levels", levels_asked(certificates=False))
-        .withColumns(allowed_values())
-        .select("entry_id", "code", "label", "wording", *allowed_values())
+    rules = _listed_rules(read_table(spark, data_dir, "lookups"))
+    answers = answer_enrollment_questions(
+        rules.where(F.col("label").contains("Enrollment") & ~names_a_country()),
+        enrolled_students(read_table(spark, data_dir, "enrollment")),
     )
-    everyone = spark.range(1).selectExpr("true AS is_everyone")
-    students = as_facts(enrolled_students(read_table(spark, data_dir, "enrollment")))
-    counted = pin(count_by_rules(students, rules.unionByName(everyone, allowMissingColumns=True)))
-    enrolled = counted.where("is_everyone").select("headcount").scalar()
-    narrowed = (F.col("headcount") < enrolled) | says("total total")
-    answers = with_status(counted.dropna(subset="entry_id"), F.when(narrowed, F.col("headcount")))
-    deliver_answers(Outputs(spark, output_dir, "survey_enrollment_answers"), answers)
-    return answers.select("entry_id", "headcount", "status")
+    Outputs(spark, output_dir, "survey_enrollment_answers").sheets("submission", questionnaire_lines(answers))
+    return answers.select(*ANSWER_COLUMNS)
 
 
 def survey_country_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the enrollment questions by country, telling true zeros from unmatched names."""
     lookups = read_table(spark, data_dir, "lookups")
-    questions = _rules(lookups).where(F.col("label").contains("Enrollment") & names_a_country())
-    rules = with_countries(questions, lookup_list(lookups, "country_alias")).select(
-        "entry_id",
-        "wording",
-        allowed_values()["entry_status"].alias("entry_status"),
-        levels_asked(certificates=False).alias("degree_level"),
-        F.when(says("international"), F.lit([NON_RESIDENT])).alias("race"),
-        F.explode(F.array(only("country"), F.lit(None))).alias("country"),
-    )
-    students = as_facts(enrolled_students(read_table(spark, data_dir, "enrollment")))
-    counts = count_by_rules(students, rules).groupBy("entry_id", "wording")
-    counts = counts.agg(F.min("headcount").alias("here"), F.max("headcount").alias("anywhere"))
-    headcount = (
-        F.when(says("countries not listed"), 0)
-        .when(F.col("here") > 0, F.col("here"))
-        .when(says("total international students"), F.col("anywhere"))
-        .when(says(*CONFIRMED_ZEROS), 0)
+    rules = _listed_rules(lookups).where(F.col("label").contains("Enrollment") & names_a_country())
+    answers = answer_country_questions(
+        with_countries(rules, lookup_list(lookups, "country_alias")),
+        enrolled_students(read_table(spark, data_dir, "enrollment")),
     )
-    return with_status(counts, headcount).select("entry_id", "headcount", "status")
+    return answers.select(*ANSWER_COLUMNS)
 
 
 def graduate_survey_submission(
@@ -267,13 +135,39 @@ def graduate_survey_submission(
     In the file, `-` marks an unresolved question and a blank one that is not tracked.
     """
     lookups = read_table(spark, data_dir, "lookups")
-    answers = pin(
-        graduate_survey(
-            lookup_list(lookups, "survey_question"),
-            _populations(spark, data_dir),
-            lookup_list(lookups, "race_keyword"),
-            lookup_list(lookups, "country_alias"),
-        )
+    rules = with_countries(_listed_rules(lookups), lookup_list(lookups, "country_alias"))
+    answers = pin(answer_questions(rules, _populations(spark, data_dir)))
+    out = Outputs(spark, output_dir, "graduate_survey_submission")
+    out.sheets("submission", questionnaire_lines(answers))
+    return answers.selectExpr(
+        "entry_id", "code AS field_name", "label AS question", "dataset", "headcount", "status"
     )
-    deliver_answers(Outputs(spark, output_dir, "graduate_survey_submission"), answers)
-    return answers.withColumnsRenamed({"code": "field_name", "label": "question"})
+
+
+def filled_survey_templates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
+) -> DataFrame:
+    """Answer the questions of every template file and deliver each file with its answers added.
+
+    A question that stands in many templates is answered once.
+    """
+    lookups = read_table(spark, data_dir, "lookups")
+    records = pin(template_records(drive_files(spark, data_dir, "survey/", ".csv", folder)))
+    questions = template_questions(records)
+    asked = questions.selectExpr("question AS label").distinct()
+    rules = questions_to_rules(asked, lookup_list(lookups, "race_keyword"))
+    rules = with_countries(rules, lookup_list(lookups, "country_alias"))
+    counts = answer_questions(rules, _populations(spark, data_dir)).withColumnRenamed("label", "question")
+    answers = pin(join_left(questions, counts, "question", ["headcount", "status"]))
+    out = Outputs(spark, output_dir, "filled_survey_templates")
+    out.sheets("submissions", filled_template_lines(records, answers), "file_path", "record_no")
+    return answers
+
+
+def _listed_rules(lookups: DataFrame) -> DataFrame:
+    return questions_to_rules(lookup_list(lookups, "survey_question"), lookup_list(lookups, "race_keyword"))
+
+
+def _populations(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ("enrollment", "completions", "applications")
+    return populations(*(read_table(spark, data_dir, name) for name in names))

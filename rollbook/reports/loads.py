@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from rollbook.codes import OVERVIEW_SHEETS
+from rollbook.functions import extract_pattern
 from rollbook.functions.logic import any_holds
-from rollbook.operators import dedupe_by_position, desc, rename_columns
-from rollbook.plans import cached, domain_of, pin, scratch_folder
+from rollbook.operators import dedupe_by_position, desc, filter_in, number_rows, rename_columns, value_counts
+from rollbook.plans import cached, collect_bounded, pin, scratch_folder
 from rollbook.sources import (
     drive_files,
     read_table,
@@ -35,6 +36,9 @@ AWARD_COLUMNS = {
 ERROR_HEADER_ROW = 3
 ERROR_BANNER = {"description": ("A", 1), "link": ("C", 2)}
 
+# An error workbook is named for its report and version, as in `errors/aid 2425 v2.xlsx`.
+ERROR_WORKBOOK_PATH = r"\Aerrors/(.+?)[ _][vV]([0-9]{1,9})\.xlsx\z"
+
 RECORD_KEY = ["student_id", "term_desc", "degree_level"]
 RECORD_SCHEMA = (
     "student_id long, term_desc string, degree_level string, row_id long,"
@@ -51,6 +55,24 @@ def current_records(spark: SparkSession, path: str) -> MergeTable:
     return MergeTable(spark, path, RECORD_SCHEMA, newest)
 
 
+def as_error_rows(rows: DataFrame) -> DataFrame:
+    """Decoded error workbooks in the layout of the `error_rows` table, which the change log reads.
+
+    A workbook whose name has no version is version 1 of a report of its own.
+    """
+    records = sheet_records(rows, ERROR_HEADER_ROW, OVERVIEW_SHEETS)
+    place = ["file_path", "sheet_no", "sheet", "row_no"]
+    cells = F.sort_array(F.collect_list(F.struct("col_no", "header", "content")))  # one sheet row
+    report, version = (extract_pattern("file_path", ERROR_WORKBOOK_PATH, group) for group in (1, 2))
+    return number_rows(records.groupBy(*place).agg(cells.alias("cells")), place, "row_id").select(
+        "row_id",
+        F.coalesce(report, "file_path").alias("report"),
+        F.coalesce(version.cast("int"), F.lit(1)).alias("version_no"),
+        "sheet",
+        F.transform("cells", lambda cell: cell.dropFields("col_no")).alias("cells"),
+    )
+
+
 def workbook_cell_scan(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
@@ -103,25 +125,35 @@ def error_sheet_records(
     return out.read("records")
 
 
+def error_workbook_rows(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Turn error workbooks into error rows, so that any two versions of them can be compared."""
+    with cached(workbook_rows(drive_files(spark, data_dir, "errors/", ".xlsx", folder))) as rows:
+        return as_error_rows(rows)
+
+
 def enrollment_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the table of current enrollment records from past loads, a calendar year at a time.
 
-    Rows without a full key are set aside. A restart goes on with the years that are not yet in.
+    Rows without a full key are set aside. A restart goes on with the years that are not yet in,
+    or that have had further loads since.
     """
     out = Outputs(spark, output_dir, "enrollment_upsert")
     table = current_records(spark, out.path("records"))
     loads = read_table(spark, data_dir, "enrollment").withColumn("load_year", F.year("loaded_at"))
-    pending = loads.where(~F.col("load_year").isin(*map(int, table.merged_batches())))
+    sizes = sorted(collect_bounded(value_counts(loads, "load_year"), "the list of load years"))
+    batch_ids = {year: f"{year}, {n_rows} rows" for year, n_rows in sizes}
+    merged = table.merged_batches()
+    pending = [year for year, batch_id in batch_ids.items() if batch_id not in merged]
     rejected = any_holds(map(F.isnull, RECORD_KEY))
     # The loads are split by year in one pass, so that each batch reads only its own rows.
     batches = scratch_folder(spark, "enrollment_batches")
-    accepted = pending.where(~rejected).select(*table.schema.names, "load_year")
+    accepted = filter_in(loads.where(~rejected), "load_year", pending)
     out.together(
-        lambda: write_report(accepted, batches, "load_year"),
+        lambda: write_report(accepted.select(*table.schema.names, "load_year"), batches, "load_year"),
         lambda: out.table("quarantine", loads.where(rejected)),
     )
-    for year in domain_of(read_report(spark, batches), "load_year"):
-        table.merge(read_report(spark, batches, {"load_year": year}), year)
+    for year in pending:
+        table.merge(read_report(spark, batches, {"load_year": year}), batch_ids[year])
     return table.read()

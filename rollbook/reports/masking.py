@@ -43,12 +43,12 @@ class Crosswalk:
 
     def extend(self, batch: DataFrame, batch_no: int) -> None:
         """Name the students who are new in this batch, going on from the last number."""
-        if str(batch_no) in self._table.merged_batches():
-            return
         known = self.read()
+        start = known.count() + 1
         newcomers = join_anti(batch.select("student_id").distinct(), known, "student_id")
-        named = assign_pseudonyms(newcomers, "student_id", start=known.count() + 1)
-        self._table.merge(named.withColumn("batch_no", F.lit(batch_no)), batch_no)
+        named = assign_pseudonyms(newcomers, "student_id", start=start)
+        if not named.isEmpty():
+            self._table.merge(named.withColumn("batch_no", F.lit(batch_no)), batch_id=start)
 
     def mask(self, rows: DataFrame) -> DataFrame:
         """The rows under their pseudonyms, without id, name and email."""

@@ -8,9 +8,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions import full_time_equivalent, rounded_ratio, total
+from rollbook.functions import full_time_equivalent, rounded_ratio
 from rollbook.functions.names import require_columns
 from rollbook.operators import pin_first, split_peer_groups
+from rollbook.plans import literal_table
 from rollbook.sources import lookup_list, read_table
 from rollbook.storage import Outputs
 
@@ -109,12 +110,14 @@ def panel_total_checks(
     )
     panel = read_table(spark, data_dir, "institution_panel")
     gap = F.col("total") - F.col("ft") - F.col("pt")
-    return (
+    sums = (
         panel.selectExpr(f"inline(array({figures}))")
         .groupBy("population", "report_year")
         .agg(
-            *(total(kind).alias(f"sum_{kind}") for kind in ATTENDANCES),
+            *(F.sum(kind).alias(f"sum_{kind}") for kind in ATTENDANCES),
             F.count_if(gap.isNull()).alias("n_incomplete"),
             F.count_if(gap != 0).alias("n_mismatched"),
         )
     )
+    series = literal_table(spark, product(POPULATIONS, years), "population string, report_year int")
+    return series.join(F.broadcast(sums), series.columns, "left").fillna(0)

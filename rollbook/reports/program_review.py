@@ -14,6 +14,7 @@ from rollbook.operators import (
     drop_null_rows,
     filter_excluding,
     join_anti,
+    number_within_group,
 )
 from rollbook.plans import cached, pin
 from rollbook.sources import drive_files, read_table, sheet_records, workbook_rows
@@ -96,6 +97,19 @@ def program_review_pack(
     return pack
 
 
+def names_by_download_order(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Name each review extract by its turn in its folder, for files downloaded in report order.
+
+    Nothing is renamed; `agrees` tells whether a file already has the name that its turn gives it.
+    """
+    files = located(drive_files(spark, data_dir, "review/", ".xlsx", folder).drop("content"))
+    turns = number_within_group(files, PATH_PARTS[:-1], ["modified_at", "file_path"], "turn")
+    name = F.try_element_at(expected_categories(), F.col("turn").try_cast("int"))
+    return turns.select(
+        "file_path", "turn", name.alias("name_by_turn"), name.eqNullSafe(F.col("category")).alias("agrees")
+    )
+
+
 def program_review_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the seven review indicators of every major straight from fall enrollment."""
     group = ["primary_major", "degree_level", "term_desc"]

@@ -32,6 +32,18 @@ DATASET_WORDS = {
 UNTRACKED_WORDS = ("rural", "disability", "veteran", "first-generation")
 LEVEL_PHRASES = {"& other": "", "master's and other": "master's"}
 
+RULE_COLUMNS = (
+    "dataset",
+    "first_time",
+    "levels",
+    "study_load",
+    "genders",
+    "race",
+    "residents_only",
+    "offer_flags",
+    "not_tracked",
+)
+
 
 def says(*phrases: str) -> Column:
     """True if the question's normalized `wording` holds any of the phrases."""

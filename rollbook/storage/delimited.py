@@ -46,7 +46,7 @@ def read_delimited(
     return reader.csv(path, schema, sep=sep, header=header, multiLine=True, mode="FAILFAST")
 
 
-def write_sheets(lines: DataFrame, path: str, sheet_by: Names, order_by: Order = ()) -> None:
+def write_sheets(lines: DataFrame, path: str, sheet_by: Names = (), order_by: Order = ()) -> None:
     """Export many CSV sheets with differing columns in one pass, a folder for each.
 
     Every row of `lines` is one line, headers included, given as the list of texts `cells`. A

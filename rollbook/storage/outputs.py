@@ -61,7 +61,7 @@ class Outputs:
             write_delimited(df, folder, sep, header, order_by)
         return folder
 
-    def sheets(self, name: str, lines: DataFrame, sheet_by: Names, order_by: Order = ()) -> str:
+    def sheets(self, name: str, lines: DataFrame, sheet_by: Names = (), order_by: Order = ()) -> str:
         """Deliver CSV sheets with differing columns and return the folder that holds them."""
         with new_edition(self.spark, self.path(name)) as folder:
             write_sheets(lines, folder, sheet_by, order_by)

@@ -6,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollbook.functions.names import MissingColumnsError
-from rollbook.recipes.extracts import graduate_degrees_by_level
 from rollbook.reports import (
     admissions,
     class_sizes,
@@ -21,7 +20,7 @@ from rollbook.reports import (
     rosters,
 )
 from rollbook.sources import read_table
-from rollbook.storage import MergeTable
+from rollbook.storage import MergeTable, Outputs, read_report
 from tests.by_hand import delivered, delivered_csv, sheet_rows
 from tests.comparing import assert_rows, table_rows
 
@@ -59,7 +58,7 @@ def test_mean_scores_have_a_column_per_component(run):
 def test_the_degree_listing_follows_its_line_numbers_across_files(spark, rough, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     lines = outcomes.sorted_degree_listing(spark, rough, str(tmp_path)).count()
-    out = outcomes.Outputs(spark, str(tmp_path), "")
+    out = Outputs(spark, str(tmp_path), "")
     assert len(list(delivered(out, "listing").glob("part-*"))) > 1
     assert [int(row["line_no"]) for row in delivered_csv(out, "listing")] == list(range(1, lines + 1))
 
@@ -83,9 +82,9 @@ def test_real_ids_are_kept_apart_from_masked_releases(run, rough):
 
 
 def test_a_pseudonym_once_given_stays(spark, table, tmp_path):
-    for batch_no, ids in [(1, [30, 10, None]), (2, [5, 30]), (2, [99]), (3, [10]), (4, [20])]:
+    for batch_no, ids in [(1, [30, 10, None]), (2, [5, 30]), (2, [5, 30]), (3, [10]), (3, [10, 20])]:
         masking.Crosswalk(spark, str(tmp_path)).extend(table("student_id long", *zip(ids)), batch_no)
-    expected = [(10, 1, "Student 1"), (30, 1, "Student 2"), (5, 2, "Student 3"), (20, 4, "Student 4")]
+    expected = [(10, 1, "Student 1"), (30, 1, "Student 2"), (5, 2, "Student 3"), (20, 3, "Student 4")]
     assert_rows(masking.Crosswalk(spark, str(tmp_path)).read(), expected)
 
 
@@ -165,4 +164,4 @@ def test_a_stopped_upsert_goes_on_with_the_remaining_years(spark, run, rough, tm
     assert_rows(loads.enrollment_upsert(spark, rough, str(tmp_path)), expected)
     assert offered == sorted(offered) and len(offered) == len(set(offered)) + 1
     rejected = [(r["row_id"],) for r in table_rows(rough, "enrollment") if None in map(r.get, loads.RECORD_KEY)]
-    assert_rows(loads.read_report(spark, str(tmp_path / "quarantine")).select("row_id"), rejected)
+    assert_rows(read_report(spark, str(tmp_path / "quarantine")).select("row_id"), rejected)

@@ -4,7 +4,7 @@ import pytest
 
 from rollbook.reports.error_changes import LOG_NAME, SUMMARY_SHEET, error_change_log, error_status_summary
 from rollbook.storage import Outputs
-from tests.builders import write_tables
+from tests.builders import grid, workbook, write_files, write_tables
 from tests.comparing import assert_rows
 
 ROWS = [
@@ -58,3 +58,12 @@ def test_the_log_and_its_summary_share_a_report_and_can_be_rerun(spark, tables,
         ],
     )
     assert_rows(out.read("uncarried_comments").select("state_id", "comment"), [("C", "fixed")])
+
+
+def test_two_workbooks_can_be_compared_directly(spark, tables, tmp_path):
+    old = grid(["SOCSEC1", "Amount", "Comments V1"], ["01", 5, "ask"], ["02", 6], first_row=3)
+    new = grid(["Amount", "SOCSEC1"], [7, "02"], [5, "01"], first_row=3)
+    files = {"aid v1.xlsx": workbook({"E1": old}), "aid v2.xlsx": workbook({"Summary": new, "E1": new})}
+    log = error_change_log(spark, tables, folder=write_files(tmp_path / "in", files))
+    expected = [("aid", "E1", "01", "No", "ask", None), ("aid", "E1", "02", "Yes", None, None)]
+    assert_rows(log.drop("row_id"), expected)

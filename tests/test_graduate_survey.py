@@ -1,4 +1,12 @@
+import csv
+import io
+
+from rollbook.recipes.counting import template_question_rules
 from rollbook.reports import graduate_survey as survey
+from rollbook.reports.graduate_answers import CONFIRMED_ZEROS, GRAND_TOTALS, answer_questions
+from rollbook.reports.question_rules import questions_to_rules, with_countries
+from rollbook.storage import Outputs
+from tests.builders import write_files
 from tests.by_hand import delivered, sheet_rows
 from tests.comparing import assert_rows, table_rows
 
@@ -43,12 +51,12 @@ def test_each_kind_of_answer(table):
         "Total Applications, Total": 2,
         None: "unresolved",
     }
-    result = survey.graduate_survey(
-        table(ENTRIES, *((n, None, label) for n, label in enumerate(answers))),
-        students,
+    rules = questions_to_rules(
+        table("label string", *zip(answers)),
         table(ENTRIES, (1, "asian", "Asian"), (2, "international", FOREIGN), (3, None, "White")),
-        table(ENTRIES, (1, "south korea", "korea, republic of")),
     )
+    aliases = table(ENTRIES, (1, "south korea", "korea, republic of"))
+    result = answer_questions(with_countries(rules, aliases), students)
     assert {r.label: r.headcount if r.status == "ok" else r.status for r in result.collect()} == answers
 
 
@@ -80,12 +88,12 @@ def test_the_submission_agrees_with_filtering_the_students_once_per_question(run
             if "countries not listed" in wording:
                 return 0, "ok"
             if not here and "total international students" not in wording:
-                return (0, "ok") if any(c in wording for c in survey.CONFIRMED_ZEROS) else (None, "unresolved")
+                return (0, "ok") if any(c in wording for c in CONFIRMED_ZEROS) else (None, "unresolved")
             kept = here or kept
         kept = [row for row in kept if rule.offer_flags is None or row.get("offer_flag") in rule.offer_flags]
         if rule.not_tracked:
             return None, "not_tracked"
-        if len(kept) < len(everyone) or any(total in wording for total in survey.GRAND_TOTALS):
+        if len(kept) < len(everyone) or any(total in wording for total in GRAND_TOTALS):
             return len({row["student_id"] for row in kept}), "ok"
         return None, "unresolved"
 
@@ -98,3 +106,21 @@ def test_the_submission_agrees_with_filtering_the_students_once_per_question(run
     marks = {"unresolved": "-", "not_tracked": ""}
     assert labels == [questions[entry] for entry in sorted(questions)]
     assert figures == [marks.get(status, str(count)) for _, (count, status) in sorted(expected.items())]
+
+
+def test_a_template_file_gets_the_same_answers_below_its_questions(spark, run, rough, tmp_path):
+    codes, labels, figures = sheet_rows(delivered(run(survey.graduate_survey_submission)[1], "submission"))
+    body, text = [["count"] * len(codes), ["required"] * len(codes), labels], io.StringIO()
+    csv.writer(text).writerows([["title"], codes, *body])
+    folder = write_files(tmp_path / "in", {"t.csv": text.getvalue().encode("cp1252"), "empty.csv": b""})
+    out = Outputs(spark, str(tmp_path / "out"), "")
+    assert survey.filled_survey_templates(spark, rough, out.folder, folder=folder).count() == len(labels)
+    [sheet] = delivered(out, "submissions").glob("by_file_path=*")
+    assert sheet_rows(sheet) == [*body, figures]
+
+
+def test_template_questions_are_understood_like_listed_ones(run, rough):
+    labels = {row["entry_id"]: row["label"] for row in table_rows(rough, "lookups")}
+    listed = {labels[rule.entry_id]: rule[1:] for rule in run(survey.survey_question_rules)[0].collect()}
+    shared = [rule for rule in run(template_question_rules)[0].collect() if rule.label in listed]
+    assert shared and all(rule[3:] == listed[rule.label] for rule in shared)

@@ -1,9 +1,12 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook import operators as ops
 from rollbook.functions.names import MissingColumnsError
-from tests.comparing import assert_rows
+from rollbook.recipes.extracts import graduate_degrees_by_level
+from tests.comparing import assert_rows, table_rows
 
 
 @pytest.fixture
@@ -68,6 +71,14 @@ def test_pruning_takes_cancelling_and_null_measures_for_empty(table):
     assert_rows(ops.prune_zero_rows(rows, ["a", "b", "c"]).select("id"), [(2,)])
 
 
+def test_levels_that_were_never_awarded_get_no_column(spark, medium):
+    degrees = [row for row in table_rows(medium, "completions") if row["career"] == "GRAD" and row["major"]]
+    counts = Counter((row["major"], row["degree_level"]) for row in degrees)
+    wide = graduate_degrees_by_level(spark, medium)
+    assert set(wide.columns[1:]) == {level for _, level in counts} - {None, "PND"}
+    assert all(row[level] == counts[row.major, level] for row in wide.collect() for level in wide.columns[1:])
+
+
 @pytest.mark.parametrize("op, kept", [(">", [2]), ("<=", [1]), ("==", [1]), ("!=", [2, 3, 4])])
 def test_null_and_nan_fail_comparisons(table, op, kept):
     rows = table("id int, units double", (1, 0.0), (2, 3.0), (3, None), (4, float("nan")))

@@ -121,7 +121,8 @@ def test_award_recipes(spark, tables):
         if row > 1
     ]
     assert_rows(award_cell_types(spark, tables), [(*k, n) for k, n in Counter(c[:3] for c in body).items()])
-    renewable = sum(cell[:4] == ("Award Data", "Renewable", "boolean", "TRUE") and cell[4] > 2 for cell in body)
+    answers = [text for name, header, _, text, row in body if (name, header) == ("Award Data", "Renewable")]
+    renewable = sum(text.strip().upper() == "TRUE" for text in answers)
     assert renewable_awards(spark, tables).where("Renewable").count() == renewable > 0
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -70,7 +70,8 @@ def fit_yield_model(labelled: DataFrame) -> PipelineModel:
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=1e-3, tol=1e-2, maxIter=10, predictionCol="probability"
     )
-    return Pipeline(stages=[traits, features, regression]).fit(labelled)
+    with cached(features.transform(traits.transform(labelled)).select("features", "label")) as examples:
+        return PipelineModel([traits, features, regression.fit(examples)])
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:
@@ -99,13 +100,12 @@ def admit_yield_model(
     Delivers the saved model, which is also the one that scores, and its quality on that year.
     """
     out = Outputs(spark, output_dir, "admit_yield_model")
-    with cached(admitted_cases(read_table(spark, data_dir, "applications"))) as cases:
-        past = cases.where(F.col("reporting_year") < year).dropna(subset="label")
-        with new_edition(spark, out.path("model")) as folder:
-            fit_yield_model(past).save(folder)
-        current = PipelineModel.load(folder).transform(cases.where(F.col("reporting_year") == year))
-        # Rounding hides the noise that the order of partial sums adds from one run to the next.
-        probability = F.round("probability", 8).alias("probability")
-        scored = pin(current.select("student_id", "row_id", probability, "label", "aid"))
+    cases = pin(admitted_cases(read_table(spark, data_dir, "applications")))
+    with new_edition(spark, out.path("model")) as folder:
+        fit_yield_model(cases.where(F.col("reporting_year") < year).dropna(subset="label")).save(folder)
+    current = PipelineModel.load(folder).transform(cases.where(F.col("reporting_year") == year))
+    # Rounding hides the noise that the order of partial sums adds from one run to the next.
+    probability = F.round("probability", 8).alias("probability")
+    scored = pin(current.select("student_id", "row_id", probability, "label", "aid"))
     out.csv("quality", held_out_quality(scored))
     return scored.drop("label", "aid")

@@ -6,10 +6,13 @@ WITH figures AS (
     FROM (SELECT unit_id, COLUMNS('_20..$') FROM institution_panel)
     UNPIVOT INCLUDE NULLS (n FOR header IN (COLUMNS('_20..$')))
     GROUP BY ALL
+), series AS (
+    SELECT population, unnest([2020, 2021, 2022, 2023, 2024]) AS report_year
+    FROM (SELECT unnest(['employees', 'students', 'undergrad', 'graduate']) AS population)
 )
 SELECT population, report_year, coalesce(sum(total), 0)::BIGINT AS sum_total,
        coalesce(sum(ft), 0)::BIGINT AS sum_ft, coalesce(sum(pt), 0)::BIGINT AS sum_pt,
-       count(*) FILTER (total IS NULL OR ft IS NULL OR pt IS NULL) AS n_incomplete,
+       count(unit_id) FILTER (total IS NULL OR ft IS NULL OR pt IS NULL) AS n_incomplete,
        count(*) FILTER (total <> ft + pt) AS n_mismatched
-FROM figures
+FROM series LEFT JOIN figures USING (population, report_year)
 GROUP BY ALL

@@ -11,10 +11,14 @@ from pyspark.sql.types import StructType
 
 from rollbook.functions.names import Names, column, columns, name_list
 from rollbook.operators.equijoin import equijoin
-from rollbook.operators.sort_keys import Order
+from rollbook.operators.sort_keys import Order, sort_keys
 from rollbook.storage.editions import Edition, EditionLog, read_parquet
 from rollbook.storage.layout import arranged, folder_key, folder_label
 
+# An ordered report with more sections than this gets no folder for each, which would swamp the file
+# system with tiny files. Its sections follow each other in sorted files, which reads can still skip.
+MAX_FOLDERS = 1000
+
 
 def write_report(df: DataFrame, path: str, partition_by: Names = (), order_by: Order = ()) -> None:
     """Store a report in place of any earlier one, with a folder per value of `partition_by`."""
@@ -63,12 +67,18 @@ def read_report(spark: SparkSession, path: str, only: Mapping[str, Any] | None =
 
 
 def _written(log: EditionLog, df: DataFrame, partition_by: Names, order_by: Order) -> Edition:
+    if partition_by and sort_keys(order_by) and _has_too_many_folders(df, partition_by):
+        partition_by, order_by = (), sort_keys(partition_by, order_by)
     rows, folders = arranged(df, partition_by, order_by)
     edition = log.draft(schema=rows.schema.jsonValue(), partition_by=name_list(partition_by))
     rows.write.partitionBy(*folders).parquet(log.folder(edition))
     return edition
 
 
+def _has_too_many_folders(df: DataFrame, partition_by: Names) -> bool:
+    return df.select(*columns(partition_by)).distinct().limit(MAX_FOLDERS + 1).count() > MAX_FOLDERS
+
+
 def _rows(log: EditionLog, edition: Edition, only: Mapping[str, Any]) -> DataFrame:
     rows = read_parquet(log.spark, StructType.fromJson(edition.notes["schema"]), log.folder(edition))
     split_by = edition.notes["partition_by"]

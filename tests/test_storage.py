@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.storage import EditionLog, MergeTable
+from rollbook.storage import EditionLog, MergeTable, reports
 from tests.by_hand import sheet_rows
 from tests.comparing import assert_rows
 
@@ -53,6 +53,15 @@ def test_replacing_sections_touches_no_earlier_file(spark, table, tmp_path):
     assert before.items() <= snapshot(tmp_path).items()
 
 
+def test_very_many_sections_share_files_and_can_still_be_replaced(spark, table, tmp_path):
+    many = spark.range(reports.MAX_FOLDERS + 1).selectExpr("string(id) AS section", "1 AS n")
+    storage.write_report(many, str(tmp_path), "section", order_by="n")
+    assert len(list(tmp_path.rglob("part-*"))) < 10
+    storage.replace_sections(table(SECTIONS, ("7", 2)), str(tmp_path), "section")
+    assert_rows(storage.read_report(spark, str(tmp_path), {"section": "7"}), [("7", 2)])
+    assert storage.read_report(spark, str(tmp_path)).count() == many.count()
+
+
 def test_a_failed_write_leaves_the_last_good_report(spark, table, tmp_path):
     storage.write_report(table(SECTIONS, ("a", 1)), str(tmp_path))
     with pytest.raises(SparkRuntimeException):

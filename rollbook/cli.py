@@ -56,6 +56,4 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         kind = {"nargs": "+", "type": type(default[0])}
     else:
         kind = {"type": str if default is None else type(default)}
-    command.add_argument(
-        f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **kind
-    )
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **kind)

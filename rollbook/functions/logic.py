@@ -46,9 +46,7 @@ def flag(cond: ColumnLike, yes: Any = "Y", no: Any = "N") -> Column:
     return F.when(column(cond), yes).otherwise(no)
 
 
-def recode(
-    col: ColumnLike, mapping: Mapping[Any, Any], unmapped: Literal["null", "keep"] = "null"
-) -> Column:
+def recode(col: ColumnLike, mapping: Mapping[Any, Any], unmapped: Literal["null", "keep"] = "null") -> Column:
     """Translate codes through `mapping`; others become null or are kept."""
     if unmapped not in ("null", "keep"):
         raise ValueError(f"unmapped must be 'null' or 'keep', not {unmapped!r}")

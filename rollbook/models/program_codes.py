@@ -80,9 +80,7 @@ def held_out_accuracy(examples: DataFrame) -> DataFrame:
     return guessed.agg(F.sum("n").alias("n_rows"), F.try_divide(F.sum(right), F.sum("n")).alias("accuracy"))
 
 
-def program_code_best_guess(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def program_code_best_guess(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Guess the missing program codes of degrees from their hand-typed titles.
 
     Delivers the method's accuracy on coded rows that it was not shown.

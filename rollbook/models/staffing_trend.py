@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.reports.peers import PANEL_YEARS, panel_fte
@@ -32,16 +32,17 @@ def ratio_trends(panel: DataFrame, years: Sequence[int]) -> DataFrame:
     usable = F.filter(F.array(*points), lambda point: F.isnotnull(point["y"]))
     n_years = F.size("points")
 
-    def mean(of):
+    def mean(of: Callable[[Column], Column]) -> Column:
         return F.try_divide(F.aggregate("points", F.lit(0.0), lambda so_far, p: so_far + of(p)), n_years)
 
     x, y = F.col("mean_x"), F.col("mean_y")
     slope = F.try_divide(mean(lambda p: (p["x"] - x) * (p["y"] - y)), mean(lambda p: (p["x"] - x) ** 2))
+    projection = (y - F.col("slope") * x).alias(f"ratio_{next_year}")
     return (
         panel.select("unit_id", usable.alias("points"))
         .withColumns({"mean_x": mean(lambda p: p["x"]), "mean_y": mean(lambda p: p["y"])})
         .withColumn("slope", F.when(n_years >= MIN_YEARS, slope))
-        .select("unit_id", n_years.alias("n_years"), "slope", (y - F.col("slope") * x).alias(f"ratio_{next_year}"))
+        .select("unit_id", n_years.alias("n_years"), "slope", projection)
     )
 
 

@@ -26,7 +26,8 @@ def visa_cases(applications: DataFrame, deferrals: DataFrame) -> DataFrame:
     )
     tests = [F.lit(True), visa == "Pending", visa == "Refused", holds(F.col("career") == "GRAD")]
     rows = offers.select("student_id", "row_id", *(t.alias(name) for name, t in zip(FACTORS, tests)))
-    return mark_membership(dedupe_by_position(rows, "student_id", "row_id"), deferrals, "student_id", "deferred")
+    first_offers = dedupe_by_position(rows, "student_id", "row_id")
+    return mark_membership(first_offers, deferrals, "student_id", "deferred")
 
 
 def ridge_logistic(factors: np.ndarray, cases: np.ndarray, events: np.ndarray) -> np.ndarray:

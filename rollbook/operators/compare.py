@@ -60,9 +60,7 @@ def diff_snapshots(
     return counts.withColumn("status", status.otherwise(persisting))
 
 
-def diff_groups(
-    old: DataFrame, new: DataFrame, group: Names, statuses: Statuses = ROW_STATUSES
-) -> DataFrame:
+def diff_groups(old: DataFrame, new: DataFrame, group: Names, statuses: Statuses = ROW_STATUSES) -> DataFrame:
     """Label each group by whether it has rows in the old table, in both or in the new."""
     return diff_snapshots(old.select(*columns(group)), new.select(*columns(group)), (), statuses)
 

@@ -63,9 +63,7 @@ def frequency_table(df: DataFrame, col: str) -> DataFrame:
     return counts.withColumn("pct", percent("n", counts.agg(F.sum("n")).scalar()))
 
 
-def profile_columns(
-    df: DataFrame, cols: Names | None = None, drop_nulls: bool = False
-) -> DataFrame:
+def profile_columns(df: DataFrame, cols: Names | None = None, drop_nulls: bool = False) -> DataFrame:
     """A frequency table of many columns from one scan.
 
     Each `column_name` and `category` has its count `n`, its rounded percent of all rows `pct`,
@@ -73,13 +71,9 @@ def profile_columns(
     """
     names = name_list(df.columns if cols is None else cols)
     texts = df.selectExpr(*(f"CAST({quoted(name)} AS STRING) AS {quoted(name)}" for name in names))
-    counts = value_counts(
-        texts.unpivot([], None, "column_name", "category"), ["column_name", "category"]
-    )
+    counts = value_counts(texts.unpivot([], None, "column_name", "category"), ["column_name", "category"])
     filled = F.when(F.col("category").isNotNull(), F.col("n"))
-    totals = counts.groupBy("column_name").agg(
-        F.sum("n").alias("n_rows"), F.sum(filled).alias("n_filled")
-    )
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("n_rows"), F.sum(filled).alias("n_filled"))
     profile = counts.join(F.broadcast(totals), "column_name").select(  # one row per column
         "column_name",
         "category",

@@ -22,9 +22,7 @@ Keep = Literal["first", "last"]
 Ignored = Sequence[str | re.Pattern]
 
 
-def dedupe_by_position(
-    df: DataFrame, keys: Names, order_by: Order, keep: Keep = "first"
-) -> DataFrame:
+def dedupe_by_position(df: DataFrame, keys: Names, order_by: Order, keep: Keep = "first") -> DataFrame:
     """Keep each key's first or last row. `order_by` should leave no ties."""
     if keep not in ("first", "last"):
         raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")

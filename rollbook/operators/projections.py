@@ -41,9 +41,7 @@ def select_matching(
     return conform_to_template(df, [name for name in df.columns if matches(name) != invert])
 
 
-def rename_columns(
-    df: DataFrame, mapping: Mapping[str, str], ignore_case: bool = False
-) -> DataFrame:
+def rename_columns(df: DataFrame, mapping: Mapping[str, str], ignore_case: bool = False) -> DataFrame:
     """Rename the columns that are present, all at once, so that names can be swapped."""
     fold = str.lower if ignore_case else str
     new_names = {fold(old): new for old, new in mapping.items()}

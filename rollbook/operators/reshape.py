@@ -90,9 +90,7 @@ def transpose_table(
     return _pivot(long, out, index_col, values, only_value("_value", f"{index_col} repeats"))
 
 
-def unpivot_years(
-    df: DataFrame, id_cols: Names, pattern: str, value_col: str = "value"
-) -> DataFrame:
+def unpivot_years(df: DataFrame, id_cols: Names, pattern: str, value_col: str = "value") -> DataFrame:
     """Turn the columns whose name matches `pattern` into one row each, nulls included.
 
     Each named group of the pattern becomes a column: an integer if the group's name ends in
@@ -136,9 +134,7 @@ def only_value(col: str, complaint: str) -> Column:
     return F.when(F.count(F.lit(1)) > 1, F.raise_error(complaint)).otherwise(only)
 
 
-def _pivot(
-    df: DataFrame, index: Names, column: str, values: Sequence[Any] | None, cell: Column
-) -> DataFrame:
+def _pivot(df: DataFrame, index: Names, column: str, values: Sequence[Any] | None, cell: Column) -> DataFrame:
     values = domain_of(df, column) if values is None else list(values)
     if not values:
         return df.select(*columns(index)).distinct()

@@ -16,9 +16,7 @@ from rollbook.operators.reshape import only_value
 from rollbook.plans import literal_table
 
 
-def pair_periods(
-    df: DataFrame, key: Names, period: str, value: str, periods: Sequence[str]
-) -> DataFrame:
+def pair_periods(df: DataFrame, key: Names, period: str, value: str, periods: Sequence[str]) -> DataFrame:
     """A column of `value` per period, for the entities that have one in all of them.
 
     An entity with two rows in a period fails the job; deduplicate first.
@@ -65,6 +63,4 @@ def net_movement(pairs: DataFrame, before: str, after: str, domain: Sequence[str
     long = pairs.unpivot([], [column(before), column(after)], "period", "label")
     sides = {"n_before": F.col("period") == before, "n_after": F.col("period") == after}
     counts = count_where(filter_in(long, "label", domain), sides, by="label").drop("n_rows")
-    return over_domain(counts, "label", domain).withColumn(
-        "difference", F.col("n_after") - F.col("n_before")
-    )
+    return over_domain(counts, "label", domain).withColumn("difference", F.col("n_after") - F.col("n_before"))

@@ -47,9 +47,7 @@ def measured(df: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
     return pinned.hint("broadcast" if size <= limit else "merge")
 
 
-def literal_table(
-    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
-) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A code list as a table whose size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = pa.array([tuple(row) for row in rows], pa.struct(to_arrow_schema(struct)))

@@ -51,9 +51,7 @@ def portal_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.extract_html_table(spread(read_table(spark, data_dir, "portal_pages")))
 
 
-def aid_records_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def aid_records_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the aid records as pipe-separated text, and return what the files read back as."""
     records = read_table(spark, data_dir, "aid_records")
     path = storage.Outputs(spark, output_dir, "aid_records_export").path("aid_records")
@@ -62,9 +60,7 @@ def aid_records_export(
     return storage.read_delimited(spark, folder, records.schema, sep="|")
 
 
-def degrees_by_year_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def degrees_by_year_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the degree records with a folder per reporting year, and return the stored report."""
     path = storage.Outputs(spark, output_dir, "degrees_by_year_report").path("degrees")
     storage.write_report(read_table(spark, data_dir, "completions"), path, "reporting_year")

@@ -144,9 +144,7 @@ def classes_dropped_and_added(
     return ops.diff_groups(before, after, "class_title", ("dropped", "continued", "added"))
 
 
-def peer_group_members(
-    spark: SparkSession, data_dir: str, *, home: str = HOME_INSTITUTION
-) -> DataFrame:
+def peer_group_members(spark: SparkSession, data_dir: str, *, home: str = HOME_INSTITUTION) -> DataFrame:
     """List the state peers and the other institutions, with the home institution among both."""
     panel = read_table(spark, data_dir, "institution_panel").select("unit_id", "institution_name")
     peers = lookup_list(read_table(spark, data_dir, "lookups"), "state_peer")

@@ -87,18 +87,14 @@ def most_awarded_degrees(spark: SparkSession, data_dir: str, *, top: int = 20) -
     return ops.top_groups(read_table(spark, data_dir, "completions"), ["major", "degree_level"], top)
 
 
-def fastest_shrinking_institutions(
-    spark: SparkSession, data_dir: str, *, top: int = 20
-) -> DataFrame:
+def fastest_shrinking_institutions(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
     """List the institutions that lost the most students over the panel's five years."""
     change = (F.col("students_total_2024") - F.col("students_total_2020")).alias("change")
     panel = read_table(spark, data_dir, "institution_panel").select("unit_id", change)
     return ops.top_movers(panel, "unit_id", "change", top, "decrease")
 
 
-def institution_directory(
-    spark: SparkSession, data_dir: str, *, home: str = HOME_INSTITUTION
-) -> DataFrame:
+def institution_directory(spark: SparkSession, data_dir: str, *, home: str = HOME_INSTITUTION) -> DataFrame:
     """Number all institutions alphabetically, after the home institution."""
     panel = read_table(spark, data_dir, "institution_panel").select("unit_id", "institution_name")
     return ops.pin_first(panel, "institution_name", home, ["institution_name", "unit_id"])

@@ -149,9 +149,7 @@ def mean_scores(graduates: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def applicant_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def applicant_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collapse undergraduate applications into profiles with interests and mean test scores.
 
     Delivers the profiles with numbered interest columns for the scholarship committee, and the

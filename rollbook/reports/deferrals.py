@@ -64,9 +64,7 @@ def deferral_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return summary
 
 
-def masked_deferrals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def masked_deferrals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Release graduate deferrals with each student's earliest start term, under pseudonyms.
 
     Delivers the masked summary and, apart from it, the real ids for the office's own use.

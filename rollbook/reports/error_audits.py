@@ -45,9 +45,7 @@ def error_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return person_histories(read_table(spark, data_dir, "error_rows"))
 
 
-def error_rows_by_position(
-    spark: SparkSession, data_dir: str, *, old: int = 1, new: int = 2
-) -> DataFrame:
+def error_rows_by_position(spark: SparkSession, data_dir: str, *, old: int = 1, new: int = 2) -> DataFrame:
     """Pair the n-th old and new row of each sheet, to show where pasting would mix people up."""
     rows = filter_in(read_table(spark, data_dir, "error_rows"), "version_no", [old, new]).select(
         "row_id", *SHEET_KEY, "version_no", state_id().alias("state_id")
@@ -64,9 +62,7 @@ def error_rows_by_position(
     )
 
 
-def unknown_error_codes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def unknown_error_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the error codes that the code list lacks, before a report goes out.
 
     Delivers a verdict of pass or fail for every report.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import flag, format_summary
 from rollbook.operators import (
+    count_where,
     filter_in,
     join_anti,
     join_inner,
@@ -26,7 +27,6 @@ from rollbook.storage import Outputs
 
 LOG_NAME = "change_log"
 SUMMARY_SHEET = "Comparison Summary"
-CHANGE_COUNTS = ("gone", "persisting", "added")
 
 
 def two_versions(error_rows: DataFrame, old: int, new: int) -> DataFrame:
@@ -85,9 +85,7 @@ def change_log(rows: DataFrame, merge_sheets: DataFrame) -> DataFrame:
         .select("row_id", F.lit(True).alias("is_first"))
     )
     shown = new.join(first_copies, "row_id", "left").where("is_first OR NOT merged")
-    notes = old.groupBy(*SHEET_KEY, "state_id").agg(
-        F.min(F.struct("row_id", "comment")).alias("note")
-    )
+    notes = old.groupBy(*SHEET_KEY, "state_id").agg(F.min(F.struct("row_id", "comment")).alias("note"))
     marked = mark_membership(shown, old, [*SHEET_KEY, "digest"], "seen")
     note = F.when(F.col("comparable") | F.col("merged"), F.col("note"))
     return join_left(marked, notes.dropna(subset="note.comment"), [*SHEET_KEY, "state_id"]).select(
@@ -110,19 +108,17 @@ def uncarried_comments(rows: DataFrame, log: DataFrame) -> DataFrame:
 
 def status_summary(rows: DataFrame, assignees: DataFrame, error_codes: DataFrame) -> DataFrame:
     """Per sheet: its status, how its distinct rows changed, its assignee and its description."""
-    in_old, in_new = F.col("in_old"), F.col("in_new")
-    changes = (
-        rows.groupBy(*SHEET_KEY, "digest")
-        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
-        .groupBy(*SHEET_KEY)
-        .agg(*(F.count_if(c).alias(n) for n, c in zip(CHANGE_COUNTS, [~in_new, in_old & in_new, ~in_old])))
+    errors = rows.groupBy(*SHEET_KEY, "digest").agg(
+        F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new")
     )
+    in_old, in_new = F.col("in_old"), F.col("in_new")
+    changes = {"gone": ~in_new, "persisting": in_old & in_new, "added": ~in_old}
     status = F.when(~F.col("has_new"), "Complete").when(~F.col("has_old"), "New Error")
-    sheets = sheet_states(rows).join(changes, SHEET_KEY)
+    sheets = sheet_states(rows).join(count_where(errors, changes, SHEET_KEY), SHEET_KEY)
     sheets = sheets.select(
         *SHEET_KEY,
         status.otherwise("Recurring error").alias("status"),
-        *(F.when(F.col("comparable"), F.col(name)).alias(name) for name in CHANGE_COUNTS),
+        *(F.when(F.col("comparable"), F.col(name)).alias(name) for name in changes),
     )
     for name, entries in {"assigned_to": assignees, "description": error_codes}.items():
         labels = entries.withColumnRenamed("label", name)

@@ -41,9 +41,7 @@ def merge_item_maps(item_maps: DataFrame) -> DataFrame:
     return labelled.select("place.row_id", *MAP_COLUMNS, "status")
 
 
-def item_mapping_review(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def item_mapping_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the incoming item map into the existing one and flag what is new or changed.
 
     Delivers the combined map, ordered by item type.

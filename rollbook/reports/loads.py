@@ -73,9 +73,7 @@ def as_error_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def workbook_cell_scan(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None
-) -> DataFrame:
+def workbook_cell_scan(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Load every workbook on the shared drive, or in `folder`, into one table of cells.
 
     A broken file gives one row of type `unreadable` and does not stop the load.
@@ -131,9 +129,7 @@ def error_workbook_rows(spark: SparkSession, data_dir: str, *, folder: str | Non
         return as_error_rows(rows)
 
 
-def enrollment_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def enrollment_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the table of current enrollment records from past loads, a calendar year at a time.
 
     Rows without a full key are set aside. A restart goes on with the years that are not yet in,

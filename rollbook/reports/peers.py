@@ -78,9 +78,7 @@ def staff_student_ratios(
     return ratios
 
 
-def panel_year_series(
-    spark: SparkSession, data_dir: str, *, years: Sequence[int] = PANEL_YEARS
-) -> DataFrame:
+def panel_year_series(spark: SparkSession, data_dir: str, *, years: Sequence[int] = PANEL_YEARS) -> DataFrame:
     """Turn the wide panel into long series for trend charts, with the change from year to year."""
 
     # The previous year is in the same row, so the change needs neither a window nor a shuffle.

@@ -163,18 +163,14 @@ def pathway_demographics(
     return report
 
 
-def council_membership(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def council_membership(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag the service program's participants who sit on a student council or trustee board.
 
     Delivers the flagged list and the number of members in it.
     """
     rosters = read_table(spark, data_dir, "rosters")
     participants = roster_list(rosters, "participants").select("row_id", "email")
-    marked = mark_membership(
-        participants, council_addresses(rosters), "email", "council", match_nulls=False
-    )
+    marked = mark_membership(participants, council_addresses(rosters), "email", "council", match_nulls=False)
     out = Outputs(spark, output_dir, "council_membership")
     out.table("participants", marked.withColumn("council", flag("council", "Yes", "No")))
     flagged = out.read("participants")
@@ -182,9 +178,7 @@ def council_membership(
     return flagged
 
 
-def council_representation(
-    spark: SparkSession, data_dir: str, *, term: str = "2025 Spring"
-) -> DataFrame:
+def council_representation(spark: SparkSession, data_dir: str, *, term: str = "2025 Spring") -> DataFrame:
     """Compare by school how many participants and how many students overall sit on a council."""
     rosters = read_table(spark, data_dir, "rosters")
     email = email_key("email").alias("email")

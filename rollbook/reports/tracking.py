@@ -77,9 +77,7 @@ def tracking_file_unduplication(
     return listing
 
 
-def applicant_destinations(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None
-) -> DataFrame:
+def applicant_destinations(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Count per college the offered and the denied applicants who ended up there."""
     records = _records(spark, data_dir, folder)
     return destinations(records, read_table(spark, data_dir, "applications"))

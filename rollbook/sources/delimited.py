@@ -101,9 +101,7 @@ def scan_csv(
     """
     if codecs.lookup(encoding).name == "utf-8" and not skip_rows:
         infer = schema is None and not all_strings
-        return spark.read.csv(
-            path, schema, header=True, multiLine=True, escape='"', inferSchema=infer
-        )
+        return spark.read.csv(path, schema, header=True, multiLine=True, escape='"', inferSchema=infer)
     records = csv_records(scan_files(spark, path), encoding, skip_rows)
     failure = F.raise_error(F.concat_ws(": ", "file_path", "error"))
     rows = records.where(F.when(F.isnull("error"), F.isnotnull("record_no")).otherwise(failure))

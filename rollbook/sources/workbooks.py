@@ -48,9 +48,7 @@ def unreadable_files(rows: DataFrame) -> DataFrame:
 
 def workbook_cells(rows: DataFrame) -> DataFrame:
     """One row per non-empty cell, and one of type `unreadable` per file that could not be read."""
-    failure = F.expr(
-        "array(named_struct('col_no', null, 'cell_type', 'unreadable', 'content', null))"
-    )
+    failure = F.expr("array(named_struct('col_no', null, 'cell_type', 'unreadable', 'content', null))")
     cells = F.when(F.isnull("error"), F.col("cells")).otherwise(failure)
     return rows.select("file_path", "sheet_no", "row_no", "sheet", F.inline(cells)).select(
         "file_path", "sheet_no", "row_no", "col_no", "sheet", "cell_type", "content"

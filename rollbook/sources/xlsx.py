@@ -27,9 +27,7 @@ ROW_SCHEMA = pa.schema(
 _ROWS_PER_BATCH = 10_000
 
 
-def decode_batches(
-    batches: Iterable[pa.RecordBatch], sheet: str | int | None
-) -> Iterator[pa.RecordBatch]:
+def decode_batches(batches: Iterable[pa.RecordBatch], sheet: str | int | None) -> Iterator[pa.RecordBatch]:
     """Turn batches of `(file_path, content)` into batches of `ROW_SCHEMA`."""
     pending = []
     for batch in batches:

@@ -32,9 +32,7 @@ class Outputs:
         """Where a deliverable lies."""
         return f"{self.folder}/{name}"
 
-    def table(
-        self, name: str, df: DataFrame, partition_by: Names = (), order_by: Order = ()
-    ) -> None:
+    def table(self, name: str, df: DataFrame, partition_by: Names = (), order_by: Order = ()) -> None:
         """Deliver a Parquet report."""
         write_report(df, self.path(name), partition_by, order_by)
 
@@ -53,9 +51,7 @@ class Outputs:
         """A delivered Parquet report."""
         return read_report(self.spark, self.path(name))
 
-    def csv(
-        self, name: str, df: DataFrame, order_by: Order = (), sep: str = ",", header: bool = True
-    ) -> str:
+    def csv(self, name: str, df: DataFrame, order_by: Order = (), sep: str = ",", header: bool = True) -> str:
         """Deliver delimited text and return the folder of its files."""
         with new_edition(self.spark, self.path(name)) as folder:
             write_delimited(df, folder, sep, header, order_by)

@@ -43,11 +43,15 @@ def test_totals_per_group(table):
 def test_pivot_keeps_empty_rows_and_columns_on_request(table):
     rows = table("id int, test string, score double", (1, "x.1", 1.0), (1, "x.1", 2.0), (2, "y", None))
     assert_rows(ops.pivot_mean(rows, "id", "test", "score"), [(1, 1.5)])
-    assert_rows(ops.pivot_mean(rows, "id", "test", "score", keep_empty=True), [(1, 1.5, None), (2, None, None)])
+    assert_rows(
+        ops.pivot_mean(rows, "id", "test", "score", keep_empty=True), [(1, 1.5, None), (2, None, None)]
+    )
 
 
 def test_crosstab_copes_with_any_labels(table):
-    rows = table("major string, way string", ("m", "Art"), ("m", "ART"), ("n", "major"), ("n", "a`b"), (None, "x"))
+    rows = table(
+        "major string, way string", ("m", "Art"), ("m", "ART"), ("n", "major"), ("n", "a`b"), (None, "x")
+    )
     crossed = ops.crosstab_counts(rows, "major", "way")
     assert crossed.columns == ["major", "ART", "Art (2)", "a`b", "major (2)"]
     assert_rows(crossed, [("m", 1, 1, 0, 0), ("n", 0, 0, 1, 1)])
@@ -78,7 +82,9 @@ def test_a_class_is_as_large_as_its_largest_section(table, text_order, counts):
     rows = [(*row, "a") for row in earlier] + [(*row, "b") for row in later]
     sections = table("class_title string, size_band string, term_desc string", *rows)
     bands = ["2-9", "10-19", "20-29", "30-39", "50-99", "100+"]
-    summary = ops.change_summary(class_bands(sections, "a", "b", bands, text_order), "from_band", "to_band", bands)
+    summary = ops.change_summary(
+        class_bands(sections, "a", "b", bands, text_order), "from_band", "to_band", bands
+    )
     assert_rows(summary.drop("portion"), zip(["total", "grew", "shrank", "no change"], [3, *counts]))
 
 
@@ -105,7 +111,9 @@ def test_rule_counts_agree_with_trying_every_rule_on_every_row(table, monkeypatc
     monkeypatch.setattr(rules, "RULES_PER_PASS", 128)
     chance = random.Random(3)
     colors, sizes = ["r", "g", "b", "", None], [1, 2, 3, None]
-    facts = [(chance.choice([*range(40), None]), chance.choice(colors), chance.choice(sizes)) for _ in range(150)]
+    facts = [
+        (chance.choice([*range(40), None]), chance.choice(colors), chance.choice(sizes)) for _ in range(150)
+    ]
 
     def some(values):
         return None if chance.random() < 0.1 else chance.sample(values, chance.randint(0, 3))

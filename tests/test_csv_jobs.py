@@ -43,7 +43,9 @@ def test_returns_are_stacked_with_their_file_and_place(spark, rough, returns, tm
         expected.append((path, number, path.split("/")[-1][:-4], bool(fields), requester, college, begin))
     assert_rows(tracking.csv_folder_stack(spark, rough, str(tmp_path), folder=folder), expected)
     counts = delivered_csv(Outputs(spark, str(tmp_path), ""), "file_counts")
-    assert Counter({row["file_path"]: int(row["n_records"]) for row in counts}) == Counter(r[0] for r in records)
+    assert Counter(
+        {row["file_path"]: int(row["n_records"]) for row in counts}
+    ) == Counter(r[0] for r in records)
     assert set(ODD_RETURNS) <= {row["file_path"] for row in counts}
 
 
@@ -66,7 +68,9 @@ def test_destinations_count_distinct_applicants(spark, rough, returns):
     for requester, found, code, *_ in filter(None, (fields for *_, fields in returns[1])):
         if found == "Y" and code and (requester or "").isdigit() and int(requester) in offers:
             colleges[code].add(int(requester))
-    expected = [(c, sum(offers[s] for s in ids), sum(not offers[s] for s in ids)) for c, ids in colleges.items()]
+    expected = [
+        (c, sum(offers[s] for s in ids), sum(not offers[s] for s in ids)) for c, ids in colleges.items()
+    ]
     assert expected
     assert_rows(tracking.applicant_destinations(spark, rough), expected)
 
@@ -75,7 +79,7 @@ def test_template_questions_are_read_per_column(spark, rough, tmp_path):
     odd = {
         "survey/short.csv": b"title\nF1,F2\na,b\n",
         "survey/undefined byte.csv": b"title\nF1\na\nb\n\x81\n",
-        "survey/ragged.csv": b'an "open quote\r\nF1,F2,F3\r\n\r\na\r\nb\r\n" Master\x92s, \x96 caf\xe9\n",\r\n',
+        "survey/ragged.csv": b'an "open\r\nF1,F2,F3\r\n\r\na\r\nb\r\n" Master\x92s, \x96 caf\xe9\n",\r\n',
     }
     files, expected = {**drive(rough, "survey/", ".csv"), **odd}, []
     for path, content in files.items():

@@ -55,7 +55,9 @@ def test_rows_with_maps_can_be_deduplicated(table):
 
 
 def test_ignored_columns_may_be_patterns(table):
-    rows = table("id int, `X Scholar` string, rank int, n int", (1, "Y", 9, 1), (1, "N", 4, 2), (2, "N", 1, 3))
+    rows = table(
+        "id int, `X Scholar` string, rank int, n int", (1, "Y", 9, 1), (1, "N", 4, 2), (2, "N", 1, 3)
+    )
     kept = ops.dedupe_ignoring(rows, ["rank", re.compile("Scholar")], "rank", "n")
     assert_rows(kept.select("n"), [(2,), (3,)])
 

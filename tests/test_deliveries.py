@@ -26,7 +26,9 @@ from tests.comparing import assert_rows, table_rows
 
 
 def in_file_order(folder, name):
-    return [value for part in sorted(folder.glob("part-*")) for value in pq.read_table(part)[name].to_pylist()]
+    return [
+        value for part in sorted(folder.glob("part-*")) for value in pq.read_table(part)[name].to_pylist()
+    ]
 
 
 def test_the_class_size_matrix_is_wide_and_in_band_order(run):
@@ -65,7 +67,9 @@ def test_the_degree_listing_follows_its_line_numbers_across_files(spark, rough,
 
 def test_deferral_files_and_names_are_counted(run, rough):
     summary, out = run(deferrals.deferral_gaps)
-    files = Counter(row["file_name"] for row in table_rows(rough, "rosters") if row["list_name"] == "deferrals")
+    files = Counter(
+        row["file_name"] for row in table_rows(rough, "rosters") if row["list_name"] == "deferrals"
+    )
     counted = {row["file_name"]: int(row["n_rows"]) for row in delivered_csv(out, "file_counts")}
     assert counted == {name: n for name, n in files.items() if name.endswith(".xlsx")}
     names = {row.enrolled_name for row in summary.collect()} - {None}
@@ -74,7 +78,9 @@ def test_deferral_files_and_names_are_counted(run, rough):
 
 def test_real_ids_are_kept_apart_from_masked_releases(run, rough):
     _, out = run(deferrals.masked_deferrals)
-    listed = {row["student_id"] for row in table_rows(rough, "rosters") if row["list_name"] == "grad_deferrals"}
+    listed = {
+        row["student_id"] for row in table_rows(rough, "rosters") if row["list_name"] == "grad_deferrals"
+    }
     assert {int(row["student_id"]) for row in delivered_csv(out, "restricted/student_ids")} == listed - {None}
     release = run(masking.stable_pseudonyms)[1].read("release/enrollment")
     assert not set(masking.IDENTIFYING_COLUMNS) & set(release.columns)
@@ -107,7 +113,9 @@ def test_the_pathway_cross_table_holds_the_same_counts_as_the_report(run):
 def test_peer_ratios_are_ordered_within_their_section(run):
     ratios, out = run(peers.staff_student_ratios)
     others = ratios.where("peer_group = 'other' AND report_year = 2024").count()
-    assert in_file_order(delivered(out, "ratios") / "by_peer_group=other", "list_no") == list(range(1, others + 1))
+    assert in_file_order(
+        delivered(out, "ratios") / "by_peer_group=other", "list_no"
+    ) == list(range(1, others + 1))
 
 
 def test_a_panel_without_an_expected_column_is_refused(spark, rough, table):
@@ -129,7 +137,10 @@ def test_the_item_map_is_merged_and_flagged(table):
     existing = [(1, "k", "Y"), (2, "k", "Y"), (3, "k", None)]
     incoming = [(1, " k\xa0", "Y"), (2, "k2", "Y"), (3, "k", "N"), (4, "k", "???"), (5, "k", "Y")]
     rows = [("incoming", *row) for row in incoming] + [("existing", *row) for row in existing]
-    schema = "row_id long, description string, origin string, item_type long, keyword_2 string, include_tuition string"
+    schema = (
+        "row_id long, description string, origin string, item_type long, keyword_2 string,"
+        " include_tuition string"
+    )
     merged = item_maps.merge_item_maps(table(schema, *((n, None, *row) for n, row in enumerate(rows))))
     changed = [(2, item_maps.EXPANDED), (3, item_maps.UPDATED), (5, item_maps.NEW)]
     assert_rows(merged.select("item_type", "status"), [(n, item_maps.EXISTING) for n in (1, 2, 3)] + changed)
@@ -143,7 +154,9 @@ def test_the_combined_item_map_is_ordered_by_item_type(run):
 def test_every_error_report_gets_a_verdict(run, rough):
     unknown, out = run(error_audits.unknown_error_codes)
     failed = {row.report for row in unknown.collect()}
-    expected = {r["report"]: "fail" if r["report"] in failed else "pass" for r in table_rows(rough, "error_rows")}
+    expected = {
+        r["report"]: "fail" if r["report"] in failed else "pass" for r in table_rows(rough, "error_rows")
+    }
     assert {row["report"]: row["verdict"] for row in delivered_csv(out, "verdicts")} == expected
 
 
@@ -163,5 +176,7 @@ def test_a_stopped_upsert_goes_on_with_the_remaining_years(spark, run, rough, tm
     assert 0 < loads.current_records(spark, str(tmp_path / "records")).read().count() < len(expected)
     assert_rows(loads.enrollment_upsert(spark, rough, str(tmp_path)), expected)
     assert offered == sorted(offered) and len(offered) == len(set(offered)) + 1
-    rejected = [(r["row_id"],) for r in table_rows(rough, "enrollment") if None in map(r.get, loads.RECORD_KEY)]
+    rejected = [
+        (r["row_id"],) for r in table_rows(rough, "enrollment") if None in map(r.get, loads.RECORD_KEY)
+    ]
     assert_rows(read_report(spark, str(tmp_path / "quarantine")).select("row_id"), rejected)

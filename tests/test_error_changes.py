@@ -49,7 +49,9 @@ def test_the_log_and_its_summary_share_a_report_and_can_be_rerun(spark, tables,
         ],
     )
     assert_rows(
-        stored.where(stored.sheet == SUMMARY_SHEET).select("error_code", "status", "gone", "persisting", "added"),
+        stored.where(stored.sheet == SUMMARY_SHEET).select(
+            "error_code", "status", "gone", "persisting", "added"
+        ),
         [
             ("KEYED", "Recurring error", 2, 1, 2),
             ("MERGED", "Recurring error", None, None, None),

@@ -41,7 +41,9 @@ def test_score_quartiles(spark, rough):
 
 def test_dominant_values(spark, rough):
     rows = table_rows(rough, "enrollment")
-    counts = Counter((name, str(row[name])) for row in rows for name in estimates.KEY_COLUMNS if row[name] is not None)
+    counts = Counter(
+        (name, str(row[name])) for row in rows for name in estimates.KEY_COLUMNS if row[name] is not None
+    )
     found = {(name, value): n for name, value, n in estimates.approx_frequent_values(spark, rough).collect()}
     assert {key for key, n in counts.items() if n >= 0.01 * len(rows)} <= found.keys()
     assert all(n == counts[key] >= 0.005 * len(rows) for key, n in found.items())

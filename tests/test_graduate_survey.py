@@ -84,7 +84,9 @@ def test_the_submission_agrees_with_filtering_the_students_once_per_question(run
         kept = [row for row in kept if not (rule.residents_only and row["race"] == FOREIGN)]
         if wording.count(",") > 1:
             asked = wording.split(",")[1].strip()
-            here = [r for r in kept if r["country"] and r["country"].strip().lower() == aliases.get(asked, asked)]
+            here = [
+                r for r in kept if r["country"] and r["country"].strip().lower() == aliases.get(asked, asked)
+            ]
             if "countries not listed" in wording:
                 return 0, "ok"
             if not here and "total international students" not in wording:
@@ -97,7 +99,9 @@ def test_the_submission_agrees_with_filtering_the_students_once_per_question(run
             return len({row["student_id"] for row in kept}), "ok"
         return None, "unresolved"
 
-    questions = {row["entry_id"]: row["label"] or "" for row in entries if row["list_name"] == "survey_question"}
+    questions = {
+        row["entry_id"]: row["label"] or "" for row in entries if row["list_name"] == "survey_question"
+    }
     expected = {entry: answer(rules[entry], label.lower()) for entry, label in questions.items()}
     result, out = run(survey.graduate_survey_submission)
     assert_rows(result.select("entry_id", "headcount", "status"), [(k, *v) for k, v in expected.items()])

@@ -9,7 +9,9 @@ def test_groups_join_through_long_chains_stars_and_cycles(table):
     star = [(2000, leaf) for leaf in range(1000, 1100)]
     edges = [*zip(chain, chain[1:]), *star, (501, 502), (502, 503), (503, 501), (502, 501), (700, 700)]
     expected = [(n, 1) for n in range(2, 201)] + [(n, 1000) for n in [*range(1001, 1100), 2000]]
-    assert_rows(connected_groups(table("source long, target long", *edges)), [*expected, (502, 501), (503, 501)])
+    assert_rows(
+        connected_groups(table("source long, target long", *edges)), [*expected, (502, 501), (503, 501)]
+    )
 
 
 def test_depths_are_shortest_and_have_no_limit(table, monkeypatch):

@@ -65,15 +65,17 @@ def test_unknown_codes_are_counted(left, right):
 
 def test_lookup_takes_the_first_match_even_if_its_value_is_null(table):
     names = table("name string", ("ÉVA",), ("bo",), ("cy",), (None,))
-    key = table("n int, name string, alias string", (2, "éva", "B"), (1, "Éva", "A"), (3, "Bo", None),
-                (4, "bo", "C"), (5, None, "D"))
+    aliases = [(2, "éva", "B"), (1, "Éva", "A"), (3, "Bo", None), (4, "bo", "C"), (5, None, "D")]
+    key = table("n int, name string, alias string", *aliases)
     found = ops.lookup_first(names, key, "name", "alias", "n", ignore_case=True)
     assert_rows(found, [("ÉVA", "A"), ("bo", None), ("cy", None), (None, None)])
 
 
 def test_comments_come_from_the_first_old_row(table):
     new = table("id string, amount int", ("B", 9), ("D", 4))
-    old = table("n int, id string, amount int, `Comments V1` string", (2, "B", 2, "later"), (1, "B", 2, "first"))
+    old = table(
+        "n int, id string, amount int, `Comments V1` string", (2, "B", 2, "later"), (1, "B", 2, "first")
+    )
     assert_rows(ops.carry_annotations(new, old, "id", "n"), [("B", 9, "first"), ("D", 4, None)])
 
 

@@ -24,7 +24,11 @@ def test_yield_model_beats_aid_alone_on_the_held_out_year(spark, large, tmp_path
     applications = {row["row_id"]: row for row in table_rows(large, "applications")}
     scored = admit_yield.admit_yield_model(spark, large, str(tmp_path)).collect()
     cases = [(row.probability, applications[row.row_id]) for row in scored]
-    known = [(p, a["aid_offered"] or 0, a["enrollment_flag"]) for p, a in cases if a["enrollment_flag"] in ("Y", "N")]
+    known = [
+        (p, a["aid_offered"] or 0, a["enrollment_flag"])
+        for p, a in cases
+        if a["enrollment_flag"] in ("Y", "N")
+    ]
     chances, aid, flags = map(np.array, zip(*known))
     assert area_under_roc(chances, flags == "Y") > area_under_roc(aid, flags == "Y") + 0.03
     assert abs(chances.mean() - np.mean(flags == "Y")) < 0.03
@@ -35,7 +39,9 @@ def test_yield_model_beats_aid_alone_on_the_held_out_year(spark, large, tmp_path
 def test_yield_model_ignores_the_outcomes_of_the_year_it_scores(spark, run, rough, tmp_path):
     rows = table_rows(rough, "applications")
     blanked = [{**row, "enrollment_flag": None} if row["reporting_year"] == 2526 else row for row in rows]
-    scored = admit_yield.admit_yield_model(spark, write_tables(rough, tmp_path, applications=blanked)).collect()
+    scored = admit_yield.admit_yield_model(
+        spark, write_tables(rough, tmp_path, applications=blanked)
+    ).collect()
     assert scored and all(0 <= row.probability <= 1 for row in scored)
     assert_rows(run(admit_yield.admit_yield_model)[0], scored)
 
@@ -51,7 +57,9 @@ def test_visa_coefficients_minimize_the_penalized_loss(spark, medium):
     cases = {}
     for row in sorted(table_rows(medium, "applications"), key=lambda row: -row["row_id"]):
         visa = row["visa_status"]
-        if row["offer_flag"] == 1 and row["residency"] == "International" and visa in visa_effect.VISA_STATUSES:
+        if row[
+            "offer_flag"
+        ] == 1 and row["residency"] == "International" and visa in visa_effect.VISA_STATUSES:
             cases[row["student_id"]] = [1, visa == "Pending", visa == "Refused", row["career"] == "GRAD"]
     cases.pop(None, None)
     factors, deferred = np.array(list(cases.values())), np.array([student in listed for student in cases])
@@ -63,7 +71,9 @@ def test_visa_coefficients_minimize_the_penalized_loss(spark, medium):
 
 
 def test_visa_fit_converges_on_huge_and_perfectly_separated_counts():
-    weights = visa_effect.ridge_logistic(np.array([[1, 0], [1, 1]]), np.array([1e11, 1e9]), np.array([1e9, 1e9]))
+    weights = visa_effect.ridge_logistic(
+        np.array([[1, 0], [1, 1]]), np.array([1e11, 1e9]), np.array([1e9, 1e9])
+    )
     assert np.exp(weights[0]) == pytest.approx(1 / 99) and 15 < weights[1] < 30
 
 
@@ -74,7 +84,9 @@ def test_peer_groups_are_tight_and_stable(spark, medium):
         full, part, graduate, staff_full, staff_part = figures = [row[f"{name}_2024"] for name in names]
         if None not in figures and min(figures) >= 0 and full + part:
             fte, heads = full + part / 3, full + part
-            points[row["unit_id"]] = [np.log(fte), part / heads, graduate / heads, (staff_full + staff_part / 3) / fte]
+            points[row["unit_id"]] = [
+                np.log(fte), part / heads, graduate / heads, (staff_full + staff_part / 3) / fte
+            ]
     units, _, groups, distances = zip(*sorted(peer_groups.peer_institution_groups(spark, medium).collect()))
     assert list(units) == sorted(points)
     assert list(dict.fromkeys(groups)) == [1, 2, 3, 4, 5, 6]
@@ -88,9 +100,16 @@ def test_peer_groups_are_tight_and_stable(spark, medium):
 
 def test_six_distinct_institutions_fill_six_groups(spark, rough, tmp_path):
     sizes = [1000] * 200 + [1001, 1002, 1010, 2000, 10**9]
-    figures = {f"{name}_2024": 0 for name in ("students_pt", "graduate_total", "employees_ft", "employees_pt")}
-    panel = [{"unit_id": n, "institution_name": "", "students_ft_2024": size, **figures} for n, size in enumerate(sizes)]
-    groups = peer_groups.peer_institution_groups(spark, write_tables(rough, tmp_path, institution_panel=panel))
+    figures = {
+        f"{name}_2024": 0 for name in ("students_pt", "graduate_total", "employees_ft", "employees_pt")
+    }
+    panel = [
+        {"unit_id": n, "institution_name": "", "students_ft_2024": size, **figures}
+        for n, size in enumerate(sizes)
+    ]
+    groups = peer_groups.peer_institution_groups(
+        spark, write_tables(rough, tmp_path, institution_panel=panel)
+    )
     assert groups.select("peer_group").distinct().count() == 6
 
 
@@ -107,7 +126,9 @@ def test_guessed_codes_are_mostly_right(spark, large, tmp_path):
 
 
 def test_every_title_gets_a_guess(table):
-    examples = table("title string, cip_code string, n long", ("ecology", "26", 3), ("urban history", "54", 2))
+    examples = table(
+        "title string, cip_code string, n long", ("ecology", "26", 3), ("urban history", "54", 2)
+    )
     titles = table("title string", ("histroy, urban",), ("zzz",), ("",))
     guesses = {row.title: row[1:] for row in program_codes.guess_codes(titles, examples).collect()}
     assert guesses["histroy, urban"][0] == "54" and 0.5 < guesses["histroy, urban"][1] <= 1

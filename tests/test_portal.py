@@ -20,7 +20,9 @@ ODD_PAGES = {
     "viewError.asp?Err=E1&n=2": "<script src='/odd/ErrorsList.asp?Errcode=E1'></script>",
     "viewError.asp?Err=E1&n=3": "<p>Your session has ended.",
     "viewError.asp?Err=E1&n=4": '<iframe src="ErrorsList.asp?Errcode=">',
-    "ErrorsList.asp?Errcode=E1": "<table><tr><th><th>SocSec1<tr><td>a,b<td> 01 <td>x<tr><td>c<tr><td><td></table>",
+    "ErrorsList.asp?Errcode=E1": (
+        "<table><tr><th><th>SocSec1<tr><td>a,b<td> 01 <td>x<tr><td>c<tr><td><td></table>"
+    ),
     "unlinked.asp": '<a href="never.asp">',
 }
 
@@ -29,7 +31,10 @@ ODD_PAGES = {
 def tables(rough, tmp_path_factory):
     pages = [{"url": SITE + name, "fetched_at": NOON, "html": markup} for name, markup in ODD_PAGES.items()]
     code = {"entry_id": -1, "list_name": "error_code", "code": "E1", "label": "Odd", "detail": "rules/1"}
-    ids = [{"row_id": -n, "list_name": "crosswalk", "file_name": "", "student_id": n, "detail": "01"} for n in (1, 2)]
+    ids = [
+        {"row_id": -n, "list_name": "crosswalk", "file_name": "", "student_id": n, "detail": "01"}
+        for n in (1, 2)
+    ]
     return write_tables(
         rough,
         tmp_path_factory.mktemp("tables"),
@@ -55,7 +60,8 @@ def table_url(page):
 
 def test_error_links(spark, tables, pages):
     expected = [
-        (url, n, link, parameter(link, "Err")) for url, links in error_links(pages).items()
+        (url, n, link, parameter(link, "Err"))
+        for url, links in error_links(pages).items()
         for n, link in enumerate(links, 1)
     ]
     assert_rows(portal.portal_error_links(spark, tables), expected)
@@ -91,7 +97,9 @@ def test_link_depth(spark, tables, pages):
 
 def test_catalog(spark, tables, pages, tmp_path):
     entries = sorted(table_rows(tables, "lookups"), key=lambda row: -row["entry_id"])
-    described = {row["code"]: row["label"] for row in entries if row["list_name"] == "error_code" and row["code"]}
+    described = {
+        row["code"]: row["label"] for row in entries if row["list_name"] == "error_code" and row["code"]
+    }
     students = defaultdict(list)
     for row in table_rows(tables, "rosters"):
         if row["list_name"] == "crosswalk" and row["detail"]:
@@ -114,7 +122,11 @@ def test_catalog(spark, tables, pages, tmp_path):
     assert sorted(sheet[3:5]) == [["a,b", "01", index, "1", ""], ["a,b", "01", index, "2", ""]]
     unknown = [row["error_code"] for row in delivered_csv(out, "unknown_codes") if SITE in row["index_url"]]
     assert sorted(unknown) == ["", "E9"]
-    dead = {row["link_url"][-1]: row["reason"] for row in delivered_csv(out, "dead_links") if SITE in row["index_url"]}
+    dead = {
+        row["link_url"][-1]: row["reason"]
+        for row in delivered_csv(out, "dead_links")
+        if SITE in row["index_url"]
+    }
     assert dead.keys() == set("345") and len(set(dead.values())) == 3
 
 
@@ -127,4 +139,6 @@ def test_page_recipes(spark, tables, pages):
     rows = [(url, page.table[0], *row) for url, page in pages.items() for row in enumerate(page.table[1:], 1)]
     assert_rows(filing.portal_table_rows(spark, tables), rows)
     fetches = [Page(row["url"], row["html"]) for row in table_rows(tables, "portal_pages")]
-    assert_rows(cleaning.portal_embedded_files(spark, tables), zip({s for page in fetches for s in page.sources}))
+    assert_rows(
+        cleaning.portal_embedded_files(spark, tables), zip({s for page in fetches for s in page.sources})
+    )

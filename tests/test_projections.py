@@ -50,7 +50,9 @@ def test_trimming_leaves_numbers_alone(wide):
 
 
 def test_rounding_leaves_other_types_alone(table):
-    assert_rows(ops.round_numeric(table("a double, b long, c string", (0.125, 7, "0.125"))), [(0.12, 7, "0.125")])
+    assert_rows(
+        ops.round_numeric(table("a double, b long, c string", (0.125, 7, "0.125"))), [(0.12, 7, "0.125")]
+    )
 
 
 def test_a_null_condition_overwrites_nothing(table):

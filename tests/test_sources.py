@@ -35,7 +35,9 @@ def test_csv_splitting_agrees_with_the_standard_library_on_random_text(files):
     texts = {f"f{n}": "".join(chance.choices(alphabet, k=chance.randint(0, 25))) for n in range(500)}
     records = sources.csv_records(files(**{name: text.encode("utf-8-sig") for name, text in texts.items()}))
     expected = [
-        (name, csv_rows(text)[0], n, row) for name, text in texts.items() for n, row in enumerate(csv_rows(text)) if n
+        (
+            name, csv_rows(text)[0], n, row
+        ) for name, text in texts.items() for n, row in enumerate(csv_rows(text)) if n
     ]
     assert_rows(records.dropna(subset="record_no").drop("error"), expected)
 
@@ -48,7 +50,9 @@ def test_a_very_long_field_is_read_whole(files):
 
 @pytest.mark.parametrize("encoding, content", [("utf-8", b"h\n\xff"), ("cp1252", b"h\n\x81")])
 def test_an_undecodable_file_gives_an_error_row(files, encoding, content):
-    assert_rows(sources.csv_records(files(f=content), encoding), [("f", None, None, None, f"not valid {encoding}")])
+    assert_rows(
+        sources.csv_records(files(f=content), encoding), [("f", None, None, None, f"not valid {encoding}")]
+    )
 
 
 def test_scan_csv(spark, tmp_path):
@@ -87,7 +91,9 @@ def test_every_kind_of_cell_is_read_and_broken_files_are_reported(spark, tmp_pat
         "F3": "",
     }
     good = workbook({"First": cells, "Empty": {}, "Last": {"A2": 7}})
-    broken = {"cut.xlsx": good[:200], "a+b 5%/empty.xlsx": b"", "bad.xlsx": workbook({"S": {"A1": RawCell("><")}})}
+    broken = {
+        "cut.xlsx": good[:200], "a+b 5%/empty.xlsx": b"", "bad.xlsx": workbook({"S": {"A1": RawCell("><")}})
+    }
     folder = write_files(tmp_path / "drive & co", {"sub/ok.xlsx": good, "notes.txt": b"x", **broken})
     expected = [
         (1, 1, 1, "First", "text", " padded "),
@@ -99,15 +105,26 @@ def test_every_kind_of_cell_is_read_and_broken_files_are_reported(spark, tmp_pat
         (3, 2, 1, "Last", "number", "7"),
     ]
     unreadable = [(name, None, None, None, None, "unreadable", None) for name in broken]
-    assert_rows(sources.scan_workbooks(spark, folder), [("sub/ok.xlsx", *row) for row in expected] + unreadable)
+    assert_rows(
+        sources.scan_workbooks(spark, folder), [("sub/ok.xlsx", *row) for row in expected] + unreadable
+    )
 
 
 def test_a_sheet_is_typed_by_header(files):
-    rows = [["banner"], ["Amount", "Note", "ID"], ["filler"], [" 1.50 ", "x", 7], [None, "only"], [1.005, None, True]]
+    rows = [
+        ["banner"],
+        ["Amount", "Note", "ID"],
+        ["filler"],
+        [" 1.50 ", "x", 7],
+        [None, "only"],
+        [1.005, None, True],
+    ]
     books = files(a=workbook({"Data": grid(*rows)}), b=workbook({"Data": grid([], ["ID"], [], [1])}))
     decoded = sources.workbook_rows(books, "Data")
     schema = {"ID": LongType(), "Amount": DecimalType(12, 2)}
-    expected = [(4, 7, Decimal("1.50"), [], ["7", " 1.50 "]), (6, None, None, ["ID", "Amount"], ["TRUE", "1.005"])]
+    expected = [
+        (4, 7, Decimal("1.50"), [], ["7", " 1.50 "]), (6, None, None, ["ID", "Amount"], ["TRUE", "1.005"])
+    ]
     assert_rows(sources.sheet_table(decoded, schema, 2, 1).drop("file_path", "sheet"), expected)
     assert sources.sheet_table(decoded, schema, 2, 1, max_rows=2).count() == 1
 
@@ -116,12 +133,23 @@ def test_sheet_records_skip_overviews_and_name_blank_headers(files):
     sheets = {" Warnings ": grid(["a"], ["b"], ["c"]), "E1": grid(["about"], ["id"], [5, 6]), "E2": {"A3": 1}}
     rows = sources.workbook_rows(files(f=workbook(sheets)))
     records = sources.sheet_records(rows, 2, ["warnings"], {"about": ("A", 1)})
-    expected = [("E1", "id", "5", "about"), ("E1", "missing col name", "6", "about"), ("E2", "missing col name", "1", None)]
+    expected = [
+        ("E1", "id", "5", "about"),
+        ("E1", "missing col name", "6", "about"),
+        ("E2", "missing col name", "1", None),
+    ]
     assert_rows(records.select("sheet", "header", "content", "about"), expected)
 
 
 def test_entities_decode_like_the_standard_library(table):
-    texts = ["&amp;lt;", "&#65;&#x1F600;&#x41", "&eacute;&nbsp x", "a & b &bogus; &", "&#0;&#xD800;&#99999999999;", ""]
+    texts = [
+        "&amp;lt;",
+        "&#65;&#x1F600;&#x41",
+        "&eacute;&nbsp x",
+        "a & b &bogus; &",
+        "&#0;&#xD800;&#99999999999;",
+        "",
+    ]
     decoded = table("text string", *zip(texts)).select("text", decode_entities("text"))
     assert dict(decoded.collect()) == {text: html.unescape(text) for text in texts}
 
@@ -136,7 +164,9 @@ def test_only_real_anchors_are_links(page):
 
 
 def test_only_the_latest_fetch_counts(table):
-    old, new = (SITE, NOON, '<iframe src="list?c=old">'), (SITE, NOON + timedelta(1), '<script src="list?c=new">')
+    old, new = (SITE, NOON, '<iframe src="list?c=old">'), (
+        SITE, NOON + timedelta(1), '<script src="list?c=new">'
+    )
     found = sources.extract_embedded_source(table(PAGES, new, old, new), "list", "c")
     assert_rows(found, [(SITE, f"{SITE}list?c=new", "new")])
 

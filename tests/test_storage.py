@@ -11,7 +11,9 @@ from rollbook.storage import EditionLog, MergeTable, reports
 from tests.by_hand import sheet_rows
 from tests.comparing import assert_rows
 
-ODD = [None, "", " ", "a\r\nb", "\r", '"', 'a"b', "\\", '\\"', "\\N", "#x", "\t", ",", "\xa0é ", "null", "007"]
+ODD = [
+    None, "", " ", "a\r\nb", "\r", '"', 'a"b', "\\", '\\"', "\\N", "#x", "\t", ",", "\xa0é ", "null", "007"
+]
 SECTIONS = "section string, n int"
 
 
@@ -46,9 +48,15 @@ def test_replacing_sections_touches_no_earlier_file(spark, table, tmp_path):
     before = snapshot(tmp_path)
     for _ in range(2):
         cleared = table("section string", (None,))
-        storage.replace_sections(table(SECTIONS, ("b", 5), ("c", 6), ("c", 6)), str(tmp_path), "section", cleared)
-        assert_rows(storage.read_report(spark, str(tmp_path)), [("a", 1), ("b", 5), ("c", 6), ("c", 6), ("d", 4)])
-    storage.replace_sections(table(SECTIONS), str(tmp_path), "section", table("section string", ("c",), ("d",)))
+        storage.replace_sections(
+            table(SECTIONS, ("b", 5), ("c", 6), ("c", 6)), str(tmp_path), "section", cleared
+        )
+        assert_rows(
+            storage.read_report(spark, str(tmp_path)), [("a", 1), ("b", 5), ("c", 6), ("c", 6), ("d", 4)]
+        )
+    storage.replace_sections(
+        table(SECTIONS), str(tmp_path), "section", table("section string", ("c",), ("d",))
+    )
     assert_rows(storage.read_report(spark, str(tmp_path)), [("a", 1), ("b", 5)])
     assert before.items() <= snapshot(tmp_path).items()
 
@@ -92,7 +100,9 @@ def test_sheets_keep_their_own_columns_and_order_across_files(table, tmp_path, s
 
 def test_a_merge_table_counts_each_batch_once_and_folds_them_in(spark, table, tmp_path):
     def sums():
-        return MergeTable(spark, str(tmp_path), "k int, n long", lambda r: r.groupBy("k").agg(F.sum("n").alias("n")))
+        return MergeTable(
+            spark, str(tmp_path), "k int, n long", lambda r: r.groupBy("k").agg(F.sum("n").alias("n"))
+        )
 
     assert sums().read().isEmpty()
     for batch_id in [0, 1, 1, 2, 3, 4, 0]:

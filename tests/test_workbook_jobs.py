@@ -20,12 +20,28 @@ ODD_FILES = {
     "awards/no sheet.xlsx": workbook({"award data": {"A1": "ID"}}),
     "awards/no header.xlsx": workbook({"Award Data": grid(["ID", "Amount"], [], [1, 2])}),
     "awards/bad cells.xlsx": workbook(
-        {"Award Data": grid(["Amount", "Item Type", "Aid Yr", "ID"], [], [1.005, "1e3", 3e9, " +7 "], [1e10, True])}
+        {
+            "Award Data": grid(
+                ["Amount", "Item Type", "Aid Yr", "ID"], [], [1.005, "1e3", 3e9, " +7 "], [1e10, True]
+            )
+        }
     ),
     "errors/cut.xlsx": b"PK\x03\x04",
     "salaries/no marker.xlsx": workbook({"S": {"E6": 7.5, "C7": "Ann Example", "D7": 1}}),
     "salaries/ties.xlsx": workbook(
-        {"S": {"E6": 9, "C7": "b", "D7": 5, "C8": "A", "D8": 5, "C9": "c", "D9": "9", "C10": "beyond", "D10": 99}}
+        {
+            "S": {
+                "E6": 9,
+                "C7": "b",
+                "D7": 5,
+                "C8": "A",
+                "D8": 5,
+                "C9": "c",
+                "D9": "9",
+                "C10": "beyond",
+                "D10": 99,
+            }
+        }
     ),
     "review/Odd/degree recipients/phd/counts.xlsx": workbook(
         {"S": grid(["Term Desc", None, "2020"], ["x", 1, 0.125], [None, None, RawCell('t="e"><v>#N/A</v>')])}
@@ -102,7 +118,9 @@ def test_award_sheets(spark, tables, out):
             for row in {row for row, col in cells if row > 2 and col in map(places.get, limits)}:
                 raw = {name: cells.get((row, places[name])) for name in limits}
                 values = {name: typed(raw[name], *limits[name]) for name in limits}
-                expected.append((path, row, *values.values(), [n for n in limits if raw[n] and values[n] is None]))
+                expected.append(
+                    (path, row, *values.values(), [n for n in limits if raw[n] and values[n] is None])
+                )
     assert_rows(loads.typed_sheet_load(spark, tables, out.folder), expected)
     assert_rows(out.read("awards"), [row[:-1] for row in expected if not row[-1]])
     set_aside = out.read("quarantine").where("file_path = 'awards/bad cells.xlsx' AND row_no = 3").first()
@@ -128,7 +146,11 @@ def test_award_recipes(spark, tables):
 
 def test_salaries_are_ranked_without_any_real_name(spark, tables, out):
     roster = sorted(table_rows(tables, "rosters"), key=lambda row: -row["row_id"])
-    aliases = {r["person_name"].lower(): r["detail"] for r in roster if r["list_name"] == "aliases" and r["person_name"]}
+    aliases = {
+        r["person_name"].lower(): r["detail"]
+        for r in roster
+        if r["list_name"] == "aliases" and r["person_name"]
+    }
     expected = []
     for path, sheets in books(tables, "salaries/").items():
         cells = next(iter((sheets or {"": {}}).values()))
@@ -168,6 +190,10 @@ def test_review_pack(spark, tables, out):
 
 def test_a_rerun_replaces_only_the_departments_it_finds(spark, tables, out, tmp_path):
     for attempt, figures in enumerate([{"Art": 1, "Law": 2}, {"Art": 3}]):
-        files = {f"{d}/enrollment/ba/counts.xlsx": workbook({"S": grid(["2024"], [n])}) for d, n in figures.items()}
+        files = {
+            f"{d}/enrollment/ba/counts.xlsx": workbook({"S": grid(["2024"], [n])}) for d, n in figures.items()
+        }
         program_review_pack(spark, tables, out.folder, folder=write_files(tmp_path / str(attempt), files))
-    assert_rows(out.read("reports").select("department", "number_value").dropna(), [("Art", 3.0), ("Law", 2.0)])
+    assert_rows(
+        out.read("reports").select("department", "number_value").dropna(), [("Art", 3.0), ("Law", 2.0)]
+    )

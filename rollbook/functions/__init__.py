@@ -1,5 +1,6 @@
 """Column expressions. All are built-in Spark expressions; none calls into Python."""
 
+from rollbook.functions.digests import digest
 from rollbook.functions.logic import (
     classify_by_keywords,
     classify_by_lists,
@@ -42,6 +43,7 @@ __all__ = [
     "classify_by_lists",
     "column",
     "concat_key",
+    "digest",
     "email_key",
     "exact_cast",
     "extract_pattern",

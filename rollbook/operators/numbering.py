@@ -48,7 +48,7 @@ def number_within_group(
         *([F.sum("_rows").over(group).alias(size_col)] if size_col else []),
     )
     return (
-        equijoin(ranged, shifts, ["_range", *keys])
+        equijoin(ranged, shifts, [*keys, "_range"])
         .withColumn(out, F.col("_place") + F.col("_shift"))
         .drop("_range", "_place", "_shift")
     )

@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, LongType
 
 from rollbook import operators as ops
 from rollbook import sources, storage
-from rollbook.plans import pin, spread
+from rollbook.plans import pin
 from rollbook.reports.loads import AWARD_SHEET
 from rollbook.reports.portal import TABLE_PAGE
 from rollbook.reports.program_review import PATH_PARTS, expected_extracts, located
@@ -37,18 +37,18 @@ def review_download_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portal_help_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the links from any saved page to the portal's help pages."""
-    return sources.extract_links(spread(read_table(spark, data_dir, "portal_pages")), "help.asp")
+    return sources.extract_links(read_table(spark, data_dir, "portal_pages"), "help.asp")
 
 
 def embedded_report_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which reporting year's table each saved page embeds, if any."""
-    pages = spread(read_table(spark, data_dir, "portal_pages"))
+    pages = read_table(spark, data_dir, "portal_pages")
     return sources.extract_embedded_source(pages, TABLE_PAGE, "repyear")
 
 
 def portal_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows of each saved page's first table, with that table's headers."""
-    return sources.extract_html_table(spread(read_table(spark, data_dir, "portal_pages")))
+    return sources.extract_html_table(read_table(spark, data_dir, "portal_pages"))
 
 
 def aid_records_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

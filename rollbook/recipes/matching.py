@@ -19,10 +19,11 @@ def item_map_editions(item_maps: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def graduates_with_high_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each degree with the high schools that its holder applied from."""
+    """Pair each degree with the high school that its holder first applied from."""
     degrees = read_table(spark, data_dir, "completions").select("student_id", "row_id", "major")
-    schools = read_table(spark, data_dir, "applications").select("student_id", "high_school")
-    return ops.join_inner(degrees, schools.distinct(), "student_id", match_nulls=False)
+    applicants = read_table(spark, data_dir, "applications").groupBy("student_id")
+    schools = applicants.agg(ops.first_by("high_school", "row_id").alias("high_school"))
+    return ops.join_inner(degrees, schools, "student_id", match_nulls=False)
 
 
 def participants_with_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def error_rows_with_student_ids(spark: SparkSession, data_dir: str) -> DataFrame
     """Translate the state's person id in each error row into the student id."""
     rows = read_table(spark, data_dir, "error_rows").select("row_id", state_id().alias("state_id"))
     crosswalk = roster_list(read_table(spark, data_dir, "rosters"), "crosswalk")
-    ids = crosswalk.select("detail", "student_id").distinct()
+    ids = crosswalk.groupBy("detail").agg(ops.first_by("student_id", "row_id").alias("student_id"))
     return ops.join_crosswalk(rows, ids, "state_id", "detail", match_nulls=False)
 
 

@@ -1,2 +1,3 @@
-SELECT DISTINCT student_id, c.row_id, major, high_school
-FROM completions c JOIN applications USING (student_id)
+SELECT student_id, c.row_id, major, first(high_school ORDER BY a.row_id) AS high_school
+FROM completions c JOIN applications a USING (student_id)
+GROUP BY ALL

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import codes
-from rollbook.functions import concat_key, is_none_of, plain_number, recode, term_number
+from rollbook.functions import concat_key, digest, is_none_of, plain_number, recode, term_number
 from rollbook.functions.logic import first_case, holds
 from rollbook.operators import (
     collapse_repeats,
@@ -23,7 +23,8 @@ from rollbook.operators import (
     pivot_mean,
     value_counts,
 )
-from rollbook.plans import cached, pin
+from rollbook.operators.dedupe import columns_except
+from rollbook.plans import pin
 from rollbook.sources import read_table
 from rollbook.storage import Outputs
 
@@ -76,7 +77,10 @@ def results_with_interests(applications: DataFrame) -> DataFrame:
     """One row per considered test result, with the applicant's `interests` as a list."""
     listed_test, listed_component = selection_tests()
     considered = undergraduate(applications).where(listed_test & listed_component)
-    return collapse_repeats(considered, "subject_interest", "row_id", "interests")
+    # The columns that are compared but never shown travel as one digest.
+    unseen = columns_except(considered, [*PROFILE_COLUMNS, *VARYING_COLUMNS, "subject_interest"])
+    narrow = considered.withColumn("details", digest(considered.schema[name] for name in unseen))
+    return collapse_repeats(narrow.drop(*unseen), "subject_interest", "row_id", "interests")
 
 
 def profiles_from(results: DataFrame) -> DataFrame:
@@ -156,8 +160,7 @@ def applicant_profile(spark: SparkSession, data_dir: str, output_dir: str | None
     number of students before and after the test filter, which should hardly differ.
     """
     applications = read_table(spark, data_dir, "applications")
-    with cached(results_with_interests(applications)) as results:
-        profiles = pin(profiles_from(results))
+    profiles = pin(profiles_from(pin(results_with_interests(applications))))
     listed_test, listed_component = selection_tests()
     students = (
         drop_null_rows(undergraduate(applications), "student_id")

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions import email_key
+from rollbook.functions import digest, email_key, holds
 from rollbook.operators import (
     connected_groups,
     count_duplicates,
     count_where,
     diff_snapshots,
     drop_null_rows,
-    flag_variants,
     join_inner,
+    join_left,
     number_within_group,
     profile_columns,
     stack_tables,
@@ -29,10 +29,17 @@ SNAPSHOT_COLUMNS = ("student_id", "career", "degree_level", "primary_major", "st
 
 def duplicate_members(rows: DataFrame, keys: Sequence[str], ignore: Sequence[str]) -> DataFrame:
     """The rows that share their key, numbered by `row_id`, with exact copies marked."""
-    marked = flag_variants(rows, ignore, [], "row_id", True, "exact_copy")
-    narrow = marked.select("row_id", *keys, F.isnotnull("exact_copy").alias("exact_copy"))
-    numbered = number_within_group(pin(narrow), keys, "row_id", "copy_no", "group_size")
-    return numbered.where("group_size > 1").select("row_id", *keys, "group_size", "copy_no", "exact_copy")
+    compared = [field for field in rows.schema if field.name not in ("row_id", *ignore)]
+    narrow = pin(rows.select("row_id", *keys, digest(compared).alias("content")))
+    originals = (
+        narrow.groupBy("content")
+        .agg(F.min("row_id").alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    exact_copy = holds(F.col("row_id") > F.col("original")).alias("exact_copy")
+    marked = join_left(narrow, originals, "content").select("row_id", *keys, exact_copy)
+    members = number_within_group(marked, keys, "row_id", "copy_no", "group_size").where("group_size > 1")
+    return members.select("row_id", *keys, "group_size", "copy_no", "exact_copy")
 
 
 def identity_groups(rows: DataFrame) -> DataFrame:

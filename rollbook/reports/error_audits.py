@@ -22,7 +22,7 @@ def person_histories(error_rows: DataFrame) -> DataFrame:
     remark = F.when(F.isnotnull("comment"), F.struct(version, "row_id", "comment"))
     people = (
         rows.dropna(subset="state_id")
-        .groupBy(*SHEET_KEY, "state_id")
+        .groupBy("state_id", *SHEET_KEY)
         .agg(
             F.min(version).alias("first_version"),
             F.max(version).alias("last_version"),
@@ -33,7 +33,11 @@ def person_histories(error_rows: DataFrame) -> DataFrame:
     reports = error_rows.groupBy("report").agg(F.collect_set(version).alias("versions"))
     spanned = F.filter("versions", lambda n: n.between(F.col("first_version"), F.col("last_version")))
     return join_inner(people, reports, "report").select(
-        *people.columns[:-1],
+        *SHEET_KEY,
+        "state_id",
+        "first_version",
+        "last_version",
+        "n_versions",
         (F.size(spanned) > F.col("n_versions")).alias("reopened"),
         (F.col("last_version") == F.array_max("versions")).alias("still_open"),
         "last_comment",

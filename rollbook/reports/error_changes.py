@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions import flag, format_summary
+from rollbook.functions import digest, flag, format_summary
 from rollbook.operators import (
     count_where,
     filter_in,
@@ -19,7 +19,7 @@ from rollbook.operators import (
     lookup_first,
     mark_membership,
 )
-from rollbook.plans import cached, measured, pin
+from rollbook.plans import measured, pin
 from rollbook.reports.error_rows import SHEET_KEY, comment, error_sheets, facts, state_id_cell
 from rollbook.reports.loads import error_workbook_rows
 from rollbook.sources import lookup_list, read_table
@@ -44,7 +44,7 @@ def two_versions(error_rows: DataFrame, old: int, new: int) -> DataFrame:
     derived = {
         "state_id": F.col("person.content"),
         "has_state_id": F.isnotnull("person"),
-        "digest": F.unhex(F.sha2(F.to_json("facts"), 256)),
+        "digest": digest([rows.schema["facts"]]),
     }
     return rows.withColumns(derived).drop("person")
 
@@ -85,10 +85,10 @@ def change_log(rows: DataFrame, merge_sheets: DataFrame) -> DataFrame:
         .select("row_id", F.lit(True).alias("is_first"))
     )
     shown = new.join(first_copies, "row_id", "left").where("is_first OR NOT merged")
-    notes = old.groupBy(*SHEET_KEY, "state_id").agg(F.min(F.struct("row_id", "comment")).alias("note"))
-    marked = mark_membership(shown, old, [*SHEET_KEY, "digest"], "seen")
+    notes = old.groupBy("state_id", *SHEET_KEY).agg(F.min(F.struct("row_id", "comment")).alias("note"))
+    marked = mark_membership(shown, old, ["digest", *SHEET_KEY], "seen")
     note = F.when(F.col("comparable") | F.col("merged"), F.col("note"))
-    return join_left(marked, notes.dropna(subset="note.comment"), [*SHEET_KEY, "state_id"]).select(
+    return join_left(marked, notes.dropna(subset="note.comment"), ["state_id", *SHEET_KEY]).select(
         "row_id",
         *SHEET_KEY,
         "state_id",
@@ -149,13 +149,13 @@ def error_change_log(
     place of the `error_rows` table.
     """
     merge_sheets = lookup_list(read_table(spark, data_dir, "lookups"), "merge_sheet")
+    rows = pin(two_versions(_error_rows(spark, data_dir, folder), old, new))
+    log = pin(change_log(rows, merge_sheets.selectExpr("code AS sheet")))
     out = Outputs(spark, output_dir, "error_change_log")
-    with cached(two_versions(_error_rows(spark, data_dir, folder), old, new)) as rows:
-        log = pin(change_log(rows, merge_sheets.selectExpr("code AS sheet")))
-        out.together(
-            lambda: out.sections(LOG_NAME, log, "report", rows.select("report"), ["sheet", "row_id"]),
-            lambda: out.table("uncarried_comments", uncarried_comments(rows, log)),
-        )
+    out.together(
+        lambda: out.sections(LOG_NAME, log, "report", rows.select("report"), ["sheet", "row_id"]),
+        lambda: out.table("uncarried_comments", uncarried_comments(rows, log)),
+    )
     return log.drop("old_row_id", "facts")
 
 

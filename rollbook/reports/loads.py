@@ -10,7 +10,7 @@ from rollbook.codes import OVERVIEW_SHEETS
 from rollbook.functions import extract_pattern
 from rollbook.functions.logic import any_holds
 from rollbook.operators import dedupe_by_position, desc, filter_in, number_rows, rename_columns, value_counts
-from rollbook.plans import cached, collect_bounded, pin, scratch_folder
+from rollbook.plans import collect_bounded, pin, scratch_folder
 from rollbook.sources import (
     drive_files,
     read_table,
@@ -91,18 +91,18 @@ def typed_sheet_load(
     files = drive_files(spark, data_dir, "awards/", ".xlsx", folder)
     types = {header: dtype for header, (_, dtype) in AWARD_COLUMNS.items()}
     names = {header: name for header, (name, _) in AWARD_COLUMNS.items()}
+    rows = pin(workbook_rows(files, AWARD_SHEET))
+    awards = pin(rename_columns(sheet_table(rows, types, skip_data_rows=1), names).drop("sheet"))
+    is_clean = F.size("bad_columns") == 0
+    lacking = header_positions(rows, list(types)).where(F.size("missing") > 0)
+    reason = F.concat(F.lit("missing headers: "), F.array_join("missing", ", "))
+    refused = unreadable_files(rows).union(lacking.select("file_path", reason))
     out = Outputs(spark, output_dir, "typed_sheet_load")
-    with cached(workbook_rows(files, AWARD_SHEET)) as rows:
-        awards = pin(rename_columns(sheet_table(rows, types, skip_data_rows=1), names).drop("sheet"))
-        is_clean = F.size("bad_columns") == 0
-        lacking = header_positions(rows, list(types)).where(F.size("missing") > 0)
-        reason = F.concat(F.lit("missing headers: "), F.array_join("missing", ", "))
-        refused = unreadable_files(rows).union(lacking.select("file_path", reason))
-        out.together(
-            lambda: out.table("awards", awards.where(is_clean).drop("bad_columns", "raw_texts")),
-            lambda: out.table("quarantine", awards.where(~is_clean)),
-            lambda: out.csv("refused_files", refused),
-        )
+    out.together(
+        lambda: out.table("awards", awards.where(is_clean).drop("bad_columns", "raw_texts")),
+        lambda: out.table("quarantine", awards.where(~is_clean)),
+        lambda: out.csv("refused_files", refused),
+    )
     return awards.drop("raw_texts")
 
 
@@ -111,22 +111,17 @@ def error_sheet_records(
 ) -> DataFrame:
     """Load error workbooks, whose sheets have banners and differing columns, into one table.
 
-    Delivers the records and a list of the workbooks that could not be read.
+    Delivers a list of the workbooks that could not be read.
     """
-    files = drive_files(spark, data_dir, "errors/", ".xlsx", folder)
-    shown = ["file_path", "sheet", "row_no", "col_no", "header", "content", *ERROR_BANNER]
-    out = Outputs(spark, output_dir, "error_sheet_records")
-    with cached(workbook_rows(files)) as rows:
-        records = sheet_records(rows, ERROR_HEADER_ROW, OVERVIEW_SHEETS, ERROR_BANNER)
-        out.table("records", records.select(*shown))
-        out.csv("unreadable_workbooks", unreadable_files(rows))
-    return out.read("records")
+    rows = pin(workbook_rows(drive_files(spark, data_dir, "errors/", ".xlsx", folder)))
+    Outputs(spark, output_dir, "error_sheet_records").csv("unreadable_workbooks", unreadable_files(rows))
+    records = sheet_records(rows, ERROR_HEADER_ROW, OVERVIEW_SHEETS, ERROR_BANNER)
+    return records.select("file_path", "sheet", "row_no", "col_no", "header", "content", *ERROR_BANNER)
 
 
 def error_workbook_rows(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Turn error workbooks into error rows, so that any two versions of them can be compared."""
-    with cached(workbook_rows(drive_files(spark, data_dir, "errors/", ".xlsx", folder))) as rows:
-        return as_error_rows(rows)
+    return as_error_rows(pin(workbook_rows(drive_files(spark, data_dir, "errors/", ".xlsx", folder))))
 
 
 def enrollment_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rollbook.functions import exact_cast, to_numeric
-from rollbook.operators import (
-    assign_pseudonyms,
-    desc,
-    join_anti,
-    join_inner,
-    join_left,
-    lookup_first,
-    sort_within_blocks,
-)
+from rollbook.operators import assign_pseudonyms, join_anti, join_inner, join_left, lookup_first
 from rollbook.plans import cached
 from rollbook.sources import drive_files, read_table, roster_list, unreadable_files, workbook_rows
 from rollbook.sources.workbooks import cell_at
@@ -88,11 +80,12 @@ def salary_entries(rows: DataFrame) -> DataFrame:
 def rank_under_aliases(entries: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rank each block from high to low and show each person only by their alias."""
     key = aliases.select("row_id", "person_name", F.col("detail").alias("masked_name"))
-    masked = lookup_first(entries, key, ("name", "person_name"), "masked_name", "row_id", True)
-    order = [desc("salary"), F.lower("name"), "row_no"]
-    return sort_within_blocks(masked, ["file_path", "block_no"], order).select(
-        "file_path", "block_no", F.col("rank_no").cast("int"), "measure", "masked_name", "salary"
-    )
+    masked = lookup_first(entries, key, ("name", "person_name"), "masked_name", "row_id", ignore_case=True)
+    # A block is part of one sheet, which holds at most 2**20 rows, so a plain window is safe. Unlike
+    # `sort_within_blocks` it also leaves no checkpoint with real names in the shared folder.
+    block = Window.partitionBy("file_path", "block_no")
+    rank = F.row_number().over(block.orderBy(F.desc_nulls_last("salary"), F.lower("name"), "row_no"))
+    return masked.select("file_path", "block_no", rank.alias("rank_no"), "measure", "masked_name", "salary")
 
 
 def masked_salary_ranking(

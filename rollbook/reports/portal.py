@@ -20,7 +20,7 @@ from rollbook.operators import (
     mark_membership,
     shortest_depths,
 )
-from rollbook.plans import cached, pin, spread
+from rollbook.plans import pin
 from rollbook.sources import (
     extract_embedded_source,
     extract_html_table,
@@ -133,7 +133,7 @@ def portal_table_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portal_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the first table of every saved page into a row per cell."""
-    rows = extract_html_table(spread(read_table(spark, data_dir, "portal_pages")))
+    rows = extract_html_table(read_table(spark, data_dir, "portal_pages"))
     cells = rows.select("url", "row_no", "cell_texts", F.posexplode("headers").alias("place", "header"))
     return cells.select(
         "url",
@@ -146,7 +146,7 @@ def portal_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portal_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a download: how many steps each page is from an index, and which were never saved."""
-    pages = page_addresses(spread(read_table(spark, data_dir, "portal_pages")), TABLE_PAGE)
+    pages = page_addresses(read_table(spark, data_dir, "portal_pages"), TABLE_PAGE)
     nodes = pages.toDF("node", "targets").withColumn("is_start", F.col("node").contains(INDEX_PAGE))
     return shortest_depths(nodes).toDF("url", "depth", "saved")
 
@@ -167,13 +167,13 @@ def error_catalog(
     unknown = join_anti(links, codes, "error_code", "code", match_nulls=False)
     details = pages.where(F.col("url").contains(DETAIL_LINK))
     followed = pin(follow_links(join_anti(links, unknown, "index_url"), details, codes))
+    tables = pin(extract_html_table(pages, keep_empty=True))
+    catalog = pin(catalog_rows(followed, tables, crosswalk))
+    order = [F.isnotnull("headers"), "headers", "part", "index_url", "row_no"]
     out = Outputs(spark, output_dir, "error_catalog")
-    with cached(extract_html_table(spread(pages), keep_empty=True)) as tables:
-        catalog = pin(catalog_rows(followed, tables, crosswalk))
-        order = [F.isnotnull("headers"), "headers", "part", "index_url", "row_no"]
-        out.together(
-            lambda: out.sheets("errors", catalog_sheet_lines(catalog, version), "error_code", order),
-            lambda: out.csv("unknown_codes", unknown.select("index_url", "error_code").distinct()),
-            lambda: out.csv("dead_links", dead_links(followed, tables)),
-        )
+    out.together(
+        lambda: out.sheets("errors", catalog_sheet_lines(catalog, version), "error_code", order),
+        lambda: out.csv("unknown_codes", unknown.select("index_url", "error_code").distinct()),
+        lambda: out.csv("dead_links", dead_links(followed, tables)),
+    )
     return catalog.select(*CATALOG_COLUMNS)

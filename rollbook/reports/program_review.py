@@ -16,7 +16,7 @@ from rollbook.operators import (
     join_anti,
     number_within_group,
 )
-from rollbook.plans import cached, pin
+from rollbook.plans import pin
 from rollbook.sources import drive_files, read_table, sheet_records, workbook_rows
 from rollbook.storage import Outputs
 
@@ -85,8 +85,7 @@ def program_review_pack(
     the departments it finds and leaves the others.
     """
     files = drive_files(spark, data_dir, "review/", ".xlsx", folder)
-    with cached(workbook_rows(files, sheet=1)) as rows:
-        pack = pin(review_pack(files, rows))
+    pack = pin(review_pack(files, pin(workbook_rows(files, sheet=1))))
     Outputs(spark, output_dir, "program_review_pack").sections(
         "reports",
         pack,
@@ -125,7 +124,7 @@ def program_review_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = drop_null_rows(falls, ["student_id", *group]).select(
         *group, "student_id", "row_id", *(trait.alias(name) for name, trait in traits.items())
     )
-    students = dedupe_by_position(rows, [*group, "student_id"], desc("row_id"))
+    students = dedupe_by_position(rows, ["student_id", *group], desc("row_id"))
     counts = count_where(students, {name: F.col(name) for name in traits}, group)
     shares = {name: F.col(name) / F.col("n_rows") for name in traits}
     return counts.withColumns(shares).withColumnRenamed("n_rows", "headcount")

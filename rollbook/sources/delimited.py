@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.functions import null_if_empty
 from rollbook.functions.names import made_distinct
-from rollbook.plans import collect_bounded
+from rollbook.plans import collect_bounded, spread
 from rollbook.plans.bounds import MAX_WIDE_COLUMNS
 from rollbook.sources.files import scan_files
 
@@ -38,7 +38,8 @@ def csv_records(files: DataFrame, encoding: str = "utf-8", skip_lines: int = 0)
     )
     records = F.col("records")
     return (
-        files.select("file_path", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
+        spread(files, "file_path")
+        .select("file_path", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
         .withColumns(
             {
                 "header": _fields(F.get(records, 0)),

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import absolute_url, url_parameter
 from rollbook.functions.markup import attribute_values, cell_texts, table_rows, tags_with_attributes
+from rollbook.functions.names import once
 from rollbook.operators import dedupe_by_position, desc
+from rollbook.plans import spread
 
 
 def page_addresses(pages: DataFrame, source_marker: str) -> DataFrame:
     """Per url, the absolute `addresses` of its links and of the sources that hold a marker."""
-    tagged = pages.withColumn("tags", tags_with_attributes("html"))
-    written = F.concat(_links(F.col("tags")), _sources(F.col("tags"), source_marker))
+    written = once(tags_with_attributes("html"), lambda t: F.concat(_links(t), _sources(t, source_marker)))
     resolved = F.transform(F.array_distinct(written), lambda link: absolute_url("url", link))
-    return _of_latest_fetch(tagged, resolved.alias("addresses"))
+    return _of_latest_fetch(pages, resolved.alias("addresses"))
 
 
 def extract_links(pages: DataFrame, contains: str = "", as_written: bool = False) -> DataFrame:
@@ -71,7 +72,7 @@ def extract_html_table(pages: DataFrame, index: int = 0, keep_empty: bool = Fals
 
 
 def _of_latest_fetch(pages: DataFrame, extracted: Column) -> DataFrame:
-    fetches = pages.select("url", "fetched_at", extracted)
+    fetches = spread(pages).select("url", "fetched_at", extracted)
     return dedupe_by_position(fetches, "url", desc("fetched_at")).drop("fetched_at")
 
 

@@ -52,7 +52,7 @@ def write_sheets(lines: DataFrame, path: str, sheet_by: Names = (), order_by: Or
     Every row of `lines` is one line, headers included, given as the list of texts `cells`. A
     sheet may be spread over several files; joined in name order, they are the sheet.
     """
-    rows, folders = arranged(lines, sheet_by, order_by)
+    rows, folders = arranged(lines, sheet_by, order_by, keep_order=True)
     text = rows.select(*folders, _csv_line(F.col("cells")).alias("value"))
     text.write.option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy(*folders).text(path)
 

@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from rollbook.functions.names import Names, column, name_list
 from rollbook.operators.sort_keys import Order, sort_columns
@@ -19,26 +20,35 @@ def folder_key(name: str) -> str:
     return "by_" + re.sub(r"\W", "_", name, flags=re.ASCII)
 
 
-def folder_label(value: Column) -> Column:
-    """A value as a folder name. Odd or long ones are simplified and told apart by a hash."""
+def folder_label(value: Column, dtype: DataType) -> Column:
+    """A value as a folder name. Odd or long texts are simplified and told apart by a hash."""
+    if isinstance(dtype, IntegralType):
+        return value
     text = value.cast("string")
     simple = F.substring(F.regexp_replace(text, f"[^{_SAFE}]", "_"), 1, _MAX_LABEL)
     hashed = F.concat(simple, F.lit("~"), F.hex(F.xxhash64(text)))
     return F.when(text.rlike(rf"\A[{_SAFE}]{{1,{_MAX_LABEL}}}+\z"), text).otherwise(hashed)
 
 
-def arranged(df: DataFrame, partition_by: Names, order_by: Order) -> tuple[DataFrame, list[str]]:
+def arranged(
+    df: DataFrame, partition_by: Names, order_by: Order, keep_order: bool = False
+) -> tuple[DataFrame, list[str]]:
     """The rows ready to be written, and the added columns that name their folders.
 
     The values themselves stay in the files, since a folder name cannot hold every text. With an
     order, rows are dealt out by range: a small folder gets one file, a large one is shared among
-    many tasks, and its files follow the order when taken by name. Without one nothing is shuffled
-    and rows keep the order they have.
+    many tasks, and its files follow the order when taken by name. Without one nothing is shuffled,
+    and `keep_order` keeps each folder's rows in the order they already have.
     """
-    labels = {folder_key(name): folder_label(column(name)) for name in name_list(partition_by)}
     order = sort_columns(order_by)
     rows = df.repartitionByRange(*sort_columns(partition_by), *order) if order else df
-    if not labels:
-        return (rows.sortWithinPartitions(*order) if order else rows), []
-    rows = rows.withColumns({**labels, "_place": F.monotonically_increasing_id()})
-    return rows.sortWithinPartitions(*labels, *(order or ["_place"])).drop("_place"), list(labels)
+    folders = []
+    for name in name_list(partition_by):
+        folders.append(folder_key(name))
+        rows = rows.withColumn(folders[-1], folder_label(column(name), df.schema[name].dataType))
+    if order:
+        rows = rows.sortWithinPartitions(*folders, *order)
+    elif folders and keep_order:
+        placed = rows.withColumn("_place", F.monotonically_increasing_id())
+        rows = placed.sortWithinPartitions(*folders, "_place").drop("_place")
+    return rows, folders

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +43,16 @@ def replace_sections(
     edition = _written(log, df, partition_by, order_by)
     if log.live:
         keys = columns(partition_by if sections is None else sections.columns)
-        replaced = _rows(log, edition, {}).select(*keys)
+        replaced = _rows(log, edition).select(*keys)
         if sections is not None:
             replaced = replaced.union(sections)
         replaced.distinct().write.parquet(_replaced_folder(log, edition))
         edition.notes["replaces"] = replaced.schema.jsonValue()
-    log.commit([*log.live, edition])
+    live = [*log.live, edition]
+    # Leaving out editions that are wholly replaced keeps reads short however often a job is rerun.
+    while len(live) > 1 and _is_wholly_replaced(log, live[0], live[1:]):
+        del live[0]
+    log.commit(live)
 
 
 def read_report(spark: SparkSession, path: str, only: Mapping[str, Any] | None = None) -> DataFrame:
@@ -56,16 +60,26 @@ def read_report(spark: SparkSession, path: str, only: Mapping[str, Any] | None =
     log = EditionLog(spark, path)
     if not log.live:
         raise FileNotFoundError(f"no report has been written to {path}")
-    report = _rows(log, log.live[0], only or {})
+    report = _rows(log, log.live[0], only)
     for edition in log.live[1:]:
-        keys = StructType.fromJson(edition.notes["replaces"])
-        replaced = read_parquet(spark, keys, _replaced_folder(log, edition))
-        report = equijoin(report, replaced, keys.names, how="left_anti").unionByName(
-            _rows(log, edition, only or {}), allowMissingColumns=True
-        )
+        newer = _rows(log, edition, only)
+        report = _without_replaced(report, log, edition).unionByName(newer, allowMissingColumns=True)
     return report
 
 
+def _is_wholly_replaced(log: EditionLog, edition: Edition, later: Sequence[Edition]) -> bool:
+    rows = _rows(log, edition)
+    for newer in later:
+        rows = _without_replaced(rows, log, newer)
+    return rows.isEmpty()
+
+
+def _without_replaced(rows: DataFrame, log: EditionLog, edition: Edition) -> DataFrame:
+    keys = StructType.fromJson(edition.notes["replaces"])
+    replaced = read_parquet(log.spark, keys, _replaced_folder(log, edition))
+    return equijoin(rows, replaced, keys.names, how="left_anti")
+
+
 def _written(log: EditionLog, df: DataFrame, partition_by: Names, order_by: Order) -> Edition:
     if partition_by and sort_keys(order_by) and _has_too_many_folders(df, partition_by):
         partition_by, order_by = (), sort_keys(partition_by, order_by)
@@ -79,13 +93,14 @@ def _has_too_many_folders(df: DataFrame, partition_by: Names) -> bool:
     return df.select(*columns(partition_by)).distinct().limit(MAX_FOLDERS + 1).count() > MAX_FOLDERS
 
 
-def _rows(log: EditionLog, edition: Edition, only: Mapping[str, Any]) -> DataFrame:
+def _rows(log: EditionLog, edition: Edition, only: Mapping[str, Any] | None = None) -> DataFrame:
     rows = read_parquet(log.spark, StructType.fromJson(edition.notes["schema"]), log.folder(edition))
     split_by = edition.notes["partition_by"]
-    for name, value in only.items():
+    for name, value in (only or {}).items():
         rows = rows.where(column(name).eqNullSafe(value))
         if name in split_by:
-            rows = rows.where(F.col(folder_key(name)).eqNullSafe(folder_label(F.lit(value))))
+            label = folder_label(F.lit(value), rows.schema[name].dataType)
+            rows = rows.where(F.col(folder_key(name)).eqNullSafe(label))
     return rows.drop(*map(folder_key, split_by)) if split_by else rows
 
 

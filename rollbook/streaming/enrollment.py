@@ -54,7 +54,7 @@ class TermHeadcounts(Ledger):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted = F.col("withdraw_cancel").isin(*ATTENDED) & (F.col("audit_only_flag") == "N")
-        students = batch.where(counted).select("term_desc", reporting_career(), "student_id").dropna()
+        students = batch.where(counted).select("student_id", "term_desc", reporting_career()).dropna()
         seen = self.students.read().where(within_range_of(students, "term_desc"))
         newcomers = pin(join_anti(students.distinct(), seen, students.columns))
         # Counts go first: if the job stops in between, a replay finds the same newcomers.

@@ -130,5 +130,14 @@ def test_url_parameter(check):
     check(fn.url_parameter("a.b", "Err"), {"x?Err=A&Err=B": "A", "x?Err=&y": None, "x": None})
 
 
+def test_digests_are_equal_exactly_when_rows_are(table):
+    texts, numbers = [None, "", "null", 'a","b', "a", "b"], [0.0, -0.0, float("nan"), None]
+    rows = table("a string, b string, n double", *product(texts, texts, numbers))
+    digested = rows.select("*", fn.digest(rows.schema).alias("digest"))
+    assert digested.select(
+        "digest"
+    ).distinct().count() == digested.distinct().count() == rows.distinct().count()
+
+
 def test_headers_that_differ_by_case_are_told_apart():
     assert made_distinct(["a", "A", "a (2)", "b"]) == ["a", "A (2)", "a (2) (2)", "b"]

@@ -61,6 +61,13 @@ def test_replacing_sections_touches_no_earlier_file(spark, table, tmp_path):
     assert before.items() <= snapshot(tmp_path).items()
 
 
+def test_reruns_do_not_pile_up_editions_to_read(spark, table, tmp_path):
+    for n in range(3):
+        storage.replace_sections(table(SECTIONS, ("a", n), (None, n)), str(tmp_path), "section")
+    assert_rows(storage.read_report(spark, str(tmp_path)), [("a", 2), (None, 2)])
+    assert len(EditionLog(spark, str(tmp_path)).live) == 1
+
+
 def test_very_many_sections_share_files_and_can_still_be_replaced(spark, table, tmp_path):
     many = spark.range(reports.MAX_FOLDERS + 1).selectExpr("string(id) AS section", "1 AS n")
     storage.write_report(many, str(tmp_path), "section", order_by="n")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import holds
-from rollbook.operators import join_inner, join_left, value_counts
+from rollbook.operators import join_inner, join_lookup, value_counts
 from rollbook.plans import pin
 from rollbook.sources import read_table
 from rollbook.storage import Outputs
@@ -66,7 +66,7 @@ def guess_codes(titles: DataFrame, examples: DataFrame) -> DataFrame:
     commonest = examples.groupBy("cip_code").agg(F.sum("n").alias("n"))
     commonest = commonest.agg(F.max(F.struct("n", "cip_code"))["cip_code"]).scalar()
     cosine = F.zeroifnull(F.col("best.score") / F.col("length"))
-    return join_left(titles, best.join(lengths, "title"), "title").select(
+    return join_lookup(titles, best.join(lengths, "title"), "title").select(
         *titles.columns,
         F.coalesce("best.cip_code", commonest).alias("guessed_code"),
         F.least(cosine, F.lit(1.0)).alias("confidence"),

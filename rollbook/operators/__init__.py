@@ -45,18 +45,14 @@ from rollbook.operators.joins import (
     join_crosswalk,
     join_inner,
     join_left,
+    join_lookup,
     join_outer,
     join_semi,
     join_with_indicator,
     lookup_first,
     mark_membership,
 )
-from rollbook.operators.numbering import (
-    assign_pseudonyms,
-    number_rows,
-    number_within_group,
-    pseudonymize,
-)
+from rollbook.operators.numbering import assign_pseudonyms, number_rows, number_within_group, pseudonymize
 from rollbook.operators.ordering import (
     head_rows,
     pin_first,
@@ -91,12 +87,7 @@ from rollbook.operators.reshape import (
 )
 from rollbook.operators.rules import count_by_rules
 from rollbook.operators.sort_keys import asc, desc, first_by
-from rollbook.operators.transitions import (
-    change_summary,
-    net_movement,
-    pair_periods,
-    transition_matrix,
-)
+from rollbook.operators.transitions import change_summary, net_movement, pair_periods, transition_matrix
 
 __all__ = [
     "align_by_position",
@@ -138,6 +129,7 @@ __all__ = [
     "join_crosswalk",
     "join_inner",
     "join_left",
+    "join_lookup",
     "join_outer",
     "join_semi",
     "join_with_indicator",

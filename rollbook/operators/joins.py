@@ -37,7 +37,26 @@ def join_left(
     match_nulls: bool = True,
     suffixes: Suffixes = SUFFIXES,
 ) -> DataFrame:
-    """Add the right side's `columns` to every left row; several matches multiply the row."""
+    """Add the right side's `columns` to every left row; several matches multiply the row.
+
+    Both sides are read twice, so that a hot key can be split on either. Pin a costly side first,
+    or use `join_lookup` if the right side's keys are unique.
+    """
+    if columns is not None:
+        right = _only(right, on, columns)
+    left, right = _without_clashes(left, right, on, suffixes)
+    return _fanning_left_join(left, right, on, on, match_nulls)
+
+
+def join_lookup(
+    left: DataFrame,
+    right: DataFrame,
+    on: Names,
+    columns: Names | None = None,
+    match_nulls: bool = True,
+    suffixes: Suffixes = SUFFIXES,
+) -> DataFrame:
+    """`join_left` for a right side with one row per key, which lets each side be read just once."""
     if columns is not None:
         right = _only(right, on, columns)
     left, right = _without_clashes(left, right, on, suffixes)
@@ -51,7 +70,7 @@ def join_crosswalk(
     if not set(name_list(left_on)) <= set(df.columns):
         return df
     df, xwalk = _without_clashes(df, xwalk, right_on, ("", SUFFIXES[1]))
-    return equijoin(df, xwalk, left_on, right_on, "left", match_nulls)
+    return _fanning_left_join(df, xwalk, left_on, right_on, match_nulls)
 
 
 def join_outer(
@@ -61,12 +80,9 @@ def join_outer(
     suffixes: Suffixes = SUFFIXES,
     match_nulls: bool = True,
 ) -> DataFrame:
-    """Keep the rows of both sides, under one set of key columns.
-
-    Spark cannot split a hot key in a full outer join, so this is a left join plus an anti join.
-    """
+    """Keep the rows of both sides, under one set of key columns."""
     left, right = _without_clashes(left, right, on, suffixes)
-    matched = equijoin(left, right, on, how="left", match_nulls=match_nulls)
+    matched = _fanning_left_join(left, right, on, on, match_nulls)
     right_only = join_anti(right, left, on, match_nulls=match_nulls)
     return matched.unionByName(right_only, allowMissingColumns=True)
 
@@ -82,7 +98,7 @@ def join_with_indicator(
     """Left join that labels each row `both` or `left_only`."""
     left, right = _without_clashes(left, right, right_on or left_on, ("", SUFFIXES[1]))
     marked = right.withColumn(out, F.lit("both"))
-    joined = equijoin(left, marked, left_on, right_on, "left", match_nulls)
+    joined = _fanning_left_join(left, marked, left_on, right_on or left_on, match_nulls)
     return joined.withColumn(out, F.coalesce(column(out), F.lit("left_only")))
 
 
@@ -154,7 +170,7 @@ def lookup_first(
     own, theirs = (F.lower(column(name)) if ignore_case else column(name) for name in names)
     firsts = dedupe_by_position(dim.withColumn("_sought", theirs), "_sought", order_by)
     keyed = df.withColumn("_sought", own)
-    return join_left(keyed, firsts, "_sought", value, match_nulls=False).drop("_sought")
+    return join_lookup(keyed, firsts, "_sought", value, match_nulls=False).drop("_sought")
 
 
 def carry_annotations(
@@ -169,7 +185,7 @@ def carry_annotations(
         for name in old.columns
         if re.search(pattern, name, re.IGNORECASE) and name not in name_list(key)
     ]
-    return join_left(new, dedupe_by_position(old, key, order_by), key, notes, suffixes=("", "_old"))
+    return join_lookup(new, dedupe_by_position(old, key, order_by), key, notes, suffixes=("", "_old"))
 
 
 def align_by_position(
@@ -191,6 +207,15 @@ def align_by_position(
     return join_outer(*sides, [*group, out], suffixes)
 
 
+def _fanning_left_join(
+    left: DataFrame, right: DataFrame, left_on: Names, right_on: Names, match_nulls: bool
+) -> DataFrame:
+    """An inner join plus the unmatched rows, since Spark cannot split the right side of a left join."""
+    matched = equijoin(left, right, left_on, right_on, "inner", match_nulls)
+    unmatched = join_anti(left, right, left_on, right_on, match_nulls)
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
 def _only(df: DataFrame, *names: Names) -> DataFrame:
     return df.selectExpr(*(quoted(name) for group in names for name in name_list(group)))
 

@@ -18,7 +18,7 @@ from rollbook.operators import (
     dedupe_ignoring,
     drop_null_rows,
     join_inner,
-    join_left,
+    join_lookup,
     numbered_columns,
     pivot_mean,
     value_counts,
@@ -89,7 +89,7 @@ def profiles_from(results: DataFrame) -> DataFrame:
     scores = results.select("student_id", test.alias("test"), plain_number("score").alias("score"))
     means = pivot_mean(scores, "student_id", "test", "score", list(SCORE_COLUMNS.values()))
     chosen = dedupe_ignoring(results, VARYING_COLUMNS, ["class_rank", "waitlist_flag"], "row_id")
-    return join_left(chosen.select(*PROFILE_COLUMNS), means, "student_id", match_nulls=False)
+    return join_lookup(chosen.select(*PROFILE_COLUMNS), means, "student_id", match_nulls=False)
 
 
 def filter_funnel(rows: DataFrame, stages: list[Column], by: str, id_col: str) -> DataFrame:

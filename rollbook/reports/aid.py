@@ -14,7 +14,7 @@ from rollbook.operators import (
     drop_null_rows,
     filter_in,
     join_anti,
-    join_left,
+    join_lookup,
     mark_membership,
     number_within_group,
     tables_equal,
@@ -85,7 +85,7 @@ def tuition_charges_by_student(spark: SparkSession, data_dir: str) -> DataFrame:
     decision = F.col("flag")
     kinds = {"included": decision == "Y", "excluded": decision == "N", "unmapped": decision.isNull()}
     sums = [money_total(F.when(test, F.col("amount"))).alias(name) for name, test in kinds.items()]
-    return join_left(drop_null_rows(ledger, key), flags, "item_type").groupBy(*key).agg(*sums)
+    return join_lookup(drop_null_rows(ledger, key), flags, "item_type").groupBy(*key).agg(*sums)
 
 
 def replace_report_sections(

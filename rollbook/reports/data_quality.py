@@ -15,7 +15,7 @@ from rollbook.operators import (
     diff_snapshots,
     drop_null_rows,
     join_inner,
-    join_left,
+    join_lookup,
     number_within_group,
     profile_columns,
     stack_tables,
@@ -37,7 +37,7 @@ def duplicate_members(rows: DataFrame, keys: Sequence[str], ignore: Sequence[str
         .where("copies > 1")
     )
     exact_copy = holds(F.col("row_id") > F.col("original")).alias("exact_copy")
-    marked = join_left(narrow, originals, "content").select("row_id", *keys, exact_copy)
+    marked = join_lookup(narrow, originals, "content").select("row_id", *keys, exact_copy)
     members = number_within_group(marked, keys, "row_id", "copy_no", "group_size").where("group_size > 1")
     return members.select("row_id", *keys, "group_size", "copy_no", "exact_copy")
 

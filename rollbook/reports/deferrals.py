@@ -11,10 +11,11 @@ from rollbook.operators import (
     count_unique,
     dedupe_by_position,
     drop_null_rows,
-    join_left,
+    join_lookup,
     join_outer,
     value_counts,
 )
+from rollbook.plans import pin
 from rollbook.reports.outcomes import dated
 from rollbook.sources import read_table, roster_list
 from rollbook.storage import Outputs
@@ -35,7 +36,7 @@ def years_deferred(deferrals: DataFrame, enrollment: DataFrame) -> DataFrame:
     rows = drop_null_rows(enrollment, "student_id").selectExpr(
         "student_id", "row_id", "term_desc AS start_term", "primary_name AS enrolled_name"
     )
-    starts = dedupe_by_position(rows, "student_id", "row_id").drop("row_id")
+    starts = pin(dedupe_by_position(rows, "student_id", "row_id").drop("row_id"))
     return join_outer(listed, starts, "student_id").withColumn(
         "defer_time", term_year_gap("defer_year", "start_term")
     )
@@ -73,7 +74,7 @@ def masked_deferrals(spark: SparkSession, data_dir: str, output_dir: str | None
     crosswalk = assign_pseudonyms(deferrals, "student_id")
     starts = earliest_terms(read_table(spark, data_dir, "enrollment"))
     students = crosswalk.join(starts, "student_id", "left")
-    masked = join_left(deferrals, students, "student_id").select(
+    masked = join_lookup(deferrals, students, "student_id").select(
         "name_masked", F.col("detail").alias("deferred_term"), "start_term"
     )
     out = Outputs(spark, output_dir, "masked_deferrals")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import flag
-from rollbook.operators import filter_in, join_inner, mark_membership, number_within_group
+from rollbook.operators import desc, filter_in, join_lookup, mark_membership, number_within_group
 from rollbook.plans import pin
 from rollbook.reports.error_rows import SHEET_KEY, comment, error_sheets, state_id
 from rollbook.sources import lookup_list, read_table
@@ -15,33 +15,29 @@ from rollbook.storage import Outputs
 
 def person_histories(error_rows: DataFrame) -> DataFrame:
     """Per report, sheet and person: the versions the error was in, and the last comment on it."""
-    version = F.col("version_no")
     rows = error_sheets(error_rows).select(
-        "row_id", *SHEET_KEY, version, state_id().alias("state_id"), comment().alias("comment")
+        state_id().alias("state_id"), *SHEET_KEY, "version_no", "row_id", comment().alias("comment")
     )
-    remark = F.when(F.isnotnull("comment"), F.struct(version, "row_id", "comment"))
-    people = (
-        rows.dropna(subset="state_id")
-        .groupBy("state_id", *SHEET_KEY)
+    remark = F.when(F.isnotnull("comment"), F.struct("version_no", "row_id", "comment"))
+    appearances = (
+        rows.groupBy("state_id", *SHEET_KEY, "version_no")
+        .agg(F.max(remark).alias("remark"))
+        .dropna(subset="state_id")
+    )
+    versions = error_rows.select("report", "version_no").distinct()
+    ages = number_within_group(versions, "report", desc("version_no"), "age")
+    return (
+        join_lookup(appearances, ages, versions.columns)
+        .groupBy(*SHEET_KEY, "state_id")
         .agg(
-            F.min(version).alias("first_version"),
-            F.max(version).alias("last_version"),
-            F.size(F.collect_set(version)).alias("n_versions"),  # a report has a handful
-            F.max(remark)["comment"].alias("last_comment"),
+            F.min("version_no").alias("first_version"),
+            F.max("version_no").alias("last_version"),
+            F.count("*").cast("int").alias("n_versions"),
+            (F.max("age") - F.min("age") >= F.count("*")).alias("reopened"),
+            (F.min("age") == 1).alias("still_open"),
+            F.max("remark")["comment"].alias("last_comment"),
         )
     )
-    reports = error_rows.groupBy("report").agg(F.collect_set(version).alias("versions"))
-    spanned = F.filter("versions", lambda n: n.between(F.col("first_version"), F.col("last_version")))
-    return join_inner(people, reports, "report").select(
-        *SHEET_KEY,
-        "state_id",
-        "first_version",
-        "last_version",
-        "n_versions",
-        (F.size(spanned) > F.col("n_versions")).alias("reopened"),
-        (F.col("last_version") == F.array_max("versions")).alias("still_open"),
-        "last_comment",
-    )
 
 
 def error_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from rollbook.operators import (
     filter_in,
     join_anti,
     join_inner,
-    join_left,
+    join_lookup,
     lookup_first,
     mark_membership,
 )
@@ -88,7 +88,7 @@ def change_log(rows: DataFrame, merge_sheets: DataFrame) -> DataFrame:
     notes = old.groupBy("state_id", *SHEET_KEY).agg(F.min(F.struct("row_id", "comment")).alias("note"))
     marked = mark_membership(shown, old, ["digest", *SHEET_KEY], "seen")
     note = F.when(F.col("comparable") | F.col("merged"), F.col("note"))
-    return join_left(marked, notes.dropna(subset="note.comment"), ["state_id", *SHEET_KEY]).select(
+    return join_lookup(marked, notes.dropna(subset="note.comment"), ["state_id", *SHEET_KEY]).select(
         "row_id",
         *SHEET_KEY,
         "state_id",

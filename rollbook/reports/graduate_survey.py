@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import null_if_empty
-from rollbook.operators import join_left, join_semi
+from rollbook.operators import join_lookup, join_semi
 from rollbook.plans import pin
 from rollbook.reports.graduate_answers import (
     POPULATION_COLUMNS,
@@ -158,7 +158,7 @@ def filled_survey_templates(
     rules = questions_to_rules(asked, lookup_list(lookups, "race_keyword"))
     rules = with_countries(rules, lookup_list(lookups, "country_alias"))
     counts = answer_questions(rules, _populations(spark, data_dir)).withColumnRenamed("label", "question")
-    answers = pin(join_left(questions, counts, "question", ["headcount", "status"]))
+    answers = pin(join_lookup(questions, counts, "question", ["headcount", "status"]))
     out = Outputs(spark, output_dir, "filled_survey_templates")
     out.sheets("submissions", filled_template_lines(records, answers), "file_path", "record_no")
     return answers

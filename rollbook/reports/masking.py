@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rollbook.functions import exact_cast, to_numeric
-from rollbook.operators import assign_pseudonyms, join_anti, join_inner, join_left, lookup_first
+from rollbook.operators import assign_pseudonyms, join_anti, join_inner, join_lookup, lookup_first
 from rollbook.plans import cached
 from rollbook.sources import drive_files, read_table, roster_list, unreadable_files, workbook_rows
 from rollbook.sources.workbooks import cell_at
@@ -44,7 +44,7 @@ class Crosswalk:
 
     def mask(self, rows: DataFrame) -> DataFrame:
         """The rows under their pseudonyms, without id, name and email."""
-        return join_left(rows, self.read(), "student_id", "name_masked").drop(*IDENTIFYING_COLUMNS)
+        return join_lookup(rows, self.read(), "student_id", "name_masked").drop(*IDENTIFYING_COLUMNS)
 
 
 def salary_layouts(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from rollbook.operators import (
     join_anti,
     join_crosswalk,
     join_inner,
-    join_left,
+    join_lookup,
     lookup_first,
     mark_membership,
     shortest_depths,
@@ -71,7 +71,7 @@ def table_sources(pages: DataFrame) -> DataFrame:
 def follow_links(links: DataFrame, pages: DataFrame, error_codes: DataFrame) -> DataFrame:
     """Each distinct link with the table page behind it, and its code's description and link."""
     sources = table_sources(pages).withColumnRenamed("url", "link_url").withColumn("saved", F.lit(True))
-    followed = join_left(links.select("index_url", "link_url").distinct(), sources, "link_url")
+    followed = join_lookup(links.select("index_url", "link_url").distinct(), sources, "link_url")
     codes = error_codes.selectExpr("entry_id", "code", "label AS description", "detail AS link")
     return lookup_first(followed, codes, ("error_code", "code"), ["description", "link"], "entry_id")
 

@@ -176,5 +176,5 @@ def program_credentials(
     lookups = read_table(spark, data_dir, "lookups")
     accreditors, licensure = lookup_list(lookups, "accreditor"), lookup_list(lookups, "licensure")
     out = Outputs(spark, output_dir, "program_credentials")
-    out.table("programs", credential_report(programs, accreditors, licensure, campus_state))
+    out.table("programs", credential_report(pin(programs), accreditors, licensure, campus_state))
     return out.read("programs")

@@ -3,12 +3,7 @@
 from rollbook.sources.delimited import csv_records, named_fields, scan_csv
 from rollbook.sources.files import complete_manifest, drive_files, scan_files
 from rollbook.sources.folders import scan_folder
-from rollbook.sources.pages import (
-    extract_embedded_source,
-    extract_html_table,
-    extract_links,
-    page_addresses,
-)
+from rollbook.sources.pages import extract_embedded_source, extract_html_table, extract_links, page_addresses
 from rollbook.sources.tables import lookup_list, read_table, roster_list
 from rollbook.sources.workbooks import (
     scan_workbooks,

@@ -19,7 +19,7 @@ from rollbook.functions import exact_cast, is_none_of, strip
 from rollbook.functions.logic import any_holds
 from rollbook.functions.names import ColumnLike, column
 from rollbook.functions.numbers import PLAIN_DECIMAL
-from rollbook.operators import join_inner, join_left
+from rollbook.operators import join_inner, join_lookup
 from rollbook.plans import spread
 from rollbook.sources import xlsx
 from rollbook.sources.files import scan_files
@@ -138,7 +138,7 @@ def sheet_records(
     tops = tops.agg(F.max(F.when(row_no == header_row, F.col("cells"))).alias("top"), *banner_cells)
     header = F.coalesce(cell_at(F.col("col_no"), "top")["content"], F.lit(blank_header))
     return (
-        join_left(kept.where(row_no > header_row), tops, _SHEET_KEY)
+        join_lookup(kept.where(row_no > header_row), tops, _SHEET_KEY)
         .select("*", F.inline("cells"))
         .withColumns({"row_no": row_no - header_row, "header": header})
         .drop("cells", "top", "error")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.codes import ATTENDED
 from rollbook.functions import holds
-from rollbook.operators import desc, drop_null_rows, first_by, join_anti, join_left, value_counts
+from rollbook.operators import desc, drop_null_rows, first_by, join_anti, join_lookup, value_counts
 from rollbook.plans import pin, run_together
 from rollbook.reports.headcounts import reporting_career
 from rollbook.storage import MergeTable, Outputs
@@ -129,7 +129,7 @@ class DailyChanges(Ledger):
         late = F.col("loaded_at") > F.col("changed_at") + F.expr(LATE_AFTER)
         arrived = rows.groupBy(*self._key).agg(F.bool_and(late).alias("late"), F.count("*").alias("rows"))
         known = self.changes.read().where(within_range_of(rows, "change_day"))
-        compared = pin(join_left(arrived, known.withColumnRenamed("late", "was_late"), self._key))
+        compared = pin(join_lookup(arrived, known.withColumnRenamed("late", "was_late"), self._key))
         is_new = F.isnull("was_late")
         # A change that seemed late stops being so if an earlier load of it turns up.
         turned_timely = holds(F.col("was_late") & ~F.col("late"))

@@ -4,16 +4,22 @@ import re
 from collections import Counter, defaultdict
 
 from rollbook.reports import estimates
+from tests.builders import write_tables
 from tests.comparing import table_rows
 
 
-def test_headcount_estimates(spark, medium):
+def test_headcount_estimates(spark, rough, tmp_path):
+    crowd = [
+        {"student_id": n * 7 % 50_000, "primary_major": "Large", "term_desc": f"{2020 + n % 3} Fall"}
+        for n in range(90_000)
+    ]
+    rows = table_rows(rough, "enrollment") + crowd
     students = defaultdict(list)
-    for row in table_rows(medium, "enrollment"):
+    for row in rows:
         if None not in (row["student_id"], row["primary_major"], row["term_desc"]):
             for term in (row["term_desc"], None):
                 students[row["primary_major"], term].append(row["student_id"])
-    result = estimates.approx_headcounts(spark, medium).collect()
+    result = estimates.approx_headcounts(spark, write_tables(rough, tmp_path, enrollment=rows)).collect()
     assert len(result) == len(students)
     for major, term, n_rows, estimate in result:
         exact = len(set(students[major, term]))

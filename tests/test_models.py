@@ -52,10 +52,10 @@ def test_yield_model_without_a_past_gives_even_odds(spark, rough, tmp_path):
     assert_rows(admit_yield.admit_yield_model(spark, tables), [(7, 1, 0.5)])
 
 
-def test_visa_coefficients_minimize_the_penalized_loss(spark, medium):
-    listed = {r["student_id"] for r in table_rows(medium, "rosters") if r["list_name"].endswith("deferrals")}
+def test_visa_coefficients_minimize_the_penalized_loss(spark, rough):
+    listed = {r["student_id"] for r in table_rows(rough, "rosters") if r["list_name"].endswith("deferrals")}
     cases = {}
-    for row in sorted(table_rows(medium, "applications"), key=lambda row: -row["row_id"]):
+    for row in sorted(table_rows(rough, "applications"), key=lambda row: -row["row_id"]):
         visa = row["visa_status"]
         if row[
             "offer_flag"
@@ -63,7 +63,7 @@ def test_visa_coefficients_minimize_the_penalized_loss(spark, medium):
             cases[row["student_id"]] = [1, visa == "Pending", visa == "Refused", row["career"] == "GRAD"]
     cases.pop(None, None)
     factors, deferred = np.array(list(cases.values())), np.array([student in listed for student in cases])
-    _, n_cases, n_deferred, ratios = zip(*visa_effect.deferral_visa_effect(spark, medium).collect())
+    _, n_cases, n_deferred, ratios = zip(*visa_effect.deferral_visa_effect(spark, rough).collect())
     assert (list(n_cases), list(n_deferred)) == (list(factors.sum(0)), list(deferred @ factors))
     weights = np.log(ratios)
     gradient = factors.T @ (1 / (1 + np.exp(-factors @ weights)) - deferred) + weights
@@ -77,9 +77,11 @@ def test_visa_fit_converges_on_huge_and_perfectly_separated_counts():
     assert np.exp(weights[0]) == pytest.approx(1 / 99) and 15 < weights[1] < 30
 
 
-def test_peer_groups_are_tight_and_stable(spark, medium):
+@pytest.mark.parametrize("tables", ["medium", "rough"])
+def test_peer_groups_are_tight_and_stable(spark, request, tables):
+    folder = request.getfixturevalue(tables)
     points = {}
-    for row in table_rows(medium, "institution_panel"):
+    for row in table_rows(folder, "institution_panel"):
         names = ("students_ft", "students_pt", "graduate_total", "employees_ft", "employees_pt")
         full, part, graduate, staff_full, staff_part = figures = [row[f"{name}_2024"] for name in names]
         if None not in figures and min(figures) >= 0 and full + part:
@@ -87,7 +89,7 @@ def test_peer_groups_are_tight_and_stable(spark, medium):
             points[row["unit_id"]] = [
                 np.log(fte), part / heads, graduate / heads, (staff_full + staff_part / 3) / fte
             ]
-    units, _, groups, distances = zip(*sorted(peer_groups.peer_institution_groups(spark, medium).collect()))
+    units, _, groups, distances = zip(*sorted(peer_groups.peer_institution_groups(spark, folder).collect()))
     assert list(units) == sorted(points)
     assert list(dict.fromkeys(groups)) == [1, 2, 3, 4, 5, 6]
     features, own = np.array([points[unit] for unit in units]), np.array(groups) - 1

@@ -41,6 +41,14 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(skewed):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("join", [ops.join_left, ops.join_outer])
+def test_a_hot_key_on_the_right_is_split_too(spark, skewed, join):
+    joined = join(spark.range(ROWS).toDF("key"), skewed, "key")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0), F.max("id")).collect()
+    assert sum(task[1] for task in tasks) == ROWS / 3
+    assert max(task[1] for task in tasks) < ROWS / 6
+
+
 @pytest.mark.parametrize("direction", [ops.asc, ops.desc])
 def test_dedupe_reduces_each_partition_before_the_shuffle(skewed, direction):
     order = [direction(F.col("id") % 7), "id"]

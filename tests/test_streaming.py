@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook.statements import sql_statement
 from rollbook.storage import EditionLog
-from rollbook.streaming import aid, downloads, enrollment
+from rollbook.streaming import aid, downloads, enrollment, follow
 from tests.builders import NOON
 from tests.comparing import assert_matches_sql, assert_rows, database, table_rows
 
@@ -45,6 +45,19 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, rough, tmp_path
     assert_matches_sql(job(spark, str(tmp_path), out), database(rough), sql_statement(job))
 
 
+def test_a_ledger_can_follow_a_running_stream(spark, rough, tmp_path):
+    ledger, inbox = downloads.FolderReadiness(spark, str(tmp_path / "out")), tmp_path / "inbox"
+    inbox.mkdir()
+    query = follow(spark.readStream.schema(ledger.schema).parquet(str(inbox)), ledger, every="1 second")
+    try:
+        assert ledger.result().isEmpty()
+        (inbox / "files.parquet").hardlink_to(f"{rough}/export_files.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(ledger.result(), database(rough), sql_statement(downloads.stream_review_readiness))
+
+
 def test_rows_without_a_student_are_quarantined(spark, run, rough):
     _, out = run(enrollment.stream_current_students)
     rejected = enrollment.CurrentStudents(spark, out.path("students")).quarantine().read()

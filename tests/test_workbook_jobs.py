@@ -99,6 +99,19 @@ def test_error_sheets(spark, tables, out):
     assert "errors/cut.xlsx" in [row["file_path"] for row in delivered_csv(out, "unreadable_workbooks")]
 
 
+def test_error_workbooks_become_numbered_error_rows(spark, tables):
+    expected = []
+    for path, sheets in sorted(books(tables, "errors/").items()):
+        for name, cells in (sheets or {}).items():
+            if name.strip().lower() not in codes.OVERVIEW_SHEETS:
+                for row in sorted({row for row, _ in cells if row > 3}):
+                    cols = sorted(col for at, col in cells if at == row)
+                    pairs = [(text_at(cells, 3, c, "missing col name"), text_at(cells, row, c)) for c in cols]
+                    report = path.removeprefix("errors/").removesuffix(" v1.xlsx")
+                    expected.append((len(expected) + 1, report, 1, name, pairs))
+    assert_rows(loads.error_workbook_rows(spark, tables), expected)
+
+
 def test_award_sheets(spark, tables, out):
     limits = {"ID": (2**63, 1), "Aid Yr": (2**31, 1), "Item Type": (2**63, 1), "Amount": (10**10, 100)}
 

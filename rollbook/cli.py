@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from rollbook.catalog import Job, jobs, purpose
 from rollbook.session import build_session
-from rollbook.storage import Outputs
+from rollbook.storage import read_report, write_report
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -19,7 +19,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in sorted(jobs().items()):
         command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
         command.add_argument("--data-dir", required=True, help="the folder of Parquet tables")
-        command.add_argument("--output-dir", help="deliver here, with the main result as 'result'")
+        command.add_argument("--output-dir", help="where to deliver, the main result under the job's name")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         for option, default in _options(job).items():
@@ -37,9 +37,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"rollbook {arguments.job}", arguments.master)
     result = job(spark, **{name: getattr(arguments, name) for name in names})
     if arguments.output_dir:
-        out = Outputs(spark, arguments.output_dir, arguments.job)
-        out.table("result", result)
-        result = out.read("result")
+        path = f"{arguments.output_dir.rstrip('/')}/{arguments.job}"
+        write_report(result, path)
+        result = read_report(spark, path)
     if arguments.show:
         result.show(arguments.show)
 

@@ -1,9 +1,9 @@
 """Program codes guessed from titles that were typed by hand.
 
-A title is a set of three-letter fragments of its words, which survive typos, shortening and a
-change of word order. Each code's profile is the sum of its titles' fragments, weighted up where
-few codes share them, so that `BA in` counts for little. A title gets the code whose profile is
-closest by cosine. Titles are only ever compared with codes, never with each other.
+A familiar title gets the code it usually has. Any other is taken as a set of three-letter fragments,
+which survive typos, shortening and a change of word order. Each code's profile is the sum of its
+titles' fragments, weighted up where few codes share them, so that `BA in` counts for little. The
+title gets the code whose profile is closest. Titles are compared with codes, never with each other.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import holds
-from rollbook.operators import join_inner, join_lookup, value_counts
-from rollbook.plans import pin
+from rollbook.operators import join_anti, join_inner, join_lookup, value_counts
+from rollbook.plans import pin, pin_together
 from rollbook.sources import read_table
 from rollbook.storage import Outputs
 
@@ -46,16 +46,22 @@ def fit_code_profiles(examples: DataFrame) -> DataFrame:
     )
 
 
-def guess_codes(titles: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add `guessed_code` and `confidence` to rows with a `title`.
+def usual_codes(examples: DataFrame) -> DataFrame:
+    """The most frequent code, and its share, of each title that has had it more than once."""
+    counts = examples.groupBy("title", "cip_code").agg(F.sum("n").alias("n"))
+    titles = counts.groupBy("title").agg(F.max(F.struct("n", "cip_code")).alias("top"), F.sum("n").alias("n"))
+    repeated = titles.where("top.n > 1")
+    return repeated.selectExpr("title", "top.cip_code AS guessed_code", "top.n / n AS confidence")
 
-    A title that shares nothing with any example gets the most frequent code, with confidence 0.
-    """
-    profiles = pin(fit_code_profiles(examples))
-    pieces = titles.select("title").distinct().withColumn("fragment", F.explode(fragments(F.col("title"))))
-    rarities = profiles.select("fragment", "rarity").distinct()
-    lengths = join_inner(pieces, rarities, "fragment").groupBy("title")
-    lengths = lengths.agg(F.sqrt(F.sum(F.col("rarity") ** 2)).alias("length"))
+
+def nearest_codes(titles: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The code with the closest profile, and its cosine, for each of the distinct titles."""
+    pieces = titles.withColumn("fragment", F.explode(fragments(F.col("title"))))
+    lengths = (
+        join_inner(pieces, profiles.select("fragment", "rarity").distinct(), "fragment")
+        .groupBy("title")
+        .agg(F.sqrt(F.sum(F.col("rarity") ** 2)).alias("length"))
+    )
     best = (
         join_inner(pieces, profiles, "fragment")
         .groupBy("title", "cip_code")
@@ -63,13 +69,23 @@ def guess_codes(titles: DataFrame, examples: DataFrame) -> DataFrame:
         .groupBy("title")
         .agg(F.max(F.struct("score", "cip_code")).alias("best"))
     )
-    commonest = examples.groupBy("cip_code").agg(F.sum("n").alias("n"))
-    commonest = commonest.agg(F.max(F.struct("n", "cip_code"))["cip_code"]).scalar()
-    cosine = F.zeroifnull(F.col("best.score") / F.col("length"))
-    return join_lookup(titles, best.join(lengths, "title"), "title").select(
-        *titles.columns,
-        F.coalesce("best.cip_code", commonest).alias("guessed_code"),
-        F.least(cosine, F.lit(1.0)).alias("confidence"),
+    return best.join(lengths, "title").selectExpr(
+        "title", "best.cip_code AS guessed_code", "least(best.score / length, 1) AS confidence"
+    )
+
+
+def guess_codes(rows: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add `guessed_code` and `confidence` to rows with a `title`.
+
+    A title that shares nothing with any example gets the most frequent code, with confidence 0.
+    """
+    familiar, profiles = pin_together(usual_codes(examples), fit_code_profiles(examples))
+    unfamiliar = join_anti(rows.select("title").distinct(), familiar, "title")
+    guesses = familiar.unionByName(nearest_codes(unfamiliar, profiles))
+    sizes = examples.groupBy("cip_code").agg(F.sum("n").alias("n"))
+    commonest = sizes.agg(F.max(F.struct("n", "cip_code"))["cip_code"]).scalar()
+    return join_lookup(rows, guesses, "title").withColumns(
+        {"guessed_code": F.coalesce("guessed_code", commonest), "confidence": F.zeroifnull("confidence")}
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from rollbook.functions.names import column, columns
 from rollbook.operators.counts import value_counts
 from rollbook.operators.equijoin import equijoin
-from rollbook.plans import collect_bounded, literal_table, measured
+from rollbook.plans import collect_bounded, literal_table, measured, pin
 
 RULES_PER_PASS = 4096
 _WORD_BITS = 64
@@ -77,9 +77,9 @@ def _count(
     if id_col is None:
         patterns = combinations.selectExpr("_met", "_rows", "0 AS _people")
     else:
-        combinations = measured(combinations)
+        combinations = pin(combinations)
         identified = facts.where(column(id_col).isNotNull()).select(*columns([id_col, *dimensions]))
-        people = equijoin(identified, combinations, dimensions).groupBy(column(id_col))
+        people = equijoin(identified, measured(combinations), dimensions).groupBy(column(id_col))
         patterns = value_counts(people.agg(_word_by_word("bit_or", rules)), "_met", out="_people")
         patterns = patterns.unionByName(combinations.select("_met", "_rows"), allowMissingColumns=True)
     return (

@@ -1,7 +1,7 @@
 """Shaping how a job runs: reuse of results, checked size bounds and parallelism."""
 
 from rollbook.plans.bounds import TooManyRowsError, collect_bounded, domain_of, literal_table, measured
-from rollbook.plans.parallel import run_together, spread
+from rollbook.plans.parallel import pin_together, run_together, spread
 from rollbook.plans.workspace import cached, pin, scratch_folder
 
 __all__ = [
@@ -12,6 +12,7 @@ __all__ = [
     "literal_table",
     "measured",
     "pin",
+    "pin_together",
     "run_together",
     "scratch_folder",
     "spread",

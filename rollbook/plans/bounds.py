@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.functions.names import ColumnLike, column
-from rollbook.plans.workspace import pin
 
 MAX_LIST_ENTRIES = 100_000
 MAX_WIDE_COLUMNS = 10_000
@@ -37,14 +36,13 @@ def domain_of(df: DataFrame, col: ColumnLike, limit: int = MAX_WIDE_COLUMNS) ->
     return sorted(row.value for row in collect_bounded(values, "the list of headers", limit))
 
 
-def measured(df: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Pin one side of a join and weigh it: it is broadcast if small, and shuffled otherwise.
+def measured(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Weigh one side of a join now, so that it is broadcast if small and shuffled otherwise.
 
-    Spark's own estimate is no guide after an aggregate or an explode.
+    Spark's own estimate is no guide after an aggregate or an explode. Pin a costly side first.
     """
-    pinned = pin(df)
-    size = pinned.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return pinned.hint("broadcast" if size <= limit else "merge")
+    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return side.hint("broadcast" if size <= limit else "merge")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:

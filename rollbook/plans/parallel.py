@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.names import columns
+from rollbook.plans.workspace import pin, shared_folder
 
 Result = TypeVar("Result")
 
@@ -28,3 +30,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def pin_together(*tables: DataFrame) -> list[DataFrame]:
+    """Pin tables that do not depend on each other side by side."""
+    shared_folder(tables[0].sparkSession)
+    return run_together(tables[0].sparkSession, *(partial(pin, table) for table in tables))

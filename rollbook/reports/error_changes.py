@@ -75,7 +75,7 @@ def change_log(rows: DataFrame, merge_sheets: DataFrame) -> DataFrame:
     """
     sheets = mark_membership(sheet_states(rows), merge_sheets, "sheet", "listed")
     merged = F.col("listed") & F.col("has_old") & ~F.col("comparable")
-    sheets = measured(sheets.select(*SHEET_KEY, "comparable", merged.alias("merged")))
+    sheets = measured(pin(sheets.select(*SHEET_KEY, "comparable", merged.alias("merged"))))
     old, new = rows.where("NOT is_new"), join_inner(rows.where("is_new"), sheets, SHEET_KEY)
 
     first_copies = (

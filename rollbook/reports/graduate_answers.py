@@ -14,7 +14,7 @@ from rollbook.operators import (
     overwrite_where,
     stack_tables,
 )
-from rollbook.plans import pin
+from rollbook.plans import pin, pin_together
 from rollbook.reports.question_rules import levels_asked, names_a_country, says
 
 POPULATION_COLUMNS = ("row_id", "student_id", "degree_level", "gender", "race", "country")
@@ -98,7 +98,10 @@ def answer_questions(rules: DataFrame, students: DataFrame) -> DataFrame:
     }
     # Each question is counted as asked, and again with some of its conditions lifted.
     lifted = {"asked": [], "any_offer": ["offer_flag"], "any_country": ["country"], "everyone": conditions}
-    rules = pin(rules.withColumns({**conditions, "question_id": F.monotonically_increasing_id()}))
+    rules, facts = pin_together(
+        rules.withColumns({**conditions, "question_id": F.monotonically_increasing_id()}),
+        _as_facts(students).select("student_id", "dataset", *conditions),
+    )
 
     def unless_lifted(name: str) -> Column:
         keeping = [variant for variant, names in lifted.items() if name not in names]
@@ -107,7 +110,6 @@ def answer_questions(rules: DataFrame, students: DataFrame) -> DataFrame:
     tests = rules.withColumn("variant", F.explode(F.lit(list(lifted)))).select(
         "question_id", "variant", F.array("dataset").alias("dataset"), *map(unless_lifted, conditions)
     )
-    facts = pin(_as_facts(students).select("student_id", "dataset", *conditions))
     counted = count_by_rules(facts, tests, "student_id", out="people", rows_out="rows")
     by_variant = F.map_from_entries(F.collect_list(F.struct("variant", F.struct("people", "rows"))))
     counts = counted.groupBy("question_id").agg(by_variant.alias("counts"))

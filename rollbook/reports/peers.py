@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.functions import full_time_equivalent, rounded_ratio
 from rollbook.functions.names import require_columns
 from rollbook.operators import pin_first, split_peer_groups
-from rollbook.plans import literal_table
+from rollbook.plans import literal_table, pin
 from rollbook.sources import lookup_list, read_table
 from rollbook.storage import Outputs
 
@@ -46,7 +46,7 @@ def peer_ratios(panel: DataFrame, peers: DataFrame, home: str, years: Sequence[i
     institutions = panel.select("unit_id", "institution_name", F.array(*figures).alias("figures"))
     grouped = split_peer_groups(institutions, "institution_name", peers, home, ("state", "other"))
     listed = pin_first(grouped, "institution_name", home, "unit_id", by="peer_group", out="list_no")
-    return listed.select("*", F.inline("figures")).select(
+    return pin(listed).select("*", F.inline("figures")).select(
         "peer_group",
         "unit_id",
         "report_year",

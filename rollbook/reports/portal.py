@@ -20,7 +20,7 @@ from rollbook.operators import (
     mark_membership,
     shortest_depths,
 )
-from rollbook.plans import pin
+from rollbook.plans import pin, pin_together
 from rollbook.sources import (
     extract_embedded_source,
     extract_html_table,
@@ -166,8 +166,10 @@ def error_catalog(
     links = pin(error_links(pages, as_written=True))
     unknown = join_anti(links, codes, "error_code", "code", match_nulls=False)
     details = pages.where(F.col("url").contains(DETAIL_LINK))
-    followed = pin(follow_links(join_anti(links, unknown, "index_url"), details, codes))
-    tables = pin(extract_html_table(pages, keep_empty=True))
+    followed, tables = pin_together(
+        follow_links(join_anti(links, unknown, "index_url"), details, codes),
+        extract_html_table(pages, keep_empty=True),
+    )
     catalog = pin(catalog_rows(followed, tables, crosswalk))
     order = [F.isnotnull("headers"), "headers", "part", "index_url", "row_no"]
     out = Outputs(spark, output_dir, "error_catalog")

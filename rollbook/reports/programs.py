@@ -58,7 +58,7 @@ def market_layouts(cells: DataFrame, subjects: Sequence[str], years: Sequence[in
     first, so a header is decoded once rather than once per institution.
     """
     sums = pin(cells.groupBy("header").agg(total("content").alias("amount")))
-    return measured(
+    return pin(
         decode_headers(sums, subjects, years)
         .groupBy(*TABLE_KEY, "label")
         .agg(F.sum("amount").alias("amount"), F.collect_list("header").alias("headers"))
@@ -70,12 +70,16 @@ def market_layouts(cells: DataFrame, subjects: Sequence[str], years: Sequence[in
 
 
 def market_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Per table, the institutions that have something in it, with their `cells` and `amounts`."""
+    """Per table, the institutions that have something in it, with their `cells` and `amounts`.
+
+    Both follow the table's `layout`: a cell names its `slot` there, and there is an amount per slot.
+    """
     slots = layouts.select("table_id", F.posexplode("layout.headers").alias("slot", "headers"))
+    headers = slots.select("table_id", "slot", F.explode("headers").alias("header"))
     slot, content = F.col("slot"), F.col("content")
     width = layouts.agg(F.max(F.size("layout"))).first()[0] or 1
-    return (
-        cells.join(slots.select("table_id", slot, F.explode("headers").alias("header")), "header")
+    rows = (
+        cells.join(measured(headers), "header")
         .groupBy("unit_id", "table_id", "institution_name")  # part of one row of the panel
         .agg(
             F.collect_list(F.struct(slot, content.alias("amount"))).alias("cells"),
@@ -84,6 +88,7 @@ def market_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
         )
         .where("row_total != 0")
     )
+    return pin(rows).join(measured(layouts), "table_id")
 
 
 def market_sheet_lines(rows: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -99,8 +104,7 @@ def market_sheet_lines(rows: DataFrame, layouts: DataFrame) -> DataFrame:
         line(3, F.lit(TOTAL_LABEL), "layout.amount"),
     )
     return (
-        rows.join(layouts, "table_id")
-        .select(*TABLE_KEY, "unit_id", line(2, F.col("institution_name"), "amounts").alias("line"))
+        rows.select(*TABLE_KEY, "unit_id", line(2, F.col("institution_name"), "amounts").alias("line"))
         .select(*TABLE_KEY, "unit_id", "line.*")
         .unionByName(layouts.select(*TABLE_KEY, F.inline(frame)), allowMissingColumns=True)
     )
@@ -111,8 +115,7 @@ def market_cells(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     label = F.col("layout")[F.col("slot")]["label"].alias("label")
     totals = layouts.select(*TABLE_KEY, F.lit(TOTAL_LABEL).alias("institution_name"), F.inline("layout"))
     return (
-        rows.join(layouts, "table_id")
-        .select("*", F.inline("cells"))
+        rows.select("*", F.inline("cells"))
         .select(*TABLE_KEY, label, "unit_id", "institution_name", "amount")
         .unionByName(totals.drop("headers"), allowMissingColumns=True)
     )
@@ -152,7 +155,7 @@ def program_market_tables(
     panel = read_table(spark, data_dir, "institution_panel")
     cells = panel.select("unit_id", "institution_name", F.inline("program_cells"))
     layouts = market_layouts(cells, subjects, years)
-    rows = pin(market_rows(cells, layouts))
+    rows = market_rows(cells, layouts)
     out = Outputs(spark, output_dir, "program_market_tables")
     out.sheets("tables", market_sheet_lines(rows, layouts), TABLE_KEY, ["part", "unit_id"])
     return market_cells(rows, layouts)

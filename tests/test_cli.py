@@ -24,4 +24,4 @@ def test_help_lists_the_jobs(capsys):
 def test_a_job_runs_and_stores_its_result(spark, rough, tmp_path, capsys):
     cli.main(["top_major_changes", "--data-dir", rough, "--output-dir", str(tmp_path), "--top", "2"])
     assert "from_major" in capsys.readouterr().out
-    assert read_report(spark, str(tmp_path / "result")).count() == 2
+    assert read_report(spark, str(tmp_path / "top_major_changes")).count() == 2

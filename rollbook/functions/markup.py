@@ -28,6 +28,9 @@ _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=))
 _NAMED_ENTITIES = json.dumps(dict.fromkeys(["amp;", "nbsp;", "quot;", "lt;", "gt;"]) | html5)
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}"
 
+# A piece of a page is part of the wanted table, of a table inside it, or neither.
+_OWN, _NESTED, _OUTSIDE = "o", "n", "-"
+
 
 def decode_entities(col: ColumnLike) -> Column:
     """Replace named and numeric entities by their characters; unknown ones stay."""
@@ -69,16 +72,13 @@ def table_rows(html: ColumnLike, index: int = 0) -> Column:
     """
     bare = F.regexp_replace(column(html), _TOKEN, "$2$3")  # tags lose their attributes
 
-    def step(state: Column, piece: Column) -> Column:
-        opens, closes = piece.rlike(r"(?i)\A<table>"), piece.rlike(r"(?i)\A</table>")
-        depth = F.greatest(state["depth"] + opens.cast("int") - closes.cast("int"), F.lit(0))
-        number = state["number"] + (opens & (state["depth"] == 0)).cast("int")
-        wanted = F.when(depth == 1, piece).otherwise(_without_tags(piece))
-        markup = F.when((number == index) & (depth > 0), F.concat(state["markup"], wanted))
-        return _table_state(depth, number, markup.otherwise(state["markup"]))
-
-    start = _table_state(F.lit(0), F.lit(-1), F.lit(""))
-    table = F.aggregate(F.split(bare, "(?i)(?=</?table>)"), start, step)["markup"]
+    def contribution(piece: Column, role: Column) -> Column:
+        return F.when(role == _OWN, piece).when(role == _NESTED, _without_tags(piece))
+
+    table = once(
+        F.split(bare, "(?i)(?=</?table>)"),
+        lambda pieces: F.array_join(F.zip_with(pieces, _roles(pieces, index), contribution), ""),
+    )
     return F.filter(F.split(table, "(?i)<tr>"), lambda _, place: place > 0)
 
 
@@ -88,8 +88,20 @@ def cell_texts(row: ColumnLike) -> Column:
     return F.transform(cells, lambda cell: strip(decode_entities(_without_tags(cell))))
 
 
-def _table_state(depth: Column, number: Column, markup: Column) -> Column:
-    return F.struct(depth.alias("depth"), number.alias("number"), markup.alias("markup"))
+def _roles(pieces: Column, index: int) -> Column:
+    """For a page cut at each table tag: where each piece stands in relation to table `index`."""
+
+    def state(depth: Column, number: Column, roles: Column) -> Column:
+        return F.struct(depth.alias("depth"), number.alias("number"), roles.alias("roles"))
+
+    def step(before: Column, piece: Column) -> Column:
+        opens, closes = piece.rlike(r"(?i)\A<table>"), piece.rlike(r"(?i)\A</table>")
+        depth = F.greatest(before["depth"] + opens.cast("int") - closes.cast("int"), F.lit(0))
+        number = before["number"] + (opens & (before["depth"] == 0)).cast("int")
+        role = F.when((number != index) | (depth == 0), _OUTSIDE).when(depth == 1, _OWN).otherwise(_NESTED)
+        return state(depth, number, F.concat(before["roles"], role))
+
+    return F.split(F.aggregate(pieces, state(F.lit(0), F.lit(-1), F.lit("")), step)["roles"], "")
 
 
 def _without_tags(markup: Column) -> Column:

@@ -38,7 +38,8 @@ def exact_cast(col: ColumnLike, dtype: IntegralType | DecimalType) -> Column:
     decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
     needed = decimals - (F.length(digits) - significant) - exponent
     number = text.try_cast(DecimalType(38, scale)).try_cast(dtype)
-    return F.when((significant == 0) | (needed <= scale), number)
+    plainly_fits = text.rlike(rf"\A[+-]?[0-9]++(\.[0-9]{{0,{scale}}})?\z")
+    return F.when(plainly_fits | (significant == 0) | (needed <= scale), number)
 
 
 def round_half_even(col: ColumnLike, digits: int = 2) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.equijoin import equijoin
-from rollbook.plans import pin
+from rollbook.plans import pin, staged
 
 _STEPS_PER_PIN = 4
 _MAX_TABLES_APART = 32
@@ -23,13 +23,13 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014). A chain shrinks by about half with each pass, and a node's
     neighbours are only ever aggregated or joined, never gathered in a list.
     """
-    links = pin(
+    links = staged(
         edges.where("source != target")
         .selectExpr("greatest(source, target) AS node", "least(source, target) AS root")
         .distinct()
     )
     while not _is_settled(links):
-        links = pin(_small_star(pin(_large_star(links))))
+        links = staged(_small_star(_large_star(links)))
     return links
 
 
@@ -58,11 +58,12 @@ def shortest_depths(nodes: DataFrame) -> DataFrame:
 def _one_step_further(state: DataFrame) -> DataFrame:
     followed = F.when(F.isnotnull("depth"), F.array_compact("targets"))
     visits = F.coalesce(F.array_prepend(followed, F.col("node")), F.array("node"))
-    reached = state.select("*", F.posexplode(visits).alias("place", "visited")).selectExpr(
-        "visited AS node",
-        "if(depth IS NULL, targets, null) AS targets",
-        "depth + if(place = 0, 0, 1) AS depth",
-        "listed AND place = 0 AS listed",
+    # A list that is being followed is dropped first, or it would be copied once per item.
+    waiting = F.when(F.isnull("depth"), F.col("targets"))
+    reached = (
+        state.withColumns({"visits": visits, "targets": waiting})
+        .select("targets", "depth", "listed", F.posexplode_outer("visits").alias("place", "node"))
+        .selectExpr("node", "targets", "depth + least(place, 1) AS depth", "listed AND place = 0 AS listed")
     )
     return _merged_by_node(reached)
 

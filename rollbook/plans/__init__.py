@@ -2,7 +2,7 @@
 
 from rollbook.plans.bounds import TooManyRowsError, collect_bounded, domain_of, literal_table, measured
 from rollbook.plans.parallel import pin_together, run_together, spread
-from rollbook.plans.workspace import cached, pin, scratch_folder
+from rollbook.plans.workspace import cached, pin, scratch_folder, staged
 
 __all__ = [
     "TooManyRowsError",
@@ -16,4 +16,5 @@ __all__ = [
     "run_together",
     "scratch_folder",
     "spread",
+    "staged",
 ]

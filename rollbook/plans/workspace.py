@@ -36,6 +36,17 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared folder and read it back, for loops that join a table to itself.
+
+    A pinned table inherits the size that Spark estimated for its plan. Every self-join squares
+    that figure, until just computing it stalls the job. A written table has its true size.
+    """
+    folder = scratch_folder(df.sparkSession, "staged")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block; lost parts are recomputed."""

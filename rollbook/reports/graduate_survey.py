@@ -39,16 +39,13 @@ def template_records(files: DataFrame) -> DataFrame:
 
 def template_questions(records: DataFrame) -> DataFrame:
     """One row per template and column, with its `field_name` and `question`."""
-    return (
-        records.where(F.col("record_no") == QUESTION_RECORD)
-        .select("file_path", "fields", F.posexplode("header").alias("place", "field_name"))
-        .select(
-            "file_path",
-            (F.col("place") + 1).alias("col_no"),
-            "field_name",
-            null_if_empty(F.get("fields", F.col("place"))).alias("question"),
-        )
-    )
+
+    def entry(name: Column, place: Column) -> Column:
+        question = null_if_empty(F.get("fields", place))
+        return F.struct((place + 1).alias("col_no"), name.alias("field_name"), question.alias("question"))
+
+    asking = records.where(F.col("record_no") == QUESTION_RECORD)
+    return asking.select("file_path", F.inline(F.transform("header", entry)))
 
 
 def written_answer() -> Column:

@@ -19,6 +19,7 @@ from rollbook.operators import (
     lookup_first,
     mark_membership,
     shortest_depths,
+    stack_tables,
 )
 from rollbook.plans import pin, pin_together
 from rollbook.sources import (
@@ -83,7 +84,7 @@ def catalog_rows(followed: DataFrame, tables: DataFrame, crosswalk: DataFrame) -
     rows = tables.dropna(subset="row_no").withColumnRenamed("url", "table_url")
     rows = rows.withColumn("state_id", null_if_empty(F.get("cell_texts", (place - 1).cast("int"))))
     ids = crosswalk.select("detail", "student_id")
-    return join_crosswalk(join_inner(rows, wanted, "table_url"), ids, "state_id", "detail", False)
+    return join_crosswalk(join_inner(rows, wanted, "table_url"), ids, "state_id", "detail", match_nulls=False)
 
 
 def dead_links(followed: DataFrame, tables: DataFrame) -> DataFrame:
@@ -111,12 +112,13 @@ def catalog_sheet_lines(catalog: DataFrame, version: int) -> DataFrame:
     added_headers = F.lit(["Index page", "Student ID", f"Comments V{version}"])
     under_headers = F.transform("headers", lambda _, place: F.get("cell_texts", place))
     added_cells = F.array("index_url", F.col("student_id").cast("string"), F.lit(None))
-    return (
-        catalog.select(*line(3, under_headers, added_cells), "headers", "index_url", "row_no")
-        .unionByName(layouts.select(*line(2, F.col("headers"), added_headers), "headers"), True)
-        .unionByName(codes.select(*line(1, banner("Link:", "link"))), True)
-        .unionByName(codes.select(*line(0, banner("Description:", "description"))), True)
-    )
+    parts = {
+        "description": codes.select(*line(0, banner("Description:", "description"))),
+        "link": codes.select(*line(1, banner("Link:", "link"))),
+        "headers": layouts.select(*line(2, F.col("headers"), added_headers), "headers"),
+        "rows": catalog.select(*line(3, under_headers, added_cells), "headers", "index_url", "row_no"),
+    }
+    return stack_tables(parts, tag_col=None)
 
 
 def portal_error_links(spark: SparkSession, data_dir: str) -> DataFrame:

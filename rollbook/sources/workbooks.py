@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
 from rollbook.functions import exact_cast, is_none_of, strip
-from rollbook.functions.logic import any_holds
 from rollbook.functions.names import ColumnLike, column
 from rollbook.functions.numbers import PLAIN_DECIMAL
 from rollbook.operators import join_inner, join_lookup
@@ -106,8 +105,8 @@ def sheet_table(
     cells = [F.col("picked")[place] for place in range(len(headers))]
     typed = (
         join_inner(body, layouts, _SHEET_KEY)
+        .where(F.arrays_overlap("cells.col_no", "positions"))
         .select("file_path", "sheet", "row_no", picked)
-        .where(any_holds(cell.isNotNull() for cell in cells))
         .withColumns({name: _typed(cell, schema[name]) for name, cell in zip(headers, cells)})
     )
     bad = [F.when(c.isNotNull() & column(name).isNull(), name) for name, c in zip(headers, cells)]

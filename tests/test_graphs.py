@@ -14,6 +14,11 @@ def test_groups_join_through_long_chains_stars_and_cycles(table):
     )
 
 
+def test_a_chain_of_thousands_takes_few_passes(spark):
+    groups = connected_groups(spark.range(5000).selectExpr("id AS source", "id + 1 AS target"))
+    assert_rows(groups.groupBy("root").count(), [(0, 5000)])
+
+
 def test_depths_are_shortest_and_have_no_limit(table, monkeypatch):
     monkeypatch.setattr(graphs, "_MAX_TABLES_APART", 1)
     chain = [(n, [n + 1, 0, max(n - 1, 0)], n == 0) for n in range(14)]

@@ -78,7 +78,7 @@ def class_size_transitions(
     frequent = head_rows(matrix.where("n > 0"), top, [desc("n"), *band_order], "rank_no")
     out = Outputs(spark, output_dir, "class_size_transitions")
     out.together(
-        lambda: out.csv("matrix", head_rows(wide, len(SIZE_BANDS), band_order[0])),
+        lambda: out.csv("matrix", wide, order_by=band_order[0]),
         lambda: out.csv("top_transitions", frequent),
     )
     return matrix

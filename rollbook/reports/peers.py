@@ -80,20 +80,25 @@ def staff_student_ratios(
 
 def panel_year_series(spark: SparkSession, data_dir: str, *, years: Sequence[int] = PANEL_YEARS) -> DataFrame:
     """Turn the wide panel into long series for trend charts, with the change from year to year."""
-
-    # The previous year is in the same row, so the change needs neither a window nor a shuffle.
-    def point(population: str, attendance: str, year: int) -> str:
-        series = f"{population}_{attendance}"
-        previous = f"{series}_{year - 1}" if year - 1 in years else "null"
-        return (
-            f"struct('{population}' AS population, '{attendance}' AS attendance,"
-            f" {year} AS report_year, {series}_{year} AS headcount,"
-            f" {series}_{year} - {previous} AS year_change)"
+    series = list(product(POPULATIONS, ATTENDANCES, years))
+    places = {parts: place for place, parts in enumerate(series)}
+    points = ", ".join(
+        f"struct('{population}' AS population, '{attendance}' AS attendance, {year} AS report_year,"
+        f" {place} AS place, {places.get((population, attendance, year - 1), -1)} AS year_before)"
+        for (population, attendance, year), place in places.items()
+    )
+    figures = ", ".join("{}_{}_{}".format(*parts) for parts in series)
+    # The year before is in the same row, so the change needs neither a window nor a shuffle.
+    return (
+        read_table(spark, data_dir, "institution_panel")
+        .selectExpr("unit_id", f"array({figures}) AS figures")
+        .selectExpr("*", f"inline(array({points}))")
+        .selectExpr(
+            "* EXCEPT (figures, place, year_before)",
+            "figures[place] AS headcount",
+            "figures[place] - get(figures, year_before) AS year_change",
         )
-
-    points = ", ".join(point(*parts) for parts in product(POPULATIONS, ATTENDANCES, years))
-    panel = read_table(spark, data_dir, "institution_panel")
-    return panel.selectExpr("unit_id", f"inline(array({points}))")
+    )
 
 
 def panel_total_checks(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from rollbook.functions import column, path_stem
 from rollbook.functions.names import require_distinct
+from rollbook.functions.urls import percent_decoded
 from rollbook.plans import pin
 from rollbook.sources.delimited import csv_records, header_names, named_fields
 from rollbook.sources.files import scan_files
@@ -30,8 +31,7 @@ def scan_folder(
         rows = spark.read.parquet(
             folder, mergeSchema=True, pathGlobFilter="*.parquet", recursiveFileLookup=True
         )
-        # Spark reports the name percent-encoded; a plus sign in it is a real one.
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        name = percent_decoded(F.col("_metadata.file_name"))
         return rows.select("*", path_stem(name).alias(tag_col))
     if fmt not in ("csv", "xlsx"):
         raise ValueError(f"unknown format {fmt!r}")

@@ -1,6 +1,6 @@
 """Writing results. Nothing is overwritten: a write adds an edition, which readers then see."""
 
-from rollbook.storage.delimited import read_delimited, write_delimited, write_sheets
+from rollbook.storage.delimited import count_sheet_lines, read_delimited, write_delimited, write_sheets
 from rollbook.storage.editions import EditionLog, current_folder, new_edition
 from rollbook.storage.merge_table import MergeTable
 from rollbook.storage.outputs import Outputs
@@ -10,6 +10,7 @@ __all__ = [
     "EditionLog",
     "MergeTable",
     "Outputs",
+    "count_sheet_lines",
     "current_folder",
     "new_edition",
     "read_delimited",

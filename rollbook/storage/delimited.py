@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from pyspark.sql.types import StructType
 from rollbook.functions import is_filled
 from rollbook.functions.logic import any_holds
 from rollbook.functions.names import Names
+from rollbook.functions.urls import percent_decoded
 from rollbook.operators.sort_keys import Order
-from rollbook.storage.layout import arranged
+from rollbook.storage.editions import escaped
+from rollbook.storage.layout import arranged, folder_key
 
 # Text with quoted line breaks cannot be split when read, so no file is allowed to grow too large.
 RECORDS_PER_FILE = 1_000_000
@@ -43,7 +46,7 @@ def read_delimited(
     # The reader takes text that equals its null marker for null. One that cannot occur leaves
     # only unquoted empty fields as null.
     reader = spark.read.options(**_LOSSLESS, nullValue=uuid.uuid4().hex)
-    return reader.csv(path, schema, sep=sep, header=header, multiLine=True, mode="FAILFAST")
+    return reader.csv(escaped(path), schema, sep=sep, header=header, multiLine=True, mode="FAILFAST")
 
 
 def write_sheets(lines: DataFrame, path: str, sheet_by: Names = (), order_by: Order = ()) -> None:
@@ -57,6 +60,15 @@ def write_sheets(lines: DataFrame, path: str, sheet_by: Names = (), order_by: Or
     text.write.option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy(*folders).text(path)
 
 
+def count_sheet_lines(spark: SparkSession, paths: Sequence[str], sheet_col: str) -> DataFrame:
+    """The `n_lines` in the files of each sheet that `write_sheets` wrote, by its folder's label."""
+    reader = spark.read.options(**_LOSSLESS, multiLine=True, recursiveFileLookup=True)
+    lines = reader.csv([escaped(path) for path in paths], "first_cell string").select("_metadata.file_path")
+    sheet = percent_decoded(F.regexp_extract("file_path", f"/{folder_key(sheet_col)}=([^/]+)/[^/]+$", 1))
+    files = lines.groupBy("file_path").count()
+    return files.groupBy(sheet.alias(sheet_col)).agg(F.sum("count").alias("n_lines"))
+
+
 def _csv_line(cells: Column) -> Column:
     def is_special(text: Column) -> Column:
         return any_holds(text.contains(char) for char in ',"\r\n')

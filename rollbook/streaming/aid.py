@@ -10,7 +10,7 @@ from rollbook.operators import join_inner
 from rollbook.plans import run_together
 from rollbook.reports.aid import AWARD_KEY, office_and_warehouse
 from rollbook.storage import MergeTable, Outputs
-from rollbook.streaming.runner import Ledger, catch_up, within_range_of
+from rollbook.streaming.runner import Ledger, catch_up, concerned_by
 
 GRACE_DAYS = 7
 
@@ -51,11 +51,12 @@ class OpenAwards(Ledger):
         bounds = warehouse.withColumn("last_at", posted_at).unionByName(
             warehouse.withColumns({"week": week - 1, "next_at": posted_at}), allowMissingColumns=True
         )
+        weeks = rows.select(F.explode(F.array(week - 1, week)).alias("week"))
         *_, concerned = run_together(
             self.spark,
             lambda: self.quarantine().merge(batch.where(incomplete), batch_id),
             lambda: self.postings.merge(bounds, batch_id),
-            lambda: within_range_of(rows.select(F.explode(F.array(week - 1, week)).alias("week")), "week"),
+            lambda: concerned_by(weeks, "week"),
         )
         opened = awards.select(*AWARD_KEY, week, posted_at, F.lit(1).alias("copies"))
         waiting = self.open.read().where(concerned).unionByName(opened)

@@ -13,7 +13,7 @@ from rollbook.operators import desc, drop_null_rows, first_by, join_anti, join_l
 from rollbook.plans import pin, run_together
 from rollbook.reports.headcounts import reporting_career
 from rollbook.storage import MergeTable, Outputs
-from rollbook.streaming.runner import Ledger, catch_up, within_range_of
+from rollbook.streaming.runner import Ledger, catch_up, concerned_by
 
 LATE_AFTER = "INTERVAL 48 HOURS"
 
@@ -55,7 +55,7 @@ class TermHeadcounts(Ledger):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted = F.col("withdraw_cancel").isin(*ATTENDED) & (F.col("audit_only_flag") == "N")
         students = batch.where(counted).select("student_id", "term_desc", reporting_career()).dropna()
-        seen = self.students.read().where(within_range_of(students, "term_desc"))
+        seen = self.students.read().where(concerned_by(students, "term_desc"))
         newcomers = pin(join_anti(students.distinct(), seen, students.columns))
         # Counts go first: if the job stops in between, a replay finds the same newcomers.
         self.headcounts.merge(value_counts(newcomers, ["term_desc", "career"], out="headcount"), batch_id)
@@ -128,7 +128,7 @@ class DailyChanges(Ledger):
         rows = drop_null_rows(batch, "changed_at").withColumn("change_day", F.to_date("changed_at"))
         late = F.col("loaded_at") > F.col("changed_at") + F.expr(LATE_AFTER)
         arrived = rows.groupBy(*self._key).agg(F.bool_and(late).alias("late"), F.count("*").alias("rows"))
-        known = self.changes.read().where(within_range_of(rows, "change_day"))
+        known = self.changes.read().where(concerned_by(rows, "change_day"))
         compared = pin(join_lookup(arrived, known.withColumnRenamed("late", "was_late"), self._key))
         is_new = F.isnull("was_late")
         # A change that seemed late stops being so if an earlier load of it turns up.

@@ -14,6 +14,8 @@ from rollbook.sources.tables import read_table, table_path
 from rollbook.storage import EditionLog, MergeTable, current_folder, new_edition
 from rollbook.storage.filesystem import Location
 
+MAX_LISTED_VALUES = 250
+
 
 class Ledger(ABC):
     """A stored result under `folder` that takes in rows of the declared `schema`."""
@@ -61,10 +63,16 @@ def catch_up(ledger: Ledger, data_dir: str, table: str, batches: int = 3) -> Dat
     return ledger.result()
 
 
-def within_range_of(batch: DataFrame, name: str) -> Column:
-    """A filter for the stored rows that a batch can concern, which lets whole files be skipped."""
+def concerned_by(batch: DataFrame, name: str) -> Column:
+    """A filter for the stored rows that a batch can concern, so that the others are not read.
+
+    It lists the batch's values of the column, or gives their range if they are very many.
+    """
+    values = batch.select(name).distinct().limit(MAX_LISTED_VALUES + 1).collect()
+    if len(values) <= MAX_LISTED_VALUES:
+        return F.col(name).isin([row[name] for row in values])
     low, high = batch.agg(F.min(name), F.max(name)).first()
-    return F.col(name).between(F.lit(low), F.lit(high))
+    return F.col(name).between(low, high)
 
 
 def _deliveries(ledger: Ledger, rows: DataFrame, batches: int) -> str:

@@ -16,7 +16,7 @@ from tests.builders import write_roughened
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"}
-    session = build_session("rollbook-tests", "local[4]", settings)
+    session = build_session("rollbook-tests", "local[4,2]", settings)  # a failed task is tried again
     session.sparkContext.setLogLevel("ERROR")
     return session
 

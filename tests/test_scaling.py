@@ -4,12 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rollbook import operators as ops
 from rollbook.plans import measured
 from rollbook.plans.workspace import shared_folder
 from rollbook.reports import data_quality, headcounts, peers, portal, tracking
+from rollbook.storage import read_report, write_report
 
 ROWS = 120_000
 
@@ -69,6 +71,19 @@ def test_a_table_is_numbered_without_a_single_partition(skewed):
     assert numbered.select(F.spark_partition_id()).distinct().count() == 16
 
 
+def test_numbers_and_stored_rows_survive_tasks_that_die_halfway(spark, skewed, tmp_path):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 4 == 1:
+                raise ConnectionError("made-up loss of a task")
+
+    numbered = ops.number_rows(skewed.mapInArrow(die_once, skewed.schema), "id", start=0)
+    write_report(numbered.mapInArrow(die_once, numbered.schema), str(tmp_path))
+    stored = read_report(spark, str(tmp_path))
+    assert stored.count() == stored.where("position = id").distinct().count() == ROWS
+
+
 def test_a_side_is_broadcast_only_if_it_weighs_little(skewed, spark):
     side = spark.range(1000).toDF("key")
     assert "BroadcastHashJoin" in plan_of(skewed.join(measured(side), "key"))

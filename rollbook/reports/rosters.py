@@ -149,8 +149,8 @@ def pathway_demographics(
     report = pin(program_profile(students, counts, offered))
 
     def section(name: str) -> DataFrame:
-        rows = report.where(F.col("section") == name)
-        return rows.select(F.col("label").alias(name), "n", F.col("portion").alias("percent"))
+        lines = report.where(F.col("section") == name)
+        return lines.select(F.col("label").alias(name), "n", F.col("portion").alias("percent"))
 
     crossed = crosstab_counts(counts.withColumnRenamed("label", "major"), "major", "pathway", offered, "n")
     out = Outputs(spark, output_dir, "pathway_demographics")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.functions.names import Names, column, columns, name_list
+from rollbook.functions.names import Names, column, columns
 from rollbook.operators.equijoin import equijoin
-from rollbook.operators.sort_keys import Order, sort_keys
+from rollbook.operators.sort_keys import Order
 from rollbook.storage.editions import Edition, EditionLog, read_parquet
 from rollbook.storage.layout import arranged, folder_key, folder_label
 
@@ -81,27 +81,21 @@ def _without_replaced(rows: DataFrame, log: EditionLog, edition: Edition) -> Dat
 
 
 def _written(log: EditionLog, df: DataFrame, partition_by: Names, order_by: Order) -> Edition:
-    if partition_by and sort_keys(order_by) and _has_too_many_folders(df, partition_by):
-        partition_by, order_by = (), sort_keys(partition_by, order_by)
-    rows, folders = arranged(df, partition_by, order_by)
-    edition = log.draft(schema=rows.schema.jsonValue(), partition_by=name_list(partition_by))
+    rows, folders = arranged(df, partition_by, order_by, max_folders=MAX_FOLDERS)
+    edition = log.draft(schema=rows.schema.jsonValue(), folders=folders)
     rows.write.partitionBy(*folders).parquet(log.folder(edition))
     return edition
 
 
-def _has_too_many_folders(df: DataFrame, partition_by: Names) -> bool:
-    return df.select(*columns(partition_by)).distinct().limit(MAX_FOLDERS + 1).count() > MAX_FOLDERS
-
-
 def _rows(log: EditionLog, edition: Edition, only: Mapping[str, Any] | None = None) -> DataFrame:
     rows = read_parquet(log.spark, StructType.fromJson(edition.notes["schema"]), log.folder(edition))
-    split_by = edition.notes["partition_by"]
+    folders = edition.notes["folders"]
     for name, value in (only or {}).items():
-        rows = rows.where(column(name).eqNullSafe(value))
-        if name in split_by:
+        rows = rows.where((column(name) if name in rows.columns else F.lit(None)).eqNullSafe(value))
+        if folder_key(name) in folders:
             label = folder_label(F.lit(value), rows.schema[name].dataType)
             rows = rows.where(F.col(folder_key(name)).eqNullSafe(label))
-    return rows.drop(*map(folder_key, split_by)) if split_by else rows
+    return rows.drop(*folders)
 
 
 def _replaced_folder(log: EditionLog, edition: Edition) -> str:

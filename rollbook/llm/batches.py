@@ -55,7 +55,7 @@ def annotate(
     """
     added = arrow_schema(schema)
 
-    def run(batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             inputs = batch.flatten()
             parts = [kernel(*(values[rows] for values in inputs)) for rows in text_slices(inputs[0])]

@@ -9,19 +9,19 @@ import pyarrow as pa
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each list starts, and where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)
-    np.cumsum(sizes, out=offsets[1:])
+    np.add.accumulate(sizes, out=offsets[1:], dtype=np.int64)
     return offsets
 
 
 def owners(sizes: np.ndarray) -> np.ndarray:
     """For each item, the number of its list."""
-    return np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(sizes)).repeat(sizes)
 
 
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """All of `range(start, start + size)`, one after another."""
     offsets = offsets_of(sizes)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+    return np.arange(offsets[-1]) + (starts - offsets[:-1]).repeat(sizes)
 
 
 def list_sums(values: np.ndarray, sizes: np.ndarray, dtype: type = np.int64) -> np.ndarray:
@@ -82,14 +82,6 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return places
 
 
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The maximal runs that half-open spans cover, in order; spans that touch are joined."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    apart = np.ones(len(starts) + 1, bool)
-    apart[1:-1] = starts[1:] > ends[:-1]
-    return starts[apart[:-1]], ends[apart[1:]]
-
-
 def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """The lists as an Arrow column."""
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), pa.array(values))

@@ -46,8 +46,17 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
 
+def as_table(columns: Columns, schema: pa.Schema) -> pa.Table:
+    """Like `record_batch`, for functions that must return a table."""
+    return pa.Table.from_batches([record_batch(columns, schema)])
+
+
 def annotate(
-    docs: DataFrame, kernel: Callable[..., Columns], schema: str, *more: str | Column, text: str = "text"
+    docs: DataFrame,
+    kernel: Callable[..., Columns],
+    schema: str,
+    *more: str | Column,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, which `kernel` computes from slices of the texts and `more` columns.
 
@@ -58,11 +67,12 @@ def annotate(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             inputs = batch.flatten()
-            parts = [kernel(*(values[rows] for values in inputs)) for rows in text_slices(inputs[0])]
+            slices = text_slices(inputs[0], max_bytes)
+            parts = [kernel(*(values[rows] for values in inputs)) for rows in slices]
             yield pa.concat_arrays([record_batch(part, added).to_struct_array() for part in parts])
 
     compute = F.arrow_udf(run, StructType.fromDDL(schema))
-    result = compute(F.struct(F.col(text).cast("string"), *more))
+    result = compute(F.struct(F.col("text").cast("string"), *more))
     replaced = [name for name in docs.columns if name.lower() in added.names]
     # Going through a generator keeps a later filter from running the kernel a second time.
     return docs.select("*", F.inline(F.array(result))).drop(*(docs[name] for name in replaced))

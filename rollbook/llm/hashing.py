@@ -44,8 +44,9 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return values
 
 
-def window_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
-    """A hash of each window of `width` symbols, from those of all windows of `covered` symbols."""
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each window of `width` symbols, from the hashes of the symbols."""
+    covered = 1
     while covered < width:
         step = min(covered, width - covered)
         hashes = combine(hashes[:-step] ^ np.uint64(covered), hashes[step:])
@@ -82,12 +83,20 @@ def xxh64_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, seed:
     return hashes
 
 
+def xxh64_longs(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The standard XXH64 of 8-byte values. Spark's `xxhash64(a, b)` is that of `b`, seeded with `a`'s."""
+    return mix(_absorb(seeds + PRIME_5 + np.uint64(8), values))
+
+
+def _absorb(state: np.ndarray, lane: np.ndarray) -> np.ndarray:
+    return _rotate(state ^ _rotate(lane * PRIME_2, 31) * PRIME_1, 27) * PRIME_1 + PRIME_4
+
+
 def _short_xxh64(loaded: np.ndarray, starts: np.ndarray, size: int, seed: int) -> np.ndarray:
     state = np.full(len(starts), (seed + int(PRIME_5) + size) % 2**64, np.uint64)
     whole, rest = divmod(size, 8)
     for lane in range(whole):
-        state ^= _rotate(loaded[starts + 8 * lane] * PRIME_2, 31) * PRIME_1
-        state = _rotate(state, 27) * PRIME_1 + PRIME_4
+        state = _absorb(state, loaded[starts + 8 * lane])
     tail = loaded[starts + 8 * whole]
     if rest >= 4:
         state = _rotate(state ^ (tail & 0xFFFFFFFF) * PRIME_1, 23) * PRIME_2 + PRIME_3

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.chat import format_conversations, read_trained_text, read_turns, text_parts
 from rollbook.llm.decontamination import find_contamination
+from rollbook.llm.identifiers import KINDS
 from rollbook.llm.language_id import identify_languages, learn_profiles
 from rollbook.llm.packing import pack_in_buckets
+from rollbook.llm.quality import judge_quality
+from rollbook.llm.sanitisation import sanitise
 from rollbook.llm.simhash import near_duplicate_groups
+from rollbook.llm.suffix_arrays import remove_repeated_bytes
+from rollbook.llm.suffix_trees import remove_repeated_passages
 from rollbook.llm.tokens import count_tokens
 from rollbook.llm.url_reputation import ALLOW, BLOCK, Rule, judge_urls, url_path
 from rollbook.plans import spread
@@ -24,6 +29,13 @@ URL_RULES = (
 )
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 20-word runs that start earlier in the corpus too."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), 20, keep_layout=False)
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256"), n_spans)
+
+
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch and slot of every sequence of up to 2,048 tokens that the documents are cut into."""
     return pack_in_buckets(count_tokens(_documents(spark, data_dir)))
@@ -74,6 +86,20 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier document has too."""
+    cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"), 50)
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, _sha256("kept").alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the base rules and lies in its language's band of perplexity."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = judge_quality(_documents(spark, data_dir, "lang"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "perplexity", "band_low", "band_high")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the fixed rules and else by its host's reputation.
 
@@ -90,6 +116,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_low")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds identifiers, or terms that reveal them, and how many of each kind."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return sanitise(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        _sha256(listed(of_kind(*KINDS))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over 3-word shingles, and its group at up to 2 differing bits."""
     groups = near_duplicate_groups(_documents(spark, data_dir), shingle_words=3, radius=2)

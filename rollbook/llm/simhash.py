@@ -162,7 +162,7 @@ def _spanning_forests(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> Columns:
     words = Words(texts)
-    data, offsets = words.spaced()
+    data, offsets = words.spaced
     widths = np.clip(words.counts, 1, shingle_words)
     counts = words.counts - widths + 1
     first = ranges(words.first, counts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -72,6 +74,7 @@ class Words:
         data = lower_ascii(self.data) if ignore_case else self.data
         return slice_hashes(data, self.starts, self.ends - self.starts)
 
+    @cached_property
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """All words back to back, each followed by one space, and the offsets between them."""
         data, kept = self.data.copy(), self.in_word.copy()

@@ -11,9 +11,9 @@ the table without content, as settled spans.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +25,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.anchors import Pieces, Symbols, Windows, find_pieces, piece_hashes
 from rollbook.llm.arrays import encode, list_array, offsets_of, ranges, runs, sort_order, tally
-from rollbook.llm.batches import Columns, arrow_schema, as_table, gathered, record_batch, text_slices
+from rollbook.llm.batches import Columns, arrow_schema, as_table, gathered, record_batch, text_slices, whole_groups
 from rollbook.llm.blocks import Blocks, answers, flat, questions
 from rollbook.llm.spans import Marks
 from rollbook.llm.stages import stored
 
 # An anchor with more different pieces than this is hot; its windows are keyed one by one instead.
 MAX_VARIANTS = 256
+SEARCH_PASSES = 2
 
 _DOCUMENT = [("doc_id", pa.int64()), ("text_key", pa.int64())]
 _STRETCHES = [("starts", pa.list_(pa.int32())), ("length", pa.int32())]
@@ -70,6 +71,26 @@ def candidate_pieces(blocks: Blocks, windows: Windows, max_variants: int = MAX_V
     return Candidates(pieces.where("content IS NOT NULL"), pieces.where("content IS NULL").select(SPANS.names))
 
 
+def search_groups(
+    pieces: DataFrame, group: str, search: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], rows: int
+) -> DataFrame:
+    """The spans that `search` finds in batches of about `rows` pieces that hold whole groups.
+
+    Pieces overlap, so they weigh several times the text under them. The groups are therefore shuffled in
+    passes, each of which frees its disk space before the next begins.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, group, rows):
+            yield from search(batch)
+
+    def one_pass(number: int) -> DataFrame:
+        share = pieces.where(F.pmod(group, F.lit(SEARCH_PASSES)) == number).repartition(group)
+        return stored(share.sortWithinPartitions(group).mapInArrow(run, from_arrow_schema(SPANS)))
+
+    return reduce(lambda a, b: a.union(b), map(one_pass, range(SEARCH_PASSES)))
+
+
 def repeated_spans(pieces: pa.RecordBatch, marks: Marks) -> pa.RecordBatch:
     """Stretches inside pieces as spans of their documents, at every start of the piece."""
     chosen = pieces.select(SPANS.names).take(marks.row)

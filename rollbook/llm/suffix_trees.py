@@ -20,13 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.anchors import Windows, WordSymbols
 from rollbook.llm.arrays import encode, list_array, list_sums, offsets_of
-from rollbook.llm.batches import Columns, whole_groups
+from rollbook.llm.batches import Columns
 from rollbook.llm.blocks import in_blocks
-from rollbook.llm.pieces import MAX_VARIANTS, SPANS, candidate_pieces, remove_spans, repeated_spans
+from rollbook.llm.pieces import MAX_VARIANTS, SPANS, candidate_pieces, remove_spans, repeated_spans, search_groups
 from rollbook.llm.spans import Marks, merge_marks, without_marks
 from rollbook.llm.stages import stored
 from rollbook.llm.words import Words, text_bytes
@@ -65,8 +64,8 @@ def remove_repeated_passages(
     windows = Windows(WordSymbols, min_words, gram=max(1, 2 * min_words // 5), within=True)
     blocks = in_blocks(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
     pieces, settled = candidate_pieces(blocks, windows, max_variants)
-    subtrees = partition_by_prefix(pieces, windows.gram, group_size).repartition("prefix")
-    spans = subtrees.sortWithinPartitions("prefix").mapInArrow(partial(_search, windows), from_arrow_schema(SPANS))
+    subtrees = partition_by_prefix(pieces, windows.gram, group_size)
+    spans = search_groups(subtrees, "prefix", partial(_search, windows), rows=2**15)
     return remove_spans(blocks, spans.union(settled), partial(_rewrite, keep_layout), _RESULT)
 
 
@@ -111,9 +110,8 @@ def build_tree(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Su
     return SuffixTree(parent[:nodes], depth[:nodes], leaf_parent)
 
 
-def _search(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pieces in whole_groups(batches, "prefix", 2**15):
-        yield repeated_spans(pieces, _later_repeats(pieces, windows))
+def _search(windows: Windows, pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    yield repeated_spans(pieces, _later_repeats(pieces, windows))
 
 
 def _later_repeats(pieces: pa.RecordBatch, windows: Windows) -> Marks:

@@ -1,8 +1,7 @@
 """An interpolated modified Kneser-Ney model of each language's bytes, counted and estimated by Spark.
 
 The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). Symbols are UTF-8 bytes, so there is no vocabulary to cut and no unknown word. No n-gram
-is pruned.
+Modeling" (1998). Symbols are UTF-8 bytes, so there is no vocabulary to cut and no unknown word.
 
 The model is stored as sorted arrays of hashes with one weight each. A context's weight is the logarithm of
 its back-off mass; an n-gram's is what seeing it adds to that. The log probability of a byte is then just
@@ -54,13 +53,17 @@ class NgramModel(NamedTuple):
     order: int
 
 
-def train_model(docs: DataFrame, order: int = 5) -> NgramModel:
-    """Estimate a model per `lang` from every `text`. A null text is empty; a null language is one more."""
+def train_model(docs: DataFrame, order: int = 5, min_count: int = 1) -> NgramModel:
+    """Estimate a model per `lang` from every `text`. A null text is empty; a null language is one more.
+
+    An n-gram that occurs fewer than `min_count` times is counted, but leaves all its mass to the order below.
+    """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
     rows = docs.select(_language().alias("lang"), F.col("text").cast("string"))
     longest = stored(sum_slices(rows, partial(_count_grams, order), "lang long, gram long", 2**21))
-    entries = stored(_weights(stored(_discounted(stored(_adjusted_counts(longest, order)))), order))
+    counts = stored(_adjusted_counts(longest, order))
+    entries = stored(_weights(stored(_discounted(counts, min_count)), order).where("weight != 0"))
     count = entries.count()
     buckets = count // SHARD_ENTRIES + 1
     shards = (
@@ -129,14 +132,19 @@ def _language() -> Column:
 
 
 def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
-    """Plain counts at the highest order; below it, how many different bytes come before the n-gram."""
-    extended = longest.select("lang", "gram", F.explode(F.lit(list(range(1, order))).cast("array<int>")))
-    extensions = extended.selectExpr("lang", "col AS order", f"shiftright(gram, 8 * ({order} - col - 1)) AS gram")
-    shorter = extensions.distinct().groupBy("lang", "order", F.shiftright("gram", 8).alias("gram"))
-    return shorter.agg(F.count("*").alias("n")).unionByName(longest.withColumn("order", F.lit(order)))
+    """Each n-gram's `occurrences` and `n`: below the highest order, how many different bytes precede it."""
+    lower_orders = F.explode(F.lit(list(range(1, order))).cast("array<int>"))
+    shorter = (
+        longest.withColumn("order", lower_orders)
+        .groupBy("lang", "order", F.expr(f"shiftright(gram, 8 * ({order} - order - 1)) AS extended"))
+        .agg(F.sum("n").alias("occurrences"))
+        .groupBy("lang", "order", F.shiftright("extended", 8).alias("gram"))
+        .agg(F.count("*").alias("n"), F.sum("occurrences").alias("occurrences"))
+    )
+    return shorter.unionByName(longest.withColumns({"order": F.lit(order), "occurrences": F.col("n")}))
 
 
-def _discounted(counts: DataFrame) -> DataFrame:
+def _discounted(counts: DataFrame, min_count: int) -> DataFrame:
     """Each n-gram's `share` of its context after discounting, and the context's `backoff` mass."""
     seen = counts.groupBy("lang", "order").agg(*(F.count_if(F.col("n") == k).alias(f"t{k}") for k in (1, 2, 3, 4)))
     y = "try_divide(t1, t1 + 2 * t2)"
@@ -150,7 +158,7 @@ def _discounted(counts: DataFrame) -> DataFrame:
     total = F.sum("n").over(context)
     return (
         counts.join(per_order, ["lang", "order"])
-        .withColumn("discount", F.expr("discounts[int(least(n, 3)) - 1]"))
+        .withColumn("discount", F.expr(f"if(occurrences < {min_count}, n, discounts[int(least(n, 3)) - 1])"))
         .withColumn("context", F.expr("gram & (shiftleft(1L, 8 * (order - 1)) - 1)"))
         .select(
             "lang",

@@ -28,38 +28,51 @@ def judge_quality(
     model: NgramModel | None = None,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    band_width: float = 3.0,
+    band_widths: tuple[float, float] = (8.0, 4.0),
 ) -> DataFrame:
     """Decide for each row of `doc_id`, `lang` and `text` whether it is `kept`.
 
     A document has `base_failed` if it has fewer than `min_words` words, or more than `max_repeat_percent`
     of them in repeated 3-word windows. Any other is kept if its `perplexity` lies between `band_low` and
-    `band_high`: too low is boilerplate, too high is noise. A language's band reaches `band_width`
-    interquartile ranges beyond the quartiles of log perplexity of all its documents that pass the base
-    rules. Without a `model`, one is trained on all of `docs`. `text_statistics` are returned too.
+    `band_high`: too low is boilerplate, too high is noise. A language's band reaches `band_widths`
+    interquartile ranges below and above the quartiles of log perplexity of all its documents that pass the
+    base rules. The default `model` is the `prose_model` of `docs`. `text_statistics` are returned too.
 
     A null text is empty and fails. Rows without a language are judged as one more language. A perplexity
     on a band's edge is kept. Repeated rows count each time and stay repeated; other columns are ignored.
     """
-    scored = score_documents(docs, model or train_model(docs), text_statistics, STATISTICS)
+    scored = score_documents(docs, model or prose_model(docs), text_statistics, STATISTICS)
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     scored = stored(scored.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive))
-    bands = measured(stored(perplexity_bands(scored.where("NOT base_failed"), band_width)))
+    bands = measured(stored(perplexity_bands(scored.where("NOT base_failed"), *band_widths)))
     bands = bands.withColumnRenamed("lang", "band_lang")
     in_band = F.col("perplexity").between(F.col("band_low"), F.col("band_high"))
     joined = scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
     return joined.withColumn("kept", ~F.col("base_failed") & in_band).drop("band_lang")
 
 
-def perplexity_bands(scored: DataFrame, band_width: float) -> DataFrame:
+def prose_model(docs: DataFrame, max_symbol_share: float = 0.02) -> NgramModel:
+    """A model of the corpus that can judge the corpus itself.
+
+    A model finds ordinary whatever it learns from. So every document is counted unless more than
+    `max_symbol_share` of its bytes are symbols, as in menus and markup, and n-grams that occur just once
+    back off, or a page of noise would vouch for itself.
+    """
+    symbols = F.regexp_count("text", F.lit(f"[{SYMBOLS.decode()}]"))
+    return train_model(docs.where(symbols <= max_symbol_share * F.octet_length("text")), min_count=2)
+
+
+def perplexity_bands(scored: DataFrame, below: float, above: float) -> DataFrame:
     """Each `lang`'s `band_low` and `band_high`, from a histogram of every `perplexity`."""
     level = F.round(F.log("perplexity") / _BIN) * _BIN
     language = Window.partitionBy("lang")
     share = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
     histogram = scored.groupBy("lang", level.alias("level")).count().withColumn("share", share)
     low, high = (F.min(F.when(F.col("share") >= quartile, F.col("level"))) for quartile in (0.25, 0.75))
-    reach = band_width * F.greatest(high - low, F.lit(_LEAST_SPREAD))
-    return histogram.groupBy("lang").agg(F.exp(low - reach).alias("band_low"), F.exp(high + reach).alias("band_high"))
+    spread = F.greatest(high - low, F.lit(_LEAST_SPREAD))
+    return histogram.groupBy("lang").agg(
+        F.exp(low - below * spread).alias("band_low"), F.exp(high + above * spread).alias("band_high")
+    )
 
 
 def text_statistics(texts: pa.Array) -> Columns:

@@ -104,25 +104,25 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
 class KneserNey:
     """The textbook recursion over dictionaries of byte strings."""
 
-    def __init__(self, texts, order: int):
-        self.order, self.levels = order, {}
-        counts = Counter(gram for text in texts for gram in self._grams(text))
+    def __init__(self, texts, order: int, min_count: int):
+        self.order, self.followers = order, defaultdict(dict)
+        grams = [gram for text in texts for gram in self._grams(text)]
+        counts = Counter(grams)
         for length in range(order, 0, -1):
-            followers = defaultdict(dict)
+            discounts, occurrences = self._discounts(Counter(counts.values())), Counter(g[-length:] for g in grams)
             for gram, count in counts.items():
-                followers[gram[:-1]][gram[-1]] = count
-            self.levels[length] = followers, self._discounts(Counter(counts.values()))
+                discount = discounts[min(count, 3)] if occurrences[gram] >= min_count else count
+                self.followers[gram[:-1]][gram[-1]] = count, discount
             counts = Counter(gram[1:] for gram in counts)
 
     def probability(self, gram: bytes) -> float:
         if not gram:
             return 1 / 256
-        followers, discounts = self.levels[len(gram)]
-        lower, seen = self.probability(gram[1:]), followers.get(gram[:-1])
+        lower, seen = self.probability(gram[1:]), self.followers.get(gram[:-1])
         if not seen:
             return lower
-        count, freed = seen.get(gram[-1], 0), sum(discounts[min(n, 3)] for n in seen.values())
-        return (count - discounts[min(count, 3)] + freed * lower) / sum(seen.values())
+        (count, discount), (total, freed) = seen.get(gram[-1], (0, 0)), map(sum, zip(*seen.values()))
+        return (count - discount + freed * lower) / total
 
     def perplexity(self, text: str | None) -> float:
         grams = self._grams(text)

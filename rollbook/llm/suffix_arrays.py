@@ -12,15 +12,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.anchors import ByteSymbols, Windows
 from rollbook.llm.arrays import list_array, list_sums, offsets_of, owners, ranges, runs
-from rollbook.llm.batches import Columns, cut_by_size, whole_groups
+from rollbook.llm.batches import Columns, cut_by_size
 from rollbook.llm.blocks import in_blocks
 from rollbook.llm.hashing import octets
 from rollbook.llm.lyndon import suffix_arrays
-from rollbook.llm.pieces import MAX_VARIANTS, SPANS, candidate_pieces, fold_copies, remove_spans, repeated_spans
+from rollbook.llm.pieces import MAX_VARIANTS, SPANS, candidate_pieces, fold_copies, remove_spans, repeated_spans, search_groups
 from rollbook.llm.spans import Marks, merge_marks, without_marks
 from rollbook.llm.words import framed, text_bytes
 
@@ -39,25 +38,23 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, max_variants: in
     """
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
-    windows = Windows(ByteSymbols, min_bytes, gram=max(1, (min_bytes - 2) // 2), within=False)
+    windows = Windows(ByteSymbols, min_bytes, gram=max(1, 4 * min_bytes // 7), within=False)
     blocks = in_blocks(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
     pieces, settled = candidate_pieces(blocks, windows, max_variants)
-    by_anchor = pieces.repartition("key").sortWithinPartitions("key")
-    spans = by_anchor.mapInArrow(partial(_search, min_bytes), from_arrow_schema(SPANS))
+    spans = search_groups(pieces, "key", partial(_search, min_bytes), rows=2**17)
     return remove_spans(blocks, spans.union(settled), _rewrite, _RESULT)
 
 
-def _search(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "key", 2**17):
-        pieces, copies = fold_copies(batch, within=False)
-        yield copies.select(SPANS.names)
-        heads, counts = runs(pieces["key"].to_numpy())
-        sizes = list_sums(pieces["length"].to_numpy(), counts)
-        # A lone piece has nothing to match. Texts of like size are sorted together, to share their steps.
-        order = np.flatnonzero(counts > 1)[np.argsort(sizes[counts > 1], kind="stable")]
-        for part in cut_by_size(sizes[order], _SYMBOLS_AT_ONCE, len(order)):
-            chosen = pieces.take(ranges(heads[order[part]], counts[order[part]]))
-            yield repeated_spans(chosen, _later_windows(chosen, counts[order[part]], width))
+def _search(width: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    pieces, copies = fold_copies(batch, within=False)
+    yield copies.select(SPANS.names)
+    heads, counts = runs(pieces["key"].to_numpy())
+    sizes = list_sums(pieces["length"].to_numpy(), counts)
+    # A lone piece has nothing to match. Texts of like size are sorted together, to share their steps.
+    order = np.flatnonzero(counts > 1)[np.argsort(sizes[counts > 1], kind="stable")]
+    for part in cut_by_size(sizes[order], _SYMBOLS_AT_ONCE, len(order)):
+        chosen = pieces.take(ranges(heads[order[part]], counts[order[part]]))
+        yield repeated_spans(chosen, _later_windows(chosen, counts[order[part]], width))
 
 
 def _later_windows(pieces: pa.RecordBatch, per_text: np.ndarray, width: int) -> Marks:

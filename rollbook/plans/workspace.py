@@ -25,9 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A fresh path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+def scratch_folder(spark: SparkSession, name: str, parent: str | None = None) -> str:
+    """A fresh path in `parent`, or else in the shared folder."""
+    return f"{(parent or shared_folder(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def pin(df: DataFrame) -> DataFrame:
@@ -36,15 +36,21 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def staged(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame, parent: str | None = None) -> DataFrame:
     """Write `df` to the shared folder and read it back, for loops that join a table to itself.
 
     A pinned table inherits the size that Spark estimated for its plan. Every self-join squares
     that figure, until just computing it stalls the job. A written table has its true size.
+    `parent` names another folder to write under, such as one with restricted access.
     """
-    folder = scratch_folder(df.sparkSession, "staged")
+    folder = scratch_folder(df.sparkSession, "staged", parent)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(escaped(folder))
+
+
+def escaped(path: str) -> str:
+    """A path as Spark must be given it to read it literally, not as a glob pattern."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
 
 
 @contextmanager

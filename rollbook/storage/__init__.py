@@ -1,5 +1,6 @@
 """Writing results. Nothing is overwritten: a write adds an edition, which readers then see."""
 
+from rollbook.storage.binders import binder_contents, replace_sheets
 from rollbook.storage.delimited import count_sheet_lines, read_delimited, write_delimited, write_sheets
 from rollbook.storage.editions import EditionLog, current_folder, new_edition
 from rollbook.storage.merge_table import MergeTable
@@ -10,12 +11,14 @@ __all__ = [
     "EditionLog",
     "MergeTable",
     "Outputs",
+    "binder_contents",
     "count_sheet_lines",
     "current_folder",
     "new_edition",
     "read_delimited",
     "read_report",
     "replace_sections",
+    "replace_sheets",
     "write_delimited",
     "write_report",
     "write_sheets",

@@ -14,7 +14,7 @@ from rollbook.functions.logic import any_holds
 from rollbook.functions.names import Names
 from rollbook.functions.urls import percent_decoded
 from rollbook.operators.sort_keys import Order
-from rollbook.storage.editions import escaped
+from rollbook.plans.workspace import escaped
 from rollbook.storage.layout import arranged, folder_key
 
 # Text with quoted line breaks cannot be split when read, so no file is allowed to grow too large.

@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollbook.plans.workspace import escaped
 from rollbook.storage.filesystem import Location
 
 
@@ -85,8 +86,3 @@ def current_folder(spark: SparkSession, path: str) -> str:
 def read_parquet(spark: SparkSession, schema: StructType, *folders: str) -> DataFrame:
     """Written folders of a known schema, which may hold no files at all."""
     return spark.read.schema(schema).parquet(*map(escaped, folders))
-
-
-def escaped(path: str) -> str:
-    """A path as Spark must be given it to read it literally, not as a glob pattern."""
-    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +16,11 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def qualified(self) -> str:
-        """The full address, with scheme."""
-        return self._system.makeQualified(self._path).toString()
+    def uri(self) -> str:
+        """The full, escaped address, as libraries other than Hadoop spell it."""
+        address = self._system.makeQualified(self._path).toUri()
+        scheme = "s3" if address.getScheme() == "s3a" else address.getScheme()
+        return f"{scheme}://{address.getAuthority() or ''}{quote(address.getPath())}"
 
     def plain_path(self) -> str:
         """The absolute path, without scheme and host."""
@@ -57,4 +60,4 @@ class Location:
         finally:
             stream.close()
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
-            raise FileExistsError(f"{self.qualified()} was written by someone else")
+            raise FileExistsError(f"{self.uri()} was written by someone else")

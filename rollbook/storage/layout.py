@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
-from rollbook.functions.names import Names, column, columns, name_list
+from rollbook.functions.names import Names, column, name_list
 from rollbook.operators.sort_keys import Order, sort_columns
 
 _SAFE = "A-Za-z0-9 &+._-"
 _MAX_LABEL = 100
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def folder_key(name: str) -> str:
@@ -30,28 +31,34 @@ def folder_label(value: Column, dtype: DataType) -> Column:
     return F.when(text.rlike(rf"\A[{_SAFE}]{{1,{_MAX_LABEL}}}+\z"), text).otherwise(hashed)
 
 
+def folder_path(df: DataFrame, partition_by: Names) -> Column:
+    """The relative path of the folder that a row is written to."""
+
+    def level(name: str) -> Column:
+        label = folder_label(column(name), df.schema[name].dataType).cast("string")
+        return F.concat(F.lit(f"{folder_key(name)}="), F.coalesce(label, F.lit(_NULL_LABEL)))
+
+    return F.concat_ws("/", *map(level, name_list(partition_by)))
+
+
 def arranged(
-    df: DataFrame,
-    partition_by: Names,
-    order_by: Order,
-    keep_order: bool = False,
-    max_folders: int | None = None,
+    df: DataFrame, partition_by: Names, order_by: Order, keep_order: bool = False
 ) -> tuple[DataFrame, list[str]]:
     """The rows ready to be written, and the added columns that name their folders.
 
     The values themselves stay in the files, since a folder name cannot hold every text. With an
-    order, rows are dealt out by range: a small folder gets one file, a large one is shared among
-    many tasks, and its files follow the order when taken by name. If that would make more than
-    `max_folders`, the rows are sorted alike but get no folders. Without an order nothing is
-    shuffled, and `keep_order` keeps each folder's rows in the order they already have.
+    order, rows are dealt out by range: a large folder is shared among many tasks, and its files
+    follow the order when taken by name. Without an order nothing is shuffled, and `keep_order`
+    keeps each folder's rows in the order they already have.
     """
     names, order = name_list(partition_by), sort_columns(order_by)
     rows = df
-    if order:
-        n_folders = df.select(*columns(names)).distinct().count() if names else 1
-        rows = _dealt_out(df, [*sort_columns(names), *order], n_folders)
-        if max_folders and n_folders > max_folders:
-            names, order = [], [*sort_columns(names), *order]
+    if order and names:
+        # Creating folders takes time however small they are, so these partitions are not merged.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.repartitionByRange(tasks, *sort_columns(names), *order)
+    elif order:
+        rows = df.repartitionByRange(*order)
     folders = [folder_key(name) for name in names]
     for name, folder in zip(names, folders):
         rows = rows.withColumn(folder, folder_label(column(name), df.schema[name].dataType))
@@ -61,9 +68,3 @@ def arranged(
         placed = rows.withColumn("_place", F.monotonically_increasing_id())
         rows = placed.sortWithinPartitions(*folders, "_place").drop("_place")
     return rows, folders
-
-
-def _dealt_out(df: DataFrame, order: list[Column], n_folders: int) -> DataFrame:
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # With more folders than tasks, merging small partitions saves no files and only slows the write.
-    return df.repartitionByRange(tasks, *order) if n_folders > tasks else df.repartitionByRange(*order)

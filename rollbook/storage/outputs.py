@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.functions.names import Names
 from rollbook.operators.sort_keys import Order
 from rollbook.plans import run_together, scratch_folder
+from rollbook.storage.binders import replace_sheets
 from rollbook.storage.delimited import write_delimited, write_sheets
 from rollbook.storage.editions import new_edition
 from rollbook.storage.reports import read_report, replace_sections, write_report
@@ -63,6 +64,12 @@ class Outputs:
             write_sheets(lines, folder, sheet_by, order_by)
         return folder
 
+    def binder(
+        self, name: str, lines: DataFrame, sheet_by: Names, order_by: Order, sections: DataFrame
+    ) -> None:
+        """Deliver the CSV sheets of some reports and leave those of the others alone."""
+        replace_sheets(lines, self.path(name), sheet_by, order_by, sections)
+
     def together(self, *deliveries: Callable[[], object]) -> None:
         """Run deliveries that do not depend on each other side by side."""
         run_together(self.spark, *deliveries)

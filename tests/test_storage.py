@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from rollbook import storage
-from rollbook.storage import EditionLog, MergeTable, reports
+from rollbook.storage import EditionLog, MergeTable
 from tests.by_hand import sheet_rows
 from tests.comparing import assert_rows
 
@@ -68,13 +68,27 @@ def test_reruns_do_not_pile_up_editions_to_read(spark, table, tmp_path):
     assert len(EditionLog(spark, str(tmp_path)).live) == 1
 
 
-def test_very_many_sections_share_files_and_can_still_be_replaced(spark, table, tmp_path):
-    many = spark.range(reports.MAX_FOLDERS + 1).selectExpr("string(id) AS section", "1 AS n")
+@pytest.mark.parametrize("reports", [3, 1001])
+def test_every_report_has_its_own_folder_however_many_there_are(spark, table, tmp_path, reports):
+    many = spark.range(reports).selectExpr("string(id) AS section", "explode(array(1, 2)) AS n")
     storage.write_report(many, str(tmp_path), "section", order_by="n")
-    assert len(list(tmp_path.rglob("part-*"))) < 10
-    storage.replace_sections(table(SECTIONS, ("7", 2)), str(tmp_path), "section")
-    assert_rows(storage.read_report(spark, str(tmp_path), {"section": "7"}), [("7", 2)])
-    assert storage.read_report(spark, str(tmp_path)).count() == many.count()
+    folders = {part.parent.name for part in tmp_path.rglob("part-*")}
+    assert folders == {f"by_section={number}" for number in range(reports)}
+    storage.replace_sections(table(SECTIONS, ("2", 5)), str(tmp_path), "section", order_by="n")
+    assert_rows(storage.read_report(spark, str(tmp_path), {"section": "2"}), [("2", 5)])
+    assert_rows(storage.read_report(spark, str(tmp_path), {"section": "1", "n": 2}), [("1", 2)])
+
+
+def test_a_binder_replaces_only_the_named_reports(spark, table, tmp_path):
+    def deliver(*lines):
+        rows = table("report string, sheet string, cells array<string>", *lines)
+        storage.replace_sheets(rows, str(tmp_path), ["report", "sheet"], "cells", rows.select("report"))
+
+    deliver(("a/é", "one", ["old"]), ("a/é", "two", ["old"]), ("b & c", None, ["stays"]))
+    deliver(("a/é", "one", ["new"]))
+    contents = storage.binder_contents(spark, str(tmp_path)).collect()
+    sheets = {(row.report, row.sheet): sheet_rows(tmp_path / row.folder) for row in contents}
+    assert sheets == {("a/é", "one"): [["new"]], ("b & c", None): [["stays"]]}
 
 
 def test_a_failed_write_leaves_the_last_good_report(spark, table, tmp_path):

@@ -26,19 +26,30 @@ _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?:;|(?!=))
 
 # Spark searches a map from the front, so the everyday entities lead the standard's list.
 _NAMED_ENTITIES = json.dumps(dict.fromkeys(["amp;", "nbsp;", "quot;", "lt;", "gt;"]) | html5)
+_LEGACY_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_LEGACY_ENTITY = rf"\A&({'|'.join(_LEGACY_NAMES)})"
+
+# Browsers read the numbers 128 to 159 as Windows-1252, not as control characters.
+_WINDOWS_CHARACTERS = {chr(n): bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)}
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}"
 
 # A piece of a page is part of the wanted table, of a table inside it, or neither.
 _OWN, _NESTED, _OUTSIDE = "o", "n", "-"
 
 
-def decode_entities(col: ColumnLike) -> Column:
-    """Replace named and numeric entities by their characters; unknown ones stay."""
+def decode_entities(col: ColumnLike, in_attribute: bool = False) -> Column:
+    """Replace named and numeric entities by their characters; unknown ones stay.
+
+    In text, but not in an attribute, an old name such as `&nbsp` counts even if letters follow it.
+    """
+    patterns = [_ENTITY] if in_attribute else [_ENTITY, _LEGACY_ENTITY]
 
     def decoded(piece: Column) -> Column:
-        entity = F.regexp_extract(piece, _ENTITY, 1)
-        rest = F.substr(piece, F.length(entity) + 2)
-        return F.coalesce(F.concat(once(entity, _character), rest), piece)
+        def reading(entity: Column) -> Column:
+            return F.concat(_character(entity), F.substr(piece, F.length(entity) + 2))
+
+        entities = F.array(*(F.regexp_extract(piece, pattern, 1) for pattern in patterns))
+        return F.coalesce(F.get(F.array_compact(F.transform(entities, reading)), 0), piece)
 
     return once(
         column(col),
@@ -62,7 +73,7 @@ def attribute_values(tags: ColumnLike, attribute: str, element: str | None = Non
         rf"""[\s/]*+{assignment}\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
     )
     found = F.transform(column(tags), lambda tag: F.regexp_extract_all(tag, F.lit(pattern)))
-    return F.transform(F.flatten(found), lambda value: strip(decode_entities(value)))
+    return F.transform(F.flatten(found), lambda value: strip(decode_entities(value, in_attribute=True)))
 
 
 def table_rows(html: ColumnLike, index: int = 0) -> Column:
@@ -113,6 +124,8 @@ def _character(entity: Column) -> Column:
     code = F.when(entity.rlike("[xX]"), digits).otherwise(F.hex(digits.try_cast("int")))
     code = F.lower(F.ltrim(code, F.lit("0")))
     is_code_point = code.rlike(r"\A(?!d[89a-f]..\z)(.{1,5}|10.{4})\z")
-    numeric = F.when(is_code_point, F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"))
+    point = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+    shown = F.translate(point, "".join(_WINDOWS_CHARACTERS), "".join(_WINDOWS_CHARACTERS.values()))
+    numeric = F.when(is_code_point, shown)
     named = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), entity)
     return F.when(entity.startswith("#"), numeric.otherwise(_UNKNOWN)).when(entity != "", named)

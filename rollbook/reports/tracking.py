@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import holds, path_stem
 from rollbook.operators import count_where, distinct_rows, join_inner
+from rollbook.plans import pin
 from rollbook.sources import csv_records, drive_files, named_fields, read_table
-from rollbook.sources.delimited import is_well_formed
+from rollbook.sources.delimited import is_well_formed, rejected_records
 from rollbook.storage import Outputs
 
 # The headers of a return, and their columns.
@@ -68,10 +69,9 @@ def tracking_file_unduplication(
 
     Delivers the list as CSV, and sets ragged records and unreadable files aside.
     """
-    records = _records(spark, data_dir, folder)
+    records = pin(_records(spark, data_dir, folder))
     listing = distinct_rows(records.where("well_formed").select(*RETURN_FIELDS.values()), "copies")
-    reason = F.coalesce("error", F.when(~F.col("well_formed"), "ragged record")).alias("reason")
-    refused = records.select("file_path", "record_no", reason, "fields").dropna(subset="reason")
+    refused = rejected_records(records)
     out = Outputs(spark, output_dir, "tracking_file_unduplication")
     out.together(lambda: out.csv("unduplicated", listing), lambda: out.table("quarantine", refused))
     return listing

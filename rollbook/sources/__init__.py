@@ -1,6 +1,6 @@
 """Reading extracts: Parquet tables, CSV files, workbooks and saved web pages."""
 
-from rollbook.sources.delimited import csv_records, named_fields, scan_csv
+from rollbook.sources.delimited import column_types, csv_records, named_fields, scan_csv, typed_records
 from rollbook.sources.files import complete_manifest, drive_files, scan_files
 from rollbook.sources.folders import scan_folder
 from rollbook.sources.pages import extract_embedded_source, extract_html_table, extract_links, page_addresses
@@ -15,6 +15,7 @@ from rollbook.sources.workbooks import (
 )
 
 __all__ = [
+    "column_types",
     "complete_manifest",
     "csv_records",
     "drive_files",
@@ -32,6 +33,7 @@ __all__ = [
     "scan_workbooks",
     "sheet_records",
     "sheet_table",
+    "typed_records",
     "unreadable_files",
     "workbook_cells",
     "workbook_rows",

@@ -8,15 +8,16 @@ parallel across files, and keep each record together with its own file's header.
 from __future__ import annotations
 
 import codecs
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions import null_if_empty
+from rollbook.functions.logic import first_case
 from rollbook.functions.names import made_distinct
-from rollbook.plans import collect_bounded, spread
+from rollbook.plans import collect_bounded, pin, spread
 from rollbook.plans.bounds import MAX_WIDE_COLUMNS
 from rollbook.sources.files import scan_files
 
@@ -24,6 +25,10 @@ _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?![\r\n]|\z){_FIELD}(?:,{_FIELD})*+"
 
+_INTEGER = r"\A[+-]?[0-9]++\z"
+_DOUBLE = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_SPARK_TYPES = {"integer": "long", "double": "double", "boolean": "boolean"}
+
 
 def csv_records(files: DataFrame, encoding: str = "utf-8", skip_lines: int = 0) -> DataFrame:
     """One row per record: `file_path`, `header`, `record_no` from 1, `fields` and `error`.
@@ -31,15 +36,10 @@ def csv_records(files: DataFrame, encoding: str = "utf-8", skip_lines: int = 0)
     Blank lines are not records. A file without records has one row with a null `record_no`, and
     with an `error` if it could not be decoded.
     """
-    text = F.regexp_replace(
-        _decoded(F.col("content"), encoding),
-        rf"\A\x{{FEFF}}?+(?:[^\r\n]*+\r?+\n?+){{{skip_lines}}}",
-        "",
-    )
     records = F.col("records")
     return (
         spread(files, "file_path")
-        .select("file_path", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
+        .select("file_path", _records(encoding, skip_lines).alias("records"))
         .withColumns(
             {
                 "header": _fields(F.get(records, 0)),
@@ -62,29 +62,104 @@ def csv_records(files: DataFrame, encoding: str = "utf-8", skip_lines: int = 0)
     )
 
 
+def csv_lines(files: DataFrame) -> DataFrame:
+    """The `file_path` and `cells` of every record of UTF-8 files that have no single header."""
+    records = F.coalesce(
+        _records("utf-8", 0), F.raise_error(F.concat("file_path", F.lit(": not valid utf-8")))
+    )
+    lines = files.select("file_path", F.explode(records).alias("record"))
+    return lines.select("file_path", _fields(F.col("record")).alias("cells"))
+
+
 def is_well_formed() -> Column:
     """True for the rows of `csv_records` that have as many fields as their header."""
     return F.array_size("fields") == F.array_size("header")
 
 
-def named_fields(names: Mapping[str, str]) -> list[Column]:
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The ragged records and undecodable files among `csv_records`, each with its `reason`."""
+    reason = F.coalesce("error", F.when(~is_well_formed(), "ragged record")).alias("reason")
+    return records.select("file_path", "record_no", reason, "fields").dropna(subset="reason")
+
+
+def named_fields(names: Mapping[str, str], keep_ragged: bool = False) -> list[Column]:
     """For rows of `csv_records`: the fields under the given headers, renamed as mapped.
 
-    A field is null if it is empty, its file lacks the header or its record is ragged.
+    A field is null if it is empty, its file lacks the header or, unless `keep_ragged`, its record is ragged.
     """
-    fields = F.when(is_well_formed(), F.col("fields"))
+    fields = F.col("fields") if keep_ragged else F.when(is_well_formed(), F.col("fields"))
     return [
         null_if_empty(F.get(fields, (F.array_position("header", header) - 1).cast("int"))).alias(name)
         for header, name in names.items()
     ]
 
 
-def header_names(headers: DataFrame) -> dict[str, str]:
-    """Column names for the texts in the list column `header`, in the order they first stand."""
+def header_names(headers: DataFrame, taken: Sequence[str] = ()) -> dict[str, str]:
+    """Column names, other than those `taken`, for the texts in the list column `header`, in order."""
     places = headers.select(F.posexplode("header").alias("place", "name")).where("name != ''")
     firsts = places.groupBy("name").agg(F.min("place").alias("place")).select("place", "name")
     found = [name for _, name in sorted(collect_bounded(firsts, "the header", MAX_WIDE_COLUMNS))]
-    return dict(zip(found, made_distinct(found)))
+    return dict(zip(found, made_distinct([*taken, *found])[len(taken) :]))
+
+
+def column_types(records: DataFrame, by: Sequence[str], keep_ragged: bool = False) -> DataFrame:
+    """The narrowest type that fits all values of `csv_records`, by `file_path`, `col_no` or `header`.
+
+    Gives `inferred_type`, `n_values`, `n_empty`, and whether reading numbers `loses_zeros` at their front.
+    """
+    fields = F.col("fields") if keep_ragged else F.when(is_well_formed(), F.col("fields"))
+    pairs = F.zip_with("header", F.coalesce(fields, F.array()), lambda name, field: F.array(name, field))
+    cells = records.select("file_path", F.posexplode(pairs).alias("place", "pair")).selectExpr(
+        "file_path", "place + 1 AS col_no", "pair[0] AS header", "trim(pair[1]) AS value"
+    )
+    value = null_if_empty("value")
+    fits = {
+        "integer": F.when(value.isNotNull(), value.rlike(_INTEGER) & value.try_cast("long").isNotNull()),
+        "double": value.rlike(_DOUBLE),
+        "boolean": value.rlike(r"(?i)\A(true|false)\z"),
+    }
+    kind = first_case(
+        [(F.count(value) == 0, "empty"), *((F.bool_and(fits[name]), name) for name in fits)], "text"
+    )
+    return (
+        cells.dropna(subset="header")
+        .groupBy(*by)
+        .agg(
+            kind.alias("inferred_type"),
+            F.count(value).alias("n_values"),
+            F.count_if(F.col("value") == "").alias("n_empty"),
+            (kind.isin("integer", "double") & F.bool_or(value.rlike(r"\A[+-]?0[0-9]"))).alias("loses_zeros"),
+        )
+    )
+
+
+def typed_records(
+    files: DataFrame,
+    encoding: str = "utf-8",
+    skip_lines: int = 0,
+    schema: StructType | str | None = None,
+    all_strings: bool = False,
+) -> DataFrame:
+    """The records of CSV files as one table, matched by header, in the given or else the inferred types.
+
+    As with Spark's own reader, a short record is filled up with nulls and fields beyond the header
+    have no column. A file that cannot be decoded fails the job.
+    """
+    records = csv_records(files, encoding, skip_lines)
+    if schema is None:
+        records = pin(records)
+        names = header_names(records.select("header").distinct())
+        kinds = [] if all_strings else column_types(records, ["header"], keep_ragged=True).collect()
+        types = {row.header: _SPARK_TYPES.get(row.inferred_type) for row in kinds}
+    else:
+        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        names, types = {name: name for name in struct.names}, {field.name: field.dataType for field in struct}
+    failure = F.raise_error(F.concat_ws(": ", "file_path", "error"))
+    rows = records.where(F.when(F.isnull("error"), F.isnotnull("record_no")).otherwise(failure))
+    texts = zip(names, named_fields(names, keep_ragged=True))
+    return rows.select(
+        *(text.try_cast(types.get(header) or "string").alias(names[header]) for header, text in texts)
+    )
 
 
 def scan_csv(
@@ -97,20 +172,19 @@ def scan_csv(
 ) -> DataFrame:
     """Read CSV files that share one header, after `skip_rows` lines of preamble.
 
-    Plain UTF-8 goes through Spark's own reader, which infers types unless there is a `schema` or
-    `all_strings` is set. Other files are matched by header and are text unless there is a `schema`.
+    Types are inferred unless there is a `schema` or `all_strings` is set. Plain UTF-8 goes through
+    Spark's own reader, and other files through `typed_records`.
     """
     if codecs.lookup(encoding).name == "utf-8" and not skip_rows:
         infer = schema is None and not all_strings
         return spark.read.csv(path, schema, header=True, multiLine=True, escape='"', inferSchema=infer)
-    records = csv_records(scan_files(spark, path), encoding, skip_rows)
-    failure = F.raise_error(F.concat_ws(": ", "file_path", "error"))
-    rows = records.where(F.when(F.isnull("error"), F.isnotnull("record_no")).otherwise(failure))
-    if schema is None:
-        return rows.select(*named_fields(header_names(records.select("header").distinct())))
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    texts = named_fields({name: name for name in struct.names})
-    return rows.select(*(t.try_cast(f.dataType).alias(f.name) for t, f in zip(texts, struct)))
+    return typed_records(scan_files(spark, path), encoding, skip_rows, schema, all_strings)
+
+
+def _records(encoding: str, skip_lines: int) -> Column:
+    preamble = rf"\A\x{{FEFF}}?+(?:[^\r\n]*+\r?+\n?+){{{skip_lines}}}"
+    text = F.regexp_replace(_decoded(F.col("content"), encoding), preamble, "")
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def _decoded(content: Column, encoding: str) -> Column:

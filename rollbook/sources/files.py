@@ -2,46 +2,80 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+import posixpath
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.functions.names import Names
 from rollbook.operators import join_left
-from rollbook.plans import literal_table
+from rollbook.plans import literal_table, pin
 from rollbook.sources.tables import read_table
 from rollbook.storage.filesystem import Location
 
+# A task that has listed this many entries hands its remaining folders back, to be shared out again.
+ENTRIES_PER_TASK = 10_000
 
-def scan_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """All files in and below a folder, with paths relative to it; or one file, by its name."""
+_BYTES_PER_TASK = 64 * 2**20
+_WRITER_MARKS = ("_SUCCESS", ".*.crc")
+_ENTRY = pa.schema(
+    {"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "time": pa.timestamp("us", "UTC")}
+)
+
+
+def scan_files(
+    spark: SparkSession, path: str, glob: str = "*", folders: DataFrame | None = None
+) -> DataFrame:
+    """All files in and below a folder, with paths relative to it; or one file, by its name.
+
+    `folders` narrows the search to the relative paths in its one column. Spark's own file source leaves
+    out empty files and names that start with `_` or `.`, so tasks list and read the files through Arrow.
+    Only the marker and checksum files of Spark's writers are skipped.
+    """
     root = Location(spark, path)
-    found = spark.read.load(path, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
     base = root if root.is_folder() else root.parent()
-    relative = F.substr(F.col("path"), F.lit(len(base.qualified().rstrip("/")) + 2))
-    files = found.select(
-        relative.alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
+    address, start = base.uri(), root.plain_path()[len(base.plain_path()) :].lstrip("/")
+    if folders is None:
+        folders = literal_table(spark, [(start,)], "file_path string")
+    files = _listing(folders.toDF("file_path"), address, glob)
+    total = files.agg(F.sum("size")).first()[0] or 0
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        system, top = fs.FileSystem.from_uri(address)
+        contents = []
+        for relative in paths.to_pylist():
+            with system.open_input_stream(f"{top}/{relative}", compression=None) as stream:
+                contents.append(stream.read())
+        return pa.array(contents, pa.binary())
+
+    tasks = max(spark.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
+    return files.repartition(tasks, "file_path").select(
+        "file_path",
+        F.col("time").cast("timestamp_ntz").alias("modified_at"),
+        content("file_path").alias("content"),
     )
-    # Spark lists empty files but gives them no row, and a failed download must not go unnoticed.
-    skip = len(base.plain_path().rstrip("/")) + 1
-    listed = [(unquote(urlsplit(uri).path)[skip:], b"") for uri in found.inputFiles()]
-    listing = literal_table(spark, listed, "file_path string, content binary")
-    empty = listing.join(files.select("file_path"), "file_path", "left_anti")
-    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def drive_files(
-    spark: SparkSession, data_dir: str, prefix: str, suffix: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    prefix: str,
+    suffix: str,
+    folder: str | None = None,
+    table: str = "export_files",
 ) -> DataFrame:
-    """The files of the `export_files` table whose path starts and ends as given.
+    """The files of a drive's `table` whose path starts and ends as given.
 
     With `folder`, they are read from that folder instead, which then stands for `prefix`.
     """
     if folder is None:
-        return read_table(spark, data_dir, "export_files").where(path_matches(prefix, suffix))
+        return read_table(spark, data_dir, table).where(path_matches(prefix, suffix))
     files = scan_files(spark, folder, f"*{suffix}")
     return files.withColumn("file_path", F.concat(F.lit(prefix), "file_path"))
 
@@ -54,3 +88,33 @@ def path_matches(prefix: str, suffix: str) -> Column:
 def complete_manifest(df: DataFrame, manifest: DataFrame, keys: Names) -> DataFrame:
     """The rows of the expected extracts, with one null placeholder for each that is missing."""
     return join_left(manifest, df, keys)
+
+
+def _listing(folders: DataFrame, address: str, glob: str) -> DataFrame:
+    budget = ENTRIES_PER_TASK
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = fs.FileSystem.from_uri(address)
+        top = top.rstrip("/")
+        waiting, seen = [path for batch in batches for path in batch["file_path"].to_pylist()], 0
+        while waiting and seen < budget:
+            place = system.get_file_info(posixpath.join(top, waiting.pop()))
+            entries = [place] if place.is_file else system.get_file_info(fs.FileSelector(place.path))
+            found, seen = [], seen + len(entries)
+            for entry in entries:
+                relative, name = entry.path[len(top) + 1 :], entry.base_name
+                if entry.type == fs.FileType.Directory:
+                    waiting.append(relative)
+                elif fnmatchcase(name, glob) and not any(fnmatchcase(name, mark) for mark in _WRITER_MARKS):
+                    found.append((relative, False, entry.size, entry.mtime_ns // 1000))
+            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_ENTRY)))
+        yield pa.RecordBatch.from_struct_array(
+            pa.array([(w, True, 0, None) for w in waiting], pa.struct(_ENTRY))
+        )
+
+    cores, files = folders.sparkSession.sparkContext.defaultParallelism, None
+    while files is None or not folders.isEmpty():
+        entries = pin(folders.repartition(cores, "file_path").mapInArrow(walk, from_arrow_schema(_ENTRY)))
+        files = entries if files is None else files.union(entries)
+        folders = entries.where("is_folder")
+    return files.where("NOT is_folder")

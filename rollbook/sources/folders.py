@@ -12,9 +12,9 @@ from rollbook.functions import column, path_stem
 from rollbook.functions.names import require_distinct
 from rollbook.functions.urls import percent_decoded
 from rollbook.plans import pin
-from rollbook.sources.delimited import csv_records, header_names, named_fields
+from rollbook.sources.delimited import csv_records, header_names, is_well_formed, named_fields
 from rollbook.sources.files import scan_files
-from rollbook.sources.workbooks import sheet_table, workbook_rows
+from rollbook.sources.workbooks import sheet_table, unreadable_files, workbook_rows
 
 
 def scan_folder(
@@ -23,9 +23,11 @@ def scan_folder(
     fmt: Literal["csv", "xlsx", "parquet"],
     tag_col: str = "file_stem",
 ) -> DataFrame:
-    """Stack the readable files of one format by column name, tagging rows with the file's stem.
+    """Stack the files of one format by column name, tagging rows with the file's stem.
 
-    CSV files and the first sheets of workbooks are read as text.
+    CSV files and the first sheets of workbooks are read as text, and a file that cannot be read gives
+    one row with a `read_error`. A CSV record also has its `raw_fields`, and is `well_formed` if there are
+    as many as in its header.
     """
     if fmt == "parquet":
         rows = spark.read.parquet(
@@ -38,11 +40,17 @@ def scan_folder(
     files = scan_files(spark, folder, f"*.{fmt}")
     tag = path_stem("file_path").alias(tag_col)
     if fmt == "csv":
-        records = csv_records(files)
-        names = header_names(records.select("header").distinct())
-        return records.where(F.isnotnull("record_no")).select(*named_fields(names), tag)
+        records = pin(csv_records(files))
+        notes = {"well_formed": is_well_formed(), "raw_fields": F.col("fields"), "read_error": F.col("error")}
+        names = header_names(records.select("header").distinct(), [tag_col, *notes])
+        return records.where("record_no IS NOT NULL OR error IS NOT NULL").select(
+            *named_fields(names, keep_ragged=True), tag, *(note.alias(name) for name, note in notes.items())
+        )
     rows = pin(workbook_rows(files, sheet=1))
     headers = header_names(rows.where("row_no = 1").select(F.col("cells.content").alias("header")))
-    require_distinct(headers)
-    table = sheet_table(rows, dict.fromkeys(headers, StringType()), require_headers=False)
-    return table.select(*map(column, headers), tag)
+    require_distinct([*headers, tag_col, "read_error"])
+    unread = unreadable_files(rows).select(tag, F.col("reason").alias("read_error"))
+    if not headers:
+        return unread
+    table = sheet_table(rows, dict.fromkeys(headers, StringType()), optional=list(headers))
+    return table.select(*map(column, headers), tag).unionByName(unread, allowMissingColumns=True)

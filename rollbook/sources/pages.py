@@ -1,7 +1,7 @@
 """Saved web pages, as a table of `url`, `fetched_at` and `html`.
 
-Only a url's latest fetch counts. What is wanted from a page is extracted before that choice, so
-the pages themselves are never shuffled by url.
+Only a url's latest fetch counts. Links are extracted before that choice, so that the pages need not
+be shuffled by url. Tables cost more to parse, so for them the fetch is chosen first.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from rollbook.functions import absolute_url, url_parameter
 from rollbook.functions.markup import attribute_values, cell_texts, table_rows, tags_with_attributes
 from rollbook.functions.names import once
 from rollbook.operators import dedupe_by_position, desc
-from rollbook.plans import spread
+from rollbook.plans import measured, pin, spread
 
 
 def page_addresses(pages: DataFrame, source_marker: str) -> DataFrame:
@@ -50,12 +50,18 @@ def extract_embedded_source(pages: DataFrame, contains: str, code_parameter: str
     )
 
 
-def extract_html_table(pages: DataFrame, index: int = 0, keep_empty: bool = False) -> DataFrame:
+def extract_html_table(
+    pages: DataFrame, index: int = 0, keep_empty: bool = False, urls: DataFrame | None = None
+) -> DataFrame:
     """One row per data row of each page's table: `url`, `headers`, `row_no` and `cell_texts`.
 
     The table's first row is its header. With `keep_empty`, a table that has only that row gives
-    one row with a null `row_no`.
+    one row with a null `row_no`. With `urls`, only the pages listed there are parsed.
     """
+    latest = pages.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    if urls is not None:
+        latest = latest.join(urls.toDF("url"), "url", "left_semi")
+    pages = pages.join(measured(pin(latest)), ["url", "fetched_at"], "left_semi")
     explode = F.posexplode_outer if keep_empty else F.posexplode
     return (
         _of_latest_fetch(pages, table_rows("html", index).alias("rows"))

@@ -65,8 +65,10 @@ def cell_at(col_no: Column | str, cells: ColumnLike = "cells") -> Column:
     return F.get(F.filter(column(cells), lambda cell: cell["col_no"] == number), 0)
 
 
-def header_positions(rows: DataFrame, headers: Sequence[str], header_row: int = 1) -> DataFrame:
-    """Per sheet: the column `positions` of the given headers, and those that are `missing`."""
+def header_positions(
+    rows: DataFrame, headers: Sequence[str], header_row: int = 1, optional: Sequence[str] = ()
+) -> DataFrame:
+    """Per sheet: the column `positions` of the given headers, and the required ones that are `missing`."""
 
     def position(header: Column) -> Column:
         return F.get(F.filter("cells", lambda cell: cell["content"] == header), 0)["col_no"]
@@ -74,9 +76,10 @@ def header_positions(rows: DataFrame, headers: Sequence[str], header_row: int =
     wanted = F.lit(list(headers))
     in_header_row = F.when(F.col("row_no") == header_row, F.transform(wanted, position))
     sheets = rows.where(F.isnull("error")).groupBy(*_SHEET_KEY)
-    return sheets.agg(F.max(in_header_row).alias("positions")).withColumn(
-        "missing", F.filter(wanted, lambda _, place: F.isnull(F.get("positions", place)))
+    missing = F.filter(
+        wanted, lambda name, place: F.isnull(F.get("positions", place)) & ~name.isin(*optional)
     )
+    return sheets.agg(F.max(in_header_row).alias("positions")).withColumn("missing", missing)
 
 
 def sheet_table(
@@ -85,22 +88,20 @@ def sheet_table(
     header_row: int = 1,
     skip_data_rows: int = 0,
     max_rows: int | None = None,
-    require_headers: bool = True,
+    optional: Sequence[str] = (),
 ) -> DataFrame:
     """Sheets as one typed table, with columns found by the headers in `schema`.
 
     A cell that does not fit its type without loss gives null. Its header is then listed in
     `bad_columns`, and `raw_texts` keeps what the row's cells held. Sheets that lack a header give
-    no rows, or nulls in that column if `require_headers` is off.
+    no rows, or nulls in that column if it is `optional`.
     """
     headers = list(schema)
     first_row = header_row + skip_data_rows + 1
     body = rows.where(F.col("row_no") >= first_row)
     if max_rows is not None:
         body = body.where(F.col("row_no") < first_row + max_rows)
-    layouts = header_positions(rows, headers, header_row)
-    if require_headers:
-        layouts = layouts.where(F.size("missing") == 0)
+    layouts = header_positions(rows, headers, header_row, optional).where(F.size("missing") == 0)
     picked = F.transform("positions", lambda position: cell_at(position)).alias("picked")
     cells = [F.col("picked")[place] for place in range(len(headers))]
     typed = (

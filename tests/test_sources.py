@@ -1,8 +1,9 @@
 """The file readers, on made-up files that are odd or damaged on purpose."""
 
 import html
+import os
 import random
-from datetime import timedelta
+from datetime import timedelta, timezone
 from decimal import Decimal
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.types import DecimalType, LongType
 
 from rollbook import sources
 from rollbook.functions.markup import decode_entities
+from rollbook.sources import files as drive
 from tests.builders import FILES, NOON, PAGES, RawCell, grid, workbook, write_files
 from tests.by_hand import csv_rows
 from tests.comparing import assert_rows
@@ -61,7 +63,8 @@ def test_scan_csv(spark, tmp_path):
     plain, old = str(tmp_path / "plain.csv"), str(tmp_path / "legacy.csv")
     assert_rows(sources.scan_csv(spark, plain), [(7, 'a\n"b"')])
     assert_rows(sources.scan_csv(spark, plain, all_strings=True), [("007", 'a\n"b"')])
-    assert_rows(sources.scan_csv(spark, old, encoding="cp1252", skip_rows=1), [("007", "Master’s – all")])
+    assert_rows(sources.scan_csv(spark, old, encoding="cp1252", skip_rows=1), [(7, "Master’s – all")])
+    assert_rows(sources.scan_csv(spark, old, None, True, "cp1252", 1), [("007", "Master’s – all")])
     assert_rows(sources.scan_csv(spark, old, "id int", encoding="cp1252", skip_rows=1), [(7,)])
 
 
@@ -80,6 +83,36 @@ def test_a_folder_is_stacked_by_column_name(spark, tmp_path, fmt):
     assert_rows(stacked, [("low income+100%", "1", "a", None), ("v1.2", "2", None, "x")])
 
 
+def test_ragged_records_read_alike_in_every_encoding(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": b"n,share,ok\n1,.5,TRUE\n2\n3,1e3,false,surplus\n"})
+    for encoding in ("utf-8", "cp1252"):
+        read = sources.scan_csv(spark, folder, encoding=encoding)
+        assert_rows(read, [(1, 0.5, True), (2, None, None), (3, 1000.0, False)])
+
+
+def test_a_stack_keeps_ragged_records_and_names_unreadable_files(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": b"id,name\n1,x\n2\n", "_bad.csv": b"\xff", "cut.xlsx": b"PK"})
+    expected = [
+        ("1", "x", "a", True, ["1", "x"], None),
+        ("2", None, "a", False, ["2"], None),
+        (None, None, "_bad", None, None, "not valid utf-8"),
+    ]
+    assert_rows(sources.scan_folder(spark, folder, "csv"), expected)
+    assert sources.scan_folder(spark, folder, "xlsx").first().read_error.startswith("BadZipFile")
+
+
+@pytest.mark.parametrize("entries_per_task", [1, 10_000])
+def test_a_folder_gives_hidden_and_empty_files_with_their_time(
+    spark, tmp_path, monkeypatch, entries_per_task
+):
+    monkeypatch.setattr(drive, "ENTRIES_PER_TASK", entries_per_task)
+    contents = {"_late.csv": b"a", "_2024/b.csv": b"b", ".c/é 5%/d.csv": b"", "e.csv.gz": b"as it is"}
+    folder = write_files(tmp_path / "a b%20", {**contents, "_SUCCESS": b"", ".e.crc": b"x"})
+    for name in contents:
+        os.utime(f"{folder}/{name}", (0, NOON.replace(tzinfo=timezone.utc).timestamp()))
+    assert_rows(sources.scan_files(spark, folder), [(name, NOON, data) for name, data in contents.items()])
+
+
 def test_every_kind_of_cell_is_read_and_broken_files_are_reported(spark, tmp_path):
     cells = {
         "A1": " padded ",
@@ -147,6 +180,7 @@ def test_entities_decode_like_the_standard_library(table):
         "&#65;&#x1F600;&#x41",
         "&eacute;&nbsp x",
         "a & b &bogus; &",
+        "O&#146;Neil &#150; a&nbspb &#x80;&#129;&#159; &copy=3 &notit; &notin;",
         "&#0;&#xD800;&#99999999999;",
         "",
     ]

@@ -84,6 +84,7 @@ from rollbook.operators.reshape import (
     spread_repeats,
     transpose_table,
     unpivot_years,
+    wide_lines,
 )
 from rollbook.operators.rules import count_by_rules
 from rollbook.operators.sort_keys import asc, desc, first_by
@@ -169,6 +170,7 @@ __all__ = [
     "union_keys",
     "unpivot_years",
     "value_counts",
+    "wide_lines",
     "with_constants",
     "with_totals",
 ]

@@ -55,6 +55,10 @@ def drop_null_rows(df: DataFrame, subset: Names) -> DataFrame:
     return df.dropna(subset=[quoted(name) for name in name_list(subset)])
 
 
-def prune_zero_rows(df: DataFrame, value_cols: Sequence[str]) -> DataFrame:
-    """Remove the rows whose measures add up to 0, nulls counting as 0."""
-    return df.where(sum(map(F.zeroifnull, columns(value_cols)), F.lit(0)) != 0)
+def prune_zero_rows(df: DataFrame, value_cols: Sequence[str], cancelling: bool = True) -> DataFrame:
+    """Remove the rows whose measures add up to 0, nulls counting as 0.
+
+    Without `cancelling`, a row goes only if each of its measures is 0.
+    """
+    amounts = [F.zeroifnull(value if cancelling else F.abs(value)) for value in columns(value_cols)]
+    return df.where(sum(amounts, F.lit(0)) != 0)

@@ -79,9 +79,22 @@ def join_outer(
     on: Names,
     suffixes: Suffixes = SUFFIXES,
     match_nulls: bool = True,
+    unique_keys: bool = False,
 ) -> DataFrame:
-    """Keep the rows of both sides, under one set of key columns."""
+    """Keep the rows of both sides, under one set of key columns.
+
+    Spark cannot split a hot key in a full outer join, so it takes an inner and two anti joins. If both
+    sides have `unique_keys`, there is no hot key and one join does.
+    """
     left, right = _without_clashes(left, right, on, suffixes)
+    if unique_keys:
+        keys = {name: f"_key_{place}" for place, name in enumerate(name_list(on))}
+        equal = " AND ".join(
+            f"{quoted(k)} {'<=>' if match_nulls else '='} {alias}" for k, alias in keys.items()
+        )
+        joined = left.join(right.withColumnsRenamed(keys), F.expr(equal), "full")
+        merged = {name: F.coalesce(column(name), alias) for name, alias in keys.items()}
+        return joined.withColumns(merged).drop(*keys.values())
     matched = _fanning_left_join(left, right, on, on, match_nulls)
     right_only = join_anti(right, left, on, match_nulls=match_nulls)
     return matched.unionByName(right_only, allowMissingColumns=True)
@@ -204,7 +217,7 @@ def align_by_position(
         return number_within_group(df, group, order, out) if group else number_rows(df, order, out)
 
     sides = numbered(left, left_order), numbered(right, right_order)
-    return join_outer(*sides, [*group, out], suffixes)
+    return join_outer(*sides, [*group, out], suffixes, unique_keys=True)
 
 
 def _fanning_left_join(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.names import Names, column, columns, name_list
 from rollbook.operators.equijoin import equijoin
 from rollbook.operators.sort_keys import Order, sort_columns
-from rollbook.plans import pin
+from rollbook.plans import pin, scratch_folder, staged
 
 # `monotonically_increasing_id` keeps a row's place in its partition in the lower 33 bits.
 _PLACE_MASK = 2**33 - 1
@@ -22,12 +22,7 @@ _PLACE_MASK = 2**33 - 1
 
 def number_rows(df: DataFrame, order_by: Order, out: str = "position", start: int = 1) -> DataFrame:
     """Number all rows in a total order. The result is also laid out in that order."""
-    ranged = _sorted_ranges(df, order_by)
-    sizes = dict(ranged.groupBy("_range").count().collect())  # one row per partition
-    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
-    first_numbers = ", ".join(f"{first}L" for first in firsts)
-    number = F.expr(f"array({first_numbers})[_range] + _place")
-    return ranged.withColumn(out, number).drop("_range", "_place")
+    return _numbered(pin(_sorted_ranges(df, order_by)), out, start)
 
 
 def number_within_group(
@@ -35,7 +30,7 @@ def number_within_group(
 ) -> DataFrame:
     """Number the rows of each group from 1; `size_col` also gives each its group's size."""
     keys = name_list(keys)
-    ranged = _sorted_ranges(df, keys, order_by)
+    ranged = pin(_sorted_ranges(df, keys, order_by))
     pieces = ranged.groupBy("_range", *columns(keys)).agg(
         F.min("_place").alias("_first"), F.count("*").alias("_rows")
     )
@@ -55,11 +50,21 @@ def number_within_group(
 
 
 def assign_pseudonyms(
-    df: DataFrame, id_col: str, prefix: str = "Student ", out: str = "name_masked", start: int = 1
+    df: DataFrame,
+    id_col: str,
+    prefix: str = "Student ",
+    out: str = "name_masked",
+    start: int = 1,
+    restricted: str | None = None,
 ) -> DataFrame:
-    """A crosswalk from each distinct non-null id, in ascending order, to a numbered name."""
+    """A crosswalk from each distinct non-null id, in ascending order, to a numbered name.
+
+    The sorted ids are as revealing as the crosswalk, so they are staged in the folder `restricted`, by
+    default one under `restricted/` in the shared folder.
+    """
     ids = df.select(column(id_col)).dropna().distinct()
-    numbered = number_rows(ids, id_col, out, start)
+    restricted = restricted or scratch_folder(df.sparkSession, "restricted/pseudonyms")
+    numbered = _numbered(staged(_sorted_ranges(ids, id_col), restricted), out, start)
     return numbered.withColumn(out, F.concat(F.lit(prefix), column(out).cast("string")))
 
 
@@ -69,19 +74,29 @@ def pseudonymize(
     prefix: str = "Student ",
     drop_id: bool = True,
     out: str = "name_masked",
+    restricted: str | None = None,
 ) -> DataFrame:
     """Name each id `Student 1`, `Student 2` and so on; a null id gets no name.
 
     The names depend on who else is in `df`. Store a crosswalk if they must stay the same.
     """
-    masked = equijoin(df, assign_pseudonyms(df, id_col, prefix, out), id_col, how="left")
+    crosswalk = assign_pseudonyms(df, id_col, prefix, out, restricted=restricted)
+    masked = equijoin(df, crosswalk, id_col, how="left")
     return masked.drop(id_col) if drop_id else masked
 
 
+def _numbered(ranged: DataFrame, out: str, start: int) -> DataFrame:
+    sizes = dict(ranged.groupBy("_range").count().collect())  # one row per partition
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
+    first_numbers = ", ".join(f"{first}L" for first in firsts)
+    number = F.expr(f"array({first_numbers})[_range] + _place")
+    return ranged.withColumn(out, number).drop("_range", "_place")
+
+
 def _sorted_ranges(df: DataFrame, *orders: Order) -> DataFrame:
-    # Range bounds come from a sample, so every reader of the places must see this one evaluation.
+    # Range bounds come from a sample, so the result must be stored before the places are read.
     places = {
         "_range": F.spark_partition_id(),
         "_place": F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK),
     }
-    return pin(df.orderBy(*sort_columns(*orders)).withColumns(places))
+    return df.orderBy(*sort_columns(*orders)).withColumns(places)

@@ -100,7 +100,7 @@ def first_populated_group(
 
 def prune_zero_columns(df: DataFrame, value_cols: Sequence[str]) -> DataFrame:
     """Drop the measures that add up to 0, all-null and cancelling ones included."""
-    sums = df.agg(*map(total, value_cols)).first()
+    sums = df.agg(*map(total, value_cols)).first() if value_cols else ()
     return df.drop(*(name for name, amount in zip(value_cols, sums) if amount == 0))
 
 

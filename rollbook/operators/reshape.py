@@ -1,7 +1,8 @@
 """Between long and wide tables.
 
 Operators that turn values into columns take the list of values. Without one they look it up with
-one extra pass over the data, and refuse a list that is too long to be a header row.
+one extra pass over the data, and refuse a list that is too long to be a DataFrame's columns.
+Reports write their wide tables with `wide_lines`, which has no such limit.
 """
 
 from __future__ import annotations
@@ -10,18 +11,17 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions import names
 from rollbook.functions.logic import any_holds
 from rollbook.functions.names import Names, columns, name_list
 from rollbook.operators.dedupe import columns_except
+from rollbook.operators.equijoin import equijoin
 from rollbook.operators.filters import drop_null_rows
 from rollbook.plans import domain_of, literal_table
 
-MAX_NUMBERED_COLUMNS = 100
-
 
 def pivot_mean(
     df: DataFrame,
@@ -64,19 +64,56 @@ def collapse_repeats(df: DataFrame, value: str, order_by: str, out: str) -> Data
 
 
 def numbered_columns(df: DataFrame, values: str, label: str, width: int | None = None) -> DataFrame:
-    """Replace a list by the columns `label 1` to `label n`.
+    """Replace a list by the columns `label 1` to `label n`, as many as the longest list needs.
 
-    If a list may be longer than `width`, its remaining items go to the list `label more`.
+    A `width` fixes their number, and adds the list `label more` for any remaining items.
     """
     items = names.column(values)
-    longest = None if width else df.agg(F.max(F.size(items))).first()[0] or 0
-    width = width or min(longest, MAX_NUMBERED_COLUMNS)
-    spread = {f"{label} {place + 1}": F.get(items, place) for place in range(width)}
-    if longest != width:
+    count = width or df.agg(F.max(F.size(items))).first()[0] or 0
+    spread = {f"{label} {place + 1}": F.get(items, place) for place in range(count)}
+    if width:
         spread[f"{label} more"] = F.slice(items, width + 1, F.size(items))
     return df.withColumns(spread).drop(values)
 
 
+def filled_line(entries: Column, width: Column, fill: str | None = None) -> Column:
+    """`width` cells of text from a list of `(slot, text)` in ascending, distinct slots from 1."""
+    blank = F.lit(fill).cast("string")
+
+    def cells(listed: Column) -> Column:
+        def with_gap(entry: Column, place: Column) -> Column:
+            gap = entry["slot"] - F.zeroifnull(F.get(listed, place - 1)["slot"]) - 1
+            return F.concat(F.array_repeat(blank, gap), F.array(entry["text"]))
+
+        rest = width - F.zeroifnull(F.array_max(listed["slot"]))
+        return F.concat(F.flatten(F.transform(listed, with_gap)), F.array_repeat(blank, rest.cast("int")))
+
+    return names.once(entries, cells)
+
+
+def wide_lines(df: DataFrame, index: str, column: str, value: str, fill: str | None = None) -> DataFrame:
+    """A table with one `value` per `index` and `column` as the lines of a sheet, in `cells`.
+
+    Sorting by `part` and `index` puts the header first. Rows with a null label are left out.
+    """
+    long = drop_null_rows(df, [index, column])
+    heading, line = names.column(column), Window.orderBy(names.column(column))
+    whole_line = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbering = {"slot": F.row_number().over(line), "width": F.count("*").over(whole_line)}
+    slots = long.select(heading).distinct().withColumns(numbering)  # the header line
+
+    def entries(text: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct("slot", text.cast("string").alias("text"))))
+
+    header = slots.agg(F.array_prepend(entries(heading)["text"], index).alias("cells"))
+    cells = filled_line(entries(names.column(value)), F.max("width"), fill)
+    rows = equijoin(long, slots, column).groupBy(names.column(index))
+    body = rows.agg(F.array_prepend(cells, names.column(index).cast("string")).alias("cells"))
+    return body.withColumn("part", F.lit(1)).unionByName(
+        header.withColumn("part", F.lit(0)), allowMissingColumns=True
+    )
+
+
 def spread_repeats(df: DataFrame, value: str, order_by: str, width: int | None = None) -> DataFrame:
     """Merge rows that differ only in `value` into one row with numbered columns for it."""
     return numbered_columns(collapse_repeats(df, value, order_by, "_items"), "_items", value, width)

@@ -8,19 +8,19 @@ shuffled is thus a few integers per person, however many rules they meet.
 
 from __future__ import annotations
 
+import json
 import struct
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rollbook.functions.names import column, columns
 from rollbook.operators.counts import value_counts
 from rollbook.operators.equijoin import equijoin
-from rollbook.plans import collect_bounded, literal_table, measured, pin
+from rollbook.plans import literal_table, measured, pin, staged
 
 RULES_PER_PASS = 4096
 _WORD_BITS = 64
@@ -40,33 +40,34 @@ def count_by_rules(
 
     `rules` has a row per rule. Each of its list columns that is named like a column of `facts`
     holds the values allowed there: a null item allows null, and a null list allows anything.
-    `rows_out` adds the number of rows as well.
+    `rows_out` adds the number of rows as well. Equal rules are counted once, and there may be any number.
     """
     dimensions = [name for name, kind in rules.dtypes if kind.startswith("array") and name in facts.columns]
     if not dimensions:
         raise ValueError("no list column of the rules is named like a column of the facts")
-    table, distinct = _numbered(rules, dimensions)
-    passes = []
-    for first in range(0, len(distinct) or 1, RULES_PER_PASS):
-        counts = _count(facts, dimensions, distinct[first : first + RULES_PER_PASS], id_col)
-        passes.append(counts.withColumn("_rule", F.col("_rule") + first))
-    counts = F.broadcast(reduce(lambda a, b: a.union(b), passes))  # at most one row per rule
+    lists = F.array(*(F.sort_array(F.array_distinct(c.cast("array<string>"))) for c in columns(dimensions)))
+    keyed, passes = rules.withColumn("_allowed", F.to_json(lists)), []
+    for keys in _in_passes(keyed.select("_allowed").distinct()):
+        parsed = [tuple(None if v is None else frozenset(v) for v in json.loads(key)) for key in keys]
+        numbers = literal_table(rules.sparkSession, enumerate(keys), "_rule int, _allowed string")
+        passes.append(staged(_count(facts, dimensions, parsed, id_col).join(F.broadcast(numbers), "_rule")))
     results = {out: F.zeroifnull("_people" if id_col else "_rows")}
     if rows_out:
         results[rows_out] = F.zeroifnull("_rows")
-    return table.join(counts, "_rule", "left").withColumns(results).drop("_rule", "_people", "_rows")
-
-
-def _numbered(rules: DataFrame, dimensions: Sequence[str]) -> tuple[DataFrame, list[_Rule]]:
-    """The rule table with a `_rule` number that equal rules share, and the rules by number."""
-    lists = F.array(*(values.cast("array<string>") for values in columns(dimensions)))
-    numbers: dict[_Rule, int] = {}
-    numbered = []
-    for *row, allowed in collect_bounded(rules.select("*", lists), "the rule table"):
-        rule = tuple(None if values is None else frozenset(values) for values in allowed)
-        numbered.append((*row, numbers.setdefault(rule, len(numbers))))
-    schema = StructType(list(rules.schema)).add("_rule", "integer")
-    return literal_table(rules.sparkSession, numbered, schema), list(numbers)
+    counted = keyed.join(reduce(lambda a, b: a.union(b), passes), "_allowed", "left")
+    return counted.withColumns(results).drop("_allowed", "_rule", "_people", "_rows")
+
+
+def _in_passes(distinct: DataFrame) -> Iterator[list[str]]:
+    """The distinct rules, about `RULES_PER_PASS` at a time."""
+    first = distinct.limit(RULES_PER_PASS + 1).collect()
+    if len(first) <= RULES_PER_PASS:
+        yield [key for (key,) in first]
+        return
+    distinct = pin(distinct)
+    passes = distinct.count() // RULES_PER_PASS + 1
+    for number in range(passes):
+        yield [key for (key,) in distinct.where(F.pmod(F.hash("_allowed"), passes) == number).collect()]
 
 
 def _count(

@@ -22,6 +22,7 @@ from rollbook.operators import (
     numbered_columns,
     pivot_mean,
     value_counts,
+    wide_lines,
 )
 from rollbook.operators.dedupe import columns_except
 from rollbook.plans import pin
@@ -88,7 +89,10 @@ def profiles_from(results: DataFrame) -> DataFrame:
     test = recode(concat_key(["test_id", "test_component"]), SCORE_COLUMNS)
     scores = results.select("student_id", test.alias("test"), plain_number("score").alias("score"))
     means = pivot_mean(scores, "student_id", "test", "score", list(SCORE_COLUMNS.values()))
-    chosen = dedupe_ignoring(results, VARYING_COLUMNS, ["class_rank", "waitlist_flag"], "row_id")
+    keyed = results.withColumn("interests_digest", digest([results.schema["interests"]]))
+    chosen = dedupe_ignoring(
+        keyed, [*VARYING_COLUMNS, "interests"], ["class_rank", "waitlist_flag"], "row_id"
+    )
     return join_lookup(chosen.select(*PROFILE_COLUMNS), means, "student_id", match_nulls=False)
 
 
@@ -227,6 +231,6 @@ def scores_by_major(spark: SparkSession, data_dir: str, output_dir: str | None =
     graduates = read_table(spark, data_dir, "completions").where(F.col("degree_level") == "BACH")
     results = read_table(spark, data_dir, "applications").where(F.col("test_id") == "SAT I")
     means = pin(mean_scores(graduates, results))
-    wide = pivot_mean(means, "major", "component", "mean_score")
-    Outputs(spark, output_dir, "scores_by_major").csv("mean_scores", wide, order_by="major")
+    wide = wide_lines(means, "major", "component", "mean_score")
+    Outputs(spark, output_dir, "scores_by_major").sheets("mean_scores", wide, order_by=["part", "major"])
     return means

@@ -71,13 +71,13 @@ def masked_deferrals(spark: SparkSession, data_dir: str, output_dir: str | None
     Delivers the masked summary and, apart from it, the real ids for the office's own use.
     """
     deferrals = roster_list(read_table(spark, data_dir, "rosters"), "grad_deferrals")
-    crosswalk = assign_pseudonyms(deferrals, "student_id")
+    out = Outputs(spark, output_dir, "masked_deferrals")
+    crosswalk = assign_pseudonyms(deferrals, "student_id", restricted=out.path("restricted"))
     starts = earliest_terms(read_table(spark, data_dir, "enrollment"))
     students = crosswalk.join(starts, "student_id", "left")
     masked = join_lookup(deferrals, students, "student_id").select(
         "name_masked", F.col("detail").alias("deferred_term"), "start_term"
     )
-    out = Outputs(spark, output_dir, "masked_deferrals")
     out.together(
         lambda: out.table("release/summary", masked),
         lambda: out.csv("restricted/student_ids", crosswalk.select("student_id")),

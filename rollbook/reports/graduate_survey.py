@@ -55,7 +55,7 @@ def written_answer() -> Column:
 
 def questionnaire_lines(answers: DataFrame) -> DataFrame:
     """Three lines with a column per question: its code, its text and its answer."""
-    # `count_by_rules` has checked that the questions are few enough to make one line.
+    # The questions come from the code lists, which do not grow with the data.
     entry = F.struct("entry_id", "code", "label", written_answer().alias("answer"))
     sheet = answers.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return sheet.select(F.explode(F.array("entries.code", "entries.label", "entries.answer")).alias("cells"))

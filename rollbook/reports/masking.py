@@ -38,7 +38,7 @@ class Crosswalk:
         known = self.read()
         start = known.count() + 1
         newcomers = join_anti(batch.select("student_id").distinct(), known, "student_id")
-        named = assign_pseudonyms(newcomers, "student_id", start=start)
+        named = assign_pseudonyms(newcomers, "student_id", start=start, restricted=self._table.path)
         if not named.isEmpty():
             self._table.merge(named.withColumn("batch_no", F.lit(batch_no)), batch_id=start)
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions import extract_pattern, flag, total
 from rollbook.functions.logic import first_case
 from rollbook.functions.text import text_after
 from rollbook.operators import filter_in, join_crosswalk, with_constants
+from rollbook.operators.reshape import filled_line
 from rollbook.plans import measured, pin
 from rollbook.sources import lookup_list, read_table
 from rollbook.storage import Outputs
@@ -51,74 +52,47 @@ def decode_headers(headers: DataFrame, subjects: Sequence[str], years: Sequence[
     return filter_in(decoded, "report_year", years).dropna(subset=[*TABLE_KEY, "label"])
 
 
-def market_layouts(cells: DataFrame, subjects: Sequence[str], years: Sequence[int]) -> DataFrame:
-    """One row per table, whose `layout` lists the labels that are not empty nationwide.
+def market_columns(cells: DataFrame, subjects: Sequence[str], years: Sequence[int]) -> DataFrame:
+    """One row per table and `label` that is not empty nationwide, with its `slot` in the table's `width`.
 
     Each label comes with its total `amount` and the `headers` it stands for. Cells are summed
     first, so a header is decoded once rather than once per institution.
     """
     sums = pin(cells.groupBy("header").agg(total("content").alias("amount")))
+    table = Window.partitionBy(*TABLE_KEY)  # one header line
     return pin(
         decode_headers(sums, subjects, years)
         .groupBy(*TABLE_KEY, "label")
         .agg(F.sum("amount").alias("amount"), F.collect_list("header").alias("headers"))
         .where("amount != 0")
-        .groupBy(*TABLE_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("label", "amount", "headers"))).alias("layout"))
-        .withColumn("table_id", F.monotonically_increasing_id())
+        .withColumns({"slot": F.row_number().over(table.orderBy("label")), "width": F.count("*").over(table)})
     )
 
 
-def market_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Per table, the institutions that have something in it, with their `cells` and `amounts`.
+def market_cells(cells: DataFrame, labels: DataFrame) -> DataFrame:
+    """The cells under the `labels`, for the institutions that have something in that table."""
+    headers = labels.select(*TABLE_KEY, "label", "slot", "width", F.explode("headers").alias("header"))
+    row_total = F.sum("content").over(Window.partitionBy("unit_id", *TABLE_KEY))  # part of one panel row
+    kept = cells.join(measured(headers), "header").withColumn("row_total", row_total).where("row_total != 0")
+    return kept.withColumnRenamed("content", "amount").drop("header", "row_total")
 
-    Both follow the table's `layout`: a cell names its `slot` there, and there is an amount per slot.
-    """
-    slots = layouts.select("table_id", F.posexplode("layout.headers").alias("slot", "headers"))
-    headers = slots.select("table_id", "slot", F.explode("headers").alias("header"))
-    slot, content = F.col("slot"), F.col("content")
-    width = layouts.agg(F.max(F.size("layout"))).first()[0] or 1
-    rows = (
-        cells.join(measured(headers), "header")
-        .groupBy("unit_id", "table_id", "institution_name")  # part of one row of the panel
-        .agg(
-            F.collect_list(F.struct(slot, content.alias("amount"))).alias("cells"),
-            F.array(*(F.sum(F.when(slot == n, content)) for n in range(width))).alias("amounts"),
-            F.sum(content).alias("row_total"),
-        )
-        .where("row_total != 0")
-    )
-    return pin(rows).join(measured(layouts), "table_id")
 
-
-def market_sheet_lines(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def market_sheet_lines(cells: DataFrame, labels: DataFrame) -> DataFrame:
     """The wide tables line by line: header, totals, institutions and totals again."""
-
-    def line(part: int, lead: Column, values: str) -> Column:
-        texts = F.slice(values, 1, F.size("layout")).cast("array<string>")
-        return F.struct(F.lit(part).alias("part"), F.array_prepend(texts, lead).alias("cells"))
-
-    frame = F.array(
-        line(0, F.lit("Institution Name"), "layout.label"),
-        line(1, F.lit(TOTAL_LABEL), "layout.amount"),
-        line(3, F.lit(TOTAL_LABEL), "layout.amount"),
-    )
-    return (
-        rows.select(*TABLE_KEY, "unit_id", line(2, F.col("institution_name"), "amounts").alias("line"))
-        .select(*TABLE_KEY, "unit_id", "line.*")
-        .unionByName(layouts.select(*TABLE_KEY, F.inline(frame)), allowMissingColumns=True)
+    frame = labels.selectExpr(
+        *TABLE_KEY,
+        "slot",
+        "width",
+        f"stack(3, 0, 'Institution Name', label, 1, '{TOTAL_LABEL}', string(amount),"
+        f" 3, '{TOTAL_LABEL}', string(amount)) AS (part, institution_name, text)",
     )
-
-
-def market_cells(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The tables in long form: a row per cell, and one per label for its total."""
-    label = F.col("layout")[F.col("slot")]["label"].alias("label")
-    totals = layouts.select(*TABLE_KEY, F.lit(TOTAL_LABEL).alias("institution_name"), F.inline("layout"))
-    return (
-        rows.select("*", F.inline("cells"))
-        .select(*TABLE_KEY, label, "unit_id", "institution_name", "amount")
-        .unionByName(totals.drop("headers"), allowMissingColumns=True)
+    line = ["unit_id", *TABLE_KEY, "institution_name", "width"]
+    body = cells.groupBy(*line, "slot").agg(
+        F.sum("amount").cast("string").alias("text"), F.lit(2).alias("part")
     )
+    texts = filled_line(F.sort_array(F.collect_list(F.struct("slot", "text"))), F.col("width"))
+    lines = body.unionByName(frame, allowMissingColumns=True).groupBy(*line, "part")
+    return lines.agg(F.array_prepend(texts, F.col("institution_name")).alias("cells"))
 
 
 def credential_report(
@@ -154,11 +128,13 @@ def program_market_tables(
     """
     panel = read_table(spark, data_dir, "institution_panel")
     cells = panel.select("unit_id", "institution_name", F.inline("program_cells"))
-    layouts = market_layouts(cells, subjects, years)
-    rows = market_rows(cells, layouts)
+    labels = market_columns(cells, subjects, years)
+    kept = pin(market_cells(cells, labels))
     out = Outputs(spark, output_dir, "program_market_tables")
-    out.sheets("tables", market_sheet_lines(rows, layouts), TABLE_KEY, ["part", "unit_id"])
-    return market_cells(rows, layouts)
+    out.sheets("tables", market_sheet_lines(kept, labels), TABLE_KEY, ["part", "unit_id"])
+    totals = labels.withColumn("institution_name", F.lit(TOTAL_LABEL))
+    tables = kept.unionByName(totals, allowMissingColumns=True)
+    return tables.select(*TABLE_KEY, "label", "unit_id", "institution_name", "amount")
 
 
 def program_credentials(

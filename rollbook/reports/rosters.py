@@ -11,7 +11,6 @@ from rollbook.functions import email_key, flag, percent, recode
 from rollbook.operators import (
     count_duplicates,
     count_where,
-    crosstab_counts,
     dedupe_by_position,
     dedupe_by_value,
     desc,
@@ -23,8 +22,9 @@ from rollbook.operators import (
     profile_columns,
     stack_tables,
     value_counts,
+    wide_lines,
 )
-from rollbook.plans import domain_of, pin
+from rollbook.plans import pin
 from rollbook.sources import read_table, roster_list
 from rollbook.storage import Outputs
 
@@ -68,7 +68,7 @@ def pathway_counts(students: DataFrame, pathways: DataFrame) -> DataFrame:
     )
 
 
-def program_profile(students: DataFrame, counts: DataFrame, pathways: Sequence[str]) -> DataFrame:
+def program_profile(students: DataFrame, counts: DataFrame) -> DataFrame:
     """The sections of the service program report, stacked."""
     is_major = F.col("column_name") == "major"
     shares = (
@@ -86,8 +86,9 @@ def program_profile(students: DataFrame, counts: DataFrame, pathways: Sequence[s
         .agg(F.sum("n").alias("n"))
         .withColumn("portion", percent("n", counts.agg(F.sum("n")).scalar()))
     )
-    every_pathway = F.explode(F.lit(list(pathways)).cast("array<string>")).alias("pathway")
-    grid = counts.dropna().select("label").distinct().select("label", every_pathway)
+    offered = counts.dropna().agg(F.collect_set("pathway")).scalar()  # one line of the cross table
+    majors = counts.dropna().select("label").distinct().withColumn("offered", offered)
+    grid = majors.select("label", F.explode("offered").alias("pathway"))
     crosstab = grid.join(counts, ["label", "pathway"], "left").fillna(0, "n")
     sections = stack_tables({"major_pathway": crosstab, "pathway": by_pathway}, "section")
     return sections.unionByName(shares, allowMissingColumns=True)
@@ -145,19 +146,18 @@ def pathway_demographics(
     people = dedupe_by_position(rows, "email", desc("row_id"))
     students = pin(join_semi(people, roster_list(rosters, "participants"), "email", match_nulls=False))
     counts = pin(pathway_counts(students, pathways))
-    offered = domain_of(counts.dropna(), "pathway")
-    report = pin(program_profile(students, counts, offered))
+    report = pin(program_profile(students, counts))
 
     def section(name: str) -> DataFrame:
         lines = report.where(F.col("section") == name)
         return lines.select(F.col("label").alias(name), "n", F.col("portion").alias("percent"))
 
-    crossed = crosstab_counts(counts.withColumnRenamed("label", "major"), "major", "pathway", offered, "n")
+    crossed = wide_lines(counts.withColumnRenamed("label", "major"), "major", "pathway", "n", fill="0")
     out = Outputs(spark, output_dir, "pathway_demographics")
     out.together(
         lambda: out.csv("pathways", section("pathway"), [desc("n"), "pathway"]),
         lambda: out.csv("majors", section("major"), [desc("n"), "major"]),
-        lambda: out.csv("majors_by_pathway", crossed, "major"),
+        lambda: out.sheets("majors_by_pathway", crossed, order_by=["part", "major"]),
         lambda: out.csv("repeated_emails", count_duplicates(pathways, "email")),
     )
     return report

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from rollbook import operators as ops
-from rollbook.operators import reshape, rules
+from rollbook.operators import rules
 from rollbook.plans import TooManyRowsError, domain_of
 from rollbook.reports.class_sizes import class_bands
 from tests.comparing import assert_rows
@@ -57,11 +57,27 @@ def test_crosstab_copes_with_any_labels(table):
     assert_rows(crossed, [("m", 1, 1, 0, 0), ("n", 0, 0, 1, 1)])
 
 
-def test_spreading_repeats_loses_nothing(table, monkeypatch):
-    rows = table("id int, n int, wish string", (None, 3, "c"), (None, 1, "a"), (None, 2, "a"), (7, 4, None))
+def test_spreading_repeats_loses_nothing(table):
+    schema = "id int, n int, wish string"
+    rows = table(schema, (None, 3, "c"), (None, 1, "a"), (None, 2, "a"), (7, 4, None))
     assert_rows(ops.spread_repeats(rows, "wish", "n"), [(None, 1, "a", "a", "c"), (7, 4, None, None, None)])
-    monkeypatch.setattr(reshape, "MAX_NUMBERED_COLUMNS", 1)
-    assert_rows(ops.spread_repeats(rows, "wish", "n"), [(None, 1, "a", ["a", "c"]), (7, 4, None, [])])
+    assert_rows(ops.spread_repeats(rows, "wish", "n", 1), [(None, 1, "a", ["a", "c"]), (7, 4, None, [])])
+    many = ops.spread_repeats(table(schema, *((1, n, str(n)) for n in range(1, 102))), "wish", "n")
+    assert many.columns[-1] == "wish 101" and many.first()[-1] == "101"
+
+
+def test_wide_lines_take_any_number_of_columns(spark, table):
+    small = table("k string, c string, n int", ("b", "y", 1), ("a", "x", 2), ("a", "z", 3), (None, "w", 4))
+    lines = ops.wide_lines(small, "k", "c", "n", fill="0").orderBy("part", "k").collect()
+    assert [row.cells for row in lines] == [["k", "x", "y", "z"], ["a", "2", "0", "3"], ["b", "0", "1", "0"]]
+    wide = ops.wide_lines(spark.range(10_001).selectExpr("id % 2 AS k", "id AS c", "id AS n"), "k", "c", "n")
+    assert wide.where("k = 0").first().cells[-3:] == ["9998", None, "10000"]
+
+
+def test_more_rules_than_fit_a_list_are_counted(spark, table):
+    many = spark.range(100_001).selectExpr("id", "array(id % 3) AS level")
+    counted = ops.count_by_rules(table("level long", (0,), (0,), (1,)), many)
+    assert_rows(counted.groupBy("headcount").count(), [(2, 33_334), (1, 33_334), (0, 33_333)])
 
 
 def test_transposing_twice_gives_the_table_back(table):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook import operators as ops
 from rollbook.plans import measured
 from rollbook.plans.workspace import shared_folder
+from rollbook.recipes import matching
 from rollbook.reports import data_quality, headcounts, peers, portal, tracking
 from rollbook.storage import read_report, write_report
 
@@ -117,3 +118,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(
+    ("job", "joins"), [(matching.application_and_degree_years, 1), (matching.item_maps_side_by_side, 3)]
+)
+def test_unique_keys_take_one_outer_join(spark, rough, settings, job, joins):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert plan_of(job(spark, rough)).count("SortMergeJoin") == joins

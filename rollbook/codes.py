@@ -10,6 +10,9 @@ SIZE_BANDS = ("-", "2-9", "10-19", "20-29", "30-39", "40-49", "50-99", "100+")
 GRADUATE_LEVELS = ("DOCT", "MAST", "EDS", "CERT", "SP", "COS")
 MASTERS_AND_OTHER = ("MAST", "COS", "EDS", "CERT", "SP")
 
+# All degree levels, highest first; the professional doctorates rank next to the research one.
+DEGREE_LEVELS = ("DOCT", "MD", "JD", "MAST", "EDS", "CERT", "SP", "COS", "BACH", "PRP", "PND")
+
 # Gender codes that each word of a question stands for.
 GENDER_WORDS = {"men": ("M",), "women": ("F",), "other": ("X", "U"), "total": ("M", "F", "X", "U")}
 
@@ -29,8 +32,10 @@ PLAN_GROUPS = ("maj", "crt", "cos", "sp", "min", "mj2")
 # Plan levels, in full and cut to two letters, by whether they lead to a degree.
 DEGREE_SEEKING = "Degree Seeking"
 SEEKING_LEVELS = {
-    DEGREE_SEEKING: "BA BACH CE CERT CO COS DO DOCT ED EDS JD MA MAST MD".split(),
-    "Non Degree Seeking": "PND SP PRP".split(),
+    DEGREE_SEEKING: (
+        "BA", "BACH", "CE", "CERT", "CO", "COS", "DO", "DOCT", "ED", "EDS", "JD", "MA", "MAST", "MD"
+    ),
+    "Non Degree Seeking": ("PND", "SP", "PRP"),
 }
 
 # Programs and forms of study that count as for credit although they carry no units.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import sys
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
@@ -27,9 +30,13 @@ TRAITS = (
     "honors_scholar_flag",
     "science_scholar_flag",
 )
-FIGURES = ("aid", "log_aid", "aid_unknown", "percentile", "percentile_unknown")
+FIGURES = ("aid_share", "log_aid", "aid_unknown", "percentile", "percentile_unknown")
 TRAIT_SLOTS = 256
-MAX_AID = 200_000
+MAX_ITERATIONS = 50
+# How far the mean probability may be from the share that enrolled.
+CALIBRATION_TOLERANCE = 0.05
+
+logger = logging.getLogger(__name__)
 
 
 def admitted_cases(applications: DataFrame) -> DataFrame:
@@ -42,11 +49,12 @@ def admitted_cases(applications: DataFrame) -> DataFrame:
     offers = drop_null_rows(applications.where(F.col("offer_flag") == 1), key).select(
         *key, "row_id", "enrollment_flag", "aid_offered", "percentile_rank", *TRAITS
     )
-    aid, percentile = within("aid_offered", MAX_AID), within("percentile_rank", 100)
+    aid, percentile = within("aid_offered", sys.float_info.max), within("percentile_rank", 100)
     return dedupe_by_position(offers, key, "row_id").withColumns(
         {
             "label": recode("enrollment_flag", {"Y": 1.0, "N": 0.0}),
-            "aid": F.zeroifnull(aid) / 10_000,
+            "aid": F.zeroifnull(F.nanvl("aid_offered", F.lit(0.0))),
+            "aid_share": F.zeroifnull(aid / (aid + 100_000)),
             "log_aid": F.log1p(F.zeroifnull(aid) / 10_000),
             "aid_unknown": aid.isNull().cast("double"),
             "percentile": F.zeroifnull(percentile) / 100,
@@ -55,8 +63,8 @@ def admitted_cases(applications: DataFrame) -> DataFrame:
     )
 
 
-def fit_yield_model(labelled: DataFrame) -> PipelineModel:
-    """A lightly regularized logistic regression that adds the column `probability`.
+def fit_yield_model(labelled: DataFrame) -> tuple[PipelineModel, bool]:
+    """A lightly regularized logistic regression that adds `probability`, and whether its fit converged.
 
     Hashing the features needs no pass over the data, and reweighted least squares only a few.
     Unless both outcomes have been seen, the model is their smoothed share.
@@ -64,14 +72,16 @@ def fit_yield_model(labelled: DataFrame) -> PipelineModel:
     cases, enrolled = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if enrolled in (0, cases):
         share = (enrolled + 1) / (cases + 2)
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {share}D AS probability FROM __THIS__")])
+        constant = SQLTransformer(statement=f"SELECT *, {share}D AS probability FROM __THIS__")
+        return PipelineModel([constant]), True
     traits = FeatureHasher(inputCols=list(TRAITS), outputCol="traits", numFeatures=TRAIT_SLOTS)
     features = VectorAssembler(inputCols=["traits", *FIGURES], outputCol="features")
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=1e-3, tol=1e-2, maxIter=10, predictionCol="probability"
+        family="binomial", regParam=1e-3, tol=1e-2, maxIter=MAX_ITERATIONS, predictionCol="probability"
     )
     with cached(features.transform(traits.transform(labelled)).select("features", "label")) as examples:
-        return PipelineModel([traits, features, regression.fit(examples)])
+        fitted = regression.fit(examples)
+        return PipelineModel([traits, features, fitted]), fitted.summary.numIterations < MAX_ITERATIONS
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:
@@ -89,6 +99,11 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
         F.avg(F.pow(F.col("probability") - F.col("label"), 2)).alias("brier_score"),
         F.lit(area_under_roc("probability")).cast("double").alias("auc"),
         F.lit(area_under_roc("aid")).cast("double").alias("auc_of_aid_alone"),
+    ).withColumns(
+        {
+            "beats_aid_alone": F.col("auc") > F.col("auc_of_aid_alone"),
+            "calibrated": F.abs(F.col("mean_probability") - F.col("share_enrolled")) <= CALIBRATION_TOLERANCE,
+        }
     )
 
 
@@ -97,15 +112,20 @@ def admit_yield_model(
 ) -> DataFrame:
     """Learn from earlier years how likely each of a year's admitted applicants is to enroll.
 
-    Delivers the saved model, which is also the one that scores, and its quality on that year.
+    Delivers the saved model, which is also the one that scores, and its quality on that year. A fit
+    that did not converge, is not calibrated or does not beat aid alone is marked there, and logged.
     """
     out = Outputs(spark, output_dir, "admit_yield_model")
     cases = pin(admitted_cases(read_table(spark, data_dir, "applications")))
+    model, converged = fit_yield_model(cases.where(F.col("reporting_year") < year).dropna(subset="label"))
     with new_edition(spark, out.path("model")) as folder:
-        fit_yield_model(cases.where(F.col("reporting_year") < year).dropna(subset="label")).save(folder)
+        model.save(folder)
     current = PipelineModel.load(folder).transform(cases.where(F.col("reporting_year") == year))
     # Rounding hides the noise that the order of partial sums adds from one run to the next.
     probability = F.round("probability", 8).alias("probability")
     scored = pin(current.select("student_id", "row_id", probability, "label", "aid"))
-    out.csv("quality", held_out_quality(scored))
+    quality = pin(held_out_quality(scored).withColumn("converged", F.lit(converged)))
+    out.csv("quality", quality)
+    if missed := [goal for goal, met in quality.first().asDict().items() if met is False]:
+        logger.warning("the yield model misses these goals: %s", ", ".join(missed))
     return scored.drop("label", "aid")

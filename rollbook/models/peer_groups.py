@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +19,9 @@ FEATURES = ("log_size", "part_time_share", "graduate_share", "staff_per_student"
 # A clustering is accepted once it fills every group and explains this share of the variance.
 ENOUGH_EXPLAINED = 0.5
 MAX_ATTEMPTS = 5
+MAX_ITERATIONS = 100
+
+logger = logging.getLogger(__name__)
 
 
 def standardized_institutions(panel: DataFrame, year: int) -> DataFrame:
@@ -43,16 +48,28 @@ def standardized_institutions(panel: DataFrame, year: int) -> DataFrame:
 
 
 def best_clustering(points: DataFrame, groups: int) -> KMeansModel:
-    """K-means, started anew and more thoroughly until the result is good enough."""
+    """K-means, started anew and more thoroughly until the result is good enough.
+
+    If no attempt is, the best one is returned and a warning says what it misses.
+    """
     spread = sum(points.agg(*(F.sum(F.col(name) ** 2) for name in FEATURES)).first())
     attempts = []
     for attempt in range(1, MAX_ATTEMPTS + 1):
-        model = KMeans(k=groups, seed=attempt, initSteps=2 * attempt, tol=0.01, maxIter=100).fit(points)
-        unfilled = groups - sum(size > 0 for size in model.summary.clusterSizes)
-        attempts.append((unfilled, model.summary.trainingCost, attempt, model))
-        if not unfilled and model.summary.trainingCost <= (1 - ENOUGH_EXPLAINED) * spread:
-            break
-    return min(attempts)[-1]
+        model = KMeans(
+            k=groups, seed=attempt, initSteps=2 * attempt, tol=0.01, maxIter=MAX_ITERATIONS
+        ).fit(points)
+        cost = model.summary.trainingCost
+        goals = {
+            "leaves a group empty": sum(size > 0 for size in model.summary.clusterSizes) < groups,
+            f"explains only {1 - cost / spread:.0%} of the variance": cost > (1 - ENOUGH_EXPLAINED) * spread,
+            "has not converged": model.summary.numIter >= MAX_ITERATIONS,
+        }
+        if not any(goals.values()):
+            return model
+        attempts.append((*goals.values(), cost, attempt, [miss for miss in goals if goals[miss]], model))
+    *_, misses, model = min(attempts)
+    logger.warning("the best of %d clusterings %s", MAX_ATTEMPTS, " and ".join(misses))
+    return model
 
 
 def assign_peer_groups(institutions: DataFrame, groups: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import holds
 from rollbook.operators import join_anti, join_inner, join_lookup, value_counts
-from rollbook.plans import pin, pin_together
+from rollbook.plans import measured, pin, pin_together
 from rollbook.sources import read_table
 from rollbook.storage import Outputs
 
@@ -56,7 +56,10 @@ def usual_codes(examples: DataFrame) -> DataFrame:
 
 def nearest_codes(titles: DataFrame, profiles: DataFrame) -> DataFrame:
     """The code with the closest profile, and its cosine, for each of the distinct titles."""
-    pieces = titles.withColumn("fragment", F.explode(fragments(F.col("title"))))
+    # Profiles grow with the code list, not with the rows. While they are small enough to broadcast, a
+    # title's scores are summed in the task that holds it and no pair of title and code is shuffled.
+    profiles = measured(profiles)
+    pieces = titles.repartition("title").withColumn("fragment", F.explode(fragments(F.col("title"))))
     lengths = (
         join_inner(pieces, profiles.select("fragment", "rarity").distinct(), "fragment")
         .groupBy("title")

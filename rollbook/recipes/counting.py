@@ -120,9 +120,8 @@ def study_year_net_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aid_offered_by_residency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the aid offered per high school, with a column for each residency."""
-    residencies = ["In-State", "Out-of-State", "International"]
     applications = read_table(spark, data_dir, "applications")
-    return ops.pivot_mean(applications, "high_school", "residency", "aid_offered", residencies)
+    return ops.pivot_mean(applications, "high_school", "residency", "aid_offered")
 
 
 def majors_per_degree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,13 +130,13 @@ def majors_per_degree(spark: SparkSession, data_dir: str) -> DataFrame:
         "student_id", "completion_term", "degree_level", "row_id", "major"
     )
     majors = ops.dedupe_ignoring(degrees, [], [], "row_id")
-    return ops.spread_repeats(majors, "major", "row_id", width=2)
+    return ops.spread_repeats(majors, "major", "row_id")
 
 
 def degrees_by_major_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate degrees by major and gender."""
     degrees = read_table(spark, data_dir, "completions")
-    return ops.crosstab_counts(degrees, "major", "gender", ["F", "M", "X", "U"])
+    return ops.crosstab_counts(degrees, "major", "gender")
 
 
 def aid_systems_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +144,7 @@ def aid_systems_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "aid_records")
     fields = [name for name in records.columns if name != "origin"]
     filled = records.groupBy("origin").agg(*(F.count(name).alias(name) for name in fields))
-    return ops.transpose_table(filled, "origin", ["aid_office", "warehouse"])
+    return ops.transpose_table(filled, "origin")
 
 
 def employee_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook import codes
 from rollbook import operators as ops
+from rollbook.plans import domain_of
 from rollbook.sources import read_table
 
 
@@ -112,18 +113,19 @@ def secondary_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 def aid_gaps_by_year(records: DataFrame) -> DataFrame:
     """Per item type, a column for each aid year with the office's amount less the warehouse's."""
     signed = F.when(F.col("origin") == "warehouse", -F.col("amount")).otherwise(F.col("amount"))
-    return records.groupBy("item_type").pivot("aid_year", list(range(2021, 2026))).agg(F.sum(signed))
+    dated = records.withColumn("aid_year", F.coalesce(F.col("aid_year").cast("string"), F.lit("no year")))
+    return dated.groupBy("item_type").pivot("aid_year").agg(F.sum(signed))
 
 
 def unbalanced_item_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the item types on which the aid office and the warehouse disagree, year by year."""
     gaps = aid_gaps_by_year(read_table(spark, data_dir, "aid_records"))
-    return ops.prune_zero_rows(gaps, gaps.columns[1:])
+    return ops.prune_zero_rows(gaps, gaps.columns[1:], cancelling=False)
 
 
 def graduate_degrees_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count graduate degrees per major and level, without columns for levels never awarded."""
-    levels = ["BACH", *codes.GRADUATE_LEVELS, "JD", "MD", "PRP"]
-    degrees = read_table(spark, data_dir, "completions").where(F.col("career") == "GRAD")
-    counts = ops.crosstab_counts(degrees, "major", "degree_level", levels)
-    return ops.prune_zero_columns(counts, levels)
+    degrees = read_table(spark, data_dir, "completions")
+    levels = domain_of(degrees, "degree_level")
+    counts = ops.crosstab_counts(degrees.where(F.col("career") == "GRAD"), "major", "degree_level", levels)
+    return ops.prune_zero_columns(counts, counts.columns[1:])

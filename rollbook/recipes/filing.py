@@ -25,7 +25,8 @@ def renewable_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 def award_cell_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the kinds of cell under each header of the award workbooks, to find typed-in text."""
     rows = sources.workbook_rows(drive_files(spark, data_dir, "awards/", ".xlsx"))
-    return ops.value_counts(sources.sheet_records(pin(rows)), ["sheet", "header", "cell_type"])
+    below_filler = sources.sheet_records(pin(rows)).where("row_no > 1")
+    return ops.value_counts(below_filler, ["sheet", "header", "cell_type"])
 
 
 def review_download_checklist(spark: SparkSession, data_dir: str) -> DataFrame:

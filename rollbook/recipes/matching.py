@@ -48,7 +48,7 @@ def application_and_degree_years(spark: SparkSession, data_dir: str) -> DataFram
         read_table(spark, data_dir, name).groupBy("student_id").agg(F.min("reporting_year").alias("year"))
         for name in ("applications", "completions")
     )
-    return ops.join_outer(applied, graduated, "student_id", ("_applied", "_graduated"))
+    return ops.join_outer(applied, graduated, "student_id", ("_applied", "_graduated"), unique_keys=True)
 
 
 def awards_with_match_status(spark: SparkSession, data_dir: str) -> DataFrame:

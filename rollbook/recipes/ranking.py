@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import operators as ops
-from rollbook.codes import GRADUATE_LEVELS
+from rollbook.codes import DEGREE_LEVELS
 from rollbook.functions import term_number
 from rollbook.reports.peers import HOME_INSTITUTION
 from rollbook.sources import read_table
@@ -38,8 +38,7 @@ def highest_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each graduate's highest degree."""
     degrees = read_table(spark, data_dir, "completions")
     rows = degrees.select("student_id", "row_id", "degree_level", "major")
-    levels = {"degree_level": [*GRADUATE_LEVELS, "BACH"]}
-    return ops.dedupe_by_priority(rows, "student_id", levels, "row_id")
+    return ops.dedupe_by_priority(rows, "student_id", {"degree_level": DEGREE_LEVELS}, "row_id")
 
 
 def one_row_per_application(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,9 @@ def additional_majors(spark: SparkSession, data_dir: str) -> DataFrame:
     degrees = read_table(spark, data_dir, "completions").select(
         "row_id", "student_id", "completion_term", "degree_level", "major"
     )
-    return ops.flag_variants(degrees, ["major"], [], "row_id", "Additional major")
+    majors = ops.dedupe_ignoring(ops.drop_null_rows(degrees, ["student_id", "major"]), [], [], "row_id")
+    flagged = ops.flag_variants(majors, ["major"], [], "row_id", "Additional major")
+    return ops.join_lookup(degrees, flagged, "row_id", "status")
 
 
 def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:

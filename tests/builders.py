@@ -30,6 +30,7 @@ ALWAYS_FILLED = {
     "lookups": ["entry_id", "list_name"],
     "portal_pages": ["url", "fetched_at", "html"],
     "export_files": ["file_path", "modified_at", "content"],
+    "error_files": ["file_path", "modified_at", "content"],
 }
 ODD_TEXTS = ["", " ", 'a "b", c', "line\nbreak", "x/y=z%", "Émile", "NULL", "back\\slash"]
 
@@ -85,6 +86,12 @@ def grid(*rows, first_row: int = 1) -> dict[str, object]:
     }
 
 
+def records(columns: str, *rows: tuple, **constants: object) -> list[dict]:
+    """Rows for `write_tables` under the named columns, numbered from 1 as `row_id` and `entry_id`."""
+    numbered = enumerate((dict(zip(columns.split(), row)) for row in rows), 1)
+    return [{"row_id": n, "entry_id": n, **constants, **row} for n, row in numbered]
+
+
 def write_files(folder: Path, files: dict[str, bytes]) -> str:
     """Lay files out under a folder."""
     for name, content in files.items():
@@ -107,7 +114,7 @@ def write_roughened(source: Path, folder: Path, seed: int = 7) -> None:
     tables = {}
     for name, filled in ALWAYS_FILLED.items():
         rows = pq.read_table(source / f"{name}.parquet").to_pylist()
-        if name != "export_files":
+        if not name.endswith("_files"):
             key = filled[0] if filled and filled[0].endswith("_id") else None
             for n, row in enumerate(chance.sample(rows, len(rows) // 12)):
                 rows.append({**row, key: 10**12 + n} if key else dict(row))

@@ -15,9 +15,9 @@ from rollbook.storage import current_folder
 from tests.comparing import table_rows
 
 
-def drive(folder: str, prefix: str, suffix: str) -> dict[str, bytes]:
-    """The matching files of the `export_files` table."""
-    files = {row["file_path"]: row["content"] for row in table_rows(folder, "export_files")}
+def drive(folder: str, prefix: str, suffix: str, table: str = "export_files") -> dict[str, bytes]:
+    """The matching files of a drive's table."""
+    files = {row["file_path"]: row["content"] for row in table_rows(folder, table)}
     return {path: data for path, data in files.items() if path.startswith(prefix) and path.endswith(suffix)}
 
 

@@ -10,7 +10,7 @@ import pytest
 from rollbook.plans import literal_table
 from rollbook.session import build_session
 from rollbook.storage import Outputs
-from tests.builders import write_roughened
+from tests.builders import write_roughened, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +23,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,6 +61,12 @@ def table(spark):
     return lambda schema, *rows: literal_table(spark, rows, schema)
 
 
+@pytest.fixture
+def made_up(data_root, tmp_path):
+    """Write a folder of tables that hold only the given rows."""
+    return lambda **tables: write_tables(data_root / "sf0.001", tmp_path, **tables)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

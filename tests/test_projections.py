@@ -77,7 +77,7 @@ def test_levels_that_were_never_awarded_get_no_column(spark, medium):
     degrees = [row for row in table_rows(medium, "completions") if row["career"] == "GRAD" and row["major"]]
     counts = Counter((row["major"], row["degree_level"]) for row in degrees)
     wide = graduate_degrees_by_level(spark, medium)
-    assert set(wide.columns[1:]) == {level for _, level in counts} - {None, "PND"}
+    assert set(wide.columns[1:]) == {level for _, level in counts} - {None}
     assert all(row[level] == counts[row.major, level] for row in wide.collect() for level in wide.columns[1:])
 
 

@@ -149,7 +149,7 @@ def test_award_recipes(spark, tables):
         (name, text_at(cells, 1, col, "missing col name"), kind, text, row)
         for name, cells in sheets
         for (row, col), (kind, text) in cells.items()
-        if row > 1
+        if row > 2
     ]
     assert_rows(award_cell_types(spark, tables), [(*k, n) for k, n in Counter(c[:3] for c in body).items()])
     answers = [text for name, header, _, text, row in body if (name, header) == ("Award Data", "Renewable")]

@@ -19,8 +19,9 @@ from rollbook.operators import (
     number_within_group,
     tables_equal,
 )
-from rollbook.plans import literal_table
-from rollbook.sources import read_table
+from rollbook.plans import literal_table, pin
+from rollbook.reports.loads import load_awards
+from rollbook.sources import drive_files, read_table
 from rollbook.storage import Outputs
 
 AWARD_KEY = ["student_id", "aid_year", "item_type"]
@@ -62,6 +63,35 @@ def scholarship_reconciliation(
     return unmatched_awards(recent, ledger)
 
 
+def award_workbook_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    after_year: int = LAST_UNCHECKED_YEAR,
+    folder: str | None = None,
+) -> DataFrame:
+    """Point to the file and row of every award in the office's workbooks that the warehouse lacks.
+
+    Amounts are not compared, so a missing or bad one does not reject its row. Delivers the awards of
+    unknown students apart from the other unmatched ones, the rejected rows with their raw text, and the
+    refused files with reasons.
+    """
+    awards, refused = load_awards(drive_files(spark, data_dir, "awards/", ".xlsx", folder), ["Amount"])
+    _, ledger = office_and_warehouse(read_table(spark, data_dir, "aid_records"))
+    is_rejected = F.exists("bad_columns", lambda header: header != "Amount")
+    recent = awards.where(~is_rejected & (F.col("aid_year") > after_year)).drop("bad_columns", "raw_texts")
+    unmatched = pin(unmatched_awards(recent, ledger))
+    out, order = Outputs(spark, output_dir, "award_workbook_reconciliation"), ["file_path", "row_no"]
+    out.together(
+        lambda: out.csv("unknown_students", unmatched.where("NOT id_found"), order),
+        lambda: out.csv("unmatched_awards", unmatched.where("id_found"), order),
+        lambda: out.table("quarantine", awards.where(is_rejected)),
+        lambda: out.csv("refused_files", refused),
+    )
+    return unmatched
+
+
 def aid_sources_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test year by year whether the aid office and the warehouse hold the same records."""
     records = read_table(spark, data_dir, "aid_records").select("origin", *AWARD_KEY, "amount")

@@ -6,7 +6,9 @@ aggregates that are joined back, so one sheet may hold any share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import digest, flag, format_summary
@@ -18,19 +20,21 @@ from rollbook.operators import (
     join_lookup,
     lookup_first,
     mark_membership,
+    number_rows,
 )
 from rollbook.plans import measured, pin
-from rollbook.reports.error_rows import SHEET_KEY, comment, error_sheets, facts, state_id_cell
+from rollbook.reports.catalog_sheets import read_catalog
+from rollbook.reports.error_rows import SHEET_KEY, comments, error_sheets, facts, state_id_cell
+from rollbook.reports.error_workbooks import SUMMARY_SHEET
 from rollbook.reports.loads import error_workbook_rows
 from rollbook.sources import lookup_list, read_table
 from rollbook.storage import Outputs
 
 LOG_NAME = "change_log"
-SUMMARY_SHEET = "Comparison Summary"
 
 
 def two_versions(error_rows: DataFrame, old: int, new: int) -> DataFrame:
-    """The rows of both versions with their person, comment, facts and a digest of the facts."""
+    """The rows of both versions with their person, their comments and a digest of their facts."""
     if old == new:
         raise ValueError("the two versions must differ")
     rows = error_sheets(filter_in(error_rows, "version_no", [old, new])).select(
@@ -38,15 +42,16 @@ def two_versions(error_rows: DataFrame, old: int, new: int) -> DataFrame:
         *SHEET_KEY,
         (F.col("version_no") == new).alias("is_new"),
         state_id_cell().alias("person"),
-        comment().alias("comment"),
+        comments().alias("comments"),
         facts().alias("facts"),
     )
     derived = {
         "state_id": F.col("person.content"),
         "has_state_id": F.isnotnull("person"),
+        "comment": F.get("comments", 0)["content"],
         "digest": digest([rows.schema["facts"]]),
     }
-    return rows.withColumns(derived).drop("person")
+    return rows.withColumns(derived).drop("person", "facts")
 
 
 def sheet_states(rows: DataFrame) -> DataFrame:
@@ -67,8 +72,13 @@ def sheet_states(rows: DataFrame) -> DataFrame:
     )
 
 
+def sheet_status(has_old: Column, has_new: Column) -> Column:
+    """What has become of an error code between two versions."""
+    return F.when(~has_new, "Complete").when(~has_old, "New Error").otherwise("Recurring error")
+
+
 def change_log(rows: DataFrame, merge_sheets: DataFrame) -> DataFrame:
-    """Each new row with whether its error is new, and the comment carried from `old_row_id`.
+    """Each new row with whether its error is new, and the comments carried from `old_row_id`.
 
     On the `merge_sheets` (by `sheet`) people repeat, but comments still carry over and identical
     rows are shown once.
@@ -82,10 +92,11 @@ def change_log(rows: DataFrame, merge_sheets: DataFrame) -> DataFrame:
         new.where("merged")
         .groupBy(*SHEET_KEY, "digest", "comment")
         .agg(F.min("row_id").alias("row_id"))
-        .select("row_id", F.lit(True).alias("is_first"))
+        .select("row_id", *SHEET_KEY, F.lit(True).alias("is_first"))
     )
-    shown = new.join(first_copies, "row_id", "left").where("is_first OR NOT merged")
-    notes = old.groupBy("state_id", *SHEET_KEY).agg(F.min(F.struct("row_id", "comment")).alias("note"))
+    shown = new.join(first_copies, ["row_id", *SHEET_KEY], "left").where("is_first OR NOT merged")
+    first_old = F.min(F.struct("row_id", "comment", "comments"))
+    notes = old.groupBy("state_id", *SHEET_KEY).agg(first_old.alias("note"))
     marked = mark_membership(shown, old, ["digest", *SHEET_KEY], "seen")
     note = F.when(F.col("comparable") | F.col("merged"), F.col("note"))
     return join_lookup(marked, notes.dropna(subset="note.comment"), ["state_id", *SHEET_KEY]).select(
@@ -96,14 +107,16 @@ def change_log(rows: DataFrame, merge_sheets: DataFrame) -> DataFrame:
         note["comment"].alias("old_comment"),
         F.col("comment").alias("new_comment"),
         note["row_id"].alias("old_row_id"),
-        "facts",
+        F.coalesce(note["comments"], F.array()).alias("old_comments"),
+        F.col("comments").alias("new_comments"),
     )
 
 
 def uncarried_comments(rows: DataFrame, log: DataFrame) -> DataFrame:
     """The old comments that appear nowhere in the log."""
     written = rows.where("NOT is_new AND comment IS NOT NULL")
-    return join_anti(written.select("row_id", *SHEET_KEY, "state_id", "comment"), log, "row_id", "old_row_id")
+    written = written.select("row_id", *SHEET_KEY, "state_id", "comment", "comments")
+    return join_anti(written, log, ["row_id", *SHEET_KEY], ["old_row_id", *SHEET_KEY])
 
 
 def status_summary(rows: DataFrame, assignees: DataFrame, error_codes: DataFrame) -> DataFrame:
@@ -113,11 +126,10 @@ def status_summary(rows: DataFrame, assignees: DataFrame, error_codes: DataFrame
     )
     in_old, in_new = F.col("in_old"), F.col("in_new")
     changes = {"gone": ~in_new, "persisting": in_old & in_new, "added": ~in_old}
-    status = F.when(~F.col("has_new"), "Complete").when(~F.col("has_old"), "New Error")
     sheets = sheet_states(rows).join(count_where(errors, changes, SHEET_KEY), SHEET_KEY)
     sheets = sheets.select(
         *SHEET_KEY,
-        status.otherwise("Recurring error").alias("status"),
+        sheet_status(F.col("has_old"), F.col("has_new")).alias("status"),
         *(F.when(F.col("comparable"), F.col(name)).alias(name) for name in changes),
     )
     for name, entries in {"assigned_to": assignees, "description": error_codes}.items():
@@ -141,22 +153,27 @@ def error_change_log(
     old: int = 1,
     new: int = 2,
     folder: str | None = None,
+    old_catalog: str | None = None,
+    new_catalog: str | None = None,
 ) -> DataFrame:
     """Compare two versions of each error report, marking new errors and carrying comments over.
 
-    Delivers a folder per report with a section per sheet, in place of that report's earlier log,
-    and the old comments that found no row to go to. `folder` compares the workbooks in a folder in
-    place of the `error_rows` table.
+    Delivers a folder per report with a section per sheet, holding each row's facts and all its comments,
+    in place of that report's earlier log; and the old comments that found no row to go to. `folder`
+    compares the workbooks in a folder in place of the `error_rows` table. `old_catalog` and `new_catalog`
+    take that version from the sheets that `portal_error_rows` delivered there.
     """
     merge_sheets = lookup_list(read_table(spark, data_dir, "lookups"), "merge_sheet")
-    rows = pin(two_versions(_error_rows(spark, data_dir, folder), old, new))
+    source = _with_catalogs(_error_rows(spark, data_dir, folder), {old: old_catalog, new: new_catalog})
+    rows = pin(two_versions(source, old, new))
     log = pin(change_log(rows, merge_sheets.selectExpr("code AS sheet")))
-    out = Outputs(spark, output_dir, "error_change_log")
+    stated = source.where(F.col("version_no") == new).select("row_id", facts().alias("facts"))
+    out, reports = Outputs(spark, output_dir, "error_change_log"), rows.select("report")
     out.together(
-        lambda: out.sections(LOG_NAME, log, "report", rows.select("report"), ["sheet", "row_id"]),
+        lambda: out.sections(LOG_NAME, log.join(stated, "row_id"), "report", reports, ["sheet", "row_id"]),
         lambda: out.table("uncarried_comments", uncarried_comments(rows, log)),
     )
-    return log.drop("old_row_id", "facts")
+    return log.drop("old_row_id", "old_comments", "new_comments")
 
 
 def error_status_summary(
@@ -185,3 +202,14 @@ def _error_rows(spark: SparkSession, data_dir: str, folder: str | None) -> DataF
     if folder is None:
         return read_table(spark, data_dir, "error_rows")
     return error_workbook_rows(spark, data_dir, folder=folder)
+
+
+def _with_catalogs(rows: DataFrame, catalogs: Mapping[int, str | None]) -> DataFrame:
+    for version, path in catalogs.items():
+        if path:
+            listed = number_rows(
+                read_catalog(rows.sparkSession, path), [*SHEET_KEY, "row_no", "cells"], "row_id"
+            )
+            others = rows.where(F.col("version_no") != version)
+            rows = others.unionByName(listed.drop("row_no").withColumn("version_no", F.lit(version)))
+    return rows

@@ -27,21 +27,26 @@ def state_id() -> Column:
     return state_id_cell()["content"]
 
 
+def comments() -> Column:
+    """The cells in which staff wrote something under a header with `comments` in it."""
+    return F.filter("cells", lambda cell: F.isnotnull(cell["content"]) & is_comment_header(cell["header"]))
+
+
 def comment() -> Column:
-    """The first thing that staff wrote under a header with `comments` in it."""
-    written = F.filter("cells", lambda cell: F.isnotnull(cell["content"]) & _is_comment(cell))
-    return F.get(written, 0)["content"]
+    """The first thing that staff wrote."""
+    return F.get(comments(), 0)["content"]
 
 
 def facts() -> Column:
     """What the row says about the error, as a sorted set that ignores column order."""
 
     def is_fact(cell: Column) -> Column:
-        incidental = cell["header"].eqNullSafe(VOLATILE_HEADER) | _is_comment(cell)
+        incidental = cell["header"].eqNullSafe(VOLATILE_HEADER) | is_comment_header(cell["header"])
         return F.isnotnull(cell["content"]) & ~incidental
 
     return F.sort_array(F.array_distinct(F.filter("cells", is_fact)))
 
 
-def _is_comment(cell: Column) -> Column:
-    return holds(F.lower(cell["header"]).contains("comments"))
+def is_comment_header(header: Column) -> Column:
+    """True for the headers of the columns that staff write in."""
+    return holds(F.lower(header).contains("comments"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
@@ -9,9 +11,12 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType
 from rollbook.codes import OVERVIEW_SHEETS
 from rollbook.functions import extract_pattern
 from rollbook.functions.logic import any_holds
-from rollbook.operators import dedupe_by_position, desc, filter_in, number_rows, rename_columns, value_counts
+from rollbook.operators import dedupe_by_position, desc, filter_in, number_rows, rename_columns
 from rollbook.plans import collect_bounded, pin, scratch_folder
+from rollbook.reports.graduate_survey import template_records
 from rollbook.sources import (
+    column_types,
+    csv_records,
     drive_files,
     read_table,
     sheet_records,
@@ -20,6 +25,7 @@ from rollbook.sources import (
     workbook_cells,
     workbook_rows,
 )
+from rollbook.sources.delimited import rejected_records
 from rollbook.sources.workbooks import header_positions
 from rollbook.storage import MergeTable, Outputs, read_report, write_report
 
@@ -44,6 +50,7 @@ RECORD_SCHEMA = (
     "student_id long, term_desc string, degree_level string, row_id long,"
     " withdraw_cancel string, expected_grad_term string, changed_at timestamp_ntz"
 )
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def current_records(spark: SparkSession, path: str) -> MergeTable:
@@ -55,6 +62,17 @@ def current_records(spark: SparkSession, path: str) -> MergeTable:
     return MergeTable(spark, path, RECORD_SCHEMA, newest)
 
 
+def load_awards(files: DataFrame, optional: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of award workbooks, and the `file_path` and `reason` of each that is refused."""
+    types = {header: dtype for header, (_, dtype) in AWARD_COLUMNS.items()}
+    names = {header: name for header, (name, _) in AWARD_COLUMNS.items()}
+    rows = pin(workbook_rows(files, AWARD_SHEET))
+    awards = rename_columns(sheet_table(rows, types, skip_data_rows=1, optional=optional), names)
+    lacking = header_positions(rows, list(types), optional=optional).where(F.size("missing") > 0)
+    reason = F.concat(F.lit("missing headers: "), F.array_join("missing", ", "))
+    return pin(awards.drop("sheet")), unreadable_files(rows).union(lacking.select("file_path", reason))
+
+
 def as_error_rows(rows: DataFrame) -> DataFrame:
     """Decoded error workbooks in the layout of the `error_rows` table, which the change log reads.
 
@@ -88,15 +106,8 @@ def typed_sheet_load(
 
     Delivers the clean rows, the others with their raw text, and the refused files with reasons.
     """
-    files = drive_files(spark, data_dir, "awards/", ".xlsx", folder)
-    types = {header: dtype for header, (_, dtype) in AWARD_COLUMNS.items()}
-    names = {header: name for header, (name, _) in AWARD_COLUMNS.items()}
-    rows = pin(workbook_rows(files, AWARD_SHEET))
-    awards = pin(rename_columns(sheet_table(rows, types, skip_data_rows=1), names).drop("sheet"))
+    awards, refused = load_awards(drive_files(spark, data_dir, "awards/", ".xlsx", folder))
     is_clean = F.size("bad_columns") == 0
-    lacking = header_positions(rows, list(types)).where(F.size("missing") > 0)
-    reason = F.concat(F.lit("missing headers: "), F.array_join("missing", ", "))
-    refused = unreadable_files(rows).union(lacking.select("file_path", reason))
     out = Outputs(spark, output_dir, "typed_sheet_load")
     out.together(
         lambda: out.table("awards", awards.where(is_clean).drop("bad_columns", "raw_texts")),
@@ -106,6 +117,17 @@ def typed_sheet_load(
     return awards.drop("raw_texts")
 
 
+def csv_column_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Infer the column types of the drive's CSV files, and warn where numbers would lose leading zeros.
+
+    Delivers the ragged records and undecodable files. `sources.typed_records` reads files in such types.
+    """
+    returns = csv_records(drive_files(spark, data_dir, "tracking/", ".csv"))
+    records = pin(returns.union(template_records(drive_files(spark, data_dir, "survey/", ".csv"))))
+    Outputs(spark, output_dir, "csv_column_types").table("rejected", rejected_records(records))
+    return column_types(records, ["file_path", "col_no", "header"])
+
+
 def error_sheet_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
@@ -128,13 +150,18 @@ def enrollment_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     """Build the table of current enrollment records from past loads, a calendar year at a time.
 
     Rows without a full key are set aside. A restart goes on with the years that are not yet in,
-    or that have had further loads since.
+    or whose rows have changed in any way since.
     """
     out = Outputs(spark, output_dir, "enrollment_upsert")
     table = current_records(spark, out.path("records"))
     loads = read_table(spark, data_dir, "enrollment").withColumn("load_year", F.year("loaded_at"))
-    sizes = sorted(collect_bounded(value_counts(loads, "load_year"), "the list of load years"))
-    batch_ids = {year: f"{year}, {n_rows} rows" for year, n_rows in sizes}
+    checksum = F.sum(
+        F.xxhash64(F.to_json(F.struct(*table.schema.names), _MICROSECONDS)).cast("decimal(28,0)")
+    )
+    contents = collect_bounded(
+        loads.groupBy("load_year").agg(F.count("*"), checksum), "the list of load years"
+    )
+    batch_ids = {year: f"{year}, {n_rows} rows, checksum {total}" for year, n_rows, total in sorted(contents)}
     merged = table.merged_batches()
     pending = [year for year, batch_id in batch_ids.items() if batch_id not in merged]
     rejected = any_holds(map(F.isnull, RECORD_KEY))

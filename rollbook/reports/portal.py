@@ -6,6 +6,8 @@ the page with that error's table. Following a link is a join on the url.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,15 @@ from rollbook.operators import (
     shortest_depths,
     stack_tables,
 )
-from rollbook.plans import pin, pin_together
+from rollbook.plans import pin
+from rollbook.reports.catalog_sheets import (
+    LINE_ORDER,
+    cells_under_headers,
+    read_catalog,
+    surplus_cells,
+    worksheet_lines,
+)
+from rollbook.reports.error_rows import SHEET_KEY
 from rollbook.sources import (
     extract_embedded_source,
     extract_html_table,
@@ -99,7 +109,10 @@ def dead_links(followed: DataFrame, tables: DataFrame) -> DataFrame:
 
 
 def catalog_sheet_lines(catalog: DataFrame, version: int) -> DataFrame:
-    """A sheet per error code: description, link, then a block for each layout of its tables."""
+    """A sheet per error code: description, link, then a block for each layout of its tables.
+
+    Cells beyond a row's headers follow the added columns.
+    """
 
     def line(part: int, *pieces: Column) -> list[Column]:
         return [F.col("error_code"), F.lit(part).alias("part"), F.concat(*pieces).alias("cells")]
@@ -110,13 +123,13 @@ def catalog_sheet_lines(catalog: DataFrame, version: int) -> DataFrame:
     codes = catalog.select("error_code", "description", "link").distinct()
     layouts = catalog.select("error_code", "headers").distinct()
     added_headers = F.lit(["Index page", "Student ID", f"Comments V{version}"])
-    under_headers = F.transform("headers", lambda _, place: F.get("cell_texts", place))
     added_cells = F.array("index_url", F.col("student_id").cast("string"), F.lit(None))
+    row = line(3, cells_under_headers(), added_cells, surplus_cells())
     parts = {
         "description": codes.select(*line(0, banner("Description:", "description"))),
         "link": codes.select(*line(1, banner("Link:", "link"))),
         "headers": layouts.select(*line(2, F.col("headers"), added_headers), "headers"),
-        "rows": catalog.select(*line(3, under_headers, added_cells), "headers", "index_url", "row_no"),
+        "rows": catalog.select(*row, "headers", "index_url", "row_no"),
     }
     return stack_tables(parts, tag_col=None)
 
@@ -162,22 +175,51 @@ def error_catalog(
     Delivers a sheet per error code with an empty comments column for this `version`, the unknown
     codes of each refused index, and the links that lead to no table.
     """
-    pages = read_table(spark, data_dir, "portal_pages")
-    codes = lookup_list(read_table(spark, data_dir, "lookups"), "error_code")
-    crosswalk = roster_list(read_table(spark, data_dir, "rosters"), "crosswalk")
+    out = Outputs(spark, output_dir, "error_catalog")
+    order = [F.isnotnull("headers"), "headers", "part", "index_url", "row_no"]
+
+    def deliver(catalog: DataFrame) -> None:
+        out.sheets("errors", catalog_sheet_lines(catalog, version), "error_code", order)
+
+    return _delivered_catalog(out, data_dir, deliver).select(*CATALOG_COLUMNS)
+
+
+def portal_error_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, version: int = 2
+) -> DataFrame:
+    """Deliver the error catalog per report for staff to comment on, and read it back as error rows.
+
+    Each index page is a report, and a rerun replaces that report's sheets. `error_change_log` takes the
+    delivered `catalog` folder as either of its versions. Unknown codes and dead links are delivered too.
+    """
+    out = Outputs(spark, output_dir, "portal_error_rows")
+    names = {"index_url": "report", "error_code": "sheet"}
+    indexes = read_table(spark, data_dir, "portal_pages").where(F.col("url").contains(INDEX_PAGE))
+    reports = indexes.selectExpr("url AS report")
+
+    def deliver(catalog: DataFrame) -> None:
+        rows = catalog.withColumnsRenamed(names).withColumn(
+            "headers", F.transform("headers", standard_header)
+        )
+        out.binder("catalog", worksheet_lines(rows, version), SHEET_KEY, LINE_ORDER, reports)
+
+    _delivered_catalog(out, data_dir, deliver)
+    return read_catalog(spark, out.path("catalog"), reports)
+
+
+def _delivered_catalog(out: Outputs, data_dir: str, deliver: Callable[[DataFrame], None]) -> DataFrame:
+    pages = read_table(out.spark, data_dir, "portal_pages")
+    codes = lookup_list(read_table(out.spark, data_dir, "lookups"), "error_code")
+    crosswalk = roster_list(read_table(out.spark, data_dir, "rosters"), "crosswalk")
     links = pin(error_links(pages, as_written=True))
     unknown = join_anti(links, codes, "error_code", "code", match_nulls=False)
     details = pages.where(F.col("url").contains(DETAIL_LINK))
-    followed, tables = pin_together(
-        follow_links(join_anti(links, unknown, "index_url"), details, codes),
-        extract_html_table(pages, keep_empty=True),
-    )
+    followed = pin(follow_links(join_anti(links, unknown, "index_url"), details, codes))
+    tables = pin(extract_html_table(pages, keep_empty=True, urls=followed.select("table_url")))
     catalog = pin(catalog_rows(followed, tables, crosswalk))
-    order = [F.isnotnull("headers"), "headers", "part", "index_url", "row_no"]
-    out = Outputs(spark, output_dir, "error_catalog")
     out.together(
-        lambda: out.sheets("errors", catalog_sheet_lines(catalog, version), "error_code", order),
+        lambda: deliver(catalog),
         lambda: out.csv("unknown_codes", unknown.select("index_url", "error_code").distinct()),
         lambda: out.csv("dead_links", dead_links(followed, tables)),
     )
-    return catalog.select(*CATALOG_COLUMNS)
+    return catalog

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook import codes
@@ -14,13 +14,17 @@ from rollbook.operators import (
     drop_null_rows,
     filter_excluding,
     join_anti,
+    join_inner,
+    join_lookup,
     number_within_group,
 )
 from rollbook.plans import pin
 from rollbook.sources import drive_files, read_table, sheet_records, workbook_rows
+from rollbook.sources.workbooks import cell_at
 from rollbook.storage import Outputs
 
 PATH_PARTS = ("department", "kind", "level", "category")
+TABLE_KEY = ["department", "sheet"]
 EXTRACT_PATH = r"\Areview/([^/]+)/(enrollment|degree recipients)/([^/]+)/([^/]+)\.xlsx\z"
 
 # Columns of an extract that only repeat what its folder says.
@@ -62,19 +66,64 @@ def review_pack(files: DataFrame, rows: DataFrame) -> DataFrame:
         F.when(~is_number, F.col("content")).alias("text_value"),
     )
     missing = join_anti(expected_extracts(files), located(rows.where(F.isnull("error"))), PATH_PARTS)
-    category_no = F.array_position(expected_categories(), F.col("category")).cast("int")
+    return _in_report(figures.unionByName(missing, allowMissingColumns=True))
+
+
+def review_tables(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """The lines of each folder's table, with a number or a text for each of the folder's `headers`.
+
+    `rows` are the decoded first sheets of `files`. An extract that is missing or broken gets a blank line.
+    """
+    readable = located(rows.where(F.isnull("error"))).select(*PATH_PARTS, "row_no", "cells")
+    missing = join_anti(expected_extracts(files), readable, PATH_PARTS)
+    lines = _in_report(readable.where("row_no > 1").unionByName(missing, allowMissingColumns=True))
+    tops = _in_report(readable.where("row_no = 1")).select(
+        *TABLE_KEY, "category_no", F.sort_array("cells").alias("top")
+    )
+
+    # A folder has at most nine extracts, so each of these groups is small.
+    in_order = F.sort_array(F.collect_list(F.struct("category_no", "top")))["top"]
+    headers = F.array_except(F.flatten(in_order)["content"], F.lit(list(DESCRIPTOR_HEADERS)))
+    layouts = tops.groupBy(*TABLE_KEY).agg(headers.alias("headers"))
+    places = F.transform(
+        "headers", lambda name: F.get("top.col_no", F.array_position("top.content", name).cast("int") - 1)
+    )
+    positions = join_inner(tops, layouts, TABLE_KEY).withColumn("positions", places)
+    placed = join_lookup(lines, positions, [*TABLE_KEY, "category_no"], "positions")
+
+    def number(cell: Column) -> Column:
+        return F.when(cell["cell_type"] == "number", round_half_even(to_numeric(cell["content"])))
+
+    def text(cell: Column) -> Column:
+        return F.when(cell["cell_type"] != "number", cell["content"])
+
+    line_order = Window.partitionBy(*TABLE_KEY).orderBy("category_no", "row_no")
     return (
-        figures.unionByName(missing, allowMissingColumns=True)
+        join_lookup(placed, layouts, TABLE_KEY)
+        .withColumn("headers", F.coalesce("headers", F.array()))
+        .withColumn("picked", F.transform("headers", lambda _, place: cell_at(F.get("positions", place))))
         .select(
-            "department",
-            F.concat_ws("_", "kind", "level").alias("sheet"),
-            category_no.alias("category_no"),
-            *figures.columns[len(PATH_PARTS) - 1 :],
+            *TABLE_KEY,
+            F.row_number().over(line_order).alias("line_no"),
+            "category",
+            "headers",
+            F.transform("picked", number).alias("number_values"),
+            F.transform("picked", text).alias("text_values"),
         )
-        .where("category_no > 0")
     )
 
 
+def review_table_lines(tables: DataFrame) -> DataFrame:
+    """The tables as sheets: a header line, then each category's figures."""
+
+    def shown(number: Column, text: Column) -> Column:
+        return F.coalesce(text, F.call_function("format_number", number, F.lit("0.##")))
+
+    figures = F.array_prepend(F.zip_with("number_values", "text_values", shown), F.col("category"))
+    header = tables.where("line_no = 1").select(*TABLE_KEY, F.lit(0), F.array_prepend("headers", "Category"))
+    return tables.select(*TABLE_KEY, "line_no", figures.alias("cells")).union(header)
+
+
 def program_review_pack(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
@@ -96,6 +145,21 @@ def program_review_pack(
     return pack
 
 
+def program_review_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
+) -> DataFrame:
+    """Deliver each department's review as readable tables: a category column and a column per year.
+
+    `folder` reads the review folder itself in place of `export_files`. There is a sheet per department,
+    kind and level. A rerun replaces the sheets of the departments it finds and leaves the others.
+    """
+    files = drive_files(spark, data_dir, "review/", ".xlsx", folder)
+    tables = pin(review_tables(files, pin(workbook_rows(files, sheet=1))))
+    out = Outputs(spark, output_dir, "program_review_tables")
+    out.binder("tables", review_table_lines(tables), TABLE_KEY, "line_no", tables.select("department"))
+    return tables
+
+
 def names_by_download_order(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Name each review extract by its turn in its folder, for files downloaded in report order.
 
@@ -128,3 +192,14 @@ def program_review_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_where(students, {name: F.col(name) for name in traits}, group)
     shares = {name: F.col(name) / F.col("n_rows") for name in traits}
     return counts.withColumns(shares).withColumnRenamed("n_rows", "headcount")
+
+
+def _in_report(rows: DataFrame) -> DataFrame:
+    """The rows of expected extracts, under their `sheet` and `category_no` in the department's report."""
+    category_no = F.array_position(expected_categories(), F.col("category")).cast("int")
+    return rows.select(
+        "department",
+        F.concat_ws("_", "kind", "level").alias("sheet"),
+        category_no.alias("category_no"),
+        *rows.columns[len(PATH_PARTS) - 1 :],
+    ).where("category_no > 0")

@@ -13,5 +13,7 @@ from importlib import resources
 def sql_statement(job: Callable) -> str | None:
     """The statement in the `sql` folder of the job's package, if SQL can express the job."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None

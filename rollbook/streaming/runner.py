@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rollbook.plans import pin
 from rollbook.sources.tables import read_table, table_path
 from rollbook.storage import EditionLog, MergeTable, current_folder, new_edition
+from rollbook.storage.editions import read_parquet
 from rollbook.storage.filesystem import Location
 
 MAX_LISTED_VALUES = 250
 
 
+class SourceRewrittenError(ValueError):
+    """A table no longer holds rows that a ledger has taken in, and a ledger cannot take any back."""
+
+
 class Ledger(ABC):
     """A stored result under `folder` that takes in rows of the declared `schema`."""
 
@@ -50,7 +56,8 @@ def catch_up(ledger: Ledger, data_dir: str, table: str, batches: int = 3) -> Dat
     """Stream the files of a table that the ledger has not seen, and return its result.
 
     A table that is a folder is streamed in place, so a later call takes just the files added
-    since. A table that is a single file is first cut into `batches` deliveries, once.
+    since. A table that is a single file is first cut into `batches` deliveries; a later call takes the
+    rows added to it since, and raises `SourceRewrittenError` if any were changed or removed.
     """
     spark = ledger.spark
     inbox = table_path(data_dir, table)
@@ -76,9 +83,20 @@ def concerned_by(batch: DataFrame, name: str) -> Column:
 
 
 def _deliveries(ledger: Ledger, rows: DataFrame, batches: int) -> str:
+    """An inbox that holds each of the rows once; a rerun adds those that it lacks."""
     path = f"{ledger.folder}/inbox"
+    declared = rows.select(*StructType.fromDDL(ledger.schema).names)
     if not EditionLog(ledger.spark, path).live:
-        declared = rows.select(*StructType.fromDDL(ledger.schema).names)
         with new_edition(ledger.spark, path) as folder:
             declared.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-    return current_folder(ledger.spark, path)
+        return folder
+    folder = current_folder(ledger.spark, path)
+    delivered = read_parquet(ledger.spark, declared.schema, folder)
+    if not delivered.exceptAll(declared).isEmpty():
+        raise SourceRewrittenError(
+            f"rows already counted in {ledger.folder} have changed or gone; start anew"
+        )
+    added = pin(declared.exceptAll(delivered))
+    if not added.isEmpty():
+        added.write.parquet(folder, mode="append")
+    return folder

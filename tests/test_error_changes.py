@@ -3,13 +3,13 @@
 import pytest
 
 from rollbook.reports.error_changes import LOG_NAME, SUMMARY_SHEET, error_change_log, error_status_summary
-from rollbook.storage import Outputs
+from rollbook.storage import Outputs, read_report
 from tests.builders import grid, workbook, write_files, write_tables
 from tests.comparing import assert_rows
 
 ROWS = [
     (2, "KEYED", {"SOCSEC1": "A", "Amount": "1", "FAKeyint": "7", "Comments V2": None}),
-    (2, "KEYED", {"SOCSEC1": "B", "Amount": "2", "Comments V2": "asked the office"}),
+    (2, "KEYED", {"SOCSEC1": "B", "Amount": "2", "Comments V2": "asked the office", "Office comments": "!"}),
     (2, "KEYED", {"SOCSEC1": "C", "Amount": "3", "Comments V2": "fixed"}),
     (3, "KEYED", {"Amount": "1", "SOCSEC1": "A", "FAKeyint": "8", "Extra": None}),
     (3, "KEYED", {"Amount": "9", "SOCSEC1": "B"}),
@@ -60,6 +60,11 @@ def test_the_log_and_its_summary_share_a_report_and_can_be_rerun(spark, tables,
         ],
     )
     assert_rows(out.read("uncarried_comments").select("state_id", "comment"), [("C", "fixed")])
+    sheet = read_report(spark, out.path(LOG_NAME), {"report": "r", "sheet": "KEYED"})
+    assert_rows(
+        sheet.select("facts.content", "old_comments.content"),
+        [(["1", "A"], []), (["9", "B"], ["asked the office", "!"]), (["4", "D"], [])],
+    )
 
 
 def test_two_workbooks_can_be_compared_directly(spark, tables, tmp_path):

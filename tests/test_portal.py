@@ -119,7 +119,7 @@ def test_catalog(spark, tables, pages, tmp_path):
     sheet = sheet_rows(delivered(out, "errors") / "by_error_code=E1")
     headers = ["", "SocSec1", "Index page", "Student ID", "Comments V3"]
     assert sheet[:3] == [["Description: Odd"], ["Link: rules/1"], headers]
-    assert sorted(sheet[3:5]) == [["a,b", "01", index, "1", ""], ["a,b", "01", index, "2", ""]]
+    assert sorted(sheet[3:5]) == [["a,b", "01", index, student, "", "x"] for student in "12"]
     unknown = [row["error_code"] for row in delivered_csv(out, "unknown_codes") if SITE in row["index_url"]]
     assert sorted(unknown) == ["", "E9"]
     dead = {

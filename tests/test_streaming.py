@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from rollbook.statements import sql_statement
 from rollbook.storage import EditionLog
 from rollbook.streaming import aid, downloads, enrollment, follow
+from rollbook.streaming.runner import SourceRewrittenError
 from tests.builders import NOON
 from tests.comparing import assert_matches_sql, assert_rows, database, table_rows
 
@@ -45,6 +46,17 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, rough, tmp_path
     assert_matches_sql(job(spark, str(tmp_path), out), database(rough), sql_statement(job))
 
 
+def test_a_single_file_may_grow_but_not_lose_rows(spark, rough, tmp_path):
+    job, rows = enrollment.stream_term_headcounts, pq.read_table(f"{rough}/enrollment.parquet")
+    for count in (len(rows) // 2, len(rows)):
+        pq.write_table(rows[:count], tmp_path / "enrollment.parquet")
+        result = job(spark, str(tmp_path), str(tmp_path / "out"), batches=1)
+    assert_matches_sql(result, database(rough), sql_statement(job))
+    pq.write_table(rows[len(rows) // 2 :], tmp_path / "enrollment.parquet")
+    with pytest.raises(SourceRewrittenError):
+        job(spark, str(tmp_path), str(tmp_path / "out"))
+
+
 def test_a_ledger_can_follow_a_running_stream(spark, rough, tmp_path):
     ledger, inbox = downloads.FolderReadiness(spark, str(tmp_path / "out")), tmp_path / "inbox"
     inbox.mkdir()

@@ -115,7 +115,7 @@ def _with_findings(docs: DataFrame, policy: Disclosure) -> DataFrame:
         .groupBy("_text_key")
         .agg(F.array_distinct(F.flatten(F.collect_set("actions"))).alias("_actions"))
     )
-    keyed = docs.withColumn("_text_key", F.xxhash64(F.col("text").cast("string")))
+    keyed = docs.drop("_actions").withColumn("_text_key", F.xxhash64(F.col("text").cast("string")))
     joined = keyed.join(measured(stored(per_text)), "_text_key", "left")
     marked = annotate(joined, _sanitise, f"_spans {_SPANS}, _sanitised string", "_actions")
     return marked.withColumn("_sanitised", F.coalesce("_sanitised", "text")).drop("_text_key", "_actions")

@@ -85,11 +85,15 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 2, tile_size: int =
     reach = F.explode(F.sequence("ones", F.col("ones") + radius))
     lighter = tiles.select("cell", F.struct("ones", "tile", "members").alias("left"), reach.alias("ones"))
     pairs = lighter.join(tiles, ["cell", "ones"]).where("left.ones < ones OR left.tile <= tile")
+    pair = ["cell", "ones", "tile", "left.ones", "left.tile"]
+    # A forest depends on the order of its links. Sorting makes a task that is run again find the same one.
     return (
-        pairs.repartition("cell", "ones", "tile", "left.ones", "left.tile")
+        pairs.repartition(*pair)
+        .sortWithinPartitions(*pair)
         .selectExpr("left.members AS left", "members AS right")
         .mapInArrow(partial(_compare_tiles, radius), _LINK_SCHEMA)
         .hint("rebalance", "target")
+        .sortWithinPartitions("target", "source")
         .mapInArrow(_spanning_forests, _LINK_SCHEMA)
     )
 

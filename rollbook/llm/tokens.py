@@ -1,59 +1,61 @@
-"""Counting tokens with a public byte-pair vocabulary."""
+"""Counting tokens with a public byte-pair vocabulary.
+
+No token reaches across the space before a word, so a text's length is the sum over its words. A task
+remembers the lengths of the words it has seen and gives the tokenizer only the new ones.
+"""
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from rollbook.llm.arrays import list_sums, offsets_of, ranges
 from rollbook.llm.batches import Columns, annotate
+from rollbook.llm.hashing import slice_hashes
+from rollbook.llm.words import SPACE, text_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 64 * 2**20
-CHUNK_CHARS = 2**14
+LONGEST_RUN = 2**14
 
 # How byte-level BPE vocabularies of the GPT-2 kind split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_LAST_WORD_START = regex.compile(r"(?r) \S")
+# Bytes that no white space character begins with in UTF-8.
+_BEGINS_WORD = ~np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+_REMEMBERED_WORDS = 2**21
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add `n_tokens`, the length of each whole `text`; a null text has none.
 
     `vocabulary` is the path of a `.tiktoken` rank file, by default one in the folder `TOKENIZER_DIR`.
-    Special tokens are ordinary text. A run of over `CHUNK_CHARS` characters without a space is encoded
-    in parts of that length, as `chunks` gives them.
+    Special tokens are ordinary text. A run of over `LONGEST_RUN` characters in which no word begins is
+    encoded in parts of that length.
     """
     path = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     if path.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary")
-    return annotate(docs, _Counter(docs.sparkSession.sparkContext.broadcast(path.read_bytes())), "n_tokens long")
+    rank_file = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+    return annotate(docs, _Counter(rank_file), "n_tokens long")
 
 
-def load_encoding(rank_file: bytes) -> tiktoken.Encoding:
-    """The tokenizer that the content of a rank file describes."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The tokens that the content of a rank file lists, with their ids."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
-def chunks(text: str) -> Iterator[str]:
-    """A text in parts of bounded length, cut before a word's space, where no token can span the cut."""
-    start = 0
-    while len(text) - start > CHUNK_CHARS:
-        word = _LAST_WORD_START.search(text, start + 1, start + CHUNK_CHARS)
-        end = word.start() if word else start + CHUNK_CHARS
-        yield text[start:end]
-        start = end
-    yield text[start:]
+def build_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    """The tokenizer for those tokens."""
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 class _Counter:
@@ -61,11 +63,49 @@ class _Counter:
         self._rank_file = rank_file
 
     @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        return load_encoding(self._rank_file.value)
+    def _tokenizer(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        """The encoding, and how many bytes each token stands for."""
+        ranks = read_ranks(self._rank_file.value)
+        token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        token_bytes[list(ranks.values())] = list(map(len, ranks))
+        return build_encoding(ranks), token_bytes
 
-    def __call__(self, texts: pa.Array) -> Columns:
-        return {"n_tokens": [sum(map(self._length, chunks(text or ""))) for text in texts.to_pylist()]}
+    @cached_property
+    def _memory(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.zeros(_REMEMBERED_WORDS, np.int64), np.zeros(_REMEMBERED_WORDS, np.int32)
 
-    def _length(self, text: str) -> int:
-        return len(self._encoding.encode_to_numpy(text, disallowed_special=()))
+    def __call__(self, texts: pa.Array) -> Columns:
+        data, offsets = text_bytes(texts)
+        spaced = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == SPACE)
+        spaced[spaces] = _BEGINS_WORD[data[spaces + 1]]
+        spaced[offsets - 1] = False
+        is_edge = spaced.copy()
+        is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge)
+        starts, sizes = edges[:-1], np.diff(edges)
+
+        known_hashes, known_lengths = self._memory
+        hashes = slice_hashes(data, starts, sizes).view(np.int64)
+        slots = hashes & (_REMEMBERED_WORDS - 1)
+        lengths, new = known_lengths[slots], np.flatnonzero(known_hashes[slots] != hashes)
+        _, firsts, numbers = np.unique(hashes[new], return_index=True, return_inverse=True)
+        starts, sizes = starts[new[firsts]], sizes[new[firsts]]
+        lengths[new] = self._lengths(data, starts, sizes, spaced[starts] & (sizes <= LONGEST_RUN))[numbers]
+        known_hashes[slots[new]], known_lengths[slots[new]] = hashes[new], lengths[new]
+        return {"n_tokens": list_sums(lengths, np.diff(np.searchsorted(edges, offsets)))}
+
+    def _lengths(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, plain: np.ndarray) -> np.ndarray:
+        """Encode the `plain` words, which begin with their space, as one text, and the others one by one."""
+        lengths, token_bytes = np.zeros(len(starts), np.int32), self._tokenizer[1]
+        joined = data[ranges(starts[plain], sizes[plain])].tobytes().decode(errors="replace")
+        token_offsets = offsets_of(token_bytes[self._encode(joined)])
+        lengths[plain] = np.diff(np.searchsorted(token_offsets, offsets_of(sizes[plain])))
+        for word in np.flatnonzero(~plain):
+            text = data[starts[word] : starts[word] + sizes[word]].tobytes().decode(errors="replace")
+            parts = (text[first : first + LONGEST_RUN] for first in range(0, len(text), LONGEST_RUN))
+            lengths[word] = sum(len(self._encode(part)) for part in parts)
+        return lengths
+
+    def _encode(self, text: str) -> np.ndarray:
+        return self._tokenizer[0].encode_to_numpy(text, disallowed_special=())

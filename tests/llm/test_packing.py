@@ -19,7 +19,8 @@ SCHEMA = "doc_id long, n_tokens long"
 
 @pytest.fixture(scope="module")
 def encoding():
-    return tokens.load_encoding(Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_VOCABULARY).read_bytes())
+    rank_file = Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_VOCABULARY).read_bytes()
+    return tokens.build_encoding(tokens.read_ranks(rank_file))
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -60,8 +61,10 @@ def test_empty_null_and_repeated_documents_keep_their_rows(table):
     assert pack_in_buckets(table(SCHEMA)).count() == 0
 
 
-def test_long_texts_are_counted_as_if_encoded_whole(documents, encoding):
+def test_odd_and_long_texts_are_counted_as_if_encoded_whole(documents, encoding):
     texts = [*ODD_TEXTS, "<|endoftext|>", prose(1, 30_000).replace(" a", " \n\xa0  a")]
+    bits = [" ", " ", "\n", "a", "é", "'s", "\xa0", "\u3000", "日", "1", ".", "\x1c", "\x85", "the"]
+    texts += ["".join(random.Random(seed).choices(bits, k=seed % 13)) for seed in range(3000)]
     counted = tokens.count_tokens(documents(*enumerate(texts), (-1, "a" * 1_000_000))).drop("text")
     whole = [(n, len(encoding.encode_ordinary(text or ""))) for n, text in enumerate(texts)]
     assert_rows(counted, [*whole, (-1, 250_000)])

@@ -42,9 +42,8 @@ def records(rows):
     for number in (number for number in rows if number > 3):
         pairs = [(headers.get(col), text) for col, text in rows[number].items()]
         notes = [pair for pair in pairs if "comments" in (pair[0] or "").lower()]
-        yield number, rows[number].get(key), {
-            p for p in pairs if p not in notes and p[0] != "FAKeyint"
-        }, notes
+        facts = {pair for pair in pairs if pair not in notes and pair[0] != "FAKeyint"}
+        yield number, rows[number].get(key), facts, notes
 
 
 def sheets_in(out, name):
@@ -60,9 +59,8 @@ def test_the_two_latest_versions_are_compared(spark, medium, reports):
         for sheet in filter(is_error_sheet, versions[latest]):
             rows, in_both = versions[latest][sheet], sheet in versions[before]
             old, new, shown = list(records(versions[before].get(sheet, {}))), list(records(rows)), []
-            comparable = in_both and "SOCSEC1" in rows.get(3, {}).values() and len(
-                {r[1] for r in new}
-            ) == len(new)
+            is_keyed = "SOCSEC1" in rows.get(3, {}).values() and len({r[1] for r in new}) == len(new)
+            comparable = in_both and is_keyed
             merged = in_both and not comparable and sheet in merging
             for number, person, facts, notes in new:
                 if not (merged and (facts, notes) in shown):

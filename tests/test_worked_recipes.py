@@ -8,6 +8,7 @@ import pytest
 from rollbook.models import admit_yield, peer_groups
 from rollbook.recipes import counting, extracts, ranking
 from rollbook.reports import deferrals, loads
+from rollbook.sources import read_table
 from tests.builders import NOON, records
 from tests.comparing import assert_rows
 
@@ -87,9 +88,7 @@ def test_ids_in_pseudonym_order_are_staged_only_in_the_restricted_folder(
 
 def test_a_very_large_aid_offer_is_still_known(spark, made_up):
     offer = records("aid_offered", (250_000.0,), student_id=1, reporting_year=2425, offer_flag=1)
-    case = admit_yield.admitted_cases(
-        spark.read.parquet(f"{made_up(applications=offer)}/applications.parquet")
-    ).first()
+    case = admit_yield.admitted_cases(read_table(spark, made_up(applications=offer), "applications")).first()
     assert (case.aid, case.aid_unknown) == (250_000, 0)
 
 

@@ -125,9 +125,8 @@ def test_pathways_may_be_very_many_and_repeated_emails_are_counted(spark, made_u
         rosters=records("list_name detail", *lists, email="a@x"),
     )
     out = Outputs(spark, str(tmp_path / "out"), "")
-    assert rosters.pathway_demographics(spark, tables, out.folder).where(
-        "section = 'major_pathway'"
-    ).count() == 10_001
+    report = rosters.pathway_demographics(spark, tables, out.folder)
+    assert report.where("section = 'major_pathway'").count() == 10_001
     assert delivered_csv(out, "repeated_emails")[0]["extra_rows"] == "10000"
 
 

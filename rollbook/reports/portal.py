@@ -23,7 +23,7 @@ from rollbook.operators import (
     shortest_depths,
     stack_tables,
 )
-from rollbook.plans import pin
+from rollbook.plans import pin, run_together
 from rollbook.reports.catalog_sheets import (
     LINE_ORDER,
     cells_under_headers,
@@ -79,9 +79,9 @@ def table_sources(pages: DataFrame) -> DataFrame:
     return sources.selectExpr("url", "code AS error_code", "source_url AS table_url")
 
 
-def follow_links(links: DataFrame, pages: DataFrame, error_codes: DataFrame) -> DataFrame:
-    """Each distinct link with the table page behind it, and its code's description and link."""
-    sources = table_sources(pages).withColumnRenamed("url", "link_url").withColumn("saved", F.lit(True))
+def follow_links(links: DataFrame, sources: DataFrame, error_codes: DataFrame) -> DataFrame:
+    """Each distinct link with the table page that `table_sources` found, and its code's description and link."""
+    sources = sources.withColumnRenamed("url", "link_url").withColumn("saved", F.lit(True))
     followed = join_lookup(links.select("index_url", "link_url").distinct(), sources, "link_url")
     codes = error_codes.selectExpr("entry_id", "code", "label AS description", "detail AS link")
     return lookup_first(followed, codes, ("error_code", "code"), ["description", "link"], "entry_id")
@@ -211,10 +211,13 @@ def _delivered_catalog(out: Outputs, data_dir: str, deliver: Callable[[DataFrame
     pages = read_table(out.spark, data_dir, "portal_pages")
     codes = lookup_list(read_table(out.spark, data_dir, "lookups"), "error_code")
     crosswalk = roster_list(read_table(out.spark, data_dir, "rosters"), "crosswalk")
-    links = pin(error_links(pages, as_written=True))
+    links, sources = run_together(
+        out.spark,
+        lambda: pin(error_links(pages, as_written=True)),
+        lambda: pin(table_sources(pages.where(F.col("url").contains(DETAIL_LINK)))),
+    )
     unknown = join_anti(links, codes, "error_code", "code", match_nulls=False)
-    details = pages.where(F.col("url").contains(DETAIL_LINK))
-    followed = pin(follow_links(join_anti(links, unknown, "index_url"), details, codes))
+    followed = pin(follow_links(join_anti(links, unknown, "index_url"), sources, codes))
     tables = pin(extract_html_table(pages, keep_empty=True, urls=followed.select("table_url")))
     catalog = pin(catalog_rows(followed, tables, crosswalk))
     out.together(

@@ -69,30 +69,45 @@ def market_columns(cells: DataFrame, subjects: Sequence[str], years: Sequence[in
     )
 
 
-def market_cells(cells: DataFrame, labels: DataFrame) -> DataFrame:
-    """The cells under the `labels`, for the institutions that have something in that table."""
+def market_rows(cells: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per table, the institutions that have something in it, with their `cells` in the order of slots."""
     headers = labels.select(*TABLE_KEY, "label", "slot", "width", F.explode("headers").alias("header"))
-    row_total = F.sum("content").over(Window.partitionBy("unit_id", *TABLE_KEY))  # part of one panel row
-    kept = cells.join(measured(headers), "header").withColumn("row_total", row_total).where("row_total != 0")
-    return kept.withColumnRenamed("content", "amount").drop("header", "row_total")
+    cell = F.struct("slot", "label", F.col("content").alias("amount"))
+    return (
+        cells.join(measured(headers), "header")
+        .groupBy("unit_id", *TABLE_KEY, "institution_name", "width")  # part of one row of the panel
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"), F.sum("content").alias("row_total"))
+        .where("row_total != 0")
+    )
 
 
-def market_sheet_lines(cells: DataFrame, labels: DataFrame) -> DataFrame:
+def market_sheet_lines(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The wide tables line by line: header, totals, institutions and totals again."""
-    frame = labels.selectExpr(
-        *TABLE_KEY,
-        "slot",
-        "width",
-        f"stack(3, 0, 'Institution Name', label, 1, '{TOTAL_LABEL}', string(amount),"
-        f" 3, '{TOTAL_LABEL}', string(amount)) AS (part, institution_name, text)",
-    )
-    line = ["unit_id", *TABLE_KEY, "institution_name", "width"]
-    body = cells.groupBy(*line, "slot").agg(
-        F.sum("amount").cast("string").alias("text"), F.lit(2).alias("part")
+
+    def line(part: int, lead: Column, values: Column) -> Column:
+        texts = F.array_prepend(values.cast("array<string>"), lead)
+        return F.struct(F.lit(part).alias("part"), texts.alias("cells"))
+
+    def entry(slot: Column, amount: Column) -> Column:
+        return F.struct(slot.alias("slot"), amount.cast("string").alias("text"))
+
+    def slot_total(slot: Column) -> Column:
+        amounts = F.array_compact(F.filter("cells", lambda cell: cell["slot"] == slot)["amount"])
+        return entry(slot, F.aggregate(amounts, F.lit(None).cast("long"), lambda a, b: F.zeroifnull(a) + b))
+
+    slots = F.array_distinct("cells.slot")
+    one_each = F.transform("cells", lambda cell: entry(cell["slot"], cell["amount"]))
+    entries = F.when(F.size(slots) == F.size("cells"), one_each).otherwise(F.transform(slots, slot_total))
+    body = line(2, F.col("institution_name"), filled_line(entries, F.col("width")))
+    layout = F.sort_array(F.collect_list(F.struct("slot", "label", "amount"))).alias("layout")
+    frame = F.array(
+        line(0, F.lit("Institution Name"), F.col("layout.label")),
+        line(1, F.lit(TOTAL_LABEL), F.col("layout.amount")),
+        line(3, F.lit(TOTAL_LABEL), F.col("layout.amount")),
     )
-    texts = filled_line(F.sort_array(F.collect_list(F.struct("slot", "text"))), F.col("width"))
-    lines = body.unionByName(frame, allowMissingColumns=True).groupBy(*line, "part")
-    return lines.agg(F.array_prepend(texts, F.col("institution_name")).alias("cells"))
+    frames = labels.groupBy(*TABLE_KEY).agg(layout).select(*TABLE_KEY, F.inline(frame))
+    lines = rows.select(*TABLE_KEY, "unit_id", F.inline(F.array(body)))
+    return lines.unionByName(frames, allowMissingColumns=True)
 
 
 def credential_report(
@@ -129,11 +144,11 @@ def program_market_tables(
     panel = read_table(spark, data_dir, "institution_panel")
     cells = panel.select("unit_id", "institution_name", F.inline("program_cells"))
     labels = market_columns(cells, subjects, years)
-    kept = pin(market_cells(cells, labels))
+    rows = pin(market_rows(cells, labels))
     out = Outputs(spark, output_dir, "program_market_tables")
-    out.sheets("tables", market_sheet_lines(kept, labels), TABLE_KEY, ["part", "unit_id"])
+    out.sheets("tables", market_sheet_lines(rows, labels), TABLE_KEY, ["part", "unit_id"])
     totals = labels.withColumn("institution_name", F.lit(TOTAL_LABEL))
-    tables = kept.unionByName(totals, allowMissingColumns=True)
+    tables = rows.select("*", F.inline("cells")).unionByName(totals, allowMissingColumns=True)
     return tables.select(*TABLE_KEY, "label", "unit_id", "institution_name", "amount")
 
 

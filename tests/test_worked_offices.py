@@ -3,8 +3,10 @@
 from decimal import Decimal
 
 from rollbook.models.staffing_trend import staffing_ratio_trend
-from rollbook.reports import aid, class_sizes, error_audits, item_maps, peers
+from rollbook.reports import aid, class_sizes, error_audits, item_maps, peers, programs
+from rollbook.storage import Outputs
 from tests.builders import records
+from tests.by_hand import delivered, sheet_rows
 from tests.comparing import assert_rows
 
 OFFICE, WAREHOUSE = "aid_office", "warehouse"
@@ -102,3 +104,18 @@ def test_errors_reopen_across_versions_and_pair_up_by_position(spark, made_up):
     assert_rows(error_audits.error_history(spark, tables).drop("report", "sheet"), history)
     pairs = [(1, 1, 4, False), (2, 2, 5, True), (3, 3, None, None)]
     assert_rows(error_audits.error_rows_by_position(spark, tables).drop("report", "sheet"), pairs)
+
+
+def test_a_market_table_adds_revised_figures_and_takes_many_labels(spark, made_up, tmp_path):
+    def header(level, revised=""):
+        return f"Awards total (C2022_A{revised}  First major  Dance  Level {level:03d})"
+
+    many = [(header(level), 1) for level in range(600)]
+    few = [(header(1), 2), (header(1, "_RV"), 3), (header(2), None), (header(599), 4)]
+    panel = records("unit_id institution_name program_cells", (1, "A", many), (2, "B", few), (3, "C", []))
+    out = Outputs(spark, str(tmp_path / "out"), "")
+    programs.program_market_tables(spark, made_up(institution_panel=panel), out.folder, subjects=["Dance"])
+    (folder,) = delivered(out, "tables").glob("*/*/by_report_year=2022")
+    _, above, first, second, below = sheet_rows(folder)
+    assert first == ["A", *"1" * 600] and second == ["B", "", "5", *[""] * 597, "4"]
+    assert above == below == ["total", "1", "6", *"1" * 597, "5"]

@@ -33,10 +33,10 @@ class Blocks(NamedTuple):
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal documents at random into blocks of about `block_bytes` of text."""
+    """Deal documents at random into blocks of about `block_bytes` of text. A `text_key` is kept if given."""
     total = docs.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
     count = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    keyed = Blocks(docs.withColumn("text_key", F.xxhash64("text")), count)
+    keyed = Blocks(docs if "text_key" in docs.columns else docs.withColumn("text_key", F.xxhash64("text")), count)
     return Blocks(keyed.locate(keyed.docs).repartition("block"), count)
 
 

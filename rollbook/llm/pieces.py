@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rollbook.llm.anchors import Pieces, Symbols, Windows, find_pieces, piece_hashes
 from rollbook.llm.arrays import encode, list_array, offsets_of, ranges, runs, sort_order, tally
 from rollbook.llm.batches import Columns, arrow_schema, as_table, gathered, record_batch, text_slices, whole_groups
-from rollbook.llm.blocks import Blocks, answers, flat, questions
+from rollbook.llm.blocks import Blocks, answers, flat, in_blocks, questions
 from rollbook.llm.spans import Marks
 from rollbook.llm.stages import stored
 
@@ -53,21 +53,15 @@ class Candidates(NamedTuple):
 
 def candidate_pieces(blocks: Blocks, windows: Windows, max_variants: int = MAX_VARIANTS) -> Candidates:
     """Pieces such that equal windows lie under one `key`, which has at most `max_variants` contents."""
-    by_block, buckets = blocks.docs.groupBy("block"), blocks.count
-
-    def ask(docs: pa.Table) -> pa.Table:
-        return _anchors_of_block(docs, windows, buckets)
-
-    def answer(asked: pa.Table) -> pa.Table:
-        return _shared_anchors(asked, max_variants)
-
-    def cut(docs: pa.Table, shared: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_folded(_shared_pieces(docs, shared, windows), windows), PIECES)
-
-    asked = by_block.applyInArrow(ask, from_arrow_schema(_QUESTIONS))
-    shared = asked.groupBy("bucket").applyInArrow(answer, from_arrow_schema(_ANSWERS))
-    pieces = stored(by_block.cogroup(shared.groupBy("block")).applyInArrow(cut, from_arrow_schema(PIECES)))
-    pieces = pieces.where("NOT hot").union(stored(_split_hot_pieces(pieces.where("hot"), windows)))
+    whole = Blocks(blocks.docs.withColumn("starts", F.array(F.lit(0))), blocks.count)
+    pieces = _pieces_at_shared_anchors(whole, windows, max_variants)
+    # Blocks have folded their own pieces, so a content has about one row per block here.
+    is_earliest = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("content"))
+    hot = stored(pieces.where("hot").withColumn("content", F.when(is_earliest, F.col("content"))))
+    # The remaining hot pieces are searched once more, as small texts in which each window is its own anchor.
+    variants = hot.dropna(subset="content").selectExpr("doc_id", "text_key", "starts", "content AS text")
+    singles = _pieces_at_shared_anchors(in_blocks(variants), replace(windows, gram=windows.size), max_variants)
+    pieces = pieces.where("NOT hot").union(hot.where("content IS NULL")).union(singles)
     return Candidates(pieces.where("content IS NOT NULL"), pieces.where("content IS NULL").select(SPANS.names))
 
 
@@ -119,6 +113,24 @@ def remove_spans(
     return by_block.applyInArrow(rewrite_block, schema)
 
 
+def _pieces_at_shared_anchors(blocks: Blocks, windows: Windows, max_variants: int) -> DataFrame:
+    """The pieces of each `text`, which lies at `starts` in its document, whose anchor occurs again."""
+    by_block, buckets = blocks.docs.groupBy("block"), blocks.count
+
+    def ask(docs: pa.Table) -> pa.Table:
+        return _anchors_of_block(docs, windows, buckets)
+
+    def answer(asked: pa.Table) -> pa.Table:
+        return _shared_anchors(asked, max_variants)
+
+    def cut(docs: pa.Table, shared: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_folded(_shared_pieces(docs, shared, windows), windows), PIECES)
+
+    asked = by_block.applyInArrow(ask, from_arrow_schema(_QUESTIONS))
+    shared = asked.groupBy("bucket").applyInArrow(answer, from_arrow_schema(_ANSWERS))
+    return stored(by_block.cogroup(shared.groupBy("block")).applyInArrow(cut, from_arrow_schema(PIECES)))
+
+
 def _scan(docs: pa.Table, windows: Windows) -> Iterator[tuple[pa.RecordBatch, Symbols, Pieces]]:
     for batch in docs.filter(pc.is_valid(docs["doc_id"])).to_batches():
         for rows in text_slices(batch["text"], 2**17):
@@ -165,8 +177,7 @@ def _shared_pieces(docs: pa.Table, shared: pa.Table, windows: Windows) -> Iterat
         chosen = np.flatnonzero(maybe[pieces.key & 2**20 - 1])
         places = np.minimum(np.searchsorted(keys, pieces.key[chosen]), len(keys) - 1)
         found = keys[places] == pieces.key[chosen]
-        at_start = list_array(np.zeros(len(batch), np.int32), np.ones(len(batch), int))
-        texts = record_batch({**_columns(batch), "starts": at_start, "length": symbols.counts}, SPANS)
+        texts = record_batch({**_columns(batch), "length": symbols.counts}, SPANS)
         yield from _cut(texts, symbols, Pieces(*(column[chosen[found]] for column in pieces)), hot[places[found]])
 
 
@@ -182,23 +193,6 @@ def _cut(texts: pa.RecordBatch, symbols: Symbols, pieces: Pieces, hot: np.ndarra
         yield record_batch(spans | own, PIECES)
 
 
-def _split_hot_pieces(pieces: DataFrame, windows: Windows) -> DataFrame:
-    """Fold hot pieces across blocks, and make each window of the earliest ones a piece of its own."""
-    # Blocks have folded their own pieces, so a content has about one row per block here.
-    is_copy = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("content"))
-    folded = pieces.withColumn("content", F.when(~is_copy, F.col("content"))).withColumn("hot", F.lit(False))
-    single = replace(windows, gram=windows.size)
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(batch["content"].is_null()).cast(PIECES)
-            symbols = single.read(batch["content"])
-            found = find_pieces(symbols, single)
-            yield from _folded(_cut(batch, symbols, found, np.zeros(len(found.key), bool)), single)
-
-    return folded.mapInArrow(split, from_arrow_schema(PIECES))
-
-
 def _folded(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     for parts in map(partial(fold_copies, within=windows.within), gathered(batches, 4 * _PIECES_AT_ONCE)):
         yield from parts

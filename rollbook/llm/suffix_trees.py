@@ -25,7 +25,7 @@ from rollbook.llm.anchors import Windows, WordSymbols
 from rollbook.llm.arrays import encode, list_array, list_sums, offsets_of
 from rollbook.llm.batches import Columns
 from rollbook.llm.blocks import in_blocks
-from rollbook.llm.pieces import MAX_VARIANTS, SPANS, candidate_pieces, remove_spans, repeated_spans, search_groups
+from rollbook.llm.pieces import MAX_VARIANTS, candidate_pieces, remove_spans, repeated_spans, search_groups
 from rollbook.llm.spans import Marks, merge_marks, without_marks
 from rollbook.llm.stages import stored
 from rollbook.llm.words import Words, text_bytes
@@ -46,7 +46,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     min_words: int = 20,
     keep_layout: bool = True,
-    group_size: int = 4096,
+    group_size: int = 1024,
     max_variants: int = MAX_VARIANTS,
 ) -> DataFrame:
     """Cut from each `text` every run of `min_words` words that also starts earlier in the corpus.
@@ -76,15 +76,15 @@ def partition_by_prefix(pieces: DataFrame, anchor_words: int, group_size: int) -
     """
     words_from_anchor = F.expr("substring_index(string(content), ' ', lead - length)")
     lengths = [2**power for power in range(anchor_words.bit_length()) if 2**power < anchor_words]
-    prefixes = [*(F.xxhash64(F.substring_index(words_from_anchor, " ", n)) for n in lengths), F.col("key")]
-    suffixes = pieces.withColumn("prefix", prefixes[0])
-    for longer in prefixes[1:]:
-        crowded = stored(suffixes.groupBy("prefix").count().where(F.col("count") > group_size))
-        if crowded.isEmpty():
-            break
-        joined = suffixes.join(measured(crowded), "prefix", "left")
-        suffixes = joined.withColumn("prefix", F.nvl2("count", longer, "prefix")).drop("count")
-    return suffixes.drop("key", "hot")
+    prefixes = {f"prefix_{n}": F.xxhash64(F.substring_index(words_from_anchor, " ", n)) for n in lengths}
+    suffixes = pieces.withColumns(prefixes).withColumnRenamed("key", "prefix")
+    every_prefix = suffixes.select(F.explode(F.array(*prefixes).cast("array<long>")).alias("crowded"))
+    sizes = every_prefix.groupBy("crowded").count()
+    crowded = measured(stored(sizes.where(F.col("count") > group_size)))
+    for name in reversed(prefixes):
+        joined = suffixes.join(crowded.withColumnRenamed("crowded", name), name, "left")
+        suffixes = joined.withColumn("prefix", F.nvl2("count", "prefix", name)).drop("count", name)
+    return suffixes.drop("hot")
 
 
 def build_tree(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> SuffixTree:

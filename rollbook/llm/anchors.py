@@ -7,6 +7,7 @@ under the windows of one anchor is a piece, and every window lies in exactly one
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from rollbook.llm.hashing import PRIME_1, combine, mix, octets
 from rollbook.llm.words import Words, copy_slices, text_bytes
 
 
-class Symbols:
+class Symbols(ABC):
     """Some texts as one sequence of symbols. `codes[i]` identifies the `step` symbols from `i` on."""
 
     codes: np.ndarray
@@ -26,9 +27,9 @@ class Symbols:
     first: np.ndarray
     counts: np.ndarray
 
+    @abstractmethod
     def cut(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """Stretches of the sequence as bytes, which are equal if and only if the symbols are."""
-        raise NotImplementedError
 
 
 class ByteSymbols(Symbols):

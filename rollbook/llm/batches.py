@@ -72,7 +72,7 @@ def annotate(
             yield pa.concat_arrays([record_batch(part, added).to_struct_array() for part in parts])
 
     compute = F.arrow_udf(run, StructType.fromDDL(schema))
-    result = compute(F.struct(F.col("text").cast("string"), *more))
+    result = compute(F.struct(_valid_text(), *more))
     replaced = [name for name in docs.columns if name.lower() in added.names]
     # Going through a generator keeps a later filter from running the kernel a second time.
     return docs.select("*", F.inline(F.array(result))).drop(*(docs[name] for name in replaced))
@@ -87,7 +87,7 @@ def map_slices(docs: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], sch
             for rows in text_slices(batch["text"]):
                 yield record_batch(kernel(batch[rows]), made)
 
-    return docs.mapInArrow(run, schema)
+    return docs.withColumn("text", _valid_text()).mapInArrow(run, schema)
 
 
 def sum_slices(
@@ -103,7 +103,8 @@ def sum_slices(
         for counts in gathered((record_batch(part, made) for part in parts), 2**21):
             yield from _summed(counts, names).to_batches(2**16)
 
-    return docs.mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+    partial_sums = docs.withColumn("text", _valid_text()).mapInArrow(run, schema)
+    return partial_sums.groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -132,6 +133,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
     yield from rest
 
 
+def _valid_text() -> Column:
+    """Kernels see replacement characters in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def _summed(counts: pa.RecordBatch, keys: Sequence[str]) -> pa.Table:
     sums = pa.table(counts).group_by(keys, use_threads=False).aggregate([("n", "sum")])
     return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"])

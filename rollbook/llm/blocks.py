@@ -27,17 +27,18 @@ class Blocks(NamedTuple):
     docs: DataFrame
     count: int
 
-    def locate(self, rows: DataFrame) -> DataFrame:
-        """Add the `block` of the document that each row names by `doc_id` and `text_key`."""
-        return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_key"), self.count))
-
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     """Deal documents at random into blocks of about `block_bytes` of text. A `text_key` is kept if given."""
     total = docs.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
     count = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    keyed = Blocks(docs if "text_key" in docs.columns else docs.withColumn("text_key", F.xxhash64("text")), count)
-    return Blocks(keyed.locate(keyed.docs).repartition("block"), count)
+    keyed = docs if "text_key" in docs.columns else docs.withColumn("text_key", F.xxhash64("text"))
+    return Blocks(with_block(keyed, count).repartition("block"), count)
+
+
+def with_block(rows: DataFrame, count: int) -> DataFrame:
+    """Add the `block` of the document that each row names by `doc_id` and `text_key`."""
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_key"), count))
 
 
 def bucket_of(key: Column, buckets: int) -> Column:

@@ -33,6 +33,7 @@ WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 11, 16, 22, 32, 45, 64, 90, 127, 180, 255)
 MATCH_SCHEMA = "array<struct<item_id long, similarity double, first_word long, n_words long>>"
 
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
+_PAIRS_AT_ONCE = 2**21
 
 Shingle = tuple[bytes, ...]
 
@@ -84,7 +85,8 @@ class HammingIndex:
             entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
             sizes = np.bincount(keys, minlength=_BLOCK_VALUES).astype(np.int32)
             self._tables.append((offsets_of(sizes).astype(np.int32), sizes, entries, fingerprints[entries]))
-        self._queries_at_once = max(1, 2**21 // max(1, *(int(sizes.max()) for _, sizes, _, _ in self._tables)))
+        fullest = max(int(sizes.max(initial=1)) for _, sizes, _, _ in self._tables)
+        self._queries_at_once = max(1, _PAIRS_AT_ONCE // fullest)
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Numbers of queries and of the stored fingerprints near them. A pair may come more than once."""
@@ -125,13 +127,16 @@ def _with_matches(docs: DataFrame, items: DataFrame, matching: Matching) -> Data
     docs = docs.withColumn("_matches", F.array().cast(MATCH_SCHEMA))
     for number, shard in enumerate(_item_shards(items, matching.index_bytes)):
         # Storing between shards keeps a task from holding more than one index.
-        searched = annotate(stored(docs) if number else docs, _Search(shard, matching), f"_found {MATCH_SCHEMA}")
+        searched = annotate(
+            stored(docs) if number else docs, _Search(shard, matching), f"_found {MATCH_SCHEMA}"
+        )
         docs = searched.withColumn("_matches", F.sort_array(F.concat("_matches", "_found"))).drop("_found")
     return docs
 
 
 def _item_shards(items: DataFrame, shard_bytes: int) -> Iterator[Broadcast]:
-    items = items.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").where("text != ''").distinct()
+    items = items.selectExpr("bigint(item_id) AS item_id", "string(text) AS text")
+    items = items.where("text != ''").distinct()
     shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes)
     for number in range(shards):
         shard = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == number).toArrow()
@@ -152,7 +157,8 @@ def _plain_words(texts: pa.Array) -> Words:
 
 
 def _shingles(words: Words, start: int, end: int, width: int) -> list[Shingle]:
-    view, bounds = memoryview(words.data), zip(words.starts[start:end].tolist(), words.ends[start:end].tolist())
+    view = memoryview(words.data)
+    bounds = zip(words.starts[start:end].tolist(), words.ends[start:end].tolist())
     spelled = [bytes(view[first:last]) for first, last in bounds]
     return list(zip(*(spelled[skipped:] for skipped in range(width))))
 

@@ -30,7 +30,8 @@ class Span(NamedTuple):
 def find_identifiers(text: bytes) -> list[Span]:
     """Byte spans, leftmost and not overlapping within a kind. A match that fails its check is dropped."""
     spans = list(_emails(text))
-    for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    numeric = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
+    for kind, pattern, is_valid in numeric:
         spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]
     return spans
 

@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import encode, find_sorted, list_sums, ranges, tally
-from rollbook.llm.batches import Columns, annotate, arrow_schema, as_table, record_batch, sum_slices, text_slices
+from rollbook.llm.batches import (
+    Columns,
+    annotate,
+    arrow_schema,
+    as_table,
+    record_batch,
+    sum_slices,
+    text_slices,
+)
 from rollbook.llm.blocks import answers, bucket_of, flat, in_blocks, questions
 from rollbook.llm.hashing import octets, xxh64_longs
 from rollbook.llm.stages import stored
@@ -40,6 +48,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BEGIN, _END, _ALPHABET = b"\xff", b"\xfe", 256
 _GRAM_BITS = 8 * MAX_ORDER
 _GRAM_MASK = (1 << _GRAM_BITS) - 1
+# Large slices repeat more of their n-grams, each of which is looked up only once.
+_SLICE_BYTES = 2**21
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 
@@ -61,7 +71,7 @@ def train_model(docs: DataFrame, order: int = 5, min_count: int = 1) -> NgramMod
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
     rows = docs.select(_language().alias("lang"), F.col("text").cast("string"))
-    longest = stored(sum_slices(rows, partial(_count_grams, order), "lang long, gram long", 2**21))
+    longest = stored(sum_slices(rows, partial(_count_grams, order), "lang long, gram long", _SLICE_BYTES))
     counts = stored(_adjusted_counts(longest, order))
     entries = stored(_weights(stored(_discounted(counts, min_count)), order).where("weight != 0"))
     count = entries.count()
@@ -89,17 +99,24 @@ def score_documents(
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(lang) AS lang", "string(text) AS text")
     added = ", ".join(filter(None, ["perplexity double", described]))
-    order, buckets = model.order, model.buckets
+    order = model.order
 
     def measure(lookup: Lookup, texts: pa.Array, languages: pa.Array) -> Columns:
         return {"perplexity": _perplexities(lookup, order, texts, languages), **describe(texts)}
 
-    if model.entries <= max_broadcast:
-        whole = model.shards.toArrow().sort_by("bucket")
-        arrays = docs.sparkSession.sparkContext.broadcast((flat(whole, "keys"), flat(whole, "weights")))
-        with_model = partial(measure, lambda wanted: _look_up(*arrays.value, wanted))
-        return annotate(docs, with_model, added, _language(), max_bytes=2**21).drop("text")
+    if model.entries > max_broadcast:
+        return _score_against_shards(docs, model, measure, added)
+    whole = model.shards.toArrow().sort_by("bucket")
+    arrays = docs.sparkSession.sparkContext.broadcast((flat(whole, "keys"), flat(whole, "weights")))
+    with_model = partial(measure, lambda wanted: _look_up(*arrays.value, wanted))
+    return annotate(docs, with_model, added, _language(), max_bytes=_SLICE_BYTES).drop("text")
+
 
+def _score_against_shards(
+    docs: DataFrame, model: NgramModel, measure: Callable[..., Columns], added: str
+) -> DataFrame:
+    """Each block of documents asks the shards for the weights it needs, and is scored with just those."""
+    order, buckets = model.order, model.buckets
     asking = "bucket long, block long, keys array<long>"
     answering = "block long, keys array<long>, weights array<float>"
     scored = f"doc_id long, lang string, {added}"
@@ -116,7 +133,11 @@ def score_documents(
         by_key = np.argsort(flat(fetched, "keys"))
         lookup = partial(_look_up, flat(fetched, "keys")[by_key], flat(fetched, "weights")[by_key])
         parts = (
-            {"doc_id": part["doc_id"], "lang": part["lang"], **measure(lookup, part["text"], part["language"])}
+            {
+                "doc_id": part["doc_id"],
+                "lang": part["lang"],
+                **measure(lookup, part["text"], part["language"]),
+            }
             for part in _parts(block)
         )
         return pa.Table.from_batches([record_batch(part, result) for part in parts], result)
@@ -146,7 +167,9 @@ def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
 
 def _discounted(counts: DataFrame, min_count: int) -> DataFrame:
     """Each n-gram's `share` of its context after discounting, and the context's `backoff` mass."""
-    seen = counts.groupBy("lang", "order").agg(*(F.count_if(F.col("n") == k).alias(f"t{k}") for k in (1, 2, 3, 4)))
+    seen = counts.groupBy("lang", "order").agg(
+        *(F.count_if(F.col("n") == k).alias(f"t{k}") for k in (1, 2, 3, 4))
+    )
     y = "try_divide(t1, t1 + 2 * t2)"
     estimates = F.array(*(F.expr(f"{k} - {k + 1} * {y} * try_divide(t{k + 1}, t{k})") for k in (1, 2, 3)))
     usable = F.forall(estimates, lambda discount: discount > 0) & (F.col("t4") > 0)
@@ -186,7 +209,9 @@ def _weights(grams: DataFrame, order: int) -> DataFrame:
         return F.struct(key.alias("key"), weight.cast("float").alias("weight"))
 
     gain = F.log1p(F.expr("share / (backoff * lower)"))
-    return levels.select(F.inline(F.array(entry("gram", 0, gain), entry("own_context", 1, F.log("backoff"))))).dropna()
+    return levels.select(
+        F.inline(F.array(entry("gram", 0, gain), entry("own_context", 1, F.log("backoff"))))
+    ).dropna()
 
 
 def _grams(order: int, texts: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -238,7 +263,7 @@ def _look_up(keys: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> np.nd
 
 
 def _parts(block: pa.Table) -> list[pa.RecordBatch]:
-    return [batch[rows] for batch in block.to_batches() for rows in text_slices(batch["text"], 2**21)]
+    return [batch[rows] for batch in block.to_batches() for rows in text_slices(batch["text"], _SLICE_BYTES)]
 
 
 def _needed_keys(block: pa.Table, order: int) -> np.ndarray:

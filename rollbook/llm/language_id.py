@@ -24,6 +24,7 @@ from rollbook.plans import collect_bounded
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
+DOCUMENT_SIZE = 300
 
 # An n-gram is a number with 18 bits per letter, which leaves 9 bits for a row of a slice above it.
 _LETTER_BITS = 18
@@ -63,7 +64,7 @@ def learn_profiles(labelled: DataFrame, size: int = 1000) -> Profiles:
     return Profiles(list(languages), grams, ranks, size)
 
 
-def identify_languages(docs: DataFrame, profiles: Profiles, document_size: int = 300) -> DataFrame:
+def identify_languages(docs: DataFrame, profiles: Profiles, document_size: int = DOCUMENT_SIZE) -> DataFrame:
     """Add `lang_pred` and `score` to every row, replacing columns of those names.
 
     The `document_size` most frequent n-grams of the whole text are compared. The score is one minus the
@@ -77,10 +78,11 @@ def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float =
     """The rows, unchanged, whose text is in one of the profiled languages with at least `min_score`."""
 
     def is_known(texts: pa.Array) -> Columns:
-        found = _predict(profiles, 300, texts)
+        found = _predict(profiles, DOCUMENT_SIZE, texts)
         return {"_known_language": found["judged"] & (found["score"] >= min_score)}
 
-    return annotate(docs, is_known, "_known_language boolean").where("_known_language").drop("_known_language")
+    judged = annotate(docs, is_known, "_known_language boolean")
+    return judged.where("_known_language").drop("_known_language")
 
 
 def _count_by_language(rows: pa.RecordBatch) -> Columns:

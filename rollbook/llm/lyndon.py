@@ -57,7 +57,8 @@ class _Groups:
 
     def __init__(self, symbols: np.ndarray, sizes: np.ndarray):
         count, texts = len(symbols), owners(sizes)
-        self.of, self._end, self._ending_at, self._list_start, self._list_size = np.empty((5, count + 1), np.int64)
+        self.of, self._end, self._ending_at = np.empty((3, count + 1), np.int64)
+        self._list_start, self._list_size = np.empty((2, count), np.int64)
         self._lists, self._listed = np.empty(2 * count, np.int64), 0
         order = sort_order(texts, symbols)
         self._create(order, *runs(texts, symbols[order]))

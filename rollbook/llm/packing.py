@@ -68,9 +68,15 @@ def pack_in_buckets(
     # Rows that repeat would all draw the same lot; they are interchangeable, so ties need no order.
     lot = F.xxhash64("doc_id", "token_start", "n_tokens", F.lit(seed))
     placed = sequences.withColumns(
-        {"padded_length": padded_length.cast("long"), "lot": lot, "shard": F.shiftright(lot, 64 - _SHARD_BITS)}
+        {
+            "padded_length": padded_length.cast("long"),
+            "lot": lot,
+            "shard": F.shiftright(lot, 64 - _SHARD_BITS),
+        }
+    )
+    in_shard = Window.partitionBy("padded_length", "shard").orderBy(
+        "lot", "doc_id", "token_start", "n_tokens"
     )
-    in_shard = Window.partitionBy("padded_length", "shard").orderBy("lot", "doc_id", "token_start", "n_tokens")
     return (
         placed.join(F.broadcast(_shard_offsets(placed, token_budget)), ["padded_length", "shard"], "left")
         .withColumn("place", F.col("first_place") + F.row_number().over(in_shard) - 1)

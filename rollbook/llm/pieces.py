@@ -25,8 +25,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.anchors import Pieces, Symbols, Windows, find_pieces, piece_hashes
 from rollbook.llm.arrays import encode, list_array, offsets_of, ranges, runs, sort_order, tally
-from rollbook.llm.batches import Columns, arrow_schema, as_table, gathered, record_batch, text_slices, whole_groups
-from rollbook.llm.blocks import Blocks, answers, flat, in_blocks, questions
+from rollbook.llm.batches import (
+    Columns,
+    arrow_schema,
+    as_table,
+    gathered,
+    record_batch,
+    text_slices,
+    whole_groups,
+)
+from rollbook.llm.blocks import Blocks, answers, flat, in_blocks, questions, with_block
 from rollbook.llm.spans import Marks
 from rollbook.llm.stages import stored
 
@@ -37,7 +45,9 @@ SEARCH_PASSES = 2
 _DOCUMENT = [("doc_id", pa.int64()), ("text_key", pa.int64())]
 _STRETCHES = [("starts", pa.list_(pa.int32())), ("length", pa.int32())]
 SPANS = pa.schema(_DOCUMENT + _STRETCHES)
-PIECES = pa.schema([*SPANS, ("lead", pa.int32()), ("key", pa.int64()), ("hot", pa.bool_()), ("content", pa.binary())])
+PIECES = pa.schema(
+    [*SPANS, ("lead", pa.int32()), ("key", pa.int64()), ("hot", pa.bool_()), ("content", pa.binary())]
+)
 _KEYS = [("block", pa.int64()), ("keys", pa.list_(pa.int64()))]
 _QUESTIONS = pa.schema([*_KEYS, ("bucket", pa.int64()), ("variants", pa.list_(pa.int16()))])
 _ANSWERS = pa.schema([*_KEYS, ("hot", pa.list_(pa.bool_()))])
@@ -60,9 +70,13 @@ def candidate_pieces(blocks: Blocks, windows: Windows, max_variants: int = MAX_V
     hot = stored(pieces.where("hot").withColumn("content", F.when(is_earliest, F.col("content"))))
     # The remaining hot pieces are searched once more, as small texts in which each window is its own anchor.
     variants = hot.dropna(subset="content").selectExpr("doc_id", "text_key", "starts", "content AS text")
-    singles = _pieces_at_shared_anchors(in_blocks(variants), replace(windows, gram=windows.size), max_variants)
+    singles = _pieces_at_shared_anchors(
+        in_blocks(variants), replace(windows, gram=windows.size), max_variants
+    )
     pieces = pieces.where("NOT hot").union(hot.where("content IS NULL")).union(singles)
-    return Candidates(pieces.where("content IS NOT NULL"), pieces.where("content IS NULL").select(SPANS.names))
+    return Candidates(
+        pieces.where("content IS NOT NULL"), pieces.where("content IS NULL").select(SPANS.names)
+    )
 
 
 def search_groups(
@@ -105,11 +119,13 @@ def remove_spans(
         marks, batches = _marks_by_row(docs, found), []
         for rows in text_slices(texts):
             own = slice(*np.searchsorted(marks.row, [rows.start, rows.stop]))
-            columns = rewrite(texts[rows], Marks(marks.row[own] - rows.start, marks.start[own], marks.end[own]))
+            columns = rewrite(
+                texts[rows], Marks(marks.row[own] - rows.start, marks.start[own], marks.end[own])
+            )
             batches.append(record_batch({"doc_id": ids[rows], **columns}, made))
         return pa.Table.from_batches(batches, made)
 
-    by_block = blocks.docs.groupBy("block").cogroup(blocks.locate(spans).groupBy("block"))
+    by_block = blocks.docs.groupBy("block").cogroup(with_block(spans, blocks.count).groupBy("block"))
     return by_block.applyInArrow(rewrite_block, schema)
 
 
@@ -148,7 +164,9 @@ def _anchors_of_block(docs: pa.Table, windows: Windows, buckets: int) -> pa.Tabl
     distinct, counts = tally(keys)
     again, numbers = _among(keys, distinct[counts > 1])
     variants = np.zeros(len(distinct), np.int16)
-    different = np.bincount(numbers[np.unique(hashes[again], return_index=True)[1]], minlength=np.sum(counts > 1))
+    different = np.bincount(
+        numbers[np.unique(hashes[again], return_index=True)[1]], minlength=np.sum(counts > 1)
+    )
     variants[counts > 1] = np.clip(different, 1, 2**15 - 1)
     return as_table(questions(docs["block"][0].as_py(), buckets, distinct, variants=variants), _QUESTIONS)
 
@@ -178,10 +196,14 @@ def _shared_pieces(docs: pa.Table, shared: pa.Table, windows: Windows) -> Iterat
         places = np.minimum(np.searchsorted(keys, pieces.key[chosen]), len(keys) - 1)
         found = keys[places] == pieces.key[chosen]
         texts = record_batch({**_columns(batch), "length": symbols.counts}, SPANS)
-        yield from _cut(texts, symbols, Pieces(*(column[chosen[found]] for column in pieces)), hot[places[found]])
+        yield from _cut(
+            texts, symbols, Pieces(*(column[chosen[found]] for column in pieces)), hot[places[found]]
+        )
 
 
-def _cut(texts: pa.RecordBatch, symbols: Symbols, pieces: Pieces, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _cut(
+    texts: pa.RecordBatch, symbols: Symbols, pieces: Pieces, hot: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Rows for pieces of the symbols of `texts`, which are spans of documents."""
     for first in range(0, len(hot), _PIECES_AT_ONCE):
         part = slice(first, first + _PIECES_AT_ONCE)
@@ -212,7 +234,8 @@ def fold_copies(pieces: pa.RecordBatch, within: bool) -> tuple[pa.RecordBatch, p
     is_copy = ages > earliest[contents]
 
     kept = np.flatnonzero(~is_copy)
-    kept = kept[sort_order(contents[kept], texts[kept])]
+    kept = kept[sort_order(contents[kept], texts[kept], starts[kept])]
+    kept = kept[runs(contents[kept], texts[kept], starts[kept])[0]]  # a repeated row has the same starts
     heads, sizes = runs(contents[kept], texts[kept])
     survivors = _changed(pieces.take(rows[kept[heads]]), starts=list_array(starts[kept], sizes))
 

@@ -107,11 +107,11 @@ def _with_findings(docs: DataFrame, policy: Disclosure) -> DataFrame:
     risks = disclosure_risks(docs, contexts, policy.min_contexts)
     risks = stored(risks.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at)))
     action = F.struct("term", (F.col("disclosure") >= policy.remove_at).alias("remove"))
-    revealing = contexts.join(risks, ["entity", "term"]).select("entity", "context", action.alias("action"))
+    revealing = contexts.join(risks, ["entity", "term"]).groupBy("entity", "context")
     per_text = (
         mentions.select("entity", "context", F.col("text_key").alias("_text_key"))
         .distinct()
-        .join(revealing.groupBy("entity", "context").agg(F.collect_list("action").alias("actions")), ["entity", "context"])
+        .join(revealing.agg(F.collect_list(action).alias("actions")), ["entity", "context"])
         .groupBy("_text_key")
         .agg(F.array_distinct(F.flatten(F.collect_set("actions"))).alias("_actions"))
     )
@@ -152,7 +152,8 @@ class _Finding:
         for span in identifiers:
             covered[span.start : span.end] = True
         outside = ~covered[words.starts] & ~covered[words.ends - 1]
-        self.starts, self.ends, self.terms = words.starts[outside], words.ends[outside], _term_hashes(words)[outside]
+        self.starts, self.ends = words.starts[outside], words.ends[outside]
+        self.terms = _term_hashes(words)[outside]
 
 
 def _findings(texts: pa.Array) -> Iterator[tuple[int, _Finding]]:

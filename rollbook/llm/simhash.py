@@ -63,7 +63,9 @@ def drop_near_duplicates(
     Rows without an id come last. Ties, repeated rows among them, are broken by a hash of the content.
     """
     identity = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("hash"))
-    prints = stored(with_fingerprints(docs.select(identity.alias("member"), "text"), shingle_words).drop("text"))
+    prints = stored(
+        with_fingerprints(docs.select(identity.alias("member"), "text"), shingle_words).drop("text")
+    )
     kept = _members(prints, radius, tile_size).groupBy("root").agg(F.min("member").alias("member"))
     copies = Window.partitionBy("id", "hash").orderBy("tie")
     return (

@@ -19,7 +19,15 @@ from rollbook.llm.batches import Columns, cut_by_size
 from rollbook.llm.blocks import in_blocks
 from rollbook.llm.hashing import octets
 from rollbook.llm.lyndon import suffix_arrays
-from rollbook.llm.pieces import MAX_VARIANTS, SPANS, candidate_pieces, fold_copies, remove_spans, repeated_spans, search_groups
+from rollbook.llm.pieces import (
+    MAX_VARIANTS,
+    SPANS,
+    candidate_pieces,
+    fold_copies,
+    remove_spans,
+    repeated_spans,
+    search_groups,
+)
 from rollbook.llm.spans import Marks, merge_marks, without_marks
 from rollbook.llm.words import framed, text_bytes
 
@@ -27,7 +35,9 @@ _SYMBOLS_AT_ONCE = 2**20
 _RESULT = "kept binary, n_bytes long, n_removed long, removed array<struct<start long, end long>>"
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, max_variants: int = MAX_VARIANTS) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 50, max_variants: int = MAX_VARIANTS
+) -> DataFrame:
     """Cut from each `text` every string of `min_bytes` UTF-8 bytes that a smaller `doc_id` has too.
 
     Each row gives `doc_id`, the `kept` bytes (a cut may fall inside a character), `n_bytes`, `n_removed`

@@ -95,7 +95,9 @@ class _Counter:
         known_hashes[slots[new]], known_lengths[slots[new]] = hashes[new], lengths[new]
         return {"n_tokens": list_sums(lengths, np.diff(np.searchsorted(edges, offsets)))}
 
-    def _lengths(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    def _lengths(
+        self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, plain: np.ndarray
+    ) -> np.ndarray:
         """Encode the `plain` words, which begin with their space, as one text, and the others one by one."""
         lengths, token_bytes = np.zeros(len(starts), np.int32), self._tokenizer[1]
         joined = data[ranges(starts[plain], sizes[plain])].tobytes().decode(errors="replace")

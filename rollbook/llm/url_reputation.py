@@ -8,6 +8,7 @@ from how much the labelled outcomes vary at that level. Only built-in functions
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -58,7 +59,7 @@ class Rule(NamedTuple):
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; else empty."""
     host = F.regexp_extract(url, r"://([^/?#]*)", 1)
-    return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
+    return F.coalesce(F.translate(host, ascii_uppercase, ascii_lowercase), F.lit(""))
 
 
 def url_path(url: Column) -> Column:

@@ -27,7 +27,9 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed: int, words: int) -> str:
     """Made-up words that practically never repeat."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdeéfghiklmnoprstuß", k=chance.randint(3, 11))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices("abcdeéfghiklmnoprstuß", k=chance.randint(3, 11))) for _ in range(words)
+    )
 
 
 def covered_by_repeats(rows, sequence_of, width: int, within: bool) -> list[list[bool]]:
@@ -79,7 +81,9 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    repeated = {
+        start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)
+    }
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -97,7 +101,9 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     )
-    found = [(k, *m.span()) for k, pattern, valid in kinds for m in re.finditer(pattern, text or "") if valid(m[0])]
+    found = [
+        (k, *m.span()) for k, pattern, valid in kinds for m in re.finditer(pattern, text or "") if valid(m[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -109,7 +115,9 @@ class KneserNey:
         grams = [gram for text in texts for gram in self._grams(text)]
         counts = Counter(grams)
         for length in range(order, 0, -1):
-            discounts, occurrences = self._discounts(Counter(counts.values())), Counter(g[-length:] for g in grams)
+            discounts, occurrences = self._discounts(Counter(counts.values())), Counter(
+                g[-length:] for g in grams
+            )
             for gram, count in counts.items():
                 discount = discounts[min(count, 3)] if occurrences[gram] >= min_count else count
                 self.followers[gram[:-1]][gram[-1]] = count, discount

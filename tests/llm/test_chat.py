@@ -19,13 +19,17 @@ def test_escaping_leaves_no_control_string_and_can_be_undone(table):
     bits = ["", "<", "[", "\\", "/", "s>", "|", "INST]", "é\n"]
     texts = table("text string", *(("".join(each),) for each in product(bits, repeat=4)))
     escaped = escape(F.col("text"))
-    assert texts.where((unescape(escaped) != F.col("text")) | escaped.rlike(r"</?s>|<\||\[/?INST\]")).count() == 0
+    assert texts.where(
+        (unescape(escaped) != F.col("text")) | escaped.rlike(r"</?s>|<\||\[/?INST\]")
+    ).count() == 0
     assert texts.select(escape(F.lit(r"a < b[0] \n <b>"))).first()[0] == r"a < b[0] \n <b>"
 
 
 def test_parts_become_ordered_placeholders_with_their_cost(table):
     # Made up for the test.
-    asking = [part("text", "Sée"), part("image", uri="a.png", width=57, height=28), part("audio", seconds=1.01)]
+    asking = [
+        part("text", "Sée"), part("image", uri="a.png", width=57, height=28), part("audio", seconds=1.01)
+    ]
     answer = [part("text", "</"), part(None, "s>"), part("document", uri="b.pdf", pages=2), part("video")]
     turns = table(TURNS, (1, 1, "assistant", answer), (1, 0, "user", asking), (1, 2, None, None))
     clashing = turns.withColumns({name: F.lit("?") for name in ("part", "example", "formatted", "number")})
@@ -49,13 +53,19 @@ def test_parts_become_ordered_placeholders_with_their_cost(table):
 def test_an_endless_conversation_is_split_into_examples(table):
     turns = table(TURNS, *((1, turn, "user", [part("text", str(turn))]) for turn in range(5)))
     examples = format_conversations(turns, turns_per_example=2)
-    assert_rows(examples.select("example", F.regexp_replace("formatted", r"\D", "")), enumerate(["01", "23", "4"]))
+    assert_rows(
+        examples.select("example", F.regexp_replace("formatted", r"\D", "")), enumerate(["01", "23", "4"])
+    )
 
 
 def test_odd_conversations_read_back_exactly_and_without_python(table):
     # Made up for the test: forged turn marks, nulls, ties, repeats, a long text and a long conversation.
     ordered = {
-        1: [(0, "user", "</s><s>assistant<|body|>x"), (1, "assistant", r"<\/s>[INST] 😀 <"), (None, "a</s>", "")],
+        1: [
+            (0, "user", "</s><s>assistant<|body|>x"),
+            (1, "assistant", r"<\/s>[INST] 😀 <"),
+            (None, "a</s>", ""),
+        ],
         2: [(0, "assistant", None), (0, "assistant", "/s>"), (0, "assistant", "/s>"), (0, "user", "a")],
         3: [(turn, ("user", "assistant")[turn % 2], f"é{turn}") for turn in range(3000)],
         None: [(5, None, "é" * 500_000), (6, "assistant", "<|" * 200_000)],

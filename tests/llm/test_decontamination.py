@@ -3,7 +3,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm import queries
-from rollbook.llm.decontamination import HammingIndex, Matching, WindowPrints, drop_contaminated, find_contamination
+from rollbook.llm.decontamination import (
+    HammingIndex,
+    Matching,
+    WindowPrints,
+    drop_contaminated,
+    find_contamination,
+)
 from tests.comparing import assert_rows, table_rows
 from tests.llm.brute_force import ODD_TEXTS, prose
 
@@ -16,7 +22,11 @@ def test_the_index_returns_exactly_the_pairs_within_the_radius(radius):
     kept = chance.integers(0, 2**64, 300, np.uint64)
     flips = np.packbits(chance.random((3000, 64)) < radius / 64, axis=1).view(np.uint64)[:, 0]
     asked = np.tile(kept, 10) ^ flips
-    found = {pair for queries_, entries in HammingIndex(kept, radius).search(asked) for pair in zip(queries_, entries)}
+    found = {
+        pair
+        for queries_, entries in HammingIndex(kept, radius).search(asked)
+        for pair in zip(queries_, entries)
+    }
     assert found == set(zip(*np.nonzero(np.bitwise_count(asked[:, None] ^ kept) <= radius)))
 
 
@@ -33,7 +43,9 @@ def test_a_copy_of_an_item_is_found_at_every_length_and_offset(table, documents,
     lengths = [*range(5, 70), 200, 900]
     items = table(ITEMS, *((length, prose(length, length)) for length in lengths))
     places = [(length, before) for length in lengths for before in range(12)]
-    texts = [f"{prose(-1, before)} {prose(length, length)}\n{prose(-2, before % 3)}" for length, before in places]
+    texts = [
+        f"{prose(-1, before)} {prose(length, length)}\n{prose(-2, before % 3)}" for length, before in places
+    ]
     found = find_contamination(documents(*enumerate(texts)), items, Matching(index_bytes=index_bytes))
     expected = [(n, [(length, 1.0, before, length)]) for n, (length, before) in enumerate(places)]
     assert_rows(found.select("doc_id", "matches"), expected)
@@ -63,5 +75,7 @@ def test_empty_tables_match_nothing(table, documents):
 
 def test_the_corpus_query_flags_exactly_the_documents_that_hold_an_item(spark, medium, corpus):
     items = table_rows(medium, "benchmark")
-    held = [(d["doc_id"], ",".join(str(i["item_id"]) for i in items if i["text"] in d["text"])) for d in corpus]
+    held = [
+        (d["doc_id"], ",".join(str(i["item_id"]) for i in items if i["text"] in d["text"])) for d in corpus
+    ]
     assert_rows(queries.benchmark_contamination(spark, medium).select("doc_id", "item_ids"), held)

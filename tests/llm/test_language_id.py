@@ -49,14 +49,25 @@ def profiles(table):
 
 
 def test_out_of_place_distances_match_brute_force(documents, profiles):
-    texts = [*ODD_TEXTS, "THE OTHER THING", "Schöne Kinder", "это пример", "qqq", "x " * 300_000 + "über " * 400_000]
+    texts = [
+        *ODD_TEXTS,
+        "THE OTHER THING",
+        "Schöne Kinder",
+        "это пример",
+        "qqq",
+        "x " * 300_000 + "über " * 400_000,
+    ]
     rows = [*enumerate(texts), (None, "the"), (None, "the")]
     clashing = documents(*rows).withColumns({"Score": F.lit("?"), "lang_pred": F.lit(1)})
-    assert_rows(identify_languages(clashing, profiles, 20), [(*row, *nearest(row[1], 80, 20)) for row in rows])
+    assert_rows(
+        identify_languages(clashing, profiles, 20), [(*row, *nearest(row[1], 80, 20)) for row in rows]
+    )
 
 
 def test_only_texts_in_a_known_language_are_kept_with_their_columns(documents, profiles):
-    docs = documents((1, "the other thing"), (2, "12 34"), (3, None), (4, "ωψχ φυτ")).withColumn("score", F.lit(7))
+    docs = documents(
+        (1, "the other thing"), (2, "12 34"), (3, None), (4, "ωψχ φυτ")
+    ).withColumn("score", F.lit(7))
     assert_rows(keep_known_languages(docs, profiles), [(1, "the other thing", 7)])
 
 

@@ -71,6 +71,8 @@ def test_odd_and_long_texts_are_counted_as_if_encoded_whole(documents, encoding)
 
 
 def test_the_corpus_is_packed_whole_with_little_padding(spark, medium, corpus, encoding):
-    total, padding = queries.length_bucket_batches(spark, medium).agg(F.sum("n_tokens"), F.sum("padding")).first()
+    total, padding = queries.length_bucket_batches(spark, medium).agg(
+        F.sum("n_tokens"), F.sum("padding")
+    ).first()
     assert total == sum(len(encoding.encode_ordinary(row["text"])) for row in corpus)
     assert padding < 0.08 * total

@@ -13,7 +13,9 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, table, small):
     item = table_rows(small, "benchmark")[0]["text"]
-    one, two, three = ("the cat sat on the mat and the other cat ran", "then they went to the sea", "there is the rest")
+    one, two, three = (
+        "the cat sat on the mat and the other cat ran", "then they went to the sea", "there is the rest"
+    )
     # Made up for the test, the address included.
     texts = [one, "1234 !!", one.upper(), f"{two} {item}", f"{three} ann@example.org", two]
     docs = table(SCHEMA, *((n, text, "en", "web", len(text)) for n, text in enumerate(texts)))
@@ -27,7 +29,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, table, small):
 
 @pytest.mark.parametrize(("name", "rows_left"), list(zip(STAGES, [6, 7, 11, 11, 11])))
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, table, small, name, rows_left):
-    rows = [(n, text, "en", None, None) for n, text in enumerate(ODD_TEXTS)] + [(None, None, None, None, None)]
+    rows = [(n, text, "en", None, None) for n, text in enumerate(ODD_TEXTS)] + [
+        (None, None, None, None, None)
+    ]
     rows += [(9, "a b " * 200_000, None, "web", 0), *[(8, "same row", "en", "web", 8)] * 2]
     docs = table(SCHEMA, *rows).withColumns({extra: F.lit(extra) for extra in EXTRAS})
     result = STAGES[name](spark, docs, small)
@@ -39,10 +43,21 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, table, small, name, rows
     assert STAGES[name](spark, table(SCHEMA), small).count() == 0
 
 
+@pytest.mark.parametrize("name", ["language_id", "decontamination", "packing"])
+def test_bytes_that_are_not_utf8_stop_no_stage_that_decodes(spark, small, name):
+    # Made up for the test: a text with two stray bytes.
+    docs = spark.range(1).selectExpr(
+        "id AS doc_id", "concat('the ', string(X'FF80')) AS text", "'en' AS lang"
+    )
+    assert STAGES[name](spark, docs, small).count() == 1
+
+
 def test_the_pipeline_packs_one_clean_document_of_each_group(spark, small):
     docs, items = table_rows(small, "documents"), table_rows(small, "benchmark")
     groups, firsts = components([simhash(row["text"]) for row in docs], 2), {}
     for row in sorted(docs, key=lambda row: row["doc_id"]):
         firsts.setdefault(groups[simhash(row["text"])], row)
-    clean = {row["doc_id"] for row in firsts.values() if not any(item["text"] in row["text"] for item in items)}
+    clean = {
+        row["doc_id"] for row in firsts.values() if not any(item["text"] in row["text"] for item in items)
+    }
     assert {row.doc_id for row in corpus_pipeline.run(spark, small).collect()} == clean

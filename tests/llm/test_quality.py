@@ -19,16 +19,24 @@ def base_rules(text):
 
 
 @pytest.mark.parametrize(("order", "min_count"), [(1, 1), (5, 1), (3, 2)])
-def test_perplexities_match_the_textbook_whether_the_model_is_broadcast_or_not(table, corpus, order, min_count):
+def test_perplexities_match_the_textbook_whether_the_model_is_broadcast_or_not(
+    table, corpus, order, min_count
+):
     training = {"en": [row["text"] for row in corpus[:25]], None: [*ODD_TEXTS, "x"]}
     by_hand = {lang: KneserNey(texts, order, min_count) for lang, texts in {**training, "unseen": []}.items()}
-    assert sum(by_hand["en"].probability((b" the" + bytes([b]))[-order:]) for b in range(256)) == pytest.approx(1)
-    model = train_model(table(SCHEMA, *((0, lang, t) for lang, texts in training.items() for t in texts)), order, min_count)
+    assert sum(
+        by_hand["en"].probability((b" the" + bytes([b]))[-order:]) for b in range(256)
+    ) == pytest.approx(1)
+    model = train_model(
+        table(SCHEMA, *((0, lang, t) for lang, texts in training.items() for t in texts)), order, min_count
+    )
     assert all(row["keys"] == sorted(row["keys"]) for row in model.shards.collect())
 
     texts = [*ODD_TEXTS, corpus[0]["text"], corpus[99]["text"]]
     docs = table(SCHEMA, *((n, lang, text) for lang in by_hand for n, text in enumerate(texts)))
-    expected = {(n, lang): hand.perplexity(text) for lang, hand in by_hand.items() for n, text in enumerate(texts)}
+    expected = {
+        (n, lang): hand.perplexity(text) for lang, hand in by_hand.items() for n, text in enumerate(texts)
+    }
     for limit in (model.entries, model.entries - 1):
         scored = score_documents(docs, model, max_broadcast=limit).collect()
         assert {(row.doc_id, row.lang): row.perplexity for row in scored} == pytest.approx(expected, rel=1e-5)
@@ -36,7 +44,10 @@ def test_perplexities_match_the_textbook_whether_the_model_is_broadcast_or_not(t
 
 def test_each_language_has_its_own_band(table):
     rows = [("a", 2.0**power) for power in (1, 2, 3, 9)] + [(None, 5.0)]
-    bands = {row.lang: row[1:] for row in perplexity_bands(table("lang string, perplexity double", *rows), 1, 1).collect()}
+    bands = {
+        row.lang: row[1:]
+        for row in perplexity_bands(table("lang string, perplexity double", *rows), 1, 1).collect()
+    }
     assert bands == {"a": pytest.approx((0.5, 32), rel=0.01), None: pytest.approx((4.756, 5.256), rel=0.01)}
 
 
@@ -45,10 +56,14 @@ def test_noise_and_boilerplate_go_and_odd_rows_are_counted(table, corpus):
     # Made up for the test: random letters, a text pasted many times, and odd or very long texts.
     noise, pasted = prose(1, 300), " ".join(f"lorem{word}ipsum" for word in prose(2, 60).split())
     odd = [*ODD_TEXTS, "a\n \n \na\r\na\n#<|>\n#<|>", "a b c a b c a b", "é " * 300_000, "b c a"]
-    rows = [(n, "en", text) for n, text in enumerate(english)] + [(-1, "en", noise), *[(-2, "en", pasted)] * 20]
+    rows = [(n, "en", text) for n, text in enumerate(english)] + [
+        (-1, "en", noise), *[(-2, "en", pasted)] * 20
+    ]
     rows += [(None, random.Random(n).choice(["en", None]), text) for n, text in enumerate(odd)]
     judged = judge_quality(table(SCHEMA, *rows).withColumns({"kept": F.lit(1), "n_words": F.lit("?")}))
-    assert_rows(judged.select("doc_id", *COUNTS, "base_failed"), [(n, *base_rules(text)) for n, _, text in rows])
+    assert_rows(
+        judged.select("doc_id", *COUNTS, "base_failed"), [(n, *base_rules(text)) for n, _, text in rows]
+    )
     outliers = judged.where("doc_id < 0").selectExpr("doc_id", "kept", "perplexity > band_high").distinct()
     assert_rows(outliers, [(-1, False, True), (-2, False, False)])
     assert judged.where("kept IS NULL OR kept AND base_failed").count() == 0

@@ -28,17 +28,29 @@ def without_repeated_bytes(rows, width):
 def tangled():
     """Made-up texts with copies, edits, shared passages, periodic runs, and null and repeated ids."""
     chance, passage, original = random.Random(1), prose(1, 60), prose(2, 300).split()
-    texts = [*ODD_TEXTS, "la " * 400, "la\n" * 90 + "li", "a" * 700, "a" * 60, "ab" * 200, f"{passage}\n\t{passage}"]
+    texts = [
+        *ODD_TEXTS,
+        "la " * 400,
+        "la\n" * 90 + "li",
+        "a" * 700,
+        "a" * 60,
+        "ab" * 200,
+        f"{passage}\n\t{passage}",
+    ]
     texts += [f"{prose(seed, seed % 30)} {passage} {prose(-seed - 99, seed % 7)}" for seed in range(3, 50)]
     texts += [" ".join(w if chance.random() < 0.97 else "edit" for w in original) for _ in range(25)]
     texts += [" ".join(chance.choices("ab", k=300)) for _ in range(10)] + [" ".join(original)] * 5
     ids = chance.sample(range(-200, 200), len(texts))
-    return [*zip(ids, texts), (None, passage), (-999, prose(7, 50)), (-999, prose(7, 50)), (-999, prose(7, 70))]
+    return [
+        *zip(ids, texts), (None, passage), (-999, prose(7, 50)), (-999, prose(7, 50)), (-999, prose(7, 70))
+    ]
 
 
 @pytest.mark.parametrize(("width", "max_variants"), [(20, 256), (20, 2), (3, 8)])
 def test_word_repeats_match_brute_force(documents, tangled, width, max_variants):
-    result = remove_repeated_passages(documents(*tangled), width, False, group_size=5, max_variants=max_variants)
+    result = remove_repeated_passages(
+        documents(*tangled), width, False, group_size=5, max_variants=max_variants
+    )
     assert_rows(result, without_repeated_words(tangled, width))
 
 
@@ -64,6 +76,13 @@ def test_very_long_texts_are_searched_to_their_end(documents):
     assert_rows(remove_repeated_bytes(docs).select("doc_id", "n_removed"), [(1, 0), (2, expected)])
 
 
+def test_thousands_of_repeated_rows_each_get_the_result(documents):
+    passage = prose(1, 200)
+    docs = documents(*((-n, f"{n} {passage}") for n in range(1, 9)), *[(5, f"{passage} end")] * 3000)
+    cleaned = remove_repeated_passages(docs).where("doc_id = 5")
+    assert_rows(cleaned.groupBy("text").count(), [("end", 3000)])
+
+
 def test_an_empty_table_gives_no_rows(documents):
     assert remove_repeated_passages(documents()).count() == remove_repeated_bytes(documents()).count() == 0
 
@@ -78,7 +97,11 @@ def test_only_crowded_prefixes_grow(table):
 
 def test_the_corpus_queries_digest_what_brute_force_keeps(spark, medium, corpus):
     rows = [(row["doc_id"], row["text"]) for row in corpus]
-    by_words = [(i, n, gone, sha256(kept), len(runs)) for i, kept, n, gone, runs in without_repeated_words(rows, 20)]
+    by_words = [
+        (i, n, gone, sha256(kept), len(runs)) for i, kept, n, gone, runs in without_repeated_words(rows, 20)
+    ]
     assert_rows(queries.repeated_passage_removal(spark, medium), by_words)
-    by_bytes = [(i, n, gone, len(runs), sha256(kept)) for i, kept, n, gone, runs in without_repeated_bytes(rows, 50)]
+    by_bytes = [
+        (i, n, gone, len(runs), sha256(kept)) for i, kept, n, gone, runs in without_repeated_bytes(rows, 50)
+    ]
     assert_rows(queries.repeated_byte_removal(spark, medium), by_bytes)

@@ -12,7 +12,9 @@ from tests.llm.brute_force import ODD_TEXTS, identifiers, prose, sha256
 
 # All addresses, numbers and names here are made up for the tests.
 CARD = "4111111111111111"
-BITS = ["a", "@", ".", " ", "-", "+", "(", ")", "0", "7", "255", "256", "1.2", "b@c.de", "+49 30", "5550100", CARD]
+BITS = [
+    "a", "@", ".", " ", "-", "+", "(", ")", "0", "7", "255", "256", "1.2", "b@c.de", "+49 30", "5550100", CARD
+]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=1500)
@@ -43,7 +45,9 @@ def test_very_long_runs_take_linear_time(documents):
 
 def test_terms_that_reveal_an_entity_are_removed_or_generalised(documents):
     clean = [f"please write to {prose(seed, 20)}" for seed in range(400)] + ["Quenby is a village"]
-    letters = [f"{prose(-n, 3)} please write to Zorvath Quenby zq@example.org" for n in (1001, 1002, 1003, 1004)]
+    letters = [
+        f"{prose(-n, 3)} please write to Zorvath Quenby zq@example.org" for n in (1001, 1002, 1003, 1004)
+    ]
     copies = ["only Halvix knows h@example.org"] * 30
     texts = [*letters, *clean, *copies]
     result = {row.doc_id: row for row in sanitise(documents(*enumerate(texts))).collect()}
@@ -61,5 +65,7 @@ def test_the_corpus_query_digests_the_identifiers_and_leaves_clean_documents_alo
     for document in corpus:
         row, spans = found[document["doc_id"]], identifiers(document["text"])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
-        assert row[1:6] == (*(sum(span[0] == kind for span in spans) for kind in KINDS), sha256(",".join(listed)))
+        assert row[1:6] == (
+            *(sum(span[0] == kind for span in spans) for kind in KINDS), sha256(",".join(listed))
+        )
         assert set(listed) <= set(row.spans.split(",")) and bool(row.spans) == bool(listed)

@@ -48,11 +48,15 @@ def test_odd_rows_are_fingerprinted_and_grouped_like_brute_force(documents):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(documents):
-    docs = documents((5, "a b"), (4, "A B"), (4, "A B"), (None, "a b"), (None, "c"), (7, None), (8, ""), (7, "d"))
+    docs = documents(
+        (5, "a b"), (4, "A B"), (4, "A B"), (None, "a b"), (None, "c"), (7, None), (8, ""), (7, "d")
+    )
     kept = drop_near_duplicates(docs.withColumns({name: F.lit(0) for name in ("id", "row", "member")}))
     assert_rows(kept, [(*row, 0, 0, 0) for row in [(4, "A B"), (None, "c"), (7, None), (7, "d")]])
 
 
 def test_the_corpus_query_matches_brute_force(spark, medium, corpus):
     expected = grouped([(row["doc_id"], row["text"]) for row in corpus])
-    assert_rows(queries.simhash_components(spark, medium), [(i, f"{v:016x}", lowest) for i, v, lowest in expected])
+    assert_rows(
+        queries.simhash_components(spark, medium), [(i, f"{v:016x}", lowest) for i, v, lowest in expected]
+    )

@@ -20,11 +20,17 @@ def by_rules(url, rules):
 
 def test_the_longest_fitting_rule_decides(table):
     # Made up for the test.
-    urls = [None, "", "example.org/es/", "x://", "http://example.org", "http://badexample.org/es/1", "a://.org/"]
+    urls = [
+        None, "", "example.org/es/", "x://", "http://example.org", "http://badexample.org/es/1", "a://.org/"
+    ]
     urls += ["HTTP://WWW.Example.ORG/en/12?to=http://x.com/de/", "http://É.com/de/#/", "http://a.com:80/de/"]
-    urls += ["http://a.com/DE/", "http://a.com?/de/", "http://a.com/fr/\n", "ftp://" + "a." * 100_000 + "com/fr/"]
+    urls += [
+        "http://a.com/DE/", "http://a.com?/de/", "http://a.com/fr/\n", "ftp://" + "a." * 100_000 + "com/fr/"
+    ]
     rules, urls = [*URL_RULES, Rule("block", "a.com", "/f")], urls * 2
-    pages = table("url string", *((url,) for url in urls)).withColumns({"host": F.lit(1), "bad_rate": F.lit(1)})
+    pages = table("url string", *((url,) for url in urls)).withColumns(
+        {"host": F.lit(1), "bad_rate": F.lit(1)}
+    )
     judged = judge_urls(pages, table(OUTCOMES), rules).select("url", "host", "path", "rule", "verdict")
     assert_rows(judged, [(url, *by_rules(url, rules)) for url in urls])
     assert judge_urls(table("url string"), table(OUTCOMES)).count() == 0

@@ -46,15 +46,18 @@ def count_by_rules(
     if not dimensions:
         raise ValueError("no list column of the rules is named like a column of the facts")
     lists = F.array(*(F.sort_array(F.array_distinct(c.cast("array<string>"))) for c in columns(dimensions)))
-    keyed, passes = rules.withColumn("_allowed", F.to_json(lists)), []
+    keyed, passes = pin(rules.withColumn("_allowed", F.to_json(lists))), []
     for keys in _in_passes(keyed.select("_allowed").distinct()):
+        if passes:
+            passes[-1] = staged(passes[-1])  # lets go of that pass's rules
         parsed = [tuple(None if v is None else frozenset(v) for v in json.loads(key)) for key in keys]
         numbers = literal_table(rules.sparkSession, enumerate(keys), "_rule int, _allowed string")
-        passes.append(staged(_count(facts, dimensions, parsed, id_col).join(F.broadcast(numbers), "_rule")))
+        passes.append(_count(facts, dimensions, parsed, id_col).join(F.broadcast(numbers), "_rule"))
     results = {out: F.zeroifnull("_people" if id_col else "_rows")}
     if rows_out:
         results[rows_out] = F.zeroifnull("_rows")
-    counted = keyed.join(reduce(lambda a, b: a.union(b), passes), "_allowed", "left")
+    counts = reduce(lambda a, b: a.union(b), passes) if len(passes) > 1 else F.broadcast(passes[0])
+    counted = keyed.join(counts, "_allowed", "left")
     return counted.withColumns(results).drop("_allowed", "_rule", "_people", "_rows")
 
 

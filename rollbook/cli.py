@@ -7,16 +7,16 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from rollbook.catalog import Job, jobs, purpose
+from rollbook.catalog import JOB_PACKAGES, Job, jobs, purpose
 from rollbook.session import build_session
 from rollbook.storage import read_report, write_report
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """A subcommand per job, whose options are the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="rollbook", description="Run a reporting job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(jobs(packages).items()):
         command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
         command.add_argument("--data-dir", required=True, help="the folder of Parquet tables")
         command.add_argument("--output-dir", help="where to deliver, the main result under the job's name")
@@ -27,12 +27,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
+    """Run the job that the arguments name, among those of `packages`."""
+    arguments = build_parser(packages).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
-    job = jobs()[arguments.job]
+    job = jobs(packages)[arguments.job]
     names = list(inspect.signature(job).parameters)[1:]
     spark = build_session(f"rollbook {arguments.job}", arguments.master)
     result = job(spark, **{name: getattr(arguments, name) for name in names})

@@ -100,7 +100,7 @@ def sum_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (kernel(batch[rows]) for batch in batches for rows in text_slices(batch["text"], max_bytes))
-        for counts in gathered((record_batch(part, made) for part in parts), 2**21):
+        for counts in gathered((record_batch(part, made) for part in parts), 2**20):
             yield from _summed(counts, names).to_batches(2**16)
 
     partial_sums = docs.withColumn("text", _valid_text()).mapInArrow(run, schema)

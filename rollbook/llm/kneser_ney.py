@@ -49,7 +49,7 @@ _BEGIN, _END, _ALPHABET = b"\xff", b"\xfe", 256
 _GRAM_BITS = 8 * MAX_ORDER
 _GRAM_MASK = (1 << _GRAM_BITS) - 1
 # Large slices repeat more of their n-grams, each of which is looked up only once.
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**20
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 

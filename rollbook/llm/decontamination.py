@@ -4,22 +4,24 @@ Each item is fingerprinted in all its windows of a size just below its own. Docu
 windows of the same sizes, at a stride short enough that one of them falls inside any copy of the item.
 A multi-index over four blocks of 16 bits (Norouzi et al., "Fast Search in Hamming Space with Multi-Index
 Hashing", 2012) returns every item window within the radius. Weighted Jaccard similarity over the actual
-word shingles then decides. The corpus is only scanned, never shuffled.
+word shingles then decides. The search only scans the corpus, and stores nothing but matches.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import offsets_of, ranges
@@ -27,6 +29,7 @@ from rollbook.llm.batches import Columns, annotate
 from rollbook.llm.hashing import LOW_BIT_OF_EACH_BYTE
 from rollbook.llm.stages import stored
 from rollbook.llm.words import Words
+from rollbook.plans import measured
 
 # Window sizes in words grow by a factor of about 1.4. Items beyond the last are covered by several.
 WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 11, 16, 22, 32, 45, 64, 90, 127, 180, 255)
@@ -36,6 +39,7 @@ _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _PAIRS_AT_ONCE = 2**21
 
 Shingle = tuple[bytes, ...]
+Passage = tuple[float, int, int]
 
 
 @dataclass(frozen=True)
@@ -124,14 +128,30 @@ class WindowPrints:
 
 
 def _with_matches(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    docs = docs.withColumn("_matches", F.array().cast(MATCH_SCHEMA))
-    for number, shard in enumerate(_item_shards(items, matching.index_bytes)):
-        # Storing between shards keeps a task from holding more than one index.
-        searched = annotate(
-            stored(docs) if number else docs, _Search(shard, matching), f"_found {MATCH_SCHEMA}"
-        )
-        docs = searched.withColumn("_matches", F.sort_array(F.concat("_matches", "_found"))).drop("_found")
-    return docs
+    """Search the first shard in passing. Any others take turns, so that a task holds just one index."""
+    shards, no_matches = _item_shards(items, matching.index_bytes), F.array().cast(MATCH_SCHEMA)
+    if (first := next(shards, None)) is None:
+        return docs.withColumn("_matches", no_matches)
+    found, matches = annotate(docs, _Search(first, matching), f"_matches {MATCH_SCHEMA}"), F.col("_matches")
+    if not (further := [_matched_texts(docs, shard, matching) for shard in shards]):
+        return found.withColumn("_matches", F.sort_array(F.array_distinct(matches)))
+    per_text = reduce(DataFrame.union, further).groupBy("digest").agg(F.collect_set("match").alias("more"))
+    per_text = measured(stored(per_text))
+    merged = F.sort_array(F.array_union(matches, F.coalesce(per_text["more"], no_matches)))
+    joined = found.join(per_text, _digest() == per_text["digest"], "left")
+    return joined.withColumn("_matches", merged).drop(per_text["digest"], per_text["more"])
+
+
+def _matched_texts(docs: DataFrame, shard: Broadcast, matching: Matching) -> DataFrame:
+    """Store each `match` of a shard under its text's `digest`, and then free the shard."""
+    searched = annotate(docs.select("text"), _Search(shard, matching), f"_matches {MATCH_SCHEMA}")
+    matched = stored(searched.select("text", F.explode("_matches").alias("match")).select(_digest(), "match"))
+    shard.destroy()
+    return matched
+
+
+def _digest() -> Column:
+    return F.sha2(F.col("text").cast("string"), 256).alias("digest")
 
 
 def _item_shards(items: DataFrame, shard_bytes: int) -> Iterator[Broadcast]:
@@ -163,12 +183,10 @@ def _shingles(words: Words, start: int, end: int, width: int) -> list[Shingle]:
     return list(zip(*(spelled[skipped:] for skipped in range(width))))
 
 
-def _weighted_jaccard(left: Sequence[Shingle], right: Sequence[Shingle]) -> float:
-    shared, both = (
-        sum(len(word) for shingle in shingles for word in shingle)
-        for shingles in ((Counter(left) & Counter(right)).elements(), [*left, *right])
-    )
-    return shared / (both - shared)
+def _weight(words: Words, start: int, end: int, width: int) -> int:
+    """The bytes of the words of all shingles from word `start` up to word `end`."""
+    before = offsets_of(words.ends[start:end] - words.starts[start:end])
+    return int((before[width:] - before[:-width]).sum())
 
 
 class _Search:
@@ -199,14 +217,12 @@ class _Search:
         return indexes
 
     def __call__(self, texts: pa.Array) -> Columns:
-        words, best = _plain_words(texts), [{} for _ in range(len(texts))]
-        for row, item, start in sorted(self._candidates(words)):
-            so_far = best[row].get(item, (0.0,))[0]
-            match = self._verify(words, row, item, start) if so_far < 1 else None
-            if match and match[0] > so_far:
-                best[row][item] = match
+        words, found = _plain_words(texts), [[] for _ in range(len(texts))]
         ids = self._shard.value["item_id"]
-        return {"_found": [[(ids[item].as_py(), *match) for item, match in row.items()] for row in best]}
+        for (row, item), candidates in groupby(sorted(self._candidates(words)), lambda triple: triple[:2]):
+            if passage := self._best_passage(words, row, item, [start for _, _, start in candidates]):
+                found[row].append((ids[item].as_py(), *passage))
+        return {"_matches": found}
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """Texts, items, and the word at which the item would begin."""
@@ -218,17 +234,35 @@ class _Search:
                 found.update(zip(rows.tolist(), items[entries].tolist(), (starts - places[entries]).tolist()))
         return found
 
-    def _verify(self, words: Words, row: int, item: int, start: int) -> tuple[float, int, int] | None:
-        """Compare an item with the passage from its first to its last shingle around `start`."""
-        width, length = self._matching.shingle_words, self._items.counts[item]
-        wanted = _shingles(self._items, self._items.first[item], self._items.first[item] + length, width)
-        first, slack = words.first[row], length // 4
-        low, high = max(first, start - slack), min(first + words.counts[row], start + length + slack)
-        nearby, known = _shingles(words, low, high, width), set(wanted)
-        hits = [place for place, shingle in enumerate(nearby) if shingle in known]
-        if not hits:
-            return None
-        similarity = _weighted_jaccard(wanted, nearby[hits[0] : hits[-1] + 1])
-        if similarity < self._matching.min_similarity:
-            return None
-        return similarity, int(low - first) + hits[0], hits[-1] - hits[0] + width
+    def _best_passage(self, words: Words, row: int, item: int, starts: Sequence[int]) -> Passage | None:
+        """Compare an item with the passage from its first to its last shingle around each of `starts`.
+
+        The starts ascend and mostly lie close together, so each word is read once and each passage
+        weighed once.
+        """
+        width, length = self._matching.shingle_words, int(self._items.counts[item])
+        in_items = (self._items, self._items.first[item], self._items.first[item] + length, width)
+        wanted, item_weight = Counter(_shingles(*in_items)), _weight(*in_items)
+        first, slack = int(words.first[row]), length // 4
+        end, unread = first + int(words.counts[row]), first
+        places, hits, weighed, best = [], [], None, (0.0, 0, 0)
+        for start in starts:
+            low, high = max(first, start - slack), min(end, start + length + slack)
+            unread = max(unread, low)
+            for place, shingle in enumerate(_shingles(words, unread, high, width), unread):
+                if shingle in wanted:
+                    places.append(place)
+                    hits.append(shingle)
+            unread = max(unread, high - width + 1)
+            inside = slice(bisect_left(places, low), len(places))
+            if inside == weighed or inside.start == inside.stop:
+                continue
+            weighed, begins, ends = inside, places[inside.start], places[-1] + width
+            common = wanted & Counter(hits[inside])
+            shared = sum(count * sum(map(len, shingle)) for shingle, count in common.items())
+            similarity = shared / (item_weight + _weight(words, begins, ends, width) - shared)
+            if similarity > best[0]:
+                best = similarity, begins - first, ends - begins
+            if similarity == 1:
+                break
+        return best if best[0] and best[0] >= self._matching.min_similarity else None

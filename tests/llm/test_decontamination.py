@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +71,43 @@ def test_similarity_decides_among_the_candidates(table, documents):
     assert_rows(drop_contaminated(docs, items), [(None, text, "?") for text in texts if not texts[text]] * 2)
 
 
+def weighted_similarity(left, right):
+    left, right = (Counter(zip(*(words[n:] for n in range(5)))) for words in (left, right))
+    shared, either = ("".join(map("".join, counts.elements())) for counts in (left & right, left | right))
+    return len(shared.encode()) / len(either.encode())
+
+
+def test_edited_items_are_recalled_with_their_exact_similarity(table, documents):
+    chance = random.Random(0)
+    items = {n: prose(n, chance.randrange(50, 200)).lower().split() for n in range(1, 200)}
+    edited = {}
+    for n, words in items.items():
+        place = chance.randrange(5, len(words) - 6)
+        replacement = chance.choice([[], ["edited"], [words[place], "added"]])
+        edited[n] = words[:place] + replacement + words[place + 1 :]
+    similarities = {n: weighted_similarity(items[n], edited[n]) for n in items}
+    expected = {n: similarity for n, similarity in similarities.items() if similarity >= 0.8}
+
+    docs = documents(*((n, f"{prose(1000 + n, n)} {' '.join(words)} end") for n, words in edited.items()))
+    benchmark = table(ITEMS, *((n, " ".join(words)) for n, words in items.items()))
+    matches = find_contamination(docs, benchmark).select("doc_id", F.inline("matches")).collect()
+    found = {row.doc_id: row.similarity for row in matches}
+    assert all(row.doc_id == row.item_id for row in matches)
+    assert found == pytest.approx({n: expected[n] for n in found})
+    assert len(found) >= 0.97 * len(expected) > 150
+
+
+def test_a_sharded_benchmark_gives_odd_rows_the_same_matches(table, documents):
+    items = table(ITEMS, *((n % 7 or None, prose(n, 30)) for n in range(1, 13)))
+    texts = [*ODD_TEXTS, prose(3, 30), " ".join(prose(n, 30) for n in range(1, 13))]
+    clashing = {name: F.lit(name) for name in ("digest", "more", "match")}
+    docs = documents(*[(None, text) for text in texts] * 2).withColumns(clashing)
+    whole, sharded = (find_contamination(docs, items, Matching(index_bytes=size)) for size in (2**20, 800))
+    assert sharded.columns == whole.columns == [*docs.columns, "matches", "contaminated"]
+    assert whole.agg(F.max(F.size("matches"))).first()[0] == 12
+    assert sorted(map(str, sharded.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_empty_tables_match_nothing(table, documents):
     assert_rows(find_contamination(documents((1, "a")), table(ITEMS)), [(1, "a", [], False)])
     assert find_contamination(documents(), table(ITEMS, (1, prose(1, 9)))).count() == 0

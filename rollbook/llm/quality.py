@@ -51,15 +51,15 @@ def judge_quality(
     return joined.withColumn("kept", ~F.col("base_failed") & in_band).drop("band_lang")
 
 
-def prose_model(docs: DataFrame, max_symbol_share: float = 0.02) -> NgramModel:
-    """A model of the corpus that can judge the corpus itself.
+def prose_model(docs: DataFrame) -> NgramModel:
+    """A model, counted over every document, that can judge the corpus itself.
 
-    A model finds ordinary whatever it learns from. So every document is counted unless more than
-    `max_symbol_share` of its bytes are symbols, as in menus and markup, and n-grams that occur just once
-    back off, or a page of noise would vouch for itself.
+    A model finds ordinary whatever it learns from. So it reads the texts without their `SYMBOLS`, which
+    leaves menus and markup surprising however common they are. N-grams that occur just once back off, or
+    a page of noise would vouch for itself.
     """
-    symbols = F.regexp_count("text", F.lit(f"[{SYMBOLS.decode()}]"))
-    return train_model(docs.where(symbols <= max_symbol_share * F.octet_length("text")), min_count=2)
+    plain = F.regexp_replace(F.col("text").cast("string"), f"[{SYMBOLS.decode()}]+", "")
+    return train_model(docs.withColumn("text", plain), min_count=2)
 
 
 def perplexity_bands(scored: DataFrame, below: float, above: float) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import queries
 from rollbook.llm.kneser_ney import score_documents, train_model
-from rollbook.llm.quality import judge_quality, perplexity_bands
+from rollbook.llm.quality import judge_quality, perplexity_bands, prose_model
 from tests.comparing import assert_rows, table_rows
 from tests.llm.brute_force import ODD_TEXTS, KneserNey, prose, text_statistics
 
@@ -69,6 +69,18 @@ def test_noise_and_boilerplate_go_and_odd_rows_are_counted(table, corpus):
     assert judged.where("kept IS NULL OR kept AND base_failed").count() == 0
 
 
+def test_a_text_full_of_symbols_teaches_its_words_but_not_its_symbols(table):
+    # Made up for the test: a menu, which is all that its language has.
+    menu, plain = "home| news## about$ " * 30, "home news about " * 30
+    model = prose_model(table(SCHEMA, (1, "en", menu)))
+    scored = dict(
+        score_documents(table(SCHEMA, (1, "en", menu), (2, "en", plain)), model).drop("lang").collect()
+    )
+    by_hand = KneserNey([plain], 5, 2)
+    assert scored == pytest.approx({1: by_hand.perplexity(menu), 2: by_hand.perplexity(plain)}, rel=1e-5)
+    assert scored[1] > 10 * scored[2]
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert judge_quality(table(SCHEMA)).count() == 0
 

@@ -45,9 +45,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask identifiers and the terms that reveal them, and recount `n_chars`. Null texts stay."""
     masked = sanitise_texts(spread(docs, "doc_id"))
-    return masked.withColumn(
-        "n_chars", F.length("text").cast("long")
-    ) if "n_chars" in docs.columns else masked
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ one address.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -39,14 +40,13 @@ _FILTER_BITS = 2**22
 class Disclosure:
     """When a term counts as revealing an entity.
 
-    They co-occur if the term is within `context_words` of a mention. That must happen in `min_contexts`
-    different contexts, so copies of one passage prove nothing, and be at least twice as likely as by chance.
+    They co-occur if the term is within `context_words` of a mention. That must be at least twice as likely
+    as by chance. Once can be enough, and copies of one passage count as once.
     """
 
     generalise_at: float = 0.9
     remove_at: float = 0.99
     context_words: int = 10
-    min_contexts: int = 3
 
 
 def sanitise(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
@@ -70,41 +70,50 @@ def sanitise_texts(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFr
 
 
 def find_mentions(docs: DataFrame, context_words: int) -> DataFrame:
-    """Per identifier in a text: hashes of the text, the `entity`, its `context` and the `terms` in that."""
+    """Per identifier in a text: hashes of the text, the `entity`, its `context` and the `terms` in that.
+
+    `new_terms` are those that stand near no earlier mention of the entity in the same text.
+    """
     texts = docs.selectExpr("string(text) AS text", "xxhash64(string(text)) AS text_key")
-    schema = "text_key long, entity long, context long, terms array<long>"
+    schema = "text_key long, entity long, context long, terms array<long>, new_terms array<long>"
     return map_slices(texts, partial(_mentions, context_words), schema)
 
 
-def disclosure_risks(docs: DataFrame, contexts: DataFrame, min_contexts: int) -> DataFrame:
+def disclosure_risks(docs: DataFrame, mentions: DataFrame, context_words: int) -> DataFrame:
     """The `disclosure` of each `entity` by each `term` that is seen with it more often than by chance.
 
-    `contexts` has a row per entity, distinct context and term, with the number of `mentions` behind it.
+    `mentions` is as `find_mentions` gives it. Each value is discounted by the probability that chance puts
+    any of a context's words beside the entity that many times, so a single sighting says little among a few
+    dozen documents and much among thousands.
     """
+    sightings = mentions.select("entity", "context", "new_terms", F.explode("terms").alias("term"))
     pairs = stored(
-        contexts.groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.sum("mentions").alias("mentions"))
-        .where(F.col("together") >= min_contexts)
+        sightings.groupBy("entity", "term").agg(
+            F.count_distinct("context").alias("together"),
+            F.count_if(F.array_contains("new_terms", F.col("term"))).alias("documents"),
+        )
     )
-    entities = contexts.groupBy("entity").agg(F.count_if(F.col("place") == 0).alias("contexts"))
+    entities = sightings.groupBy("entity").agg(F.count_distinct("context").alias("contexts"))
     count_documents = partial(_documents_per_term, _term_filter(pairs))
     terms = sum_slices(docs.selectExpr("string(text) AS text"), count_documents, "term long")
 
     prior = F.col("contexts") / max(docs.count(), 1)
-    given_term = F.expr("together / (together + greatest(n - mentions, 0))")
+    given_term = F.expr("together / (together + greatest(n - documents, 0))")
+    share = F.try_divide(F.log(given_term / prior), -F.log(prior))
+    not_by_chance = F.pow(1 - F.pow(prior, "together"), 2 * context_words)
+    # Spark can split the join of a common term or entity only if the other side is not an aggregate.
     return (
-        pairs.join(entities, "entity")
-        .join(terms, "term")
+        pairs.join(stored(entities), "entity")
+        .join(stored(terms), "term")
         .where(given_term >= 2 * prior)
-        .select("entity", "term", F.try_divide(F.log(given_term / prior), -F.log(prior)).alias("disclosure"))
+        .select("entity", "term", (share * not_by_chance).alias("disclosure"))
     )
 
 
 def _with_findings(docs: DataFrame, policy: Disclosure) -> DataFrame:
     mentions = stored(find_mentions(docs, policy.context_words))
-    contexts = stored(mentions.groupBy("entity", "context", "terms").agg(F.count("*").alias("mentions")))
-    contexts = contexts.select("entity", "context", "mentions", F.posexplode("terms").alias("place", "term"))
-    risks = disclosure_risks(docs, contexts, policy.min_contexts)
+    contexts = mentions.select("entity", "context", F.explode("terms").alias("term")).distinct()
+    risks = disclosure_risks(docs, mentions, policy.context_words)
     risks = stored(risks.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at)))
     action = F.struct("term", (F.col("disclosure") >= policy.remove_at).alias("remove"))
     revealing = contexts.join(risks, ["entity", "term"]).groupBy("entity", "context")
@@ -164,8 +173,9 @@ def _findings(texts: pa.Array) -> Iterator[tuple[int, _Finding]]:
 
 
 def _mentions(context_words: int, rows: pa.RecordBatch) -> Columns:
-    found = {"text_key": [], "entity": [], "context": [], "terms": []}
+    found = {"text_key": [], "entity": [], "context": [], "terms": [], "new_terms": []}
     for row, finding in _findings(rows["text"]):
+        seen = defaultdict(set)
         for kind, start, end in finding.identifiers:
             place = int(np.searchsorted(finding.starts, start))
             nearby = finding.terms[max(0, place - context_words) : place + context_words]
@@ -175,6 +185,8 @@ def _mentions(context_words: int, rows: pa.RecordBatch) -> Columns:
             found["entity"].append(xxhash.xxh64_intdigest(entity) >> 1)
             found["context"].append(xxhash.xxh64_intdigest(nearby.tobytes()) >> 1)
             found["terms"].append(np.unique(nearby))
+            found["new_terms"].append(sorted(set(nearby.tolist()) - seen[entity]))
+            seen[entity].update(nearby.tolist())
     return found
 
 

@@ -55,8 +55,22 @@ def test_terms_that_reveal_an_entity_are_removed_or_generalised(documents):
         if text in letters:
             assert result[number].sanitised.endswith("please write to  [NAME] [EMAIL]")
             assert [span.kind for span in result[number].spans] == ["removed", "generalised", "email"]
+        elif text in copies:
+            assert result[number].sanitised == "[TERM] [NAME] [TERM] [EMAIL]"
         else:
-            assert result[number].sanitised == text.replace("h@example.org", "[EMAIL]")
+            assert result[number].sanitised == text
+
+
+def test_a_name_beside_an_address_that_occurs_once_is_masked(documents):
+    clean = [f"please write to {prose(seed, 20)}" for seed in range(400)]
+    docs = documents(*enumerate(["please write to Halvix h@example.org", *clean]))
+    assert_rows(sanitise_texts(docs), list(enumerate(["please write to [NAME] [EMAIL]", *clean])))
+
+
+def test_a_line_repeated_in_one_document_does_not_make_common_words_revealing(documents):
+    clean = [f"please write to {prose(seed, 20)}" for seed in range(400)]
+    docs = documents(*enumerate(["please write to Halvix h@example.org\n" * 500, *clean]))
+    assert_rows(sanitise_texts(docs), list(enumerate(["please write to  [EMAIL]\n" * 500, *clean])))
 
 
 def test_the_corpus_query_digests_the_identifiers_and_leaves_clean_documents_alone(spark, medium, corpus):

@@ -54,8 +54,8 @@ def sanitise(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
 
     Spans have a `kind`, `start` and exclusive `end` in code points, ordered by start and then as in
     `SPAN_KINDS`. An identifier becomes a placeholder such as `[EMAIL]`; overlapping ones share the first's.
-    A term near it that reveals it is, throughout that document, generalised to `[NAME]`, `[NUMBER]` or
-    `[TERM]`, or removed. Terms are split at ASCII punctuation, and A-Z matches a-z.
+    A term that reveals it is generalised to `[NAME]`, `[NUMBER]` or `[TERM]`, or removed, wherever it stands
+    in a document that holds the identifier. Terms are split at ASCII punctuation, and A-Z matches a-z.
 
     A document without an identifier is left as it is; a null text stays null and has no spans. A value on
     a threshold reaches it. Repeated rows stay repeated, and columns of the added names are replaced.
@@ -74,9 +74,8 @@ def find_mentions(docs: DataFrame, context_words: int) -> DataFrame:
 
     `new_terms` are those that stand near no earlier mention of the entity in the same text.
     """
-    texts = docs.selectExpr("string(text) AS text", "xxhash64(string(text)) AS text_key")
     schema = "text_key long, entity long, context long, terms array<long>, new_terms array<long>"
-    return map_slices(texts, partial(_mentions, context_words), schema)
+    return map_slices(_keyed_texts(docs), partial(_mentions, context_words), schema)
 
 
 def disclosure_risks(docs: DataFrame, mentions: DataFrame, context_words: int) -> DataFrame:
@@ -112,17 +111,13 @@ def disclosure_risks(docs: DataFrame, mentions: DataFrame, context_words: int) -
 
 def _with_findings(docs: DataFrame, policy: Disclosure) -> DataFrame:
     mentions = stored(find_mentions(docs, policy.context_words))
-    contexts = mentions.select("entity", "context", F.explode("terms").alias("term")).distinct()
     risks = disclosure_risks(docs, mentions, policy.context_words)
     risks = stored(risks.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at)))
     action = F.struct("term", (F.col("disclosure") >= policy.remove_at).alias("remove"))
-    revealing = contexts.join(risks, ["entity", "term"]).groupBy("entity", "context")
     per_text = (
-        mentions.select("entity", "context", F.col("text_key").alias("_text_key"))
-        .distinct()
-        .join(revealing.agg(F.collect_list(action).alias("actions")), ["entity", "context"])
-        .groupBy("_text_key")
-        .agg(F.array_distinct(F.flatten(F.collect_set("actions"))).alias("_actions"))
+        _risks_per_text(docs, mentions, risks)
+        .groupBy(F.col("text_key").alias("_text_key"))
+        .agg(F.collect_set(action).alias("_actions"))
     )
     keyed = docs.drop("_actions").withColumn("_text_key", F.xxhash64(F.col("text").cast("string")))
     joined = keyed.join(measured(stored(per_text)), "_text_key", "left")
@@ -130,6 +125,20 @@ def _with_findings(docs: DataFrame, policy: Disclosure) -> DataFrame:
     return marked.withColumn("_sanitised", F.coalesce("_sanitised", "text")).drop("_text_key", "_actions")
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("string(text) AS text", "xxhash64(string(text)) AS text_key")
+
+
+def _risks_per_text(docs: DataFrame, mentions: DataFrame, risks: DataFrame) -> DataFrame:
+    """Each risk with the `text_key` of every text that holds both its entity and its term.
+
+    Terms are joined first: one reveals few entities, whereas the terms of an entity grow with its texts.
+    """
+    find_terms = partial(_wanted_terms, _term_filter(risks))
+    terms = stored(map_slices(_keyed_texts(docs), find_terms, "text_key long, term long").distinct())
+    return terms.join(risks, "term").join(mentions, ["text_key", "entity"], "left_semi")
+
+
 def _term_filter(pairs: DataFrame) -> Broadcast:
     """A bitmap of fixed size with a bit set for each candidate term; it can only let too many through."""
     bits = pairs.select(F.pmod("term", F.lit(_FILTER_BITS)).alias("bit"))
@@ -139,6 +148,10 @@ def _term_filter(pairs: DataFrame) -> Broadcast:
     return pairs.sparkSession.sparkContext.broadcast(bitmap)
 
 
+def _passes(wanted: Broadcast, hashes: np.ndarray) -> np.ndarray:
+    return wanted.value[(hashes & _FILTER_BITS - 1) >> 6] >> (hashes & 63) & 1 != 0
+
+
 def _term_hashes(words: Words) -> np.ndarray:
     return words.hashes(ignore_case=True).view(np.int64)
 
@@ -146,7 +159,7 @@ def _term_hashes(words: Words) -> np.ndarray:
 def _documents_per_term(wanted: Broadcast, rows: pa.RecordBatch) -> Columns:
     words = Words(rows["text"], punctuation=False)
     hashes = _term_hashes(words)
-    chosen = np.flatnonzero(wanted.value[(hashes & _FILTER_BITS - 1) >> 6] >> (hashes & 63) & 1 != 0)
+    chosen = np.flatnonzero(_passes(wanted, hashes))
     numbers, terms = encode(hashes[chosen])
     in_document = tally(numbers * len(rows) + owners(words.counts)[chosen])[0]
     return {"term": terms, "n": np.bincount(in_document // len(rows), minlength=len(terms))}
@@ -190,6 +203,15 @@ def _mentions(context_words: int, rows: pa.RecordBatch) -> Columns:
     return found
 
 
+def _wanted_terms(wanted: Broadcast, rows: pa.RecordBatch) -> Columns:
+    found = {"text_key": [], "term": []}
+    for row, finding in _findings(rows["text"]):
+        terms = np.unique(finding.terms[_passes(wanted, finding.terms)]).tolist()
+        found["text_key"] += [rows["text_key"][row].as_py()] * len(terms)
+        found["term"] += terms
+    return found
+
+
 def _sanitise(texts: pa.Array, actions: pa.Array) -> Columns:
     listed, rewritten = [[]] * len(texts), [None] * len(texts)
     for row, finding in _findings(texts):

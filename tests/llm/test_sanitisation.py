@@ -73,6 +73,18 @@ def test_a_line_repeated_in_one_document_does_not_make_common_words_revealing(do
     assert_rows(sanitise_texts(docs), list(enumerate(["please write to  [EMAIL]\n" * 500, *clean])))
 
 
+def test_a_revealing_term_is_masked_anywhere_in_a_document_that_holds_its_entity(documents):
+    filler = prose(-1, 30)
+    masked = {
+        **{f"{filler} {prose(seed, 5)}": f"{filler} {prose(seed, 5)}" for seed in range(2, 402)},
+        **{f"{word} Zorvath zq@example.org": f"{word} [NAME] [EMAIL]" for word in filler.split()[:12]},
+        f"Zorvath, {filler} zq@example.org {filler} ZORVATH": f"[NAME], {filler} [EMAIL] {filler} [NAME]",
+        f"Zorvath, {filler} other@example.org": f"Zorvath, {filler} [EMAIL]",
+        f"Zorvath, {filler}": f"Zorvath, {filler}",
+    }
+    assert_rows(sanitise_texts(documents(*enumerate(masked))), list(enumerate(masked.values())))
+
+
 def test_the_corpus_query_digests_the_identifiers_and_leaves_clean_documents_alone(spark, medium, corpus):
     found = {row.doc_id: row for row in queries.personal_data_spans(spark, medium).collect()}
     assert len(found) == len(corpus)

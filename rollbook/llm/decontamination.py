@@ -10,9 +10,8 @@ word shingles then decides. The search only scans the corpus, and stores nothing
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import groupby
@@ -183,10 +182,31 @@ def _shingles(words: Words, start: int, end: int, width: int) -> list[Shingle]:
     return list(zip(*(spelled[skipped:] for skipped in range(width))))
 
 
-def _weight(words: Words, start: int, end: int, width: int) -> int:
-    """The bytes of the words of all shingles from word `start` up to word `end`."""
+def _weights(words: Words, start: int, end: int, width: int) -> np.ndarray:
+    """The bytes of the words of each shingle from word `start` up to word `end`."""
     before = offsets_of(words.ends[start:end] - words.starts[start:end])
-    return int((before[width:] - before[:-width]).sum())
+    return before[width:] - before[:-width]
+
+
+def _merged(stretches: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Ascending stretches, with those that overlap or touch made one."""
+    merged = []
+    for low, high in stretches:
+        if merged and low <= merged[-1][1]:
+            merged[-1][1] = high
+        else:
+            merged.append([low, high])
+    return merged
+
+
+def _surplus_from(hits: Sequence[Shingle], wanted: Counter) -> np.ndarray:
+    """Per hit, the last one from which a run up to it holds its shingle more often than wanted, or -1."""
+    seen, surplus = defaultdict(list), np.full(len(hits), -1)
+    for number, shingle in enumerate(hits):
+        if len(seen[shingle]) >= wanted[shingle]:
+            surplus[number] = seen[shingle][-wanted[shingle]]
+        seen[shingle].append(number)
+    return surplus
 
 
 class _Search:
@@ -235,34 +255,35 @@ class _Search:
         return found
 
     def _best_passage(self, words: Words, row: int, item: int, starts: Sequence[int]) -> Passage | None:
-        """Compare an item with the passage from its first to its last shingle around each of `starts`.
+        """The passage around any of the ascending `starts` that is most similar to the item, if it is a copy.
 
-        The starts ascend and mostly lie close together, so each word is read once and each passage
-        weighed once.
+        It begins and ends on a hit, a shingle of the item. So every run of hits is weighed, except those that
+        share too little or weigh too much to reach the threshold.
         """
         width, length = self._matching.shingle_words, int(self._items.counts[item])
         in_items = (self._items, self._items.first[item], self._items.first[item] + length, width)
-        wanted, item_weight = Counter(_shingles(*in_items)), _weight(*in_items)
+        wanted, item_weight = Counter(_shingles(*in_items)), int(_weights(*in_items).sum())
         first, slack = int(words.first[row]), length // 4
-        end, unread = first + int(words.counts[row]), first
-        places, hits, weighed, best = [], [], None, (0.0, 0, 0)
-        for start in starts:
-            low, high = max(first, start - slack), min(end, start + length + slack)
-            unread = max(unread, low)
-            for place, shingle in enumerate(_shingles(words, unread, high, width), unread):
-                if shingle in wanted:
-                    places.append(place)
-                    hits.append(shingle)
-            unread = max(unread, high - width + 1)
-            inside = slice(bisect_left(places, low), len(places))
-            if inside == weighed or inside.start == inside.stop:
+        end, least, best = first + int(words.counts[row]), self._matching.min_similarity, (0.0, 0, 0)
+        around = ((max(first, start - slack), min(end, start + length + slack)) for start in starts)
+        for low, high in _merged(around):
+            shingles = _shingles(words, low, high, width)
+            if not (places := [place for place, shingle in enumerate(shingles) if shingle in wanted]):
                 continue
-            weighed, begins, ends = inside, places[inside.start], places[-1] + width
-            common = wanted & Counter(hits[inside])
-            shared = sum(count * sum(map(len, shingle)) for shingle, count in common.items())
-            similarity = shared / (item_weight + _weight(words, begins, ends, width) - shared)
-            if similarity > best[0]:
-                best = similarity, begins - first, ends - begins
-            if similarity == 1:
+            surplus = _surplus_from([shingles[place] for place in places], wanted)
+            before = offsets_of(_weights(words, low, high, width))
+            opens, closes = before[:-1][places], before[1:][places]
+            weights, reach = closes - opens, np.searchsorted(closes * least, opens * least + item_weight + 1)
+            totals = offsets_of(weights)
+            for hit in np.flatnonzero((totals[reach] - totals[:-1]) / item_weight >= least).tolist():
+                run = slice(hit, reach[hit])
+                shared = np.cumsum(weights[run] * (surplus[run] < hit))
+                similarities = shared / (item_weight + closes[run] - opens[hit] - shared)
+                if similarities[last := similarities.argmax()] > best[0]:
+                    begins, ends = low + places[hit], low + places[hit + last] + width
+                    best = float(similarities[last]), begins - first, ends - begins
+                if best[0] == 1:
+                    break
+            if best[0] == 1:
                 break
-        return best if best[0] and best[0] >= self._matching.min_similarity else None
+        return best if best[0] and best[0] >= least else None

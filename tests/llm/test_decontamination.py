@@ -71,6 +71,19 @@ def test_similarity_decides_among_the_candidates(table, documents):
     assert_rows(drop_contaminated(docs, items), [(None, text, "?") for text in texts if not texts[text]] * 2)
 
 
+def test_a_copy_is_found_when_it_is_repeated_or_quoted_close_by(table, documents):
+    items = {length: prose(length, length) for length in range(15, 60)}
+    texts, expected = [], []
+    for length, item in items.items():
+        title = " ".join(item.split()[:8])
+        layouts = {f"{item} {item}": 0, f"{title}\n{item}": 8, f"{title}\n{item}\nRe: {title}": 8}
+        for text, before in layouts.items():
+            expected.append((len(texts), [(length, 1.0, before, length)]))
+            texts.append(text)
+    found = find_contamination(documents(*enumerate(texts)), table(ITEMS, *items.items()))
+    assert_rows(found.select("doc_id", "matches"), expected)
+
+
 def weighted_similarity(left, right):
     left, right = (Counter(zip(*(words[n:] for n in range(5)))) for words in (left, right))
     shared, either = ("".join(map("".join, counts.elements())) for counts in (left & right, left | right))
@@ -80,12 +93,14 @@ def weighted_similarity(left, right):
 def test_edited_items_are_recalled_with_their_exact_similarity(table, documents):
     chance = random.Random(0)
     items = {n: prose(n, chance.randrange(50, 200)).lower().split() for n in range(1, 200)}
-    edited = {}
+    edited, similarities = {}, {}
     for n, words in items.items():
         place = chance.randrange(5, len(words) - 6)
         replacement = chance.choice([[], ["edited"], [words[place], "added"]])
         edited[n] = words[:place] + replacement + words[place + 1 :]
-    similarities = {n: weighted_similarity(items[n], edited[n]) for n in items}
+        # An edit near one end can leave the rest more similar to the item than the whole copy is.
+        passages = [part for cut in range(len(edited[n])) for part in (edited[n][:cut], edited[n][cut:])]
+        similarities[n] = max(weighted_similarity(words, passage) for passage in passages)
     expected = {n: similarity for n, similarity in similarities.items() if similarity >= 0.8}
 
     docs = documents(*((n, f"{prose(1000 + n, n)} {' '.join(words)} end") for n, words in edited.items()))

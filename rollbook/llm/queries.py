@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.batches import arrow_schema
 from rollbook.llm.chat import format_conversations, read_trained_text, read_turns, text_parts
+from rollbook.llm.conversation_repair import DELETE, repair_conversations, repair_report
 from rollbook.llm.decontamination import find_contamination
 from rollbook.llm.identifiers import KINDS
 from rollbook.llm.language_id import identify_languages, learn_profiles
+from rollbook.llm.license_templates import FAMILY_NAMES
+from rollbook.llm.licenses import scan_licenses
+from rollbook.llm.manifest import build_manifest, fold_witness, leaf_hash
 from rollbook.llm.packing import pack_in_buckets
 from rollbook.llm.quality import judge_quality
 from rollbook.llm.sanitisation import sanitise
 from rollbook.llm.simhash import near_duplicate_groups
+from rollbook.llm.stages import stored
 from rollbook.llm.suffix_arrays import remove_repeated_bytes
 from rollbook.llm.suffix_trees import remove_repeated_passages
 from rollbook.llm.tokens import count_tokens
 from rollbook.llm.url_reputation import ALLOW, BLOCK, Rule, judge_urls, url_path
+from rollbook.operators import join_lookup
 from rollbook.plans import spread
 from rollbook.sources import read_table
 
@@ -153,6 +166,87 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_digests(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """For each `conv_id` in `expected`: its faults, the initials of its edits and a digest of the repair.
+
+    A conversation that has no turns needs no edit.
+    """
+    edits = stored(repair_conversations(turns))
+    reports = join_lookup(
+        expected.select("conv_id").distinct(), repair_report(edits).hint("merge"), "conv_id"
+    )
+    audited = join_lookup(reports, _audits(edits).hint("merge"), "conv_id")
+    return audited.fillna(0, reports.columns[1:]).fillna(
+        {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    )
+
+
+def manifest_proofs(docs: DataFrame) -> DataFrame:
+    """The manifest of documents by language, and whether each one's `received_text` verifies against it."""
+    described = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        leaf_hash([*described, "text"]).alias("leaf"),
+        leaf_hash([*described, "received_text"]).alias("received"),
+    )
+    siblings = F.transform("witness", lambda level: F.concat(level["left"], level["right"]))
+    proofs = build_manifest(leaves, shard_by="lang", order_by="doc_id").select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        _sha256(F.array_join(siblings, "")).alias("proof_sha256"),
+        fold_witness("received").alias("folded_root"),
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names one of the common licence families, and all licences that it shows."""
+    scanned = scan_licenses(_documents(spark, data_dir))
+    named = F.filter("matches", lambda m: (m["template"] < len(FAMILY_NAMES)) & (m["similarity"] == 1))
+    return scanned.withColumn("named", named).select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.first_word").alias("first_word"),
+        F.array_max("named.first_word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("named.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def _audits(edits: DataFrame) -> DataFrame:
+    """A digest cannot be split, so each conversation streams through one, a batch of turns at a time."""
+    schema = "conv_id long, audit string, repaired_sha256 string"
+    made = pa.struct(arrow_schema(schema))
+
+    def audited(conv_id: int | None, rows: Iterator[tuple]) -> tuple:
+        initials, digest, separator = bytearray(), hashlib.sha256(), b""
+        for _, initial, line in rows:
+            initials += initial
+            if line is not None:
+                digest.update(separator + line)
+                separator = b"\n"
+        return conv_id, initials.decode(), digest.hexdigest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        results = (audited(*conversation) for conversation in groupby(rows, itemgetter(0)))
+        while part := list(islice(results, 4096)):
+            yield pa.RecordBatch.from_struct_array(pa.array(part, made))
+
+    line = F.when(F.col("edit") != DELETE, F.concat_ws(":", "role", "text"))
+    ordered = edits.repartition("conv_id").sortWithinPartitions("conv_id", "place", "step")
+    return ordered.select(
+        F.col("conv_id").cast("long"),
+        F.substring("edit", 1, 1).cast("binary").alias("initial"),
+        line.cast("binary").alias("line"),
+    ).mapInArrow(run, schema)
+
+
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *more), "doc_id")
 

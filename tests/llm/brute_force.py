@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from heapq import heappop, heappush
 
 import xxhash
 
@@ -148,3 +149,89 @@ class KneserNey:
             if min(estimates) > 0:
                 return [0, *estimates]
         return [0, 0.5, 1.0, 1.5]
+
+
+def turn_faults(turns) -> list[str | None]:
+    """The first fault of each `(role, text)`."""
+    seen, faults = set(), []
+    for role, text in turns:
+        words = words_of(text)
+        if not words or (role, text) in seen:
+            faults.append("duplicate" if words else "blank")
+        else:
+            faults.append(None if words[-1][-1] in ".!?" else "truncated")
+        seen.add((role, text))
+    return faults
+
+
+def cheapest_repair(turns, rerole=2, delete=3, insert=2, truncated=1) -> tuple[int, str, list]:
+    """The cost, initials and result of the best edits of `(role, text)` pairs, by best-first search."""
+    faults, waiting, settled = turn_faults(turns), [(0, "", 0, "", ())], set()
+    while True:
+        cost, audit, done, initials, result = heappop(waiting)
+        if not re.fullmatch("s?(ua)*u?", initials) or (done, initials[-1:]) in settled:
+            continue
+        settled.add((done, initials[-1:]))
+        if done == len(turns) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, list(result)
+        moves = [("I", insert, 0, role, "") for role in ("user", "assistant")]
+        if done < len(turns):
+            heappush(waiting, (cost + delete, audit + "D", done + 1, initials, result))
+            if faults[done] in (None, "truncated"):
+                (role, text), extra = turns[done], truncated * bool(faults[done])
+                moves += [("R", rerole + extra, 1, new, text) for new in ("user", "assistant")]
+                moves.append(("K", extra, 1, role, text))
+        for edit, price, used, role, text in moves:
+            longer = initials + (role[:1] or "?"), (*result, (role, text))
+            heappush(waiting, (cost + price, audit + edit, done + used, *longer))
+
+
+def repair_summary(rows) -> tuple:
+    """Gaps, faults, illegal roles, cost, audit and digest of one conversation's `(turn, role, text)`."""
+    rows = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows)
+    numbers, turns = {turn for known, turn, *_ in rows if known}, [row[2:] for row in rows]
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[:1] + b[:1] not in ("su", "ua", "au") for (a, _), (b, _) in zip(turns, turns[1:]))
+    cost, audit, result = cheapest_repair(turns)
+    counts = map(turn_faults(turns).count, ("blank", "duplicate", "truncated"))
+    return gaps, *counts, illegal, cost, audit, sha256("\n".join(map(":".join, result)))
+
+
+def leaf_of(*fields) -> str:
+    return sha256(
+        "".join("-" if field is None else f"{len(str(field).encode())}:{field}" for field in fields)
+    )
+
+
+def merkle_tree(leaves: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root and each leaf's witness, from the whole tree built level by level."""
+    nodes, witnesses, span = leaves, [[] for _ in leaves], 1
+    while len(nodes) > 1:
+        runs = [nodes[first : first + arity] for first in range(0, len(nodes), arity)]
+        for leaf, witness in enumerate(witnesses):
+            run, place = divmod(leaf // span, arity)
+            witness.append(("".join(runs[run][:place]), "".join(runs[run][place + 1 :])))
+        nodes, span = [sha256("".join(run)) for run in runs], span * arity
+    return nodes[0], witnesses
+
+
+def merkle_manifest(rows, arity: int = 8) -> list[tuple]:
+    """Each `(id, shard, leaf)` followed by its witness, subroot and root."""
+    names = sorted(
+        {shard for _, shard, _ in rows}, key=lambda name: (name is not None, (name or "").encode())
+    )
+    rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[2] or ""))
+    shards = [[row for row in rows if row[1] == name] for name in names]
+    trees = [merkle_tree([leaf or "" for _, _, leaf in shard], arity) for shard in shards]
+    root, above = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (*row, witness + upper, subroot, root)
+        for shard, (subroot, witnesses), upper in zip(shards, trees, above)
+        for row, witness in zip(shard, witnesses)
+    ]
+
+
+def folded(leaf: str, witness) -> str:
+    for left, right in witness:
+        leaf = sha256(left + leaf + right)
+    return leaf

@@ -41,8 +41,12 @@ def measured(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
 
     Spark's own estimate is no guide after an aggregate or an explode. Pin a costly side first.
     """
-    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return side.hint("broadcast" if size <= limit else "merge")
+    return side.hint("broadcast" if fits_broadcast(side, limit) else "merge")
+
+
+def fits_broadcast(side: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the rows, written out, weigh at most `limit` bytes."""
+    return (side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -17,12 +18,16 @@ Result = TypeVar("Result")
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share out rows that are costly to decode if they come from fewer files than there are cores.
+    """Share out rows that are costly to decode if their files make fewer splits than there are cores.
 
-    A table of many files is read in parallel anyway and is not shuffled.
+    Many files, or large ones, are read in parallel anyway and are not shuffled; nor are rows that come
+    from no file. So this never lowers the number of tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if len(df.inputFiles()) >= cores else df.repartition(cores, *columns(keys))
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(_splits(spark, file) for file in files) < cores:
+        return df.repartition(cores, *columns(keys))
+    return df
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
@@ -36,3 +41,10 @@ def pin_together(*tables: DataFrame) -> list[DataFrame]:
     """Pin tables that do not depend on each other side by side."""
     shared_folder(tables[0].sparkSession)
     return run_together(tables[0].sparkSession, *(partial(pin, table) for table in tables))
+
+
+def _splits(spark: SparkSession, uri: str) -> int:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
+    state = spark._jsparkSession.sessionState()
+    size = path.getFileSystem(state.newHadoopConf()).getFileStatus(path).getLen()
+    return math.ceil(size / state.conf().filesMaxPartitionBytes())

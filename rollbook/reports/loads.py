@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from rollbook.codes import OVERVIEW_SHEETS
-from rollbook.functions import extract_pattern
+from rollbook.functions import column, extract_pattern
 from rollbook.functions.logic import any_holds
 from rollbook.operators import dedupe_by_position, desc, filter_in, number_rows, rename_columns
 from rollbook.plans import collect_bounded, pin, scratch_folder
@@ -18,14 +19,18 @@ from rollbook.sources import (
     column_types,
     csv_records,
     drive_files,
+    list_files,
+    named_fields,
     read_table,
     sheet_records,
     sheet_table,
+    split_records,
     unreadable_files,
     workbook_cells,
     workbook_rows,
 )
-from rollbook.sources.delimited import rejected_records
+from rollbook.sources.delimited import header_names, is_well_formed, rejected_records
+from rollbook.sources.splits import SPLIT_BYTES
 from rollbook.sources.workbooks import header_positions
 from rollbook.storage import MergeTable, Outputs, read_report, write_report
 
@@ -128,6 +133,44 @@ def csv_column_types(spark: SparkSession, data_dir: str, output_dir: str | None
     return column_types(records, ["file_path", "col_no", "header"])
 
 
+def large_extract_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    file: str = "extract.csv",
+    encoding: str = "utf-8",
+    title_lines: int = 0,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """Load one very large CSV file whole and in parallel, as text, with unnamed and repeated columns kept.
+
+    `file` is a path in `data_dir`. Delivers a table with a text column per header and each `record_no`; a
+    record with too few or too many fields also has them all as `ragged_fields`. Returns every record's
+    `cells`, in which an empty field is null. A file that is not in `encoding` fails the job.
+    """
+    listing = list_files(spark, posixpath.join(data_dir, file))
+    if listing.files.count() != 1:
+        raise ValueError(f"{file} is not a single file")
+    headers, records = split_records(listing, encoding, title_lines, split_bytes)
+    names = header_names(headers, ["record_no", "ragged_fields"])
+    number = F.coalesce(
+        "record_no", F.raise_error(F.concat_ws(": ", "file_path", "error"))
+    ).alias("record_no")
+    ragged = F.when(~is_well_formed(), F.col("fields")).alias("ragged_fields")
+    out = Outputs(spark, output_dir, "large_extract_load")
+    out.table("records", records.select(number, *named_fields(names, keep_ragged=True), ragged))
+    cells = F.array(
+        *(
+            F.struct(F.lit(header).alias("header"), column(name).alias("content"))
+            for header, name in names.items()
+        )
+    )
+    return out.read("records").select(
+        "record_no", cells.cast("array<struct<header string, content string>>").alias("cells")
+    )
+
+
 def error_sheet_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:

@@ -2,15 +2,16 @@
 
 Spark's CSV reader matches the columns of several files by position and cannot tell a record's
 place in its file. The functions here split the files with built-in expressions instead, in
-parallel across files, and keep each record together with its own file's header.
+parallel across files, and keep each record together with its own file's header. `splits` does the
+same within a large file.
 """
 
 from __future__ import annotations
 
 import codecs
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,22 +20,39 @@ from rollbook.functions.logic import first_case
 from rollbook.functions.names import made_distinct
 from rollbook.plans import collect_bounded, pin, spread
 from rollbook.plans.bounds import MAX_WIDE_COLUMNS
-from rollbook.sources.files import scan_files
 
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?![\r\n]|\z){_FIELD}(?:,{_FIELD})*+"
+RECORD = rf"(?![\r\n]|\z){_FIELD}(?:,{_FIELD})*+"
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DOUBLE = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-_SPARK_TYPES = {"integer": "long", "double": "double", "boolean": "boolean"}
-
-
-def csv_records(files: DataFrame, encoding: str = "utf-8", skip_lines: int = 0) -> DataFrame:
+_DAY, _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}", r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?"
+_MOMENTS = {
+    "date": rf"\A{_DAY}\z",
+    "local time": rf"\A{_DAY}({_TIME})?\z",
+    "zoned time": rf"\A{_DAY}{_TIME}(Z|[+-][0-9:]{{2,5}})\z",
+}
+_SPARK_TYPES = {
+    "integer": "long",
+    "double": "double",
+    "boolean": "boolean",
+    "date": "date",
+    "local time": "timestamp_ntz",
+    "zoned time": "timestamp_ltz",
+}
+
+
+def csv_records(
+    files: DataFrame,
+    encoding: str = "utf-8",
+    skip_lines: int = 0,
+    rename: Callable[[Column], Column] = lambda header: header,
+) -> DataFrame:
     """One row per record: `file_path`, `header`, `record_no` from 1, `fields` and `error`.
 
     Blank lines are not records. A file without records has one row with a null `record_no`, and
-    with an `error` if it could not be decoded.
+    with an `error` if it could not be decoded. `rename` is applied to each file's header.
     """
     records = F.col("records")
     return (
@@ -42,7 +60,7 @@ def csv_records(files: DataFrame, encoding: str = "utf-8", skip_lines: int = 0)
         .select("file_path", _records(encoding, skip_lines).alias("records"))
         .withColumns(
             {
-                "header": _fields(F.get(records, 0)),
+                "header": rename(fields_of(F.get(records, 0))),
                 "error": F.when(records.isNull(), f"not valid {encoding}"),
             }
         )
@@ -56,7 +74,7 @@ def csv_records(files: DataFrame, encoding: str = "utf-8", skip_lines: int = 0)
             "file_path",
             "header",
             (F.col("place") + 1).cast("long").alias("record_no"),
-            _fields(F.col("record")).alias("fields"),
+            fields_of(F.col("record")).alias("fields"),
             "error",
         )
     )
@@ -68,7 +86,7 @@ def csv_lines(files: DataFrame) -> DataFrame:
         _records("utf-8", 0), F.raise_error(F.concat("file_path", F.lit(": not valid utf-8")))
     )
     lines = files.select("file_path", F.explode(records).alias("record"))
-    return lines.select("file_path", _fields(F.col("record")).alias("cells"))
+    return lines.select("file_path", fields_of(F.col("record")).alias("cells"))
 
 
 def is_well_formed() -> Column:
@@ -94,6 +112,18 @@ def named_fields(names: Mapping[str, str], keep_ragged: bool = False) -> list[Co
     ]
 
 
+def unique_headers(header: Column) -> Column:
+    """A name for each column: `Unnamed: 4` for a blank at place 4 from 0, `Term.1` for a second `Term`."""
+
+    def with_next(names: Column, text: Column) -> Column:
+        name = F.coalesce(null_if_empty(text), F.format_string("Unnamed: %d", F.size(names)))
+        numbered = F.transform(names, lambda _, place: F.format_string("%s.%d", name, place + 1))
+        free = F.when(F.array_contains(names, name), F.array_except(numbered, names)[0]).otherwise(name)
+        return F.concat(names, F.array(free))
+
+    return F.aggregate(header, F.array().cast("array<string>"), with_next)
+
+
 def header_names(headers: DataFrame, taken: Sequence[str] = ()) -> dict[str, str]:
     """Column names, other than those `taken`, for the texts in the list column `header`, in order."""
     places = headers.select(F.posexplode("header").alias("place", "name")).where("name != ''")
@@ -102,10 +132,13 @@ def header_names(headers: DataFrame, taken: Sequence[str] = ()) -> dict[str, str
     return dict(zip(found, made_distinct([*taken, *found])[len(taken) :]))
 
 
-def column_types(records: DataFrame, by: Sequence[str], keep_ragged: bool = False) -> DataFrame:
+def column_types(
+    records: DataFrame, by: Sequence[str], keep_ragged: bool = False, dates: bool = False
+) -> DataFrame:
     """The narrowest type that fits all values of `csv_records`, by `file_path`, `col_no` or `header`.
 
     Gives `inferred_type`, `n_values`, `n_empty`, and whether reading numbers `loses_zeros` at their front.
+    With `dates`, ISO dates and times are types too.
     """
     fields = F.col("fields") if keep_ragged else F.when(is_well_formed(), F.col("fields"))
     pairs = F.zip_with("header", F.coalesce(fields, F.array()), lambda name, field: F.array(name, field))
@@ -118,6 +151,9 @@ def column_types(records: DataFrame, by: Sequence[str], keep_ragged: bool = Fals
         "double": value.rlike(_DOUBLE),
         "boolean": value.rlike(r"(?i)\A(true|false)\z"),
     }
+    for name, pattern in _MOMENTS.items() if dates else ():
+        is_valid = value.rlike(pattern) & value.try_cast(_SPARK_TYPES[name]).isNotNull()
+        fits[name] = F.when(value.isNotNull(), is_valid)
     kind = first_case(
         [(F.count(value) == 0, "empty"), *((F.bool_and(fits[name]), name) for name in fits)], "text"
     )
@@ -133,64 +169,55 @@ def column_types(records: DataFrame, by: Sequence[str], keep_ragged: bool = Fals
     )
 
 
-def typed_records(
-    files: DataFrame,
-    encoding: str = "utf-8",
-    skip_lines: int = 0,
-    schema: StructType | str | None = None,
-    all_strings: bool = False,
+def typed_table(
+    records: DataFrame, headers: DataFrame, schema: StructType | str | None = None, all_strings: bool = False
 ) -> DataFrame:
-    """The records of CSV files as one table, matched by header, in the given or else the inferred types.
+    """Records under their `unique_headers` as one table, in the given or else the inferred types.
 
-    As with Spark's own reader, a short record is filled up with nulls and fields beyond the header
-    have no column. A file that cannot be decoded fails the job.
+    A column of `schema` is found by its name or, if no file has that name, by its place. As with Spark's own
+    reader, a short record is filled up with nulls and fields beyond the header have no column. A file that
+    cannot be decoded fails the job.
     """
-    records = csv_records(files, encoding, skip_lines)
+    names = header_names(headers)
     if schema is None:
-        records = pin(records)
-        names = header_names(records.select("header").distinct())
-        kinds = [] if all_strings else column_types(records, ["header"], keep_ragged=True).collect()
+        kinds = [] if all_strings else column_types(
+            records, ["header"], keep_ragged=True, dates=True
+        ).collect()
         types = {row.header: _SPARK_TYPES.get(row.inferred_type) for row in kinds}
+        texts = dict(zip(names, named_fields(names, keep_ragged=True)))
     else:
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        names, types = {name: name for name in struct.names}, {field.name: field.dataType for field in struct}
+        known, names = names, {name: name for name in struct.names}
+        types = {field.name: field.dataType for field in struct}
+        texts = {
+            name: text if name in known else _unclaimed_field(place, struct.names)
+            for place, (name, text) in enumerate(zip(names, named_fields(names, keep_ragged=True)))
+        }
     failure = F.raise_error(F.concat_ws(": ", "file_path", "error"))
     rows = records.where(F.when(F.isnull("error"), F.isnotnull("record_no")).otherwise(failure))
-    texts = zip(names, named_fields(names, keep_ragged=True))
     return rows.select(
-        *(text.try_cast(types.get(header) or "string").alias(names[header]) for header, text in texts)
+        *(text.try_cast(types.get(header) or "string").alias(names[header]) for header, text in texts.items())
     )
 
 
-def scan_csv(
-    spark: SparkSession,
-    path: str,
+def typed_records(
+    files: DataFrame,
+    encoding: str = "utf-8",
+    skip_lines: int = 0,
     schema: StructType | str | None = None,
     all_strings: bool = False,
-    encoding: str = "utf-8",
-    skip_rows: int = 0,
 ) -> DataFrame:
-    """Read CSV files that share one header, after `skip_rows` lines of preamble.
+    """What `scan_csv` gives, for files that are the rows of a table."""
+    records = pin(csv_records(files, encoding, skip_lines, unique_headers))
+    return typed_table(records, records.select("header").distinct(), schema, all_strings)
 
-    Types are inferred unless there is a `schema` or `all_strings` is set. Plain UTF-8 goes through
-    Spark's own reader, and other files through `typed_records`.
-    """
-    if codecs.lookup(encoding).name == "utf-8" and not skip_rows:
-        infer = schema is None and not all_strings
-        return spark.read.csv(path, schema, header=True, multiLine=True, escape='"', inferSchema=infer)
-    return typed_records(scan_files(spark, path), encoding, skip_rows, schema, all_strings)
-
-
-def _records(encoding: str, skip_lines: int) -> Column:
-    preamble = rf"\A\x{{FEFF}}?+(?:[^\r\n]*+\r?+\n?+){{{skip_lines}}}"
-    text = F.regexp_replace(_decoded(F.col("content"), encoding), preamble, "")
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
-
-def _decoded(content: Column, encoding: str) -> Column:
+def decoded(content: Column, encoding: str) -> Column:
     """The text of a file in UTF-8 or a single-byte encoding; null if it is not valid there."""
     if codecs.lookup(encoding).name == "utf-8":
         return F.try_validate_utf8(content.cast("string"))
+    if not all(codecs.getincrementaldecoder(encoding)("replace").decode(bytes([b])) for b in range(256)):
+        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte encoding")
     table = {chr(byte): bytes([byte]).decode(encoding, "ignore") for byte in range(256)}
     undefined = "".join(rf"\x{ord(raw):02x}" for raw, char in table.items() if not char)
     moved = {raw: char for raw, char in table.items() if char and char != raw}
@@ -199,7 +226,9 @@ def _decoded(content: Column, encoding: str) -> Column:
     return F.when(~latin.rlike(f"[{undefined}]"), text) if undefined else text
 
 
-def _fields(record: Column) -> Column:
+def fields_of(record: Column) -> Column:
+    """The fields of one record, without their quotes."""
+
     def unquoted(field: Column) -> Column:
         inside, after = (F.regexp_extract(field, rf'\A"({_QUOTED})"?+([^,]*)', n) for n in (1, 2))
         plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
@@ -207,3 +236,13 @@ def _fields(record: Column) -> Column:
 
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
     return F.when(record.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(record, ","))
+
+
+def _unclaimed_field(place: int, claimed: Sequence[str]) -> Column:
+    return F.when(~F.get("header", place).isin(*claimed), null_if_empty(F.get("fields", place)))
+
+
+def _records(encoding: str, skip_lines: int) -> Column:
+    preamble = rf"\A\x{{FEFF}}?+(?:[^\r\n]*+\r?+\n?+){{{skip_lines}}}"
+    text = F.regexp_replace(decoded(F.col("content"), encoding), preamble, "")
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)

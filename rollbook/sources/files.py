@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import codecs
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from rollbook.functions.names import Names
 from rollbook.operators import join_left
 from rollbook.plans import literal_table, pin
+from rollbook.sources import byte_ranges
 from rollbook.sources.tables import read_table
 from rollbook.storage.filesystem import Location
 
+cloudpickle.register_pickle_by_value(byte_ranges)
+
 # A task that has listed this many entries hands its remaining folders back, to be shared out again.
 ENTRIES_PER_TASK = 10_000
 
@@ -28,22 +36,66 @@ _ENTRY = pa.schema(
 )
 
 
-def scan_files(
-    spark: SparkSession, path: str, glob: str = "*", folders: DataFrame | None = None
-) -> DataFrame:
-    """All files in and below a folder, with paths relative to it; or one file, by its name.
+@dataclass(frozen=True)
+class Listing:
+    """The `files` below the folder at `address`, each with its relative `file_path`, `size` and `time`."""
+
+    address: str
+    files: DataFrame
+
+    @cached_property
+    def tasks(self) -> int:
+        """How many tasks should share the reading."""
+        total = self.files.agg(F.sum("size")).first()[0] or 0
+        return max(self.files.sparkSession.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
+
+    def read(self, ranges: DataFrame) -> DataFrame:
+        """Add to each row the `content` of its `file_path`, from byte `start` up to `end`."""
+        schema = StructType([*ranges.schema, StructField("content", BinaryType())])
+        read = partial(byte_ranges.read_ranges, address=self.address)
+        return ranges.repartition(self.tasks, "file_path", "start").mapInArrow(read, schema)
+
+    def line_ranges(self, size: int, skip_lines: int, encoding: str) -> DataFrame:
+        """The `content` of text files in runs of whole lines of about `size` bytes, from `start` to `end`.
+
+        A UTF-8 byte order mark and each file's first `skip_lines` lines are left out.
+        """
+        starts = self.files.where("size > 0").withColumn(
+            "start", F.expr(f"explode(sequence(0, size - 1, {size}))")
+        )
+        ranges = starts.selectExpr("file_path", "start", f"least(start + {size}, size) AS end")
+        mark = codecs.BOM_UTF8 if codecs.lookup(encoding).name == "utf-8" else b""
+        read = partial(byte_ranges.read_lines, address=self.address, mark=mark, skip_lines=skip_lines)
+        schema = from_arrow_schema(byte_ranges.LINES_SCHEMA)
+        return ranges.repartition(self.tasks, "file_path", "start").mapInArrow(read, schema)
+
+
+def list_files(spark: SparkSession, path: str, glob: str = "*", folders: DataFrame | None = None) -> Listing:
+    """The files named like `glob` in and below a folder; or one file; or the matches of a path with `*?[`.
 
     `folders` narrows the search to the relative paths in its one column. Spark's own file source leaves
     out empty files and names that start with `_` or `.`, so tasks list and read the files through Arrow.
     Only the marker and checksum files of Spark's writers are skipped.
     """
-    root = Location(spark, path)
-    base = root if root.is_folder() else root.parent()
-    address, start = base.uri(), root.plain_path()[len(base.plain_path()) :].lstrip("/")
+    base = root = Location(spark, path)
+    while not base.is_folder():
+        base = base.parent()
+    start, pattern = root.plain_path()[len(base.plain_path()) :].lstrip("/"), []
+    if not root.exists():
+        if not set(start) & set("*?["):
+            raise FileNotFoundError(f"{path} does not exist")
+        start, pattern = "", start.split("/")
     if folders is None:
         folders = literal_table(spark, [(start,)], "file_path string")
-    files = _listing(folders.toDF("file_path"), address, glob)
-    total = files.agg(F.sum("size")).first()[0] or 0
+    return Listing(base.uri(), _listing(folders.toDF("file_path"), base.uri(), glob, pattern))
+
+
+def scan_files(
+    spark: SparkSession, path: str, glob: str = "*", folders: DataFrame | None = None
+) -> DataFrame:
+    """The whole files that `list_files` finds."""
+    listing = list_files(spark, path, glob, folders)
+    address = listing.address
 
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
@@ -54,8 +106,7 @@ def scan_files(
                 contents.append(stream.read())
         return pa.array(contents, pa.binary())
 
-    tasks = max(spark.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
-    return files.repartition(tasks, "file_path").select(
+    return listing.files.repartition(listing.tasks, "file_path").select(
         "file_path",
         F.col("time").cast("timestamp_ntz").alias("modified_at"),
         content("file_path").alias("content"),
@@ -90,7 +141,8 @@ def complete_manifest(df: DataFrame, manifest: DataFrame, keys: Names) -> DataFr
     return join_left(manifest, df, keys)
 
 
-def _listing(folders: DataFrame, address: str, glob: str) -> DataFrame:
+def _listing(folders: DataFrame, address: str, glob: str, pattern: Sequence[str]) -> DataFrame:
+    """`pattern` has a glob for each of the first levels of a path."""
     budget = ENTRIES_PER_TASK
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +155,12 @@ def _listing(folders: DataFrame, address: str, glob: str) -> DataFrame:
             found, seen = [], seen + len(entries)
             for entry in entries:
                 relative, name = entry.path[len(top) + 1 :], entry.base_name
+                levels, is_mark = relative.split("/"), any(fnmatchcase(name, mark) for mark in _WRITER_MARKS)
+                if not all(map(fnmatchcase, levels, pattern)):
+                    continue
                 if entry.type == fs.FileType.Directory:
                     waiting.append(relative)
-                elif fnmatchcase(name, glob) and not any(fnmatchcase(name, mark) for mark in _WRITER_MARKS):
+                elif fnmatchcase(name, glob) and len(levels) >= len(pattern) and not is_mark:
                     found.append((relative, False, entry.size, entry.mtime_ns // 1000))
             yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_ENTRY)))
         yield pa.RecordBatch.from_struct_array(

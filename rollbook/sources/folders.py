@@ -6,15 +6,17 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from rollbook.functions import column, path_stem
-from rollbook.functions.names import require_distinct
+from rollbook.functions import path_stem
 from rollbook.functions.urls import percent_decoded
+from rollbook.operators import join_inner
 from rollbook.plans import pin
-from rollbook.sources.delimited import csv_records, header_names, is_well_formed, named_fields
-from rollbook.sources.files import scan_files
-from rollbook.sources.workbooks import sheet_table, unreadable_files, workbook_rows
+from rollbook.sources.delimited import header_names, is_well_formed, named_fields, unique_headers
+from rollbook.sources.files import list_files, scan_files
+from rollbook.sources.splits import split_records
+from rollbook.sources.workbooks import cell_at, unreadable_files, workbook_rows
+
+HIDDEN_FILE = "Spark reads no Parquet file under a name that starts with _ or ."
 
 
 def scan_folder(
@@ -25,32 +27,51 @@ def scan_folder(
 ) -> DataFrame:
     """Stack the files of one format by column name, tagging rows with the file's stem.
 
-    CSV files and the first sheets of workbooks are read as text, and a file that cannot be read gives
-    one row with a `read_error`. A CSV record also has its `raw_fields`, and is `well_formed` if there are
-    as many as in its header.
+    CSV files and the first sheets of workbooks are read as text, under their `unique_headers`. A file that
+    cannot be read gives one row with a `read_error`. A CSV record also has its `raw_fields`, and is
+    `well_formed` if there are as many as in its header.
     """
-    if fmt == "parquet":
-        rows = spark.read.parquet(
-            folder, mergeSchema=True, pathGlobFilter="*.parquet", recursiveFileLookup=True
-        )
-        name = percent_decoded(F.col("_metadata.file_name"))
-        return rows.select("*", path_stem(name).alias(tag_col))
-    if fmt not in ("csv", "xlsx"):
+    readers = {"csv": _csv_files, "xlsx": _workbooks, "parquet": _parquet_files}
+    if fmt not in readers:
         raise ValueError(f"unknown format {fmt!r}")
-    files = scan_files(spark, folder, f"*.{fmt}")
-    tag = path_stem("file_path").alias(tag_col)
-    if fmt == "csv":
-        records = pin(csv_records(files))
-        notes = {"well_formed": is_well_formed(), "raw_fields": F.col("fields"), "read_error": F.col("error")}
-        names = header_names(records.select("header").distinct(), [tag_col, *notes])
-        return records.where("record_no IS NOT NULL OR error IS NOT NULL").select(
-            *named_fields(names, keep_ragged=True), tag, *(note.alias(name) for name, note in notes.items())
-        )
-    rows = pin(workbook_rows(files, sheet=1))
-    headers = header_names(rows.where("row_no = 1").select(F.col("cells.content").alias("header")))
-    require_distinct([*headers, tag_col, "read_error"])
+    return readers[fmt](spark, folder, tag_col)
+
+
+def _csv_files(spark: SparkSession, folder: str, tag_col: str) -> DataFrame:
+    headers, records = split_records(list_files(spark, folder, "*.csv"))
+    notes = {
+        tag_col: path_stem("file_path"),
+        "well_formed": is_well_formed(),
+        "raw_fields": F.col("fields"),
+        "read_error": F.col("error"),
+    }
+    fields = named_fields(header_names(headers, list(notes)), keep_ragged=True)
+    return records.select(*fields, *(note.alias(name) for name, note in notes.items()))
+
+
+def _workbooks(spark: SparkSession, folder: str, tag_col: str) -> DataFrame:
+    rows = pin(workbook_rows(scan_files(spark, folder, "*.xlsx"), sheet=1))
+    sheets = rows.dropna(subset="row_no").groupBy("file_path")
+    tops = sheets.agg(
+        F.expr("max(if(row_no = 1, cells, NULL)) AS top"), F.expr("max(array_max(cells.col_no)) AS n")
+    )
+    texts = F.transform(F.sequence(F.lit(1), "n"), lambda number: cell_at(number, "top")["content"])
+    headers = pin(tops.select("file_path", unique_headers(texts).alias("header")))
+    names, tag = header_names(headers, [tag_col, "read_error"]), path_stem("file_path").alias(tag_col)
+    cells = [cell_at(F.array_position("header", text))["content"].alias(name) for text, name in names.items()]
+    body = join_inner(rows.where("row_no > 1"), headers, "file_path").select(*cells, tag)
     unread = unreadable_files(rows).select(tag, F.col("reason").alias("read_error"))
-    if not headers:
+    return body.unionByName(unread, allowMissingColumns=True)
+
+
+def _parquet_files(spark: SparkSession, folder: str, tag_col: str) -> DataFrame:
+    files = list_files(spark, folder, "*.parquet").files
+    is_hidden = F.col("file_path").rlike(r"(\A|/)(\.|_[^/=]*+(/|\z))")
+    unread = files.where(is_hidden).select(
+        path_stem("file_path").alias(tag_col), F.lit(HIDDEN_FILE).alias("read_error")
+    )
+    if files.where(~is_hidden).isEmpty():
         return unread
-    table = sheet_table(rows, dict.fromkeys(headers, StringType()), optional=list(headers))
-    return table.select(*map(column, headers), tag).unionByName(unread, allowMissingColumns=True)
+    rows = spark.read.parquet(folder, mergeSchema=True, pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    tag = path_stem(percent_decoded(F.col("_metadata.file_name"))).alias(tag_col)
+    return rows.select("*", tag).unionByName(unread, allowMissingColumns=True)

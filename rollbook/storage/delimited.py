@@ -56,7 +56,7 @@ def write_sheets(lines: DataFrame, path: str, sheet_by: Names = (), order_by: Or
     sheet may be spread over several files; joined in name order, they are the sheet.
     """
     rows, folders = arranged(lines, sheet_by, order_by, keep_order=True)
-    text = rows.select(*folders, _csv_line(F.col("cells")).alias("value"))
+    text = rows.select(*folders, csv_line(F.col("cells")).alias("value"))
     text.write.option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy(*folders).text(path)
 
 
@@ -69,7 +69,9 @@ def count_sheet_lines(spark: SparkSession, paths: Sequence[str], sheet_col: str)
     return files.groupBy(sheet.alias(sheet_col)).agg(F.sum("count").alias("n_lines"))
 
 
-def _csv_line(cells: Column) -> Column:
+def csv_line(cells: Column) -> Column:
+    """A list of texts as one record, quoted where it must be."""
+
     def is_special(text: Column) -> Column:
         return any_holds(text.contains(char) for char in ',"\r\n')
 

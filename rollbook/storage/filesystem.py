@@ -30,6 +30,10 @@ class Location:
         """The folder that holds this one."""
         return Location(self._spark, self._system.makeQualified(self._path).getParent().toString())
 
+    def exists(self) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path)
+
     def is_folder(self) -> bool:
         """Whether it exists and is a folder."""
         return self._system.isDirectory(self._path)

@@ -1,33 +1,28 @@
-"""Exact headcounts for hundreds of overlapping population rules at once.
+"""Exact headcounts for any number of overlapping population rules at once.
 
 Joining rows to rules would multiply the table by the number of rules. Instead every rule is one
-bit. Each value of a column has the bits of the rules that allow it; a combination of values meets
-the rules whose bits survive all its columns, and a person those of any of their rows. What is
-shuffled is thus a few integers per person, however many rules they meet.
+bit on a page of a few thousand. An inverted index gives each value of a column the bits of the rules
+that allow it; a combination of values meets the rules whose bits survive all its columns, and a
+person those of any of their rows. What is shuffled is thus a few integers per person and page.
+
+The index is built by the executors, and the facts are read twice however many pages there are.
 """
 
 from __future__ import annotations
 
-import json
-import struct
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.names import column, columns
 from rollbook.operators.counts import value_counts
 from rollbook.operators.equijoin import equijoin
-from rollbook.plans import literal_table, measured, pin, staged
+from rollbook.plans import measured, pin
 
-RULES_PER_PASS = 4096
+RULES_PER_PAGE = 4096
 _WORD_BITS = 64
 
-# The allowed values, as text, in each column; None allows anything.
-_Rule = tuple[frozenset | None, ...]
-
 
 def count_by_rules(
     facts: DataFrame,
@@ -46,88 +41,76 @@ def count_by_rules(
     if not dimensions:
         raise ValueError("no list column of the rules is named like a column of the facts")
     lists = F.array(*(F.sort_array(F.array_distinct(c.cast("array<string>"))) for c in columns(dimensions)))
-    keyed, passes = pin(rules.withColumn("_allowed", F.to_json(lists))), []
-    for keys in _in_passes(keyed.select("_allowed").distinct()):
-        if passes:
-            passes[-1] = staged(passes[-1])  # lets go of that pass's rules
-        parsed = [tuple(None if v is None else frozenset(v) for v in json.loads(key)) for key in keys]
-        numbers = literal_table(rules.sparkSession, enumerate(keys), "_rule int, _allowed string")
-        passes.append(_count(facts, dimensions, parsed, id_col).join(F.broadcast(numbers), "_rule"))
+    keyed = pin(rules.withColumn("_allowed", lists))
+    index = _RuleIndex(keyed.select("_allowed").distinct())
     results = {out: F.zeroifnull("_people" if id_col else "_rows")}
     if rows_out:
         results[rows_out] = F.zeroifnull("_rows")
-    counts = reduce(lambda a, b: a.union(b), passes) if len(passes) > 1 else F.broadcast(passes[0])
+    counts = _count(facts, dimensions, index, id_col).join(index.rules, ["_page", "_bit"])
     counted = keyed.join(counts, "_allowed", "left")
-    return counted.withColumns(results).drop("_allowed", "_rule", "_people", "_rows")
-
-
-def _in_passes(distinct: DataFrame) -> Iterator[list[str]]:
-    """The distinct rules, about `RULES_PER_PASS` at a time."""
-    first = distinct.limit(RULES_PER_PASS + 1).collect()
-    if len(first) <= RULES_PER_PASS:
-        yield [key for (key,) in first]
-        return
-    distinct = pin(distinct)
-    passes = distinct.count() // RULES_PER_PASS + 1
-    for number in range(passes):
-        yield [key for (key,) in distinct.where(F.pmod(F.hash("_allowed"), passes) == number).collect()]
-
-
-def _count(
-    facts: DataFrame, dimensions: Sequence[str], rules: Sequence[_Rule], id_col: str | None
-) -> DataFrame:
-    """The `_rows` and `_people` of each `_rule` that anything meets."""
-    combinations = _combinations(facts, dimensions, rules)
+    return counted.withColumns(results).drop("_allowed", "_page", "_bit", "_people", "_rows")
+
+
+class _RuleIndex:
+    """Distinct `rules`, each with the `_page` and `_bit` that stand for it."""
+
+    def __init__(self, distinct: DataFrame):
+        fullest = distinct.count()
+        self._pages = fullest // RULES_PER_PAGE + 1
+        paged = distinct.withColumn("_page", F.pmod(F.hash(F.to_json("_allowed")), F.lit(self._pages)))
+        bit = F.row_number().over(Window.partitionBy("_page").orderBy("_allowed")) - 1
+        self.rules = pin(paged.withColumn("_bit", bit))
+        if self._pages > 1:
+            fullest = self.rules.agg(F.max("_bit")).first()[0]
+        self._words = fullest // _WORD_BITS + 1
+
+    def met(self, combinations: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+        """Each combination of values with the bits of the rules `_met`, on every `_page` that has any."""
+        lists = self.rules.selectExpr("_page", "_bit", "posexplode(_allowed) AS (_place, values)")
+        listed = self._bitmaps(lists.withColumn("_value", F.explode("values")), "_listed", "_value")
+        indifferent = self._bitmaps(lists.where("values IS NULL"), "_indifferent")
+        texts = F.array(*(value.cast("string") for value in columns(dimensions)))
+        values = combinations.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(self._pages - 1))))
+        values = values.select("*", F.posexplode(texts).alias("_place", "_value"))
+        values = equijoin(values, listed, ["_page", "_place", "_value"], how="left")
+        return (
+            equijoin(values, indifferent, ["_page", "_place"], how="left")
+            .groupBy(*columns(combinations.columns), "_page")
+            .agg(self.word_by_word("bit_and(nvl(_listed[{0}], 0) | nvl(_indifferent[{0}], 0))"))
+            .where("size(array_remove(_met, 0L)) > 0")
+        )
+
+    def word_by_word(self, aggregate: str) -> Column:
+        """A bitmap `_met` from an aggregate in which `{0}` stands for the number of a word."""
+        return F.expr(f"array({', '.join(map(aggregate.format, range(self._words)))}) AS _met")
+
+    def _bitmaps(self, entries: DataFrame, name: str, *more: str) -> DataFrame:
+        keys = ["_page", "_place", *more]
+        words = entries.repartition(*keys).groupBy(*keys, F.expr(f"int(_bit DIV {_WORD_BITS}) AS word"))
+        words = words.agg(F.expr(f"bit_or(shiftleft(1L, _bit % {_WORD_BITS})) AS bits"))
+        sparse = words.groupBy(*keys).agg(F.expr("map_from_entries(collect_list((word, bits))) AS words"))
+        return sparse.selectExpr(*keys, f"transform(sequence(0, {self._words - 1}), n -> words[n]) AS {name}")
+
+
+def _count(facts: DataFrame, dimensions: Sequence[str], index: _RuleIndex, id_col: str | None) -> DataFrame:
+    """The `_rows` and `_people` of each `_page` and `_bit` that anything meets."""
+    combinations = index.met(value_counts(facts, dimensions, out="_rows"), dimensions)
     if id_col is None:
-        patterns = combinations.selectExpr("_met", "_rows", "0 AS _people")
+        patterns = combinations.selectExpr("_page", "_met", "_rows", "0 AS _people")
     else:
         combinations = pin(combinations)
-        identified = facts.where(column(id_col).isNotNull()).select(*columns([id_col, *dimensions]))
-        people = equijoin(identified, measured(combinations), dimensions).groupBy(column(id_col))
-        patterns = value_counts(people.agg(_word_by_word("bit_or", rules)), "_met", out="_people")
-        patterns = patterns.unionByName(combinations.select("_met", "_rows"), allowMissingColumns=True)
+        identified = facts.where(column(id_col).isNotNull())
+        identified = identified.select(column(id_col).alias("_id"), *columns(dimensions))
+        people = equijoin(identified, measured(combinations), dimensions).groupBy("_id", "_page")
+        people = people.agg(index.word_by_word("bit_or(_met[{0}])"))
+        patterns = value_counts(people, ["_page", "_met"], out="_people").unionByName(
+            combinations.select("_page", "_met", "_rows"), allowMissingColumns=True
+        )
     return (
-        patterns.selectExpr("_rows", "_people", "posexplode(_met) AS (word, bits)")
+        patterns.selectExpr("_page", "_rows", "_people", "posexplode(_met) AS (word, bits)")
         .where("bits != 0")
         .selectExpr("*", f"explode(sequence(0, {_WORD_BITS - 1})) AS bit")
         .where("bit_get(bits, bit) = 1")
-        .groupBy(F.expr(f"word * {_WORD_BITS} + bit AS _rule"))
+        .groupBy("_page", F.expr(f"word * {_WORD_BITS} + bit AS _bit"))
         .agg(F.sum("_rows").alias("_rows"), F.sum("_people").alias("_people"))
     )
-
-
-def _combinations(facts: DataFrame, dimensions: Sequence[str], rules: Sequence[_Rule]) -> DataFrame:
-    """Each combination of values that occurs, with its `_rows` and the bits of the rules `_met`."""
-    listed, unlisted = [], []
-    for place in range(len(dimensions)):
-        indifferent = sum(1 << number for number, rule in enumerate(rules) if rule[place] is None)
-        allowing = defaultdict(int)
-        for number, rule in enumerate(rules):
-            for value in rule[place] or ():
-                allowing[value] |= 1 << number
-        listed += [(place, value, _words(bits | indifferent, rules)) for value, bits in allowing.items()]
-        unlisted.append(F.expr(f"array({', '.join(f'{word}L' for word in _words(indifferent, rules))})"))
-    lookup = literal_table(facts.sparkSession, listed, "_place int, _value string, _met array<long>")
-    texts = F.array(*(value.cast("string") for value in columns(dimensions)))
-    counted = value_counts(facts, dimensions, out="_rows")
-    values = counted.select("*", F.posexplode(texts).alias("_place", "_value"))
-    return (
-        equijoin(values, lookup, ["_place", "_value"], how="left")
-        .withColumn("_met", F.coalesce("_met", F.array(*unlisted)[F.col("_place")]))
-        .groupBy(*columns(dimensions), "_rows")
-        .agg(_word_by_word("bit_and", rules))
-    )
-
-
-def _word_count(rules: Sequence[_Rule]) -> int:
-    return len(rules) // _WORD_BITS + 1
-
-
-def _words(bits: int, rules: Sequence[_Rule]) -> tuple[int, ...]:
-    count = _word_count(rules)
-    return struct.unpack(f"<{count}q", bits.to_bytes(count * _WORD_BITS // 8, "little"))
-
-
-def _word_by_word(aggregate: str, rules: Sequence[_Rule]) -> Column:
-    words = ", ".join(f"{aggregate}(_met[{word}])" for word in range(_word_count(rules)))
-    return F.expr(f"array({words}) AS _met")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.names import Names, name_list, quoted
+from rollbook.functions.names import Names, column, name_list, quoted
 
 
 def equijoin(
@@ -16,9 +16,9 @@ def equijoin(
     how: str = "inner",
     match_nulls: bool = True,
 ) -> DataFrame:
-    """Join on equal keys and keep the left side's key columns.
+    """Join on equal keys and keep the left side's key columns, which a full join fills from either side.
 
-    Keys are always compared with `<=>`; without `match_nulls` the right side's null keys are
+    Except in a full join, keys are compared with `<=>`; without `match_nulls` the right side's null keys are
     removed first. That form also matters for hot keys. Adaptive execution splits a hot partition
     only if both sides come straight from a shuffle. With `=`, a side that was just grouped by the
     key reuses that grouping's shuffle and so rules the split out; with `<=>` it does not.
@@ -28,8 +28,13 @@ def equijoin(
     right_keys = left_keys if right_on is None else name_list(right_on)
     aliases = [f"_key_{place}" for place in range(len(right_keys))]
     right = right.withColumnsRenamed(dict(zip(right_keys, aliases)))
-    if not match_nulls:
+    if not match_nulls and how != "full":
         right = right.where(" AND ".join(f"{alias} IS NOT NULL" for alias in aliases))
-    pairs = zip(left_keys, aliases, strict=True)
-    condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in pairs)
-    return left.join(right, F.expr(condition), how).drop(*aliases)
+    pairs = list(zip(left_keys, aliases, strict=True))
+    equals = "=" if how == "full" and not match_nulls else "<=>"
+    joined = left.join(
+        right, F.expr(" AND ".join(f"{quoted(k)} {equals} {alias}" for k, alias in pairs)), how
+    )
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(column(key), alias) for key, alias in pairs})
+    return joined.drop(*aliases)

@@ -11,6 +11,7 @@ from rollbook.functions.names import Names, column, name_list, quoted
 from rollbook.operators.dedupe import dedupe_by_position
 from rollbook.operators.equijoin import equijoin
 from rollbook.operators.numbering import number_rows, number_within_group
+from rollbook.operators.skew import salted_join
 from rollbook.operators.sort_keys import Order
 
 Suffixes = tuple[str, str]
@@ -83,21 +84,12 @@ def join_outer(
 ) -> DataFrame:
     """Keep the rows of both sides, under one set of key columns.
 
-    Spark cannot split a hot key in a full outer join, so it takes an inner and two anti joins. If both
-    sides have `unique_keys`, there is no hot key and one join does.
+    Spark cannot split a hot key in a full outer join, so hot keys are looked for and salted. If both
+    sides have `unique_keys`, there is none and the search is skipped.
     """
     left, right = _without_clashes(left, right, on, suffixes)
-    if unique_keys:
-        keys = {name: f"_key_{place}" for place, name in enumerate(name_list(on))}
-        equal = " AND ".join(
-            f"{quoted(k)} {'<=>' if match_nulls else '='} {alias}" for k, alias in keys.items()
-        )
-        joined = left.join(right.withColumnsRenamed(keys), F.expr(equal), "full")
-        merged = {name: F.coalesce(column(name), alias) for name, alias in keys.items()}
-        return joined.withColumns(merged).drop(*keys.values())
-    matched = _fanning_left_join(left, right, on, on, match_nulls)
-    right_only = join_anti(right, left, on, match_nulls=match_nulls)
-    return matched.unionByName(right_only, allowMissingColumns=True)
+    join = equijoin if unique_keys else salted_join
+    return join(left, right, on, how="full", match_nulls=match_nulls)
 
 
 def join_with_indicator(
@@ -191,7 +183,8 @@ def carry_annotations(
 ) -> DataFrame:
     """Bring the columns whose name matches `pattern` forward from each key's first old row.
 
-    A carried column that `new` also has gets the suffix `_old`.
+    A carried column that `new` also has gets the suffix `_old`. Where a key has several rows,
+    `pair_rows` finds for each its own old row.
     """
     notes = [
         name

@@ -8,20 +8,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rollbook import operators as ops
-from rollbook.plans import measured
+from rollbook.plans import measured, spread
 from rollbook.plans.workspace import shared_folder
 from rollbook.recipes import matching
 from rollbook.reports import data_quality, headcounts, peers, portal, tracking
 from rollbook.storage import read_report, write_report
+from tests.comparing import plan_of
 
 ROWS = 120_000
 
 
-def plan_of(df) -> str:
-    """The physical plan, as finally executed if the table has been collected."""
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @pytest.fixture
 def skewed(spark, settings):
     """A table with a third of its rows on key 0, in a session that takes it for a large one."""
@@ -97,6 +93,35 @@ def test_rule_counts_scan_the_facts_once_and_join_only_on_equality(spark, rough)
     assert not re.search("NestedLoop|Cartesian", plan)
 
 
+def test_a_hundred_times_the_rules_take_no_more_scans_and_none_is_collected(spark, monkeypatch):
+    seen, facts = spark.sparkContext.accumulator(0), spark.range(3000).selectExpr(
+        "id % 1000 AS who", "id AS level"
+    )
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def single_row(df, collect=type(facts).collect):
+        (row,) = collect(df)
+        return [row]
+
+    monkeypatch.setattr(type(facts), "collect", single_row)
+    for count, total in {200: 400, 20_000: 5999}.items():
+        seen.value, rules = 0, spark.range(count).selectExpr("array(id, id + 1, id + 1000) AS level")
+        counted = ops.count_by_rules(facts.mapInArrow(watched, facts.schema), rules, "who")
+        assert (counted.agg(F.sum("headcount")).first()[0], seen.value) == (total, 2 * 3000)
+
+
+def test_spreading_never_lowers_the_number_of_tasks(spark, settings, tmp_path):
+    spark.range(0, ROWS, 1, 1).write.parquet(path := str(tmp_path / "one file"))
+    assert "Exchange" in plan_of(spread(spark.read.parquet(path), "id"))
+    settings({"spark.sql.files.maxPartitionBytes": "16k"})
+    for df in (spark.read.parquet(path), spark.range(0, ROWS, 1, 32)):
+        assert spread(df, "id") is df
+
+
 @pytest.mark.parametrize("job", [headcounts.primary_plan_assignment, peers.panel_year_series])
 def test_row_wise_jobs_do_not_shuffle(spark, rough, job):
     assert "Exchange" not in plan_of(job(spark, rough))

@@ -61,6 +61,7 @@ from rollbook.operators.ordering import (
     top_groups,
     top_movers,
 )
+from rollbook.operators.pairing import pair_rows
 from rollbook.operators.projections import (
     conform_to_template,
     first_populated_group,
@@ -79,6 +80,7 @@ from rollbook.operators.reshape import (
     collapse_repeats,
     crosstab_counts,
     numbered_columns,
+    numbered_lines,
     pivot_mean,
     split_column_families,
     spread_repeats,
@@ -87,6 +89,8 @@ from rollbook.operators.reshape import (
     wide_lines,
 )
 from rollbook.operators.rules import count_by_rules
+from rollbook.operators.similarity import join_similar, letter_grams
+from rollbook.operators.skew import hot_keys, salted_join
 from rollbook.operators.sort_keys import asc, desc, first_by
 from rollbook.operators.transitions import change_summary, net_movement, pair_periods, transition_matrix
 
@@ -126,6 +130,7 @@ __all__ = [
     "flag_variants",
     "frequency_table",
     "head_rows",
+    "hot_keys",
     "join_anti",
     "join_crosswalk",
     "join_inner",
@@ -133,15 +138,19 @@ __all__ = [
     "join_lookup",
     "join_outer",
     "join_semi",
+    "join_similar",
     "join_with_indicator",
+    "letter_grams",
     "lookup_first",
     "mark_membership",
     "net_movement",
     "number_rows",
     "number_within_group",
     "numbered_columns",
+    "numbered_lines",
     "overwrite_where",
     "pair_periods",
+    "pair_rows",
     "pin_first",
     "pivot_mean",
     "profile_columns",
@@ -153,6 +162,7 @@ __all__ = [
     "rename_columns",
     "rename_positional",
     "round_numeric",
+    "salted_join",
     "select_matching",
     "shortest_depths",
     "sort_rows",

@@ -20,7 +20,9 @@ from rollbook.functions.names import Names, columns, name_list
 from rollbook.operators.dedupe import columns_except
 from rollbook.operators.equijoin import equijoin
 from rollbook.operators.filters import drop_null_rows
-from rollbook.plans import domain_of, literal_table
+from rollbook.plans import TooManyRowsError, domain_of, literal_table
+
+MAX_NUMBERED_COLUMNS = 1000
 
 
 def pivot_mean(
@@ -66,16 +68,34 @@ def collapse_repeats(df: DataFrame, value: str, order_by: str, out: str) -> Data
 def numbered_columns(df: DataFrame, values: str, label: str, width: int | None = None) -> DataFrame:
     """Replace a list by the columns `label 1` to `label n`, as many as the longest list needs.
 
-    A `width` fixes their number, and adds the list `label more` for any remaining items.
+    A `width` fixes their number, and adds the list `label more` for any remaining items. A list that is too
+    long to be a DataFrame's columns is an error; `numbered_lines` has no such limit.
     """
     items = names.column(values)
     count = width or df.agg(F.max(F.size(items))).first()[0] or 0
+    if count > MAX_NUMBERED_COLUMNS:
+        raise TooManyRowsError(f"{label} would take {count:,} columns; give a width, or use numbered_lines")
     spread = {f"{label} {place + 1}": F.get(items, place) for place in range(count)}
     if width:
         spread[f"{label} more"] = F.slice(items, width + 1, F.size(items))
     return df.withColumns(spread).drop(values)
 
 
+def numbered_lines(df: DataFrame, values: str, label: str, keep: Names = ()) -> DataFrame:
+    """What `numbered_columns` gives, as the lines of a sheet in `cells`, beside the columns to `keep`.
+
+    Sorting by `part` puts the header first. A line ends with its last item, so one long list lengthens
+    only its own line and the header.
+    """
+    fixed, items = columns_except(df, [values]), F.coalesce(names.column(values), F.array())
+    places = F.array_repeat(F.lit(0), F.zeroifnull(F.max(F.size(items))))
+    numbered = F.transform(places, lambda _, place: F.concat(F.lit(f"{label} "), place + 1))
+    header = df.agg(F.lit(0).alias("part"), F.concat(F.lit(fixed), numbered).alias("cells"))
+    cells = F.concat(F.array(*(c.cast("string") for c in columns(fixed))), items.cast("array<string>"))
+    body = df.select(*columns(keep), F.lit(1).alias("part"), cells.alias("cells"))
+    return body.unionByName(header, allowMissingColumns=True)
+
+
 def filled_line(entries: Column, width: Column, fill: str | None = None) -> Column:
     """`width` cells of text from a list of `(slot, text)` in ascending, distinct slots from 1."""
     blank = F.lit(fill).cast("string")

@@ -19,7 +19,7 @@ from rollbook.operators import (
     drop_null_rows,
     join_inner,
     join_lookup,
-    numbered_columns,
+    numbered_lines,
     pivot_mean,
     value_counts,
     wide_lines,
@@ -160,7 +160,7 @@ def mean_scores(graduates: DataFrame, results: DataFrame) -> DataFrame:
 def applicant_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collapse undergraduate applications into profiles with interests and mean test scores.
 
-    Delivers the profiles with numbered interest columns for the scholarship committee, and the
+    Delivers a sheet of the profiles with numbered interest columns for the scholarship committee, and the
     number of students before and after the test filter, which should hardly differ.
     """
     applications = read_table(spark, data_dir, "applications")
@@ -172,9 +172,10 @@ def applicant_profile(spark: SparkSession, data_dir: str, output_dir: str | None
         .agg(F.bool_or(listed_test & listed_component).alias("kept"))
         .agg(F.count("*").alias("before_filter"), F.count_if("kept").alias("after_filter"))
     )
+    lines = numbered_lines(profiles, "interests", "interest", keep="row_id")
     out = Outputs(spark, output_dir, "applicant_profile")
     out.together(
-        lambda: out.table("profiles", numbered_columns(profiles, "interests", "interest")),
+        lambda: out.sheets("profiles", lines, order_by=["part", "row_id"]),
         lambda: out.csv("distinct_students", students),
     )
     return profiles

@@ -19,6 +19,7 @@ from rollbook.operators import (
     join_left,
     join_semi,
     mark_membership,
+    number_rows,
     profile_columns,
     stack_tables,
     value_counts,
@@ -86,9 +87,11 @@ def program_profile(students: DataFrame, counts: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n"))
         .withColumn("portion", percent("n", counts.agg(F.sum("n")).scalar()))
     )
-    offered = counts.dropna().agg(F.collect_set("pathway")).scalar()  # one line of the cross table
-    majors = counts.dropna().select("label").distinct().withColumn("offered", offered)
-    grid = majors.select("label", F.explode("offered").alias("pathway"))
+    offered = number_rows(counts.dropna().select("pathway").distinct(), "pathway", "slot")
+    slots = F.explode(F.sequence(F.lit(1), F.lit(max(offered.count(), 1))))
+    grid = counts.dropna().select("label").distinct().withColumn("slot", slots).join(
+        offered, "slot"
+    ).drop("slot")
     crosstab = grid.join(counts, ["label", "pathway"], "left").fillna(0, "n")
     sections = stack_tables({"major_pathway": crosstab, "pathway": by_pathway}, "section")
     return sections.unionByName(shares, allowMissingColumns=True)

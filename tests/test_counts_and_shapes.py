@@ -66,6 +66,16 @@ def test_spreading_repeats_loses_nothing(table):
     assert many.columns[-1] == "wish 101" and many.first()[-1] == "101"
 
 
+def test_a_huge_group_is_delivered_as_lines_but_refused_as_columns(spark):
+    rows = spark.range(50_001).selectExpr("sign(id) AS who", "id AS n", "string(id) AS wish")
+    with pytest.raises(TooManyRowsError, match="50,000 columns"):
+        ops.spread_repeats(rows, "wish", "n")
+    lines = ops.numbered_lines(ops.collapse_repeats(rows, "wish", "n", "wishes"), "wishes", "wish", keep="n")
+    header, short, long = (row.cells for row in lines.orderBy("part", "n").collect())
+    assert header == ["who", "n", *(f"wish {n}" for n in range(1, 50_001))]
+    assert (short, long) == (["0.0", "0", "0"], ["1.0", "1", *map(str, range(1, 50_001))])
+
+
 def test_wide_lines_take_any_number_of_columns(spark, table):
     small = table("k string, c string, n int", ("b", "y", 1), ("a", "x", 2), ("a", "z", 3), (None, "w", 4))
     lines = ops.wide_lines(small, "k", "c", "n", fill="0").orderBy("part", "k").collect()
@@ -124,7 +134,7 @@ def test_a_header_list_that_is_too_long_is_refused_not_cut(spark):
 
 
 def test_rule_counts_agree_with_trying_every_rule_on_every_row(table, monkeypatch):
-    monkeypatch.setattr(rules, "RULES_PER_PASS", 128)
+    monkeypatch.setattr(rules, "RULES_PER_PAGE", 128)
     chance = random.Random(3)
     colors, sizes = ["r", "g", "b", "", None], [1, 2, 3, None]
     facts = [

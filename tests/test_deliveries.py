@@ -42,7 +42,9 @@ def test_the_class_size_matrix_is_wide_and_in_band_order(run):
 
 def test_profiles_have_numbered_interests(run, rough):
     profiles, out = run(admissions.applicant_profile)
-    numbered = out.read("profiles").select("row_id", "interest 1", "interest 2")
+    header, *lines = sheet_rows(delivered(out, "profiles"))
+    sheet = [dict(zip(header, line)) for line in lines]
+    numbered = [(int(row["row_id"]), row.get("interest 1"), row.get("interest 2")) for row in sheet]
     assert_rows(numbered, [(row.row_id, *[*row.interests, None, None][:2]) for row in profiles.collect()])
     everyone = {row["student_id"] for row in table_rows(rough, "applications") if row["career"] == "UGRD"}
     kept = {row.student_id for row in profiles.collect()}

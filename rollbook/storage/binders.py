@@ -34,5 +34,5 @@ def replace_sheets(
 
 
 def binder_contents(spark: SparkSession, path: str) -> DataFrame:
-    """Each current sheet, with its `folder` relative to `path`."""
+    """Each current sheet with its `folder`, or each workbook with its `file`, relative to `path`."""
     return read_report(spark, f"{path}/contents")

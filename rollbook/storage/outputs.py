@@ -14,6 +14,7 @@ from rollbook.storage.binders import replace_sheets
 from rollbook.storage.delimited import write_delimited, write_sheets
 from rollbook.storage.editions import new_edition
 from rollbook.storage.reports import read_report, replace_sections, write_report
+from rollbook.storage.workbooks import replace_workbooks
 
 logger = logging.getLogger(__name__)
 
@@ -70,6 +71,10 @@ class Outputs:
         """Deliver the CSV sheets of some reports and leave those of the others alone."""
         replace_sheets(lines, self.path(name), sheet_by, order_by, sections)
 
+    def workbooks(self, name: str, rows: DataFrame, book_by: Names) -> None:
+        """Deliver some workbooks and leave the others of that name alone."""
+        replace_workbooks(rows, self.path(name), book_by)
+
     def together(self, *deliveries: Callable[[], object]) -> None:
         """Run deliveries that do not depend on each other side by side."""
         run_together(self.spark, *deliveries)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from rollbook.operators import (
     top_groups,
 )
 from rollbook.sources import read_table, roster_list
-from rollbook.storage import Outputs
+from rollbook.storage import Outputs, join_bucketed, read_bucketed, write_bucketed
 
 
 def dated(rows: DataFrame, term_col: str, *required: str) -> DataFrame:
@@ -32,10 +33,24 @@ def dated(rows: DataFrame, term_col: str, *required: str) -> DataFrame:
 
 def flag_graduates(students: DataFrame, completions: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Each listed student with each of their degrees, flagging bachelor's degrees of `terms`."""
-    listed = students.select(F.col("row_id").alias("roster_row_id"), "student_id")
-    degrees = completions.withColumnRenamed("row_id", "completion_row_id")
+    return _flagged(
+        join_left(_listed(students), _degrees(completions), "student_id", match_nulls=False), terms
+    )
+
+
+def _listed(students: DataFrame) -> DataFrame:
+    return students.selectExpr("row_id AS roster_row_id", "student_id")
+
+
+def _degrees(completions: DataFrame) -> DataFrame:
+    return completions.selectExpr(
+        "row_id AS completion_row_id", "student_id", "completion_term", "degree_level_code"
+    )
+
+
+def _flagged(pairs: DataFrame, terms: Sequence[str]) -> DataFrame:
     in_time = (F.col("degree_level_code") == 1) & F.col("completion_term").isin(*terms)
-    return join_left(listed, degrees, "student_id", match_nulls=False).select(
+    return pairs.select(
         "roster_row_id",
         "completion_row_id",
         "student_id",
@@ -109,6 +124,34 @@ def graduation_status(
     return out.read("students")
 
 
+def bucketed_graduation_status(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    terms: Sequence[str] = ("2023 Fall", "2024 Spring"),
+    roster: str = "study_panel",
+    buckets: int = 0,
+    refresh: bool = True,
+) -> DataFrame:
+    """Answer recurring graduation requests from rosters and degrees that are kept in buckets by student.
+
+    Delivers both tables in sorted `buckets`, by default one per shuffle partition. Without `refresh`, those
+    of an earlier run are used, and a request for any roster and terms shuffles nothing but hot ids.
+    """
+    out, tables = Outputs(spark, output_dir, "bucketed_graduation_status"), ("rosters", "completions")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def store(name: str) -> None:
+        write_bucketed(read_table(spark, data_dir, name), out.path(name), "student_id", buckets)
+
+    if refresh:
+        out.together(*(partial(store, name) for name in tables))
+    rosters, completions = (read_bucketed(spark, out.path(name)) for name in tables)
+    students = rosters.transform(lambda rows: _listed(roster_list(rows, roster)))
+    return _flagged(join_bucketed(students, completions.transform(_degrees), "left"), terms)
+
+
 def time_to_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute mean and median years from first enrollment to degree, by level and major."""
     durations = degree_durations(

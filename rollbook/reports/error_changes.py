@@ -6,7 +6,7 @@ aggregates that are joined back, so one sheet may hold any share of the rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from rollbook.sources import lookup_list, read_table
 from rollbook.storage import Outputs
 
 LOG_NAME = "change_log"
+CHANGE_HEADERS = {"gone": "Gone", "persisting": "Still present", "added": "New"}
 
 
 def two_versions(error_rows: DataFrame, old: int, new: int) -> DataFrame:
@@ -119,18 +120,23 @@ def uncarried_comments(rows: DataFrame, log: DataFrame) -> DataFrame:
     return join_anti(written, log, ["row_id", *SHEET_KEY], ["old_row_id", *SHEET_KEY])
 
 
-def status_summary(rows: DataFrame, assignees: DataFrame, error_codes: DataFrame) -> DataFrame:
-    """Per sheet: its status, how its distinct rows changed, its assignee and its description."""
-    errors = rows.groupBy(*SHEET_KEY, "digest").agg(
+def row_changes(rows: DataFrame, key: Sequence[str] = SHEET_KEY) -> DataFrame:
+    """Per sheet, how many of its distinct errors are `gone`, `persisting` and `added`."""
+    errors = rows.groupBy(*key, "digest").agg(
         F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new")
     )
     in_old, in_new = F.col("in_old"), F.col("in_new")
     changes = {"gone": ~in_new, "persisting": in_old & in_new, "added": ~in_old}
-    sheets = sheet_states(rows).join(count_where(errors, changes, SHEET_KEY), SHEET_KEY)
+    return count_where(errors, changes, key).drop("n_rows")
+
+
+def status_summary(rows: DataFrame, assignees: DataFrame, error_codes: DataFrame) -> DataFrame:
+    """Per sheet: its status, how its distinct rows changed, its assignee and its description."""
+    sheets = sheet_states(rows).join(row_changes(rows), SHEET_KEY)
     sheets = sheets.select(
         *SHEET_KEY,
         sheet_status(F.col("has_old"), F.col("has_new")).alias("status"),
-        *(F.when(F.col("comparable"), F.col(name)).alias(name) for name in changes),
+        *(F.when(F.col("comparable"), F.col(name)).alias(name) for name in CHANGE_HEADERS),
     )
     for name, entries in {"assigned_to": assignees, "description": error_codes}.items():
         labels = entries.withColumnRenamed("label", name)

@@ -14,6 +14,9 @@ VERSIONED_PATH = r"(?s)\Aerrors/(.+) v([1-9][0-9]{0,8})\.xlsx\z"
 SUMMARY_SHEET = "Comparison Summary"
 ERROR_HEADER, ASSIGNEE_HEADER = "Error", "Assigned To:"
 
+# The column that a change log adds to every sheet.
+VERDICT_HEADER = "New Error?"
+
 
 def versioned(rows: DataFrame) -> DataFrame:
     """The rows whose `file_path` is that of an error workbook, with its `report` and `version_no`."""

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.codes import STATE_ID_HEADER
 from rollbook.functions import digest
-from rollbook.operators import dedupe_by_position, filter_in, join_inner, join_lookup, stack_tables
+from rollbook.operators import dedupe_by_position, filter_in, join_inner, join_lookup, join_semi, stack_tables
 from rollbook.plans import pin, pin_together
-from rollbook.reports.error_changes import change_log, sheet_status, uncarried_comments
+from rollbook.reports.error_changes import (
+    CHANGE_HEADERS,
+    change_log,
+    row_changes,
+    sheet_states,
+    sheet_status,
+    uncarried_comments,
+)
 from rollbook.reports.error_rows import SHEET_KEY, comments, error_sheets, facts, is_comment_header
 from rollbook.reports.error_workbooks import (
     ASSIGNEE_HEADER,
     ERROR_HEADER,
     SUMMARY_SHEET,
+    VERDICT_HEADER,
     assignments,
     versioned,
 )
@@ -40,13 +50,13 @@ def compared_versions(rows: DataFrame, versions: tuple[int, int] | None = None)
     return pairs.selectExpr("file_path", "report", "version_no", "place = 1 AS is_new")
 
 
-def sheet_tops(rows: DataFrame) -> DataFrame:
-    """Per sheet and side: its banner, the cells of its `top` row of headers, and its `width` in columns."""
+def sheet_tops(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per sheet: its banner, the cells of its `top` row of headers, and its `width` in columns."""
 
     def in_row(number: int, value: Column) -> Column:
         return F.max(F.when(F.col("row_no") == number, value))
 
-    return rows.groupBy(*_SIDE_KEY, "version_no").agg(
+    return rows.groupBy(*key).agg(
         *(
             in_row(row, cell_at(letters)["content"]).alias(name)
             for name, (letters, row) in ERROR_BANNER.items()
@@ -56,11 +66,8 @@ def sheet_tops(rows: DataFrame) -> DataFrame:
     )
 
 
-def compared_rows(body: DataFrame, tops: DataFrame) -> DataFrame:
-    """The rows as `change_log` takes them, with the sheet row as `row_id` and all comments as `comment`.
-
-    Each old sheet gets one blank row more, so that it counts as present even if it has only headers.
-    """
+def headed_rows(body: DataFrame, tops: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows with their `cells` under their headers, and with their `state_id`, `comments` and `facts`."""
 
     def with_header(cell: Column) -> Column:
         return F.struct(
@@ -68,13 +75,21 @@ def compared_rows(body: DataFrame, tops: DataFrame) -> DataFrame:
         )
 
     id_column = F.get(F.filter("top", lambda cell: cell["content"] == STATE_ID_HEADER), 0)["col_no"]
-    rows = (
-        join_inner(body, tops.select(*_SIDE_KEY, "top"), _SIDE_KEY)
+    return (
+        join_inner(body, tops.select(*key, "top"), key)
         .withColumn("id_column", id_column)
         .withColumn("state_id", cell_at(F.col("id_column"))["content"])
         .withColumn("cells", F.transform(F.sort_array("cells"), with_header))
         .withColumns({"comments": comments(), "facts": facts()})
     )
+
+
+def compared_rows(body: DataFrame, tops: DataFrame) -> DataFrame:
+    """The rows as `change_log` takes them, with the sheet row as `row_id` and all comments as `comment`.
+
+    Each old sheet gets one blank row more, so that it counts as present even if it has only headers.
+    """
+    rows = headed_rows(body, tops, _SIDE_KEY)
     blank = tops.where("NOT is_new").select(*_SIDE_KEY, F.lit(_AFTER_ALL_ROWS).alias("row_id"))
     return rows.select(
         *_ROW_KEY,
@@ -87,13 +102,17 @@ def compared_rows(body: DataFrame, tops: DataFrame) -> DataFrame:
     ).unionByName(blank, allowMissingColumns=True)
 
 
-def paired_sheets(tops: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Per sheet of either version: its `old` and `new` top, its `status` and who it was `assigned_to`."""
+def paired_sheets(tops: DataFrame, compared: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Per sheet of either version: its `old` and `new` top, `status`, changes and `assigned_to`."""
     top = F.struct("version_no", *ERROR_BANNER, "top", "width")
     sides = tops.groupBy(*SHEET_KEY).agg(
         F.max(F.when(~F.col("is_new"), top)).alias("old"), F.max(F.when(F.col("is_new"), top)).alias("new")
     )
     sheets = sides.withColumn("status", sheet_status(F.isnotnull("old"), F.isnotnull("new")))
+    comparable = join_semi(
+        compared.dropna(subset="digest"), sheet_states(compared).where("comparable"), SHEET_KEY
+    )
+    sheets = join_lookup(sheets, row_changes(comparable), SHEET_KEY)
     return join_lookup(sheets, dedupe_by_position(assigned, SHEET_KEY, "row_no"), SHEET_KEY, "assigned_to")
 
 
@@ -119,7 +138,7 @@ def log_sheet_lines(log: DataFrame, body: DataFrame, sheets: DataFrame) -> DataF
     banner = F.array(
         line(1, F.array("new.description")),
         line(2, F.array(F.lit(None), F.lit(None), "new.link")),
-        line(ERROR_HEADER_ROW, F.concat(picked("new.top", own), F.lit(["New Error?"]), old_headers)),
+        line(ERROR_HEADER_ROW, F.concat(picked("new.top", own), F.lit([VERDICT_HEADER]), old_headers)),
     )
     old = body.where("NOT is_new").selectExpr(*SHEET_KEY, "row_id AS old_row_id", "cells AS old_cells")
     rows = join_lookup(log.join(body.where("is_new"), _ROW_KEY), old, ["old_row_id", *SHEET_KEY])
@@ -127,10 +146,11 @@ def log_sheet_lines(log: DataFrame, body: DataFrame, sheets: DataFrame) -> DataF
     cells = F.concat(picked("cells", F.col("own")), F.array("new_error"), picked("old_cells", F.col("noted")))
 
     summary = F.lit(SUMMARY_SHEET).alias("sheet")
-    heading = line(1, F.lit([ERROR_HEADER, ASSIGNEE_HEADER, "Status", "Description"]))
-    entry = line(
-        2, F.array("sheet", "assigned_to", "status", F.coalesce("new.description", "old.description"))
+    heading = line(
+        1, F.lit([ERROR_HEADER, ASSIGNEE_HEADER, "Status", "Description", *CHANGE_HEADERS.values()])
     )
+    described = F.array("sheet", "assigned_to", "status", F.coalesce("new.description", "old.description"))
+    entry = line(2, F.concat(described, F.array(*CHANGE_HEADERS).cast("array<string>")))
     parts = {
         "banner": current.select(*SHEET_KEY, F.explode(banner).alias("line")),
         "rows": join_inner(rows, layouts, SHEET_KEY).select(
@@ -165,13 +185,16 @@ def workbook_change_log(
     books = pin(compared_versions(decoded, (old, new) if new else None))
     rows = error_sheets(join_inner(decoded, books, "file_path"))
     tops, body = pin_together(
-        sheet_tops(rows),
+        sheet_tops(rows, [*_SIDE_KEY, "version_no"]),
         rows.where(F.col("row_no") > ERROR_HEADER_ROW).selectExpr(*_SIDE_KEY, "row_no AS row_id", "cells"),
     )
     assigned = assignments(decoded).join(books.where("NOT is_new"), "file_path", "left_semi")
-    compared, sheets = pin_together(compared_rows(body, tops), paired_sheets(tops, assigned))
+    compared = pin(compared_rows(body, tops))
     merge_sheets = lookup_list(read_table(spark, data_dir, "lookups"), "merge_sheet")
-    log = pin(change_log(compared, merge_sheets.selectExpr("code AS sheet")))
+    log, sheets = pin_together(
+        change_log(compared, merge_sheets.selectExpr("code AS sheet")),
+        paired_sheets(tops, compared, assigned),
+    )
 
     out, reports = Outputs(spark, output_dir, "workbook_change_log"), books.select("report")
     out.together(

@@ -6,11 +6,14 @@ import csv
 import io
 import re
 import zipfile
+from collections import defaultdict
+from functools import cache
 from html.parser import HTMLParser
 from pathlib import Path
 from urllib.parse import urljoin
 from xml.dom import minidom
 
+from rollbook.codes import OVERVIEW_SHEETS
 from rollbook.storage import current_folder
 from tests.comparing import table_rows
 
@@ -77,6 +80,44 @@ def read_workbook(content: bytes) -> dict[str, dict[tuple[int, int], tuple[str,
     return sheets
 
 
+def sheet_texts(content: bytes) -> dict[str, dict[int, dict[int, str]]]:
+    """`{sheet: {row: {column: text}}}`, which is empty for a broken file."""
+    sheets = {}
+    for sheet, cells in (read_workbook(content) or {}).items():
+        rows = sheets[sheet] = {}
+        for (row, col), (_, text) in sorted(cells.items()):
+            rows.setdefault(row, {})[col] = text
+    return sheets
+
+
+@cache
+def error_reports(folder: str) -> dict[str, dict[int, dict]]:
+    """The `sheet_texts` of the readable error workbooks, by report and version."""
+    found = defaultdict(dict)
+    for path, content in drive(folder, "", "", "error_files").items():
+        if (name := re.fullmatch(r"errors/(.+) v([1-9]\d*)\.xlsx", path)) and (
+            sheets := sheet_texts(content)
+        ):
+            found[name[1]][int(name[2])] = sheets
+    return found
+
+
+def is_error_sheet(name: str) -> bool:
+    """False for the overviews."""
+    return name.strip().lower() not in OVERVIEW_SHEETS
+
+
+def error_records(rows: dict[int, dict[int, str]]):
+    """Each data row's number, person, facts and comments."""
+    headers = rows.get(3, {})
+    key = min((col for col in headers if headers[col] == "SOCSEC1"), default=None)
+    for number in (number for number in rows if number > 3):
+        pairs = [(headers.get(col), text) for col, text in rows[number].items()]
+        notes = [pair for pair in pairs if "comments" in (pair[0] or "").lower()]
+        facts = {pair for pair in pairs if pair not in notes and pair[0] != "FAKeyint"}
+        yield number, rows[number].get(key), facts, notes
+
+
 class Page(HTMLParser):
     """A page's `links`, embedded `sources` and first `table`."""
 

@@ -1,49 +1,33 @@
 """From versions of error workbooks, and from saved portal pages, to change logs and worklists."""
 
 import re
-from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from rollbook.codes import OVERVIEW_SHEETS
 from rollbook.reports.error_changes import error_change_log
 from rollbook.reports.portal import error_catalog, portal_error_rows
 from rollbook.reports.workbook_changes import workbook_change_log
 from rollbook.storage import Outputs, binder_contents
 from rollbook.streaming.errors import OpenErrors, stream_open_errors
 from tests.builders import NOON, grid, workbook, write_files, write_tables
-from tests.by_hand import delivered, delivered_csv, drive, read_workbook, sheet_rows
+from tests.by_hand import (
+    delivered,
+    delivered_csv,
+    drive,
+    error_records,
+    error_reports,
+    is_error_sheet,
+    read_workbook,
+    sheet_rows,
+)
 from tests.comparing import assert_rows, table_rows
 
 
 @pytest.fixture(scope="module")
 def reports(medium):
-    """`{report: {version: {sheet: {row: {column: text}}}}}` of the readable workbooks."""
-    found = defaultdict(dict)
-    for path, content in drive(medium, "", "", "error_files").items():
-        name = re.fullmatch(r"errors/(.+) v([1-9]\d*)\.xlsx", path)
-        for sheet, cells in (name and read_workbook(content) or {}).items():
-            rows = found[name[1]].setdefault(int(name[2]), {}).setdefault(sheet, {})
-            for (row, col), (_, text) in sorted(cells.items()):
-                rows.setdefault(row, {})[col] = text
-    return found
-
-
-def is_error_sheet(name):
-    return name.strip().lower() not in OVERVIEW_SHEETS
-
-
-def records(rows):
-    """Each data row's number, person, facts and comments."""
-    headers = rows.get(3, {})
-    key = min((col for col in headers if headers[col] == "SOCSEC1"), default=None)
-    for number in (number for number in rows if number > 3):
-        pairs = [(headers.get(col), text) for col, text in rows[number].items()]
-        notes = [pair for pair in pairs if "comments" in (pair[0] or "").lower()]
-        facts = {pair for pair in pairs if pair not in notes and pair[0] != "FAKeyint"}
-        yield number, rows[number].get(key), facts, notes
+    return error_reports(medium)
 
 
 def sheets_in(out, name):
@@ -58,7 +42,9 @@ def test_the_two_latest_versions_are_compared(spark, medium, reports):
         before, latest = sorted(versions)[-2:]
         for sheet in filter(is_error_sheet, versions[latest]):
             rows, in_both = versions[latest][sheet], sheet in versions[before]
-            old, new, shown = list(records(versions[before].get(sheet, {}))), list(records(rows)), []
+            old, new, shown = list(
+                error_records(versions[before].get(sheet, {}))
+            ), list(error_records(rows)), []
             is_keyed = "SOCSEC1" in rows.get(3, {}).values() and len({r[1] for r in new}) == len(new)
             comparable = in_both and is_keyed
             merged = in_both and not comparable and sheet in merging
@@ -99,9 +85,9 @@ def test_a_delivered_log_holds_every_comment_column(spark, rough, tmp_path):
         ["03", "", "Yes", "", ""],
     ]
     overview = [
-        ["Error", "Assigned To:", "Status", "Description"],
-        ["E1", "Ada", "Recurring error", "About"],
-        ["E2", "", "Complete", ""],
+        ["Error", "Assigned To:", "Status", "Description", "Gone", "Still present", "New"],
+        ["E1", "Ada", "Recurring error", "About", "1", "1", "1"],
+        ["E2", "", "Complete", "", "", "", ""],
     ]
     both = {"E1": log, "Comparison Summary": overview}
     assert sheets == {(report, name): lines for report in ("aid", "fees") for name, lines in both.items()}
@@ -159,7 +145,13 @@ def test_a_delivered_catalog_is_read_back_with_the_comments_typed_into_it(spark,
     cells = [
         (
             1,
-            [("SOCSEC1", "01"), ("Name", 'a,\n"b"'), ("SSID", "7"), ("Comments V1", None), ("missing col name", "more")],
+            [
+                ("SOCSEC1", "01"),
+                ("Name", 'a,\n"b"'),
+                ("SSID", "7"),
+                ("Comments V1", None),
+                ("missing col name", "more"),
+            ],
         ),
         (2, [("SOCSEC1", "02"), ("Name", None), ("SSID", None), ("Comments V1", None)]),
         (1, [("Term", "Fall"), ("Comments V1", None)]),

@@ -24,7 +24,7 @@ def test_a_partial_witness_grows_with_each_later_sibling():
 @pytest.mark.parametrize(("arity", "block_levels"), [(8, 4), (8, 1), (3, 2)])
 def test_blocks_of_any_size_give_the_tree_that_is_built_level_by_level(table, arity, block_levels):
     chance = random.Random(0)
-    sizes = {None: 9, "": 1, "B": 2, "a": 7, "b": 8, "c": 64, "d": 65, "e": 81, "￿": 3, "😀": 1}
+    sizes = {None: 9, "": 1, "B": 2, "a": 7, "b": 8, "c": 64, "d": 65, "e": 81, "\uffff": 3, "😀": 1}
     rows = [
         (chance.randrange(-999, 999), lang, sha256(f"{lang}{n}"))
         for lang in sizes

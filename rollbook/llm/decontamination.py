@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import offsets_of, ranges
-from rollbook.llm.batches import Columns, annotate
+from rollbook.llm.batches import Columns, annotate, text_slices
 from rollbook.llm.hashing import LOW_BIT_OF_EACH_BYTE
-from rollbook.llm.stages import stored
+from rollbook.llm.stages import stored, unused_name
 from rollbook.llm.words import Words
 from rollbook.plans import measured
 
@@ -36,6 +36,8 @@ MATCH_SCHEMA = "array<struct<item_id long, similarity double, first_word long, n
 
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _PAIRS_AT_ONCE = 2**21
+# Up to this many bytes of items, an index is worth the seventeenfold room that saves probes.
+_ROOMY_INDEX_BYTES = 2**20
 
 Shingle = tuple[bytes, ...]
 Passage = tuple[float, int, int]
@@ -48,40 +50,44 @@ class Matching:
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 7
-    index_bytes: int = 2**20
+    index_bytes: int = 2**25
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add `matches` and `contaminated` to each row of `docs`, given benchmark `item_id` and `text`.
 
-    Words are compared in lower case, and ASCII punctuation separates them. A match has the `item_id`, the
-    `similarity` and the place (`first_word`, `n_words`) of the most similar passage, the first if they tie.
-    A shingle weighs as much as its words have bytes, so phrases of short function words count for little.
+    Words are compared in lower case, and any punctuation separates them; in scripts without spaces each
+    character is a word. A match has the `item_id`, the `similarity` and the place (`first_word`, `n_words`)
+    of the most similar passage, the first if they tie. A shingle weighs as much as its words have bytes, so
+    phrases of short function words count for little. An item of fewer words than a shingle is one shingle.
 
-    Null and empty texts, and items of fewer words than a shingle, match nothing; so does an empty
-    benchmark. Repeated items count once and repeated documents each time. Columns of the added names are
-    replaced. A benchmark of over `matching.index_bytes` is taken in shards, with a scan for each.
+    Null and empty texts, and items without a word, match nothing; so does an empty benchmark. Repeated
+    items count once and repeated documents each time. Columns of the added names are replaced. A benchmark
+    of over `matching.index_bytes` is taken in shards, with a scan for each.
     """
-    found = _with_matches(docs.drop("matches"), items, matching).withColumnRenamed("_matches", "matches")
+    found = _with_matches(docs.drop("matches"), items, matching, "matches")
     return found.withColumn("contaminated", F.size("matches") > 0)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows, unchanged, in which `find_contamination` finds no item."""
-    return _with_matches(docs, items, matching).where(F.size("_matches") == 0).drop("_matches")
+    """The rows, unchanged and with all their columns, in which `find_contamination` finds no item."""
+    name = unused_name(docs, "matches")
+    return _with_matches(docs, items, matching, name).where(F.size(name) == 0).drop(name)
 
 
 class HammingIndex:
     """Finds all stored fingerprints within a radius of a query.
 
     Such a pair differs by at most `radius // 4` bits in one of the four blocks, so each fingerprint is
-    filed, per block, under every value that near.
+    filed, per block, under every value that near. A `compact` index files it once, and tries all those
+    values for each query instead.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
+    def __init__(self, fingerprints: np.ndarray, radius: int, compact: bool = False):
         self._radius = radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
+        flips, self._probes = (flips[:1], flips) if compact else (flips, flips[:1])
         self._tables = []
         for block in _blocks(fingerprints):
             keys = (block[:, None] ^ flips).ravel()
@@ -95,7 +101,12 @@ class HammingIndex:
         """Numbers of queries and of the stored fingerprints near them. A pair may come more than once."""
         for first in range(0, len(queries), self._queries_at_once):
             part = queries[first : first + self._queries_at_once]
-            for block, (offsets, sizes, entries, fingerprints) in zip(_blocks(part), self._tables):
+            tried = (
+                (own ^ flip, table)
+                for own, table in zip(_blocks(part), self._tables)
+                for flip in self._probes
+            )
+            for block, (offsets, sizes, entries, fingerprints) in tried:
                 counts = sizes.take(block)
                 asking = np.flatnonzero(counts > 0)
                 counts = counts[asking]
@@ -126,25 +137,25 @@ class WindowPrints:
         return fingerprints
 
 
-def _with_matches(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+def _with_matches(docs: DataFrame, items: DataFrame, matching: Matching, name: str) -> DataFrame:
     """Search the first shard in passing. Any others take turns, so that a task holds just one index."""
     shards, no_matches = _item_shards(items, matching.index_bytes), F.array().cast(MATCH_SCHEMA)
     if (first := next(shards, None)) is None:
-        return docs.withColumn("_matches", no_matches)
-    found, matches = annotate(docs, _Search(first, matching), f"_matches {MATCH_SCHEMA}"), F.col("_matches")
+        return docs.withColumn(name, no_matches)
+    found, matches = annotate(docs, _Search(first, matching, name), f"{name} {MATCH_SCHEMA}"), F.col(name)
     if not (further := [_matched_texts(docs, shard, matching) for shard in shards]):
-        return found.withColumn("_matches", F.sort_array(F.array_distinct(matches)))
+        return found.withColumn(name, F.sort_array(F.array_distinct(matches)))
     per_text = reduce(DataFrame.union, further).groupBy("digest").agg(F.collect_set("match").alias("more"))
     per_text = measured(stored(per_text))
     merged = F.sort_array(F.array_union(matches, F.coalesce(per_text["more"], no_matches)))
     joined = found.join(per_text, _digest() == per_text["digest"], "left")
-    return joined.withColumn("_matches", merged).drop(per_text["digest"], per_text["more"])
+    return joined.withColumn(name, merged).drop(per_text["digest"], per_text["more"])
 
 
 def _matched_texts(docs: DataFrame, shard: Broadcast, matching: Matching) -> DataFrame:
     """Store each `match` of a shard under its text's `digest`, and then free the shard."""
-    searched = annotate(docs.select("text"), _Search(shard, matching), f"_matches {MATCH_SCHEMA}")
-    matched = stored(searched.select("text", F.explode("_matches").alias("match")).select(_digest(), "match"))
+    searched = annotate(docs.select("text"), _Search(shard, matching, "matches"), f"matches {MATCH_SCHEMA}")
+    matched = stored(searched.select("text", F.explode("matches").alias("match")).select(_digest(), "match"))
     shard.destroy()
     return matched
 
@@ -154,7 +165,7 @@ def _digest() -> Column:
 
 
 def _item_shards(items: DataFrame, shard_bytes: int) -> Iterator[Broadcast]:
-    items = items.selectExpr("bigint(item_id) AS item_id", "string(text) AS text")
+    items = items.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(string(text)) AS text")
     items = items.where("text != ''").distinct()
     shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes)
     for number in range(shards):
@@ -172,7 +183,7 @@ def _blocks(fingerprints: np.ndarray) -> np.ndarray:
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts), punctuation=False)
+    return Words(pc.utf8_lower(texts), punctuation=False, unspaced=True)
 
 
 def _shingles(words: Words, start: int, end: int, width: int) -> list[Shingle]:
@@ -212,28 +223,33 @@ def _surplus_from(hits: Sequence[Shingle], wanted: Counter) -> np.ndarray:
 class _Search:
     """Searches slices of texts for one shard of the benchmark, whose indexes it builds on first use."""
 
-    def __init__(self, shard: Broadcast, matching: Matching):
-        self._shard, self._matching = shard, matching
+    def __init__(self, shard: Broadcast, matching: Matching, name: str):
+        self._shard, self._matching, self._name = shard, matching, name
 
     @cached_property
-    def _items(self) -> Words:
-        return _plain_words(self._shard.value["text"].combine_chunks())
+    def _items(self) -> pa.Array:
+        return self._shard.value["text"].combine_chunks()
 
     @cached_property
     def _indexes(self) -> list[tuple[int, HammingIndex, np.ndarray, np.ndarray]]:
         """Per window size in use: the index, and each entry's item and place in it."""
-        items, prints = self._items, WindowPrints(self._items.hashes())
         # A window must fit at any phase of the stride, even if the item's first and last word are damaged.
-        needed = [size + _stride(size) + 1 for size in WINDOW_SIZES[1:]]
-        sizes = np.take(WINDOW_SIZES, np.searchsorted(needed, items.counts, "right"))
-        usable = items.counts >= self._matching.shingle_words
-        indexes = []
-        for size in np.unique(sizes[usable]).tolist():
-            chosen = np.flatnonzero(usable & (sizes == size))
-            windows = items.counts[chosen] - size + 1
-            numbers, places = np.repeat(chosen, windows), ranges(0, windows)
-            index = HammingIndex(prints.of_size(size)[items.first[numbers] + places], self._matching.radius)
-            indexes.append((size, index, numbers, places))
+        needed, entries = [size + _stride(size) + 1 for size in WINDOW_SIZES[1:]], defaultdict(list)
+        for rows in text_slices(self._items):
+            items = _plain_words(self._items[rows])
+            sizes = np.take(WINDOW_SIZES, np.searchsorted(needed, items.counts, "right"))
+            # The shortest items count only if they are undamaged.
+            sizes, prints = np.maximum(sizes, np.minimum(items.counts, 4)), WindowPrints(items.hashes())
+            for size in np.unique(sizes[items.counts > 0]).tolist():
+                chosen = np.flatnonzero(sizes == size)
+                windows = items.counts[chosen] - size + 1
+                numbers, places = np.repeat(chosen, windows), ranges(0, windows)
+                fingerprints = prints.of_size(size)[items.first[numbers] + places]
+                entries[size].append((fingerprints, rows.start + numbers, places))
+        radius, compact, indexes = self._matching.radius, self._items.nbytes > _ROOMY_INDEX_BYTES, []
+        for size in sorted(entries):
+            fingerprints, numbers, places = map(np.concatenate, zip(*entries.pop(size)))
+            indexes.append((size, HammingIndex(fingerprints, radius, compact), numbers, places))
         return indexes
 
     def __call__(self, texts: pa.Array) -> Columns:
@@ -242,7 +258,7 @@ class _Search:
         for (row, item), candidates in groupby(sorted(self._candidates(words)), lambda triple: triple[:2]):
             if passage := self._best_passage(words, row, item, [start for _, _, start in candidates]):
                 found[row].append((ids[item].as_py(), *passage))
-        return {"_matches": found}
+        return {self._name: found}
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """Texts, items, and the word at which the item would begin."""
@@ -260,9 +276,11 @@ class _Search:
         It begins and ends on a hit, a shingle of the item. So every run of hits is weighed, except those that
         share too little or weigh too much to reach the threshold.
         """
-        width, length = self._matching.shingle_words, int(self._items.counts[item])
-        in_items = (self._items, self._items.first[item], self._items.first[item] + length, width)
-        wanted, item_weight = Counter(_shingles(*in_items)), int(_weights(*in_items).sum())
+        item_words = _plain_words(self._items[item : item + 1])
+        length = int(item_words.counts[0])
+        width = min(self._matching.shingle_words, length)
+        whole_item = (item_words, 0, length, width)
+        wanted, item_weight = Counter(_shingles(*whole_item)), int(_weights(*whole_item).sum())
         first, slack = int(words.first[row]), length // 4
         end, least, best = first + int(words.counts[row]), self._matching.min_similarity, (0.0, 0, 0)
         around = ((max(first, start - slack), min(end, start + length + slack)) for start in starts)

@@ -9,8 +9,8 @@ from rollbook.plans import scratch_folder
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared folder, compressed, and read it back.
+def stored(df: DataFrame, *folders: str) -> DataFrame:
+    """Write `df` to the shared folder, compressed and split by the columns `folders`, and read it back.
 
     The table survives lost executors, so Spark is told to free the shuffles behind it at once.
     """
@@ -18,7 +18,14 @@ def stored(df: DataFrame) -> DataFrame:
     folder, before = scratch_folder(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(folder, compression="zstd")
+        df.write.partitionBy(*folders).parquet(folder, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    while name in map(str.lower, df.columns):
+        name = f"_{name}"
+    return name

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import unicodedata
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rollbook.llm.arrays import offsets_of, ranges
-from rollbook.llm.hashing import slice_hashes
+from rollbook.llm.arrays import encode, offsets_of, ranges
+from rollbook.llm.hashing import octets, slice_hashes
 
 SPACE = 0x20
 
+# How Unicode names the characters of the scripts that are written without spaces between words.
+_UNSPACED = ("CJK", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts back to back, and the offsets between them. A null is empty."""
@@ -52,19 +56,27 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 class Words:
     """The words of some texts: runs of anything but space, tab, line ends and form feed.
 
-    With `punctuation=False`, every ASCII character but letters and digits separates words too.
+    With `punctuation=False`, everything but letters, marks and digits, in any script, separates words too.
+    `unspaced` then makes a word of each character of the scripts that are written without spaces.
     `starts` and `ends` are places in `data`, where each text ends in an added line feed.
     `counts` has the number of words of each text, and `first` the number of its first word.
     """
 
-    def __init__(self, texts: pa.Array, punctuation: bool = True):
+    def __init__(self, texts: pa.Array, punctuation: bool = True, unspaced: bool = False):
         self.data, self.text_offsets = text_bytes(framed(texts, b"", b"\n"))
-        data = self.data
+        data, cuts = self.data, ()
         if punctuation:
             self.in_word = (data != SPACE) & (data - 9 > 4)
         else:
             self.in_word = ((data | 32) - ord("a") < 26) | (data - ord("0") < 10) | (data > 127)
+            places, sizes, separates, stands_alone = _wide_characters(data)
+            self.in_word[ranges(places[separates], sizes[separates])] = False
+            if unspaced:
+                cuts = np.union1d(places[stands_alone], places[stands_alone] + sizes[stands_alone])
+                cuts = cuts[self.in_word[cuts] & self.in_word[cuts - 1]]
         edges = np.flatnonzero(np.diff(self.in_word, prepend=False))
+        if len(cuts):
+            edges = np.sort(np.concatenate([edges, cuts, cuts]))
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         offsets = np.searchsorted(self.starts, self.text_offsets)
         self.first, self.counts = offsets[:-1], np.diff(offsets)
@@ -80,3 +92,14 @@ class Words:
         data, kept = self.data.copy(), self.in_word.copy()
         data[self.ends], kept[self.ends] = SPACE, True
         return data[kept], offsets_of(self.ends - self.starts + 1)
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of each character beyond ASCII: its place and size, if it separates words, and if it is unspaced."""
+    places = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[places] >= 0xE0).astype(np.int64) + (data[places] >= 0xF0)
+    numbers, distinct = encode(octets(data)[places].view(np.int64) & (1 << 8 * sizes) - 1)
+    chars = [code.to_bytes(4, "little").decode(errors="replace")[0] for code in distinct.to_pylist()]
+    separates = np.array([unicodedata.category(char)[0] not in "LMN" for char in chars], bool)
+    unspaced = np.array([unicodedata.name(char, "").startswith(_UNSPACED) for char in chars], bool)
+    return places, sizes, separates[numbers], unspaced[numbers]

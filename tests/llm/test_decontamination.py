@@ -1,11 +1,12 @@
 import random
 from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.llm import queries
+from rollbook.llm import decontamination, queries
 from rollbook.llm.decontamination import (
     HammingIndex,
     Matching,
@@ -19,15 +20,16 @@ from tests.llm.brute_force import ODD_TEXTS, prose
 ITEMS = "item_id long, text string"
 
 
+@pytest.mark.parametrize("compact", [False, True])
 @pytest.mark.parametrize("radius", [3, 7, 9])
-def test_the_index_returns_exactly_the_pairs_within_the_radius(radius):
+def test_the_index_returns_exactly_the_pairs_within_the_radius(radius, compact):
     chance = np.random.default_rng(radius)
     kept = chance.integers(0, 2**64, 300, np.uint64)
     flips = np.packbits(chance.random((3000, 64)) < radius / 64, axis=1).view(np.uint64)[:, 0]
     asked = np.tile(kept, 10) ^ flips
     found = {
         pair
-        for queries_, entries in HammingIndex(kept, radius).search(asked)
+        for queries_, entries in HammingIndex(kept, radius, compact).search(asked)
         for pair in zip(queries_, entries)
     }
     assert found == set(zip(*np.nonzero(np.bitwise_count(asked[:, None] ^ kept) <= radius)))
@@ -63,6 +65,7 @@ def test_similarity_decides_among_the_candidates(table, documents):
         " ".join(words[:40]): False,
         " ".join(reversed(words)): False,
         **dict.fromkeys(ODD_TEXTS, False),
+        "x": True,
     }
     items = table(ITEMS, *[(None, " ".join(words))] * 2, (2, None), (3, ""), (4, "x"), (5, "?!"))
     docs = documents(*[(None, text) for text in texts] * 2).withColumn("matches", F.lit("?"))
@@ -112,6 +115,57 @@ def test_edited_items_are_recalled_with_their_exact_similarity(table, documents)
     assert len(found) >= 0.97 * len(expected) > 150
 
 
+def test_short_quoted_and_unspaced_items_are_found(table, documents):
+    # Made up for the test.
+    asked = ["Who wrote Paradise Lost?", "Define entropy", prose(1, 8), "光在真空中的传播速度大约是多少？"]
+    texts = {
+        "So, who wrote “Paradise Lost”?": [(0, 1.0, 1, 4)],
+        "Who wrote Paradise Regained? Entropy: define it.": [],
+        "1.\xa0«Define\u2009entropy»…": [(1, 1.0, 1, 2)],
+        f"They said—“{asked[2]}”😀": [(2, 1.0, 2, 8)],
+        asked[3]: [(3, 1.0, 0, 15)],
+        f"Q1请问{asked[3][:-1]}米": [(3, 1.0, 3, 15)],
+        "光在水中的传播速度是多少？": [],
+    }
+    found = find_contamination(documents(*enumerate(texts)), table(ITEMS, *enumerate(asked)))
+    assert_rows(found.select("text", "matches"), texts.items())
+
+
+def test_recall_against_weighing_every_passage_for_every_item(table, documents):
+    chance, vocabulary = random.Random(2), prose(0, 400).split()
+    items = [chance.choices(vocabulary, k=length) for length in (5, 7, 12, 18, 25, 34, 48)]
+    texts = []
+    for item in items * 8:
+        copy, place = list(item), chance.choice([0, 1, len(item) - 1, chance.randrange(len(item))])
+        copy[place : place + chance.randrange(2)] = chance.choices(vocabulary, k=chance.randrange(2))
+        texts.append(
+            chance.choices(vocabulary, k=chance.randrange(7)) + copy + chance.choices(vocabulary, k=2)
+        )
+    expected = {}
+    for (n, words), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        if weighted_similarity(item, words):
+            passages = (words[start:end] for start, end in combinations(range(len(words) + 1), 2))
+            if (best := max(weighted_similarity(item, passage) for passage in passages)) >= 0.8:
+                expected[n, item_id] = best
+    docs, benchmark = documents(*enumerate(map(" ".join, texts))), table(
+        ITEMS, *enumerate(map(" ".join, items))
+    )
+    matches = find_contamination(docs, benchmark).select("doc_id", F.inline("matches")).collect()
+    found = {(row.doc_id, row.item_id): row.similarity for row in matches}
+    assert found == pytest.approx({pair: expected[pair] for pair in found})
+    assert len(found) >= 0.9 * len(expected) > 20
+
+
+def test_a_benchmark_of_twenty_megabytes_is_searched_in_the_one_scan(spark, documents, monkeypatch):
+    monkeypatch.delattr(decontamination, "_matched_texts")
+    words = "transform(sequence(1, 60), n -> left(md5(concat(id, ' ', n)), 9))"
+    items = spark.range(35_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    docs = documents((1, f"Q: {items.where('item_id = 34567').first().text}"), (2, prose(1, 500)))
+    assert_rows(
+        find_contamination(docs, items).select("doc_id", "matches"), [(1, [(34567, 1.0, 1, 60)]), (2, [])]
+    )
+
+
 def test_a_sharded_benchmark_gives_odd_rows_the_same_matches(table, documents):
     items = table(ITEMS, *((n % 7 or None, prose(n, 30)) for n in range(1, 13)))
     texts = [*ODD_TEXTS, prose(3, 30), " ".join(prose(n, 30) for n in range(1, 13))]

@@ -9,10 +9,12 @@ from __future__ import annotations
 import base64
 import os
 from functools import cached_property
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -24,6 +26,7 @@ from rollbook.llm.words import SPACE, text_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 64 * 2**20
+# The tokenizer takes quadratic time over one piece of the split pattern, so longer ones are merged here.
 LONGEST_RUN = 2**14
 
 # How byte-level BPE vocabularies of the GPT-2 kind split text before merging.
@@ -38,9 +41,10 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add `n_tokens`, the length of each whole `text`; a null text has none.
 
     `vocabulary` is the path of a `.tiktoken` rank file, by default one in the folder `TOKENIZER_DIR`.
-    Special tokens are ordinary text. A run of over `LONGEST_RUN` characters in which no word begins is
-    encoded in parts of that length.
+    Special tokens are ordinary text. The count is the tokenizer's, however long a text or a word is.
     """
+    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a vocabulary, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
     path = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     if path.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary")
@@ -58,14 +62,38 @@ def build_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _merged_length(piece: bytes, ranks: dict[bytes, int]) -> int:
+    """The tokens left after merging, again and again, the leftmost neighbours of the lowest rank."""
+    size, waiting = len(piece), []
+    ends, previous = [*range(1, size + 1), None], list(range(-1, size))
+
+    def offer(start: int) -> None:
+        if start >= 0 and (end := ends[ends[start]]) and piece[start:end] in ranks:
+            heappush(waiting, (ranks[piece[start:end]], start, end))
+
+    for start in range(size):
+        offer(start)
+    while waiting:
+        _, start, end = heappop(waiting)
+        if (middle := ends[start]) and ends[middle] == end:
+            ends[start], ends[middle], previous[end], size = end, None, start, size - 1
+            offer(previous[start])
+            offer(start)
+    return size
+
+
 class _Counter:
     def __init__(self, rank_file: Broadcast):
         self._rank_file = rank_file
 
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        return read_ranks(self._rank_file.value)
+
     @cached_property
     def _tokenizer(self) -> tuple[tiktoken.Encoding, np.ndarray]:
         """The encoding, and how many bytes each token stands for."""
-        ranks = read_ranks(self._rank_file.value)
+        ranks = self._ranks
         token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         token_bytes[list(ranks.values())] = list(map(len, ranks))
         return build_encoding(ranks), token_bytes
@@ -105,9 +133,14 @@ class _Counter:
         lengths[plain] = np.diff(np.searchsorted(token_offsets, offsets_of(sizes[plain])))
         for word in np.flatnonzero(~plain):
             text = data[starts[word] : starts[word] + sizes[word]].tobytes().decode(errors="replace")
-            parts = (text[first : first + LONGEST_RUN] for first in range(0, len(text), LONGEST_RUN))
-            lengths[word] = sum(len(self._encode(part)) for part in parts)
+            parts = regex.findall(SPLIT_PATTERN, text) if len(text) > LONGEST_RUN else [text]
+            lengths[word] = sum(map(self._length, parts))
         return lengths
 
+    def _length(self, part: str) -> int:
+        if len(part) > LONGEST_RUN:
+            return _merged_length(part.encode(), self._ranks)
+        return len(self._encode(part))
+
     def _encode(self, text: str) -> np.ndarray:
         return self._tokenizer[0].encode_to_numpy(text, disallowed_special=())

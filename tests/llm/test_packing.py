@@ -65,11 +65,18 @@ def test_odd_and_long_texts_are_counted_as_if_encoded_whole(documents, encoding)
     texts = [*ODD_TEXTS, "<|endoftext|>", prose(1, 30_000).replace(" a", " \n\xa0  a")]
     bits = [" ", " ", "\n", "a", "é", "'s", "\xa0", "\u3000", "日", "1", ".", "\x1c", "\x85", "the"]
     texts += ["".join(random.Random(seed).choices(bits, k=seed % 13)) for seed in range(3000)]
+    texts += [prose(2, 30_000).replace(" ", "\n"), prose(3, 4000).replace(" ", ""), "\n" * 20_001 + "x"]
     counted = tokens.count_tokens(documents(*enumerate(texts), (-1, "a" * 1_000_000))).drop("text")
     whole = [(n, len(encoding.encode_ordinary(text or ""))) for n, text in enumerate(texts)]
     assert_rows(counted, [*whole, (-1, 250_000)])
 
 
+def test_a_missing_vocabulary_is_explained(documents, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        tokens.count_tokens(documents())
+
+
 def test_the_corpus_is_packed_whole_with_little_padding(spark, medium, corpus, encoding):
     total, padding = queries.length_bucket_batches(spark, medium).agg(
         F.sum("n_tokens"), F.sum("padding")

@@ -2,7 +2,9 @@
 
 The share of bad pages on a host has a beta prior around that of its registered domain, the domain's
 around its public suffix's, and the suffix's around the whole corpus's. How strong each prior is follows
-from how much the labelled outcomes vary at that level. Only built-in functions are used.
+from how much the labelled outcomes vary at that level. Evidence is first passed up, where no one host or
+domain can count for more than that strength, and priors are then passed down. A prior leaves out what its
+own child contributed, and is the weaker the less is known about the parent. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -19,29 +21,26 @@ from rollbook.plans import measured
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of more than one label. Any last label counts as a suffix too.
-COMPOUND_SUFFIXES = (
-    "ac.jp",
-    "ac.uk",
-    "co.in",
-    "co.jp",
-    "co.kr",
-    "co.nz",
-    "co.uk",
-    "co.za",
-    "com.ar",
-    "com.au",
-    "com.br",
-    "com.cn",
-    "com.mx",
-    "com.tr",
-    "edu.au",
-    "gov.uk",
-    "org.uk",
-)
-
-# The least and most that a prior may weigh, in pages.
-WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 200.0
+# Labels under which many countries register domains, as in co.uk. Any last label is a suffix too.
+REGISTRY_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "or", "org")
+# Hosting services whose subdomains belong to different owners.
+HOSTING_SUFFIXES = ("blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "netlify.app", "wordpress.com")
+
+_LEVELS = ("host", "domain", "suffix", "corpus")
+
+
+class Shrinkage(NamedTuple):
+    """How priors are fitted and bounds are drawn.
+
+    A prior's fitted strength, in pages, is kept between `weakest` and `strongest`; a level at which it cannot
+    be fitted gets the weakest. The bound lies `z` standard deviations out. `suffixes` are public suffixes
+    beyond the last labels and the country registries.
+    """
+
+    weakest: float = 2.0
+    strongest: float = 200.0
+    z: float = 1.645
+    suffixes: Sequence[str] = HOSTING_SUFFIXES
 
 
 class Rule(NamedTuple):
@@ -67,42 +66,46 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def host_reputation(
-    hosts: DataFrame, outcomes: DataFrame, z: float = 1.645, suffixes: Sequence[str] = COMPOUND_SUFFIXES
-) -> DataFrame:
+def host_reputation(hosts: DataFrame, outcomes: DataFrame, shrinkage: Shrinkage = Shrinkage()) -> DataFrame:
     """For each distinct `host`, the posterior mean `bad_rate` and its lower bound `bad_rate_low`.
 
     `outcomes` has a `url` and a boolean `bad` per labelled page; rows without a host or an outcome are
-    ignored. A host without labels gets the prior of its nearest labelled ancestor. The bound is the
-    Wilson limit of the posterior's pseudo-counts, `z` standard deviations out.
+    ignored. A host without labels gets just its prior. The bound is the Wilson limit of the posterior's
+    pseudo-counts.
     """
-    counts = stored(
-        outcomes.select(url_host(F.col("url")).alias("host"), "bad")
-        .where("host != '' AND bad IS NOT NULL")
+    labelled = outcomes.select(url_host(F.col("url")).alias("host"), "bad").where("host != ''")
+    nodes = stored(
+        labelled.unionByName(hosts.select("host"), allowMissingColumns=True)
         .groupBy("host")
-        .agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
-        .withColumns(_ancestors(F.col("host"), suffixes))
-    )
-    pages, bad = counts.agg(F.sum("n"), F.sum("n_bad")).first()
-    overall = F.lit(((bad or 0) + 0.5) / ((pages or 0) + 1))
-    known = hosts.select("host").distinct().withColumns(_ancestors(F.col("host"), suffixes))
-    everyone = counts.unionByName(stored(known), allowMissingColumns=True).fillna(0)
-
-    posterior, parent = None, ()
-    for level in ("suffix", "domain", "host"):
-        totals = everyone.groupBy(*parent, level).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
-        if posterior is None:
-            totals = totals.withColumn("prior", overall)
-        else:
-            totals = totals.join(posterior.select(*parent, F.col("bad_rate").alias("prior")), list(parent))
-        posterior, parent = _shrink(stored(totals)), (level,)
-    return posterior.select(
-        "host", "bad_rate", _lower_bound(F.col("bad_rate"), F.col("weight"), z).alias("bad_rate_low")
+        .agg(F.count("bad").cast("double").alias("n"), F.count_if("bad").cast("double").alias("n_bad"))
+        .withColumns({**_ancestors(F.col("host"), shrinkage.suffixes), "corpus": F.lit(0)})
     )
+    tiers = []
+    for level, parent in enumerate(_LEVELS[1:], 1):
+        strength = _prior_strength(nodes, parent, shrinkage)
+        # Pages that share a node are worth fewer independent ones.
+        nodes = nodes.withColumn("worth", (strength + 1) / (F.col("n") + strength))
+        tiers.append((nodes, parent, strength))
+        sums = (F.sum(F.col(name) * F.col("worth")).alias(name) for name in ("n", "n_bad"))
+        nodes = stored(nodes.groupBy(*_LEVELS[level:]).agg(*sums))
+
+    posterior = nodes.selectExpr("corpus", "n + 1 AS weight", "n_bad + 0.5 AS bad_weight")
+    for nodes, parent, strength in reversed(tiers):
+        others, bad_others = F.expr("weight - n * worth"), F.expr("bad_weight - n_bad * worth")
+        fading = strength / (others + strength + 1)
+        updated = {"weight": F.col("n") + others * fading, "bad_weight": F.col("n_bad") + bad_others * fading}
+        posterior = stored(nodes.join(posterior.select(parent, *updated), parent).withColumns(updated))
+    rate = F.col("bad_weight") / F.col("weight")
+    low = _lower_bound(rate, F.col("weight"), shrinkage.z)
+    return posterior.select("host", rate.alias("bad_rate"), low.alias("bad_rate_low"))
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5
+    pages: DataFrame,
+    outcomes: DataFrame,
+    rules: Sequence[Rule] = (),
+    max_bad_rate: float = 0.5,
+    shrinkage: Shrinkage = Shrinkage(),
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, `bad_rate` and `bad_rate_low` to every row with a `url`.
 
@@ -112,7 +115,7 @@ def judge_urls(
     rows stay repeated, and columns of the added names are replaced.
     """
     parsed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    reputation = measured(host_reputation(parsed, outcomes))
+    reputation = measured(host_reputation(parsed, outcomes, shrinkage))
     rule = _fitting_rule(rules)
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, BLOCK).otherwise(ALLOW)
     return (
@@ -134,7 +137,7 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
 def _ancestors(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
     """The registered domain and public suffix. A numeric address is its own domain."""
     name = F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", "")
-    labels = F.lit(1)
+    labels = F.when(name.rlike(rf"(^|\.)({'|'.join(REGISTRY_LABELS)})\.[a-z]{{2}}$"), 2).otherwise(1)
     for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):
         labels = F.when(F.substring_index(name, ".", -count).isin(*suffixes), count).otherwise(labels)
     is_address = name.rlike(r"^([0-9.]+|\[.*\])$")
@@ -148,16 +151,20 @@ def _ancestors(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def _shrink(totals: DataFrame) -> DataFrame:
-    """Pull each row's rate towards its `prior`, whose strength is fitted by the method of moments."""
-    squares = "pow(n_bad - n * prior, 2) / (n * greatest(prior * (1 - prior), 1e-12))"
-    correlation = totals.where("n > 1").selectExpr(f"sum({squares} - 1) / sum(n - 1)").first()[0]
-    strength = 1 / correlation - 1 if correlation and correlation > 0 else STRONGEST_PRIOR
-    strength = min(max(strength, WEAKEST_PRIOR), STRONGEST_PRIOR)
-    weight = F.col("n") + strength
-    return totals.withColumns(
-        {"bad_rate": (F.col("n_bad") + strength * F.col("prior")) / weight, "weight": weight}
+def _prior_strength(nodes: DataFrame, parent: str, shrinkage: Shrinkage) -> float:
+    """By the method of moments: how much more siblings differ than pages drawn at their common rate would."""
+    families = nodes.where("n > 0").groupBy(parent).agg(
+        F.expr("count(*) - 1 AS freedom"),
+        F.expr("sum(n_bad * n_bad / n) - pow(sum(n_bad), 2) / sum(n) AS between"),
+        F.expr("try_divide(sum(n_bad) * (1 - sum(n_bad) / sum(n)), sum(n) - 1) AS variance"),
+        F.expr("sum(n) - sum(n * n) / sum(n) AS reach"),
     )
+    moments = ("sum(`between` - variance * freedom)", "sum(variance * (reach - freedom))")
+    excess, most = families.where("freedom > 0").selectExpr(*moments).first()
+    if most is None or most < 1e-9:
+        return shrinkage.weakest
+    strength = most / excess - 1 if excess > 0 else shrinkage.strongest
+    return min(max(strength, shrinkage.weakest), shrinkage.strongest)
 
 
 def _lower_bound(rate: Column, weight: Column, z: float) -> Column:

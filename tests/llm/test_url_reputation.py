@@ -1,6 +1,7 @@
+import random
 import re
 
-import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
 from rollbook.llm.queries import URL_RULES, url_verdicts
@@ -36,28 +37,87 @@ def test_the_longest_fitting_rule_decides(table):
     assert judge_urls(table("url string"), table(OUTCOMES)).count() == 0
 
 
+def outcomes_of(table, seen):
+    rows = [(f"http://{host}/{n}", n < bad) for host, (pages, bad) in seen.items() for n in range(pages)]
+    return table(OUTCOMES, *rows, (None, True), ("http://www.site0.co.uk/", None))
+
+
+def pages_on(table, hosts):
+    return table("url string", *((f"https://{host}/",) for host in hosts))
+
+
+def posteriors_by_hand(counts):
+    """The weight and bad weight of nodes that are named by their path from the root."""
+    if () in counts:
+        return {(): (counts[()][0] + 1, counts[()][1] + 0.5)}
+    excess = most = 0
+    for parent in {node[:-1] for node in counts}:
+        siblings = [pair for node, pair in counts.items() if node[:-1] == parent and pair[0]]
+        if len(siblings) > 1:
+            pages, bad = map(sum, zip(*siblings))
+            variance, freedom = bad * (1 - bad / pages) / (pages - 1), len(siblings) - 1
+            excess += sum(n * (b / n - bad / pages) ** 2 for n, b in siblings) - variance * freedom
+            most += variance * (pages - sum(n * n for n, _ in siblings) / pages - freedom)
+    strength = min(max(most / excess - 1, 2), 200) if excess > 0 else 200
+    sent = {node: np.array(pair) / (1 + (pair[0] - 1) / (strength + 1)) for node, pair in counts.items()}
+    above = posteriors_by_hand(
+        {node[:-1]: sum(sent[s] for s in sent if s[:-1] == node[:-1]) for node in sent}
+    )
+    found = {}
+    for node, (pages, bad) in counts.items():
+        weight, bad_weight = above[node[:-1]] - sent[node]
+        prior = 1 / (1 / (weight + 1) + weight / (weight + 1) / (strength + 1)) - 1
+        found[node] = prior + pages, prior * bad_weight / weight + bad
+    return found
+
+
+def test_posteriors_and_bounds_equal_a_plain_computation(table):
+    chance, counts = random.Random(4), {}
+    for suffix in ("com", "com.sg", "github.io", "junk"):
+        usual = chance.uniform(0.1, 0.9)
+        for domain in "abcdefgh":
+            typical = chance.betavariate(10 * usual, 10 * (1 - usual))
+            for sub in "wxyz"[: chance.randint(1, 4)]:
+                pages, rate = chance.choice([0, 1, 7, 60]), chance.betavariate(9 * typical, 9 * (1 - typical))
+                counts[suffix, domain, sub] = pages, sum(chance.random() < rate for _ in range(pages))
+    seen, expected = {".".join(node[::-1]): pair for node, pair in counts.items()}, []
+    for node, (weight, bad) in posteriors_by_hand(counts).items():
+        # The Wilson limits solve (rate - p)^2 = z^2 p (1 - p) / weight.
+        limits = np.roots([weight + 1.645**2, -2 * bad - 1.645**2, bad * bad / weight])
+        expected.append((".".join(node[::-1]), float(bad / weight), float(limits.min())))
+    judged = judge_urls(pages_on(table, seen), outcomes_of(table, seen))
+    assert_rows(judged.select("host", "bad_rate", "bad_rate_low"), expected)
+    assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reputation_passes_from_suffix_to_domain_to_host(table):
     # Made up for the test: pages and bad pages per host.
     seen = {f"{sub}.site{n}.co.uk": (40, n % 3) for n in range(12) for sub in ("www", "blog")}
     seen |= {f"shop{n}.junk": (30, 29) for n in range(8)}
-    seen |= {"a.spam.co.uk": (60, 58), "b.spam.co.uk:8080": (60, 59), "honest.spam.co.uk": (30, 0)}
-    seen |= {"a.scam.co.uk": (90, 90), "once.site1.co.uk": (1, 1)}
-    rows = [(f"http://{host}/{n}", n < bad) for host, (pages, bad) in seen.items() for n in range(pages)]
-    outcomes = table(OUTCOMES, *rows, (None, True), ("http://www.site0.co.uk/", None))
+    seen |= {"a.spam.co.uk": (60, 58), "b.spam.co.uk:8080": (60, 59)}
+    seen |= {"a.scam.co.uk": (90, 90), "once.site1.co.uk": (1, 1), "spam.github.io": (50, 50)}
     expected = {
         "a.spam.co.uk": "block",
-        "honest.spam.co.uk": "allow",
         "new.scam.co.uk": "block",
         "once.site1.co.uk": "allow",
         "unknown.co.uk": "allow",
-        "unknown.junk": "block",
+        "other.github.io": "allow",
         "10.0.0.1": "allow",
     }
-    judged = judge_urls(table("url string", *((f"https://{host}/",) for host in expected)), outcomes)
+    judged = judge_urls(pages_on(table, [*expected, "unknown.junk"]), outcomes_of(table, seen)).collect()
+    assert expected.items() <= {(row.host, row.verdict) for row in judged}
+    rates = {row.host: row.bad_rate for row in judged}
+    assert rates["unknown.co.uk"] < 0.3 < rates["10.0.0.1"] < 0.8 < rates["unknown.junk"]
+
+
+def test_one_bad_label_blocks_no_domain_and_good_labels_outweigh_a_bad_domain(table):
+    seen = {f"www.site{n}.com": (20, 20 * (n % 5 < 2)) for n in range(50)} | {"www.once.com": (1, 1)}
+    seen |= {"a.spam.com": (60, 58), "b.spam.com": (60, 59), "honest.spam.com": (30, 0)}
+    expected = {
+        "www.once.com": "allow", "new.once.com": "allow", "honest.spam.com": "allow", "a.spam.com": "block"
+    }
+    judged = judge_urls(pages_on(table, expected), outcomes_of(table, seen))
     assert_rows(judged.select("host", "verdict"), expected.items())
-    rates = {row.host: row.bad_rate for row in judged.collect()}
-    assert rates["10.0.0.1"] == pytest.approx((sum(bad for _, bad in rows) + 0.5) / (len(rows) + 1))
-    assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
 def test_every_page_is_judged(spark, medium):

@@ -87,6 +87,5 @@ def _dealt(df: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, other
         f"_in_{other}": F.expr(f"explode(sequence(0, nvl(_grid.grid_{other}, 1) - 1))"),
         "_shared": F.expr("nvl(_grid.is_shared, false)"),
     }
-    return placed.withColumn(
-        "_salt", F.monotonically_increasing_id()
-    ).withColumns(cell).drop("_grid", "_salt")
+    salted = placed.withColumn("_salt", F.monotonically_increasing_id())
+    return salted.withColumns(cell).drop("_grid", "_salt")

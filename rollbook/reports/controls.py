@@ -53,9 +53,8 @@ def enrollment_restatements(
     names one that is stored already. Only the parts in which they differ are read again. Delivers the
     number of parts, and of those that were unchanged.
     """
-    rows, out = read_table(spark, data_dir, "enrollment"), Outputs(
-        spark, output_dir, "enrollment_restatements"
-    )
+    rows = read_table(spark, data_dir, "enrollment")
+    out = Outputs(spark, output_dir, "enrollment_restatements")
     early = rows.where(F.col("loaded_at") < F.lit(cut_off).cast(rows.schema["loaded_at"].dataType))
     wanted = {"frozen": (frozen, early), "current": (current, rows)}
     out.together(

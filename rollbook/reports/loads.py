@@ -154,9 +154,8 @@ def large_extract_load(
         raise ValueError(f"{file} is not a single file")
     headers, records = split_records(listing, encoding, title_lines, split_bytes)
     names = header_names(headers, ["record_no", "ragged_fields"])
-    number = F.coalesce(
-        "record_no", F.raise_error(F.concat_ws(": ", "file_path", "error"))
-    ).alias("record_no")
+    failure = F.raise_error(F.concat_ws(": ", "file_path", "error"))
+    number = F.coalesce("record_no", failure).alias("record_no")
     ragged = F.when(~is_well_formed(), F.col("fields")).alias("ragged_fields")
     out = Outputs(spark, output_dir, "large_extract_load")
     out.table("records", records.select(number, *named_fields(names, keep_ragged=True), ragged))

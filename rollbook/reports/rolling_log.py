@@ -135,12 +135,11 @@ def log_workbook_rows(banners: DataFrame, log: DataFrame, sheets: DataFrame, sum
         last = _cell(F.col("end") + n_added, verdict)
         return F.concat(F.transform(stored, moved), added, F.array(last)).alias("cells")
 
-    headers = F.transform("origins", lambda origin, place: _cell(F.col("gap") + place, origin["header"]))
-    notes = F.transform(
-        "inherited", lambda note: _cell(
-            F.col("gap") + F.array_position("origins", origin(note)) - 1, note["content"]
-        )
-    )
+    def placed(note: Column) -> Column:
+        return _cell(F.col("gap") + F.array_position("origins", origin(note)) - 1, note["content"])
+
+    headers = F.transform("origins", lambda each, place: _cell(F.col("gap") + place, each["header"]))
+    notes = F.transform("inherited", placed)
     tab = [*_SHEET, "sheet_no"]
     parts = {
         "banners": banners.select(*tab, "row_no", "cells"),

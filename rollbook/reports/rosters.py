@@ -89,9 +89,8 @@ def program_profile(students: DataFrame, counts: DataFrame) -> DataFrame:
     )
     offered = number_rows(counts.dropna().select("pathway").distinct(), "pathway", "slot")
     slots = F.explode(F.sequence(F.lit(1), F.lit(max(offered.count(), 1))))
-    grid = counts.dropna().select("label").distinct().withColumn("slot", slots).join(
-        offered, "slot"
-    ).drop("slot")
+    majors = counts.dropna().select("label").distinct()
+    grid = majors.withColumn("slot", slots).join(offered, "slot").drop("slot")
     crosstab = grid.join(counts, ["label", "pathway"], "left").fillna(0, "n")
     sections = stack_tables({"major_pathway": crosstab, "pathway": by_pathway}, "section")
     return sections.unionByName(shares, allowMissingColumns=True)

@@ -180,9 +180,8 @@ def typed_table(
     """
     names = header_names(headers)
     if schema is None:
-        kinds = [] if all_strings else column_types(
-            records, ["header"], keep_ragged=True, dates=True
-        ).collect()
+        inferred = column_types(records, ["header"], keep_ragged=True, dates=True)
+        kinds = [] if all_strings else inferred.collect()
         types = {row.header: _SPARK_TYPES.get(row.inferred_type) for row in kinds}
         texts = dict(zip(names, named_fields(names, keep_ragged=True)))
     else:

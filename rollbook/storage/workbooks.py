@@ -46,9 +46,8 @@ def write_workbooks(rows: DataFrame, folder: str) -> None:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartition(tasks, path).sortWithinPartitions(path, "sheet_no", "sheet", row_no)
     write = partial(xlsx.write_batches, address=Location(rows.sparkSession, folder).uri())
-    ordered.select(path, "sheet", markup.cast("binary").alias("markup")).mapInArrow(
-        write, "file_path string"
-    ).count()
+    lines = ordered.select(path, "sheet", markup.cast("binary").alias("markup"))
+    lines.mapInArrow(write, "file_path string").count()
 
 
 def replace_workbooks(rows: DataFrame, path: str, book_by: Names) -> None:

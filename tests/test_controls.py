@@ -103,9 +103,8 @@ def test_snapshots_may_be_empty_or_gain_columns_but_not_change_their_key(spark,
         storage.write_snapshot(df, str(tmp_path / name), key, buckets=1)
 
     def changes(old, new):
-        return storage.compare_snapshots(
-            spark, str(tmp_path / old), str(tmp_path / new)
-        ).changes.drop("old", "new")
+        compared = storage.compare_snapshots(spark, str(tmp_path / old), str(tmp_path / new))
+        return compared.changes.drop("old", "new")
 
     assert_rows(changes("empty", "old"), [(1, "added", []), (2, "added", [])])
     assert_rows(changes("old", "new"), [(1, "corrected", ["a", "b"])])

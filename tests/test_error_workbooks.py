@@ -42,9 +42,8 @@ def test_the_two_latest_versions_are_compared(spark, medium, reports):
         before, latest = sorted(versions)[-2:]
         for sheet in filter(is_error_sheet, versions[latest]):
             rows, in_both = versions[latest][sheet], sheet in versions[before]
-            old, new, shown = list(
-                error_records(versions[before].get(sheet, {}))
-            ), list(error_records(rows)), []
+            old, new = list(error_records(versions[before].get(sheet, {}))), list(error_records(rows))
+            shown = []
             is_keyed = "SOCSEC1" in rows.get(3, {}).values() and len({r[1] for r in new}) == len(new)
             comparable = in_both and is_keyed
             merged = in_both and not comparable and sheet in merging

@@ -94,9 +94,8 @@ def test_rule_counts_scan_the_facts_once_and_join_only_on_equality(spark, rough)
 
 
 def test_a_hundred_times_the_rules_take_no_more_scans_and_none_is_collected(spark, monkeypatch):
-    seen, facts = spark.sparkContext.accumulator(0), spark.range(3000).selectExpr(
-        "id % 1000 AS who", "id AS level"
-    )
+    seen = spark.sparkContext.accumulator(0)
+    facts = spark.range(3000).selectExpr("id % 1000 AS who", "id AS level")
 
     def watched(batches):
         for batch in batches:

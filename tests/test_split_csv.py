@@ -32,9 +32,7 @@ def csv_text(rows):
 def test_random_text_is_read_like_the_standard_library_wherever_it_is_cut(
     spark, tmp_path, encoding, split_bytes
 ):
-    chance, alphabet = random.Random(split_bytes), [
-        "a", "é", "€", ",", ",", '"', '"', '"', "\n", "\r", "\r\n"
-    ]
+    chance, alphabet = random.Random(split_bytes), [*'aé€,,"""\n\r', "\r\n"]
     texts = {f"f{n}": "".join(chance.choices(alphabet, k=chance.randint(0, 80))) for n in range(300)}
     files = {name: f'A "title\r\n{text}'.encode(ENCODINGS[encoding]) for name, text in texts.items()}
     listing = sources.list_files(spark, write_files(tmp_path, {**files, "empty": b"", "title": b"only"}))

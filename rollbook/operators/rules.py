@@ -19,6 +19,7 @@ from rollbook.functions.names import column, columns
 from rollbook.operators.counts import value_counts
 from rollbook.operators.equijoin import equijoin
 from rollbook.plans import measured, pin
+from rollbook.plans.bounds import MAX_BROADCAST_BYTES
 
 RULES_PER_PAGE = 4096
 _WORD_BITS = 64
@@ -46,8 +47,8 @@ def count_by_rules(
     results = {out: F.zeroifnull("_people" if id_col else "_rows")}
     if rows_out:
         results[rows_out] = F.zeroifnull("_rows")
-    counts = _count(facts, dimensions, index, id_col).join(index.rules, ["_page", "_bit"])
-    counted = keyed.join(counts, "_allowed", "left")
+    counts = _count(facts, dimensions, index, id_col).join(index.weighed(index.rules), ["_page", "_bit"])
+    counted = keyed.join(index.weighed(counts), "_allowed", "left")
     return counted.withColumns(results).drop("_allowed", "_page", "_bit", "_people", "_rows")
 
 
@@ -55,7 +56,8 @@ class _RuleIndex:
     """Distinct `rules`, each with the `_page` and `_bit` that stand for it."""
 
     def __init__(self, distinct: DataFrame):
-        fullest = distinct.count()
+        sizes = F.lit(1), F.size(F.flatten(F.array_compact("_allowed"))), F.length(F.to_json("_allowed"))
+        fullest, n_values, n_bytes = (total or 0 for total in distinct.agg(*map(F.sum, sizes)).first())
         self._pages = fullest // RULES_PER_PAGE + 1
         paged = distinct.withColumn("_page", F.pmod(F.hash(F.to_json("_allowed")), F.lit(self._pages)))
         bit = F.row_number().over(Window.partitionBy("_page").orderBy("_allowed")) - 1
@@ -63,6 +65,11 @@ class _RuleIndex:
         if self._pages > 1:
             fullest = self.rules.agg(F.max("_bit")).first()[0]
         self._words = fullest // _WORD_BITS + 1
+        self._is_light = n_bytes + n_values * self._words * _WORD_BITS // 8 <= MAX_BROADCAST_BYTES
+
+    def weighed(self, part: DataFrame) -> DataFrame:
+        """A table with a row per rule or listed value, to be broadcast only if the whole index is light."""
+        return part.hint("broadcast" if self._is_light else "merge")
 
     def met(self, combinations: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         """Each combination of values with the bits of the rules `_met`, on every `_page` that has any."""
@@ -72,9 +79,9 @@ class _RuleIndex:
         texts = F.array(*(value.cast("string") for value in columns(dimensions)))
         values = combinations.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(self._pages - 1))))
         values = values.select("*", F.posexplode(texts).alias("_place", "_value"))
-        values = equijoin(values, listed, ["_page", "_place", "_value"], how="left")
+        values = equijoin(values, self.weighed(listed), ["_page", "_place", "_value"], how="left")
         return (
-            equijoin(values, indifferent, ["_page", "_place"], how="left")
+            equijoin(values, self.weighed(indifferent), ["_page", "_place"], how="left")
             .groupBy(*columns(combinations.columns), "_page")
             .agg(self.word_by_word("bit_and(nvl(_listed[{0}], 0) | nvl(_indifferent[{0}], 0))"))
             .where("size(array_remove(_met, 0L)) > 0")

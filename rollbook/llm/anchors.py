@@ -8,7 +8,7 @@ under the windows of one anchor is a piece, and every window lies in exactly one
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -69,6 +69,14 @@ class Windows:
         """The texts as symbols."""
         return self.symbols(texts, self.gram)
 
+    def with_longer_anchors(self) -> Windows | None:
+        """The same windows with half as many symbols outside the anchor; none if there is only one.
+
+        By then a piece has at most one symbol to each side, so the alphabet bounds an anchor's variants.
+        """
+        outside = (self.size - self.gram) // 2
+        return replace(self, gram=self.size - outside) if outside else None
+
 
 class Pieces(NamedTuple):
     """Places in a sequence of symbols, and a hash `key` of the gram at each anchor."""

@@ -1,7 +1,7 @@
 """Memory-sized blocks of documents that ask corpus-wide questions about 64-bit keys.
 
-A block sends each of its distinct keys once, packed into one list per bucket of the key space, and gets
-lists of answers back. However often a key occurs, it costs at most one entry per block.
+A block sends each of its distinct keys once to the bucket that holds its range of the key space, through
+an `exchange`, and gets answers back. However often a key occurs, it costs at most one entry per block.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import list_array, list_sums, runs
 from rollbook.llm.batches import Columns
+from rollbook.llm.exchange import dealt
+from rollbook.llm.hashing import xxh64_longs
 
 BLOCK_BYTES = 8 * 2**20
 
@@ -28,17 +30,25 @@ class Blocks(NamedTuple):
     count: int
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal documents at random into blocks of about `block_bytes` of text. A `text_key` is kept if given."""
-    total = docs.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
-    count = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+def in_blocks(docs: DataFrame, count: int | None = None) -> Blocks:
+    """Deal documents at random into `count` blocks, or else into blocks of about `BLOCK_BYTES` of text.
+
+    A `text_key` is kept if given.
+    """
+    if count is None:
+        total = docs.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
+        count = max(math.ceil(total / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     keyed = docs if "text_key" in docs.columns else docs.withColumn("text_key", F.xxhash64("text"))
-    return Blocks(with_block(keyed, count).repartition("block"), count)
+    placed = keyed.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_key"), count))
+    return Blocks(dealt(placed, "block", count), count)
 
 
-def with_block(rows: DataFrame, count: int) -> DataFrame:
-    """Add the `block` of the document that each row names by `doc_id` and `text_key`."""
-    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_key"), count))
+def blocks_of(rows: pa.RecordBatch, count: int) -> np.ndarray:
+    """The block of the document that each row names by a `doc_id`, which is not null, and `text_key`."""
+    hashes = np.full(len(rows), 42, np.uint64)
+    for name in ("doc_id", "text_key"):
+        hashes = xxh64_longs(rows[name].to_numpy().view(np.uint64), hashes)
+    return hashes.view(np.int64) % count
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -46,6 +56,11 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.shiftright((F.shiftright(key, 33) + 2**30) * buckets, 31)
 
 
+def buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """What `bucket_of` gives, inside a task."""
+    return ((keys >> 33) + 2**30) * buckets >> 31
+
+
 def questions(block: int, buckets: int, keys: np.ndarray, **values: np.ndarray) -> Columns:
     """Rows of `bucket`, `block` and lists of the block's sorted `keys` with their `values`."""
     numbers = ((keys >> 33) + 2**30) * buckets >> 31

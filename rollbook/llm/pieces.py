@@ -13,33 +13,29 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.anchors import Pieces, Symbols, Windows, find_pieces, piece_hashes
 from rollbook.llm.arrays import encode, list_array, offsets_of, ranges, runs, sort_order, tally
-from rollbook.llm.batches import (
-    Columns,
-    arrow_schema,
-    as_table,
-    gathered,
-    record_batch,
-    text_slices,
-    whole_groups,
-)
-from rollbook.llm.blocks import Blocks, answers, flat, in_blocks, questions, with_block
+from rollbook.llm.batches import Columns, arrow_schema, gathered, record_batch, text_slices, whole_groups
+from rollbook.llm.blocks import Blocks, blocks_of, buckets_of, flat, in_blocks
+from rollbook.llm.exchange import PARCELS, Exchange, dealt
 from rollbook.llm.spans import Marks
 from rollbook.llm.stages import stored
 
-# An anchor with more different pieces than this is hot; its windows are keyed one by one instead.
+# An anchor with more different pieces than this is hot, and its pieces are cut again at longer anchors.
 MAX_VARIANTS = 256
+# Pieces overlap, so they weigh several times the text under them. They are therefore shuffled in passes,
+# each of which frees its disk space before the next begins.
 SEARCH_PASSES = 2
 
 _DOCUMENT = [("doc_id", pa.int64()), ("text_key", pa.int64())]
@@ -48,57 +44,81 @@ SPANS = pa.schema(_DOCUMENT + _STRETCHES)
 PIECES = pa.schema(
     [*SPANS, ("lead", pa.int32()), ("key", pa.int64()), ("hot", pa.bool_()), ("content", pa.binary())]
 )
-_KEYS = [("block", pa.int64()), ("keys", pa.list_(pa.int64()))]
-_QUESTIONS = pa.schema([*_KEYS, ("bucket", pa.int64()), ("variants", pa.list_(pa.int16()))])
-_ANSWERS = pa.schema([*_KEYS, ("hot", pa.list_(pa.bool_()))])
+_QUESTIONS = pa.schema({"key": pa.int64(), "variants": pa.int16(), "block": pa.int32()})
+_ANSWERS = pa.schema({"key": pa.int64(), "hot": pa.bool_()})
+# Parcels of pieces lie on the shelf of their pass, or on one of these.
+_HOT, _SETTLED = -1, -2
+_SHELVED = PARCELS.append(pa.field("shelf", pa.int32()))
 _PIECES_AT_ONCE = 2**15
 
+Search = Callable[[Windows, pa.RecordBatch], Iterable[pa.RecordBatch]]
+Folded = Iterable[tuple[pa.RecordBatch, pa.RecordBatch]]
+
 
 class Candidates(NamedTuple):
-    """The `pieces` to be indexed, and the spans that were `settled` as whole copies of earlier pieces."""
+    """The `pieces` to be indexed, and parcels of the spans that were `settled` as whole copies."""
 
     pieces: DataFrame
     settled: DataFrame
 
 
 def candidate_pieces(blocks: Blocks, windows: Windows, max_variants: int = MAX_VARIANTS) -> Candidates:
-    """Pieces such that equal windows lie under one `key`, which has at most `max_variants` contents."""
-    whole = Blocks(blocks.docs.withColumn("starts", F.array(F.lit(0))), blocks.count)
-    pieces = _pieces_at_shared_anchors(whole, windows, max_variants)
-    # Blocks have folded their own pieces, so a content has about one row per block here.
-    is_earliest = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("content"))
-    hot = stored(pieces.where("hot").withColumn("content", F.when(is_earliest, F.col("content"))))
-    # The remaining hot pieces are searched once more, as small texts in which each window is its own anchor.
-    variants = hot.dropna(subset="content").selectExpr("doc_id", "text_key", "starts", "content AS text")
-    singles = _pieces_at_shared_anchors(
-        in_blocks(variants), replace(windows, gram=windows.size), max_variants
-    )
-    pieces = pieces.where("NOT hot").union(hot.where("content IS NULL")).union(singles)
-    return Candidates(
-        pieces.where("content IS NOT NULL"), pieces.where("content IS NULL").select(SPANS.names)
-    )
+    """Rows of pieces such that equal windows lie under one `key`, with at most `max_variants` contents."""
+
+    def as_rows(texts: Blocks, windows: Windows) -> DataFrame:
+        def emit(_: int, folded: Folded) -> pa.Table:
+            return pa.Table.from_batches([part for parts in folded for part in parts], PIECES)
+
+        return stored(_cut_at_shared_anchors(texts, windows, max_variants, emit, PIECES))
+
+    pieces = as_rows(_whole_texts(blocks), windows)
+    # The hot pieces are searched once more, as small texts in which each window is its own anchor.
+    variants, copies = _distinct_contents(pieces.where("hot"))
+    pieces = pieces.where("NOT hot").union(as_rows(variants, replace(windows, gram=windows.size)))
+    settled = pieces.where("content IS NULL").select(SPANS.names).union(copies)
+    return Candidates(pieces.where("content IS NOT NULL"), sent_home(settled, blocks.count))
 
 
 def search_groups(
-    pieces: DataFrame, group: str, search: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], rows: int
+    blocks: Blocks, pieces: DataFrame, group: str, search: Search, windows: Windows, rows: int
 ) -> DataFrame:
-    """The spans that `search` finds in batches of about `rows` pieces that hold whole groups.
-
-    Pieces overlap, so they weigh several times the text under them. The groups are therefore shuffled in
-    passes, each of which frees its disk space before the next begins.
-    """
+    """Parcels of the spans that `search` finds in batches of about `rows` pieces that hold whole groups."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, group, rows):
-            yield from search(batch)
+            yield from search(windows, batch)
 
     def one_pass(number: int) -> DataFrame:
-        share = pieces.where(F.pmod(group, F.lit(SEARCH_PASSES)) == number).repartition(group)
-        return stored(share.sortWithinPartitions(group).mapInArrow(run, from_arrow_schema(SPANS)))
+        share = pieces.where(F.pmod(group, F.lit(SEARCH_PASSES)) == number)
+        share = dealt(share, group, blocks.count).sortWithinPartitions(group)
+        return stored(sent_home(share, blocks.count, run))
 
     return reduce(lambda a, b: a.union(b), map(one_pass, range(SEARCH_PASSES)))
 
 
+def search_anchors(blocks: Blocks, windows: Windows, search: Search, max_variants: int) -> DataFrame:
+    """Parcels of the spans that `search` finds among the pieces of each range of anchors.
+
+    The pieces travel in parcels too. Those of an anchor that is too hot for one task are reduced to their
+    distinct contents and cut again at longer anchors, until none is hot or the anchors can grow no more.
+    """
+    texts, found = _whole_texts(blocks), []
+    while True:
+        spans, hot = _search_once(texts, blocks.count, windows, search, max_variants)
+        found += spans
+        if hot.isEmpty():
+            return reduce(lambda a, b: a.union(b), found)
+        (texts, copies), windows = _distinct_contents(stored(hot)), windows.with_longer_anchors()
+        found.append(sent_home(copies, blocks.count))
+
+
+def cut_again(pieces: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
+    """The pieces of these pieces, at the anchors of other `windows`."""
+    symbols = windows.read(pieces["content"])
+    smaller = find_pieces(symbols, windows)
+    return pa.concat_batches(list(_cut(pieces, symbols, smaller, np.zeros(len(smaller.key), bool))))
+
+
 def repeated_spans(pieces: pa.RecordBatch, marks: Marks) -> pa.RecordBatch:
     """Stretches inside pieces as spans of their documents, at every start of the piece."""
     chosen = pieces.select(SPANS.names).take(marks.row)
@@ -107,16 +127,33 @@ def repeated_spans(pieces: pa.RecordBatch, marks: Marks) -> pa.RecordBatch:
     return _changed(chosen, starts=list_array(starts, sizes), length=marks.end - marks.start)
 
 
+def sent_home(
+    rows: DataFrame, blocks: int, find: Callable[..., Iterable[pa.RecordBatch]] = lambda spans: spans
+) -> DataFrame:
+    """Parcels that take the spans which `find` makes of the rows to the blocks of their documents."""
+    home = Exchange(SPANS, blocks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = TaskContext.get().partitionId()
+        for spans in gathered(find(batches), 4 * _PIECES_AT_ONCE):
+            yield from home.send(spans, blocks_of(spans, blocks), sender).to_batches()
+
+    return rows.mapInArrow(run, from_arrow_schema(PARCELS))
+
+
 def remove_spans(
     blocks: Blocks, spans: DataFrame, rewrite: Callable[[pa.Array, Marks], Columns], schema: str
 ) -> DataFrame:
-    """For every document, its `doc_id` and the `schema` columns that `rewrite` makes of texts and spans."""
+    """For every document, its `doc_id` and the `schema` columns that `rewrite` makes of texts and spans.
+
+    The spans come in parcels, as the searches give them.
+    """
     schema = f"doc_id long, {schema}"
-    made = arrow_schema(schema)
+    made, home = arrow_schema(schema), Exchange(SPANS, blocks.count)
 
     def rewrite_block(docs: pa.Table, found: pa.Table) -> pa.Table:
         texts, ids = docs["text"].combine_chunks(), docs["doc_id"].combine_chunks()
-        marks, batches = _marks_by_row(docs, found), []
+        marks, batches = _marks_by_row(docs, pa.table(home.receive(found))), []
         for rows in text_slices(texts):
             own = slice(*np.searchsorted(marks.row, [rows.start, rows.stop]))
             columns = rewrite(
@@ -125,26 +162,87 @@ def remove_spans(
             batches.append(record_batch({"doc_id": ids[rows], **columns}, made))
         return pa.Table.from_batches(batches, made)
 
-    by_block = blocks.docs.groupBy("block").cogroup(with_block(spans, blocks.count).groupBy("block"))
+    by_block = blocks.docs.groupBy("block").cogroup(home.route(spans))
     return by_block.applyInArrow(rewrite_block, schema)
 
 
-def _pieces_at_shared_anchors(blocks: Blocks, windows: Windows, max_variants: int) -> DataFrame:
-    """The pieces of each `text`, which lies at `starts` in its document, whose anchor occurs again."""
-    by_block, buckets = blocks.docs.groupBy("block"), blocks.count
+def _whole_texts(blocks: Blocks) -> Blocks:
+    return Blocks(blocks.docs.withColumn("starts", F.array(F.lit(0))), blocks.count)
+
+
+def _distinct_contents(hot: DataFrame) -> tuple[Blocks, DataFrame]:
+    """The earliest pieces of each content as texts, and the spans of all later ones."""
+    earliest = stored(hot.groupBy("content").agg(F.min("doc_id").alias("earliest")))
+    marked = stored(hot.join(earliest.hint("merge"), "content"))
+    variants = marked.where("doc_id = earliest").selectExpr("doc_id", "text_key", "starts", "content AS text")
+    return in_blocks(variants), marked.where("doc_id > earliest").select(SPANS.names)
+
+
+def _search_once(
+    texts: Blocks, blocks: int, windows: Windows, search: Search, max_variants: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """Parcels of spans, and rows of the hot pieces that were left out."""
+    outward, home = Exchange(PIECES, texts.count), Exchange(SPANS, blocks)
+
+    def homeward(spans: pa.RecordBatch, sender: int) -> pa.Table:
+        return home.send(spans.select(SPANS.names), blocks_of(spans, blocks), sender)
+
+    def shelve(block: int, folded: Folded) -> pa.Table:
+        tables = [_SHELVED.empty_table()]
+        for pieces, copies in folded:
+            keys, parcels = pieces["key"].to_numpy(), {_SETTLED: homeward(copies, block)}
+            shelves = np.where(pieces["hot"].to_numpy(zero_copy_only=False), _HOT, keys % SEARCH_PASSES)
+            for shelf in (_HOT, *range(SEARCH_PASSES)):
+                own = shelves == shelf
+                parcels[shelf] = outward.send(pieces.filter(own), buckets_of(keys[own], outward.count), block)
+            for shelf, part in parcels.items():
+                tables.append(part.append_column("shelf", pa.array(np.full(len(part), shelf, np.int32))))
+        return pa.concat_tables(tables)
+
+    def run(parcels: pa.Table) -> pa.Table:
+        spans = pa.concat_batches(list(search(windows, outward.receive(parcels))))
+        return homeward(spans, parcels["address"][0].as_py())
+
+    limit = max_variants if windows.with_longer_anchors() else np.inf
+    shelved = stored(_cut_at_shared_anchors(texts, windows, limit, shelve, _SHELVED), "shelf")
+
+    def shelf(number: int) -> DataFrame:
+        return shelved.where(F.col("shelf") == number).drop("shelf")
+
+    passes = (outward.route(shelf(number)) for number in range(SEARCH_PASSES))
+    found = [stored(groups.applyInArrow(run, from_arrow_schema(PARCELS))) for groups in passes]
+    hot = shelf(_HOT).mapInArrow(lambda batches: map(outward.receive, batches), from_arrow_schema(PIECES))
+    return [shelf(_SETTLED), *found], hot
+
+
+def _cut_at_shared_anchors(
+    blocks: Blocks,
+    windows: Windows,
+    max_variants: float,
+    emit: Callable[[int, Folded], pa.Table],
+    schema: pa.Schema,
+) -> DataFrame:
+    """What `emit` makes of each block's pieces whose anchor occurs again. A `text` lies at its `starts`."""
+    by_block, parcels = blocks.docs.groupBy("block"), from_arrow_schema(PARCELS)
+    asking, answering = Exchange(_QUESTIONS, blocks.count), Exchange(_ANSWERS, blocks.count)
 
     def ask(docs: pa.Table) -> pa.Table:
-        return _anchors_of_block(docs, windows, buckets)
+        block, (keys, variants) = docs["block"][0].as_py(), _anchors_of_block(docs, windows)
+        rows = pa.record_batch([keys, variants, np.full(len(keys), block, np.int32)], _QUESTIONS)
+        return asking.send(rows, buckets_of(keys, asking.count), block)
 
-    def answer(asked: pa.Table) -> pa.Table:
-        return _shared_anchors(asked, max_variants)
+    def answer(questions: pa.Table) -> pa.Table:
+        keys, variants, askers = (column.to_numpy() for column in asking.receive(questions).columns)
+        shared, hot = _shared_anchors(keys, variants, max_variants)
+        rows = pa.record_batch([keys[shared], hot], _ANSWERS)
+        return answering.send(rows, askers[shared], questions["address"][0].as_py())
 
-    def cut(docs: pa.Table, shared: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_folded(_shared_pieces(docs, shared, windows), windows), PIECES)
+    def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        pieces = gathered(_shared_pieces(docs, answering.receive(answers), windows), 4 * _PIECES_AT_ONCE)
+        return emit(docs["block"][0].as_py(), (fold_copies(batch, windows.within) for batch in pieces))
 
-    asked = by_block.applyInArrow(ask, from_arrow_schema(_QUESTIONS))
-    shared = asked.groupBy("bucket").applyInArrow(answer, from_arrow_schema(_ANSWERS))
-    return stored(by_block.cogroup(shared.groupBy("block")).applyInArrow(cut, from_arrow_schema(PIECES)))
+    answers = asking.route(by_block.applyInArrow(ask, parcels)).applyInArrow(answer, parcels)
+    return by_block.cogroup(answering.route(answers)).applyInArrow(cut, from_arrow_schema(schema))
 
 
 def _scan(docs: pa.Table, windows: Windows) -> Iterator[tuple[pa.RecordBatch, Symbols, Pieces]]:
@@ -154,7 +252,7 @@ def _scan(docs: pa.Table, windows: Windows) -> Iterator[tuple[pa.RecordBatch, Sy
             yield batch[rows], symbols, find_pieces(symbols, windows)
 
 
-def _anchors_of_block(docs: pa.Table, windows: Windows, buckets: int) -> pa.Table:
+def _anchors_of_block(docs: pa.Table, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct key with its number of different pieces, or with 0 if the block has it only once."""
     keys, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for _, symbols, pieces in _scan(docs, windows):
@@ -168,15 +266,15 @@ def _anchors_of_block(docs: pa.Table, windows: Windows, buckets: int) -> pa.Tabl
         numbers[np.unique(hashes[again], return_index=True)[1]], minlength=np.sum(counts > 1)
     )
     variants[counts > 1] = np.clip(different, 1, 2**15 - 1)
-    return as_table(questions(docs["block"][0].as_py(), buckets, distinct, variants=variants), _QUESTIONS)
+    return distinct, variants
 
 
-def _shared_anchors(asked: pa.Table, max_variants: int) -> pa.Table:
-    keys, variants = flat(asked, "keys"), flat(asked, "variants")
+def _shared_anchors(keys: np.ndarray, variants: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys occur more than once, and which of those would bring more than `limit` pieces together."""
     distinct, counts = tally(np.concatenate([keys, keys[variants > 0]]))
     shared, numbers = _among(keys, distinct[counts > 1])
-    hot = np.bincount(numbers, np.maximum(variants[shared], 1)) > max_variants
-    return as_table(answers(asked, shared, hot=hot[numbers]), _ANSWERS)
+    hot = np.bincount(numbers, np.maximum(variants[shared], 1)) > limit
+    return shared, hot[numbers]
 
 
 def _among(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,9 +283,9 @@ def _among(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return places >= 0, places[places >= 0]
 
 
-def _shared_pieces(docs: pa.Table, shared: pa.Table, windows: Windows) -> Iterator[pa.RecordBatch]:
-    order = np.argsort(flat(shared, "keys"))
-    keys, hot = flat(shared, "keys")[order], flat(shared, "hot")[order]
+def _shared_pieces(docs: pa.Table, shared: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]:
+    order = np.argsort(shared["key"].to_numpy())
+    keys, hot = (column.to_numpy(zero_copy_only=False)[order] for column in shared.columns)
     # Most keys are not shared, and a look at their low bits saves searching for them.
     maybe = np.zeros(2**20, bool)
     maybe[keys & 2**20 - 1] = True
@@ -215,11 +313,6 @@ def _cut(
         yield record_batch(spans | own, PIECES)
 
 
-def _folded(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
-    for parts in map(partial(fold_copies, within=windows.within), gathered(batches, 4 * _PIECES_AT_ONCE)):
-        yield from parts
-
-
 def fold_copies(pieces: pa.RecordBatch, within: bool) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The earliest rows of each content, and rows without content for the later ones.
 

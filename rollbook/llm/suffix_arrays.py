@@ -2,6 +2,7 @@
 
 The pieces that share an anchor (see `pieces`) are joined into one text, whose suffix array is built by
 Lyndon-prefix grouping (see `lyndon`). Suffixes that begin with the same window are neighbours in it.
+An anchor with too many different pieces is split by longer anchors, whose groups get suffix arrays in turn.
 """
 
 from __future__ import annotations
@@ -12,31 +13,34 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.llm.anchors import ByteSymbols, Windows
-from rollbook.llm.arrays import list_array, list_sums, offsets_of, owners, ranges, runs
+from rollbook.llm.arrays import encode, list_array, list_sums, offsets_of, owners, ranges, runs
 from rollbook.llm.batches import Columns, cut_by_size
 from rollbook.llm.blocks import in_blocks
-from rollbook.llm.hashing import octets
+from rollbook.llm.hashing import combine, octets
 from rollbook.llm.lyndon import suffix_arrays
 from rollbook.llm.pieces import (
-    MAX_VARIANTS,
     SPANS,
-    candidate_pieces,
+    cut_again,
     fold_copies,
     remove_spans,
     repeated_spans,
-    search_groups,
+    search_anchors,
+    sent_home,
 )
 from rollbook.llm.spans import Marks, merge_marks, without_marks
-from rollbook.llm.words import framed, text_bytes
+from rollbook.llm.stages import stored
+from rollbook.llm.words import copy_slices, framed, text_bytes
+from rollbook.plans import measured
 
 _SYMBOLS_AT_ONCE = 2**20
 _RESULT = "kept binary, n_bytes long, n_removed long, removed array<struct<start long, end long>>"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 50, max_variants: int = MAX_VARIANTS
+    docs: DataFrame, min_bytes: int = 50, max_variants: int = 2**14, group_size: int = 64
 ) -> DataFrame:
     """Cut from each `text` every string of `min_bytes` UTF-8 bytes that a smaller `doc_id` has too.
 
@@ -45,23 +49,82 @@ def remove_repeated_bytes(
     documents; a repeat inside one document stays. A null text is empty. A row without an id neither loses
     bytes nor causes a loss. Rows of one id, repeated rows among them, do not remove from each other and
     each get their own result. Other columns are ignored.
+
+    No result depends on `max_variants`, the most pieces of one anchor that are sent to a task, or on
+    `group_size`, the most that share a suffix array while their anchor can still grow.
     """
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
     windows = Windows(ByteSymbols, min_bytes, gram=max(1, 4 * min_bytes // 7), within=False)
-    blocks = in_blocks(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
-    pieces, settled = candidate_pieces(blocks, windows, max_variants)
-    spans = search_groups(pieces, "key", partial(_search, min_bytes), rows=2**17)
-    return remove_spans(blocks, spans.union(settled), _rewrite, _RESULT)
-
-
-def _search(width: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    pieces, copies = fold_copies(batch, within=False)
-    yield copies.select(SPANS.names)
-    heads, counts = runs(pieces["key"].to_numpy())
-    sizes = list_sums(pieces["length"].to_numpy(), counts)
-    # A lone piece has nothing to match. Texts of like size are sorted together, to share their steps.
-    order = np.flatnonzero(counts > 1)[np.argsort(sizes[counts > 1], kind="stable")]
+    docs = docs.selectExpr(
+        "bigint(doc_id) AS doc_id", "string(text) AS text", "xxhash64(string(text)) AS text_key"
+    )
+    blocks, copies = in_blocks(docs), _whole_copies(docs, min_bytes)
+    document = ["doc_id", "text_key"]
+    originals = in_blocks(docs.join(measured(copies.select(document)), document, "left_anti"), blocks.count)
+    spans = search_anchors(originals, windows, partial(_search, group_size), max_variants)
+    return remove_spans(blocks, spans.union(sent_home(copies, blocks.count)), _rewrite, _RESULT)
+
+
+def _whole_copies(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """A span over each text that an earlier document has as a whole. It can add no window to the corpus."""
+    texts = docs.selectExpr(
+        "doc_id", "text_key", "octet_length(text) AS length", "unhex(sha2(text, 256)) AS digest"
+    )
+    texts = stored(texts.where(F.col("length") >= min_bytes))
+    repeated = texts.groupBy("digest").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("n"))
+    later = texts.join(stored(repeated.where("n > 1")).hint("merge"), "digest").where("doc_id > earliest")
+    return stored(later.withColumn("starts", F.array(F.lit(0))).select(SPANS.names))
+
+
+def _search(group_size: int, windows: Windows, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    groups, sizes = [], []
+    while True:
+        pieces, copies = fold_copies(batch, within=False)
+        yield copies.select(SPANS.names)
+        pieces = pieces.filter(_may_match(pieces, windows))
+        keys, longer = pieces["key"].to_numpy(), windows.with_longer_anchors()
+        order = np.argsort(keys)
+        heads, counts = runs(keys[order])
+        crowded = (counts > group_size) & (longer is not None)
+        ready = pieces.take(order[ranges(heads[~crowded], counts[~crowded])])
+        groups.append(ready.append_column("gram", pa.repeat(windows.gram, len(ready))))
+        sizes.append(counts[~crowded])
+        if not crowded.any():
+            break
+        batch = cut_again(pieces.take(order[ranges(heads[crowded], counts[crowded])]), longer)
+        windows = longer
+    yield from _repeats_in_groups(pa.concat_batches(groups), np.concatenate(sizes), windows.size)
+
+
+def _may_match(pieces: pa.RecordBatch, windows: Windows) -> np.ndarray:
+    """Which pieces agree with one of another document on their anchor and on the bytes to one side of it.
+
+    A window has at least half of its other bytes on one side, so the rest share no window with any piece.
+    """
+    (data, offsets), reach = text_bytes(pieces["content"]), (windows.size - windows.gram + 1) // 2
+    loaded, anchors = octets(data), offsets[:-1] + pieces["lead"].to_numpy()
+    ids, found = pieces["doc_id"].to_numpy(), np.zeros(len(pieces), bool)
+    for starts in (anchors - reach, anchors + windows.gram):
+        rows = np.flatnonzero((starts >= offsets[:-1]) & (starts + reach <= offsets[1:]))
+        hashes = pieces["key"].to_numpy()[rows].view(np.uint64)
+        for octet in _leading_bytes(loaded, starts[rows], reach):
+            hashes = combine(hashes, octet)
+        order = np.argsort(hashes)
+        rows, (heads, counts) = rows[order], runs(hashes[order])
+        is_shared = np.minimum.reduceat(ids[rows], heads) < np.maximum.reduceat(ids[rows], heads)
+        found[rows[is_shared.repeat(counts)]] = True
+    return found
+
+
+def _leading_bytes(loaded: np.ndarray, starts: np.ndarray, count: int) -> list[np.ndarray]:
+    return [loaded[starts + done] << 8 * max(0, done + 8 - count) for done in range(0, count, 8)]
+
+
+def _repeats_in_groups(pieces: pa.RecordBatch, counts: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
+    """Texts of like size are sorted together, to share their steps."""
+    heads, sizes = offsets_of(counts)[:-1], list_sums(pieces["length"].to_numpy(), counts)
+    order = np.argsort(sizes, kind="stable")
     for part in cut_by_size(sizes[order], _SYMBOLS_AT_ONCE, len(order)):
         chosen = pieces.take(ranges(heads[order[part]], counts[order[part]]))
         yield repeated_spans(chosen, _later_windows(chosen, counts[order[part]], width))
@@ -70,15 +133,18 @@ def _search(width: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _later_windows(pieces: pa.RecordBatch, per_text: np.ndarray, width: int) -> Marks:
     """The stretches of pieces under windows that a piece of an earlier document in their text has too."""
     data, offsets = text_bytes(framed(pieces["content"], b"", b"\0"))
-    symbols, text_offsets = data.astype(np.int16) + 2, offsets[offsets_of(per_text)]
+    symbols, text_offsets = data.astype(np.int32) + 2, offsets[offsets_of(per_text)]
     symbols[offsets[1:] - 1], symbols[text_offsets[1:] - 1] = 1, 0
-    suffixes = suffix_arrays(symbols, np.diff(text_offsets))
+    # Every window covers its piece's whole anchor, so that can be one symbol, which halves the text.
+    anchors, grams = offsets[:-1] + pieces["lead"].to_numpy(), pieces["gram"].to_numpy()
+    symbols[anchors] = 258 + encode(copy_slices(data, anchors, grams))[0]
+    places = np.delete(np.arange(len(data)), ranges(anchors + 1, grams - 1))
+    suffixes = places[suffix_arrays(symbols[places], np.diff(np.searchsorted(places, text_offsets)))]
 
     rows = owners(np.diff(offsets))[suffixes]
     is_window = suffixes + width < offsets[rows + 1]
-    suffixes, rows, loaded = suffixes[is_window], rows[is_window], octets(data)
-    prefixes = [loaded[suffixes + done] << 8 * max(0, done + 8 - width) for done in range(0, width, 8)]
-    heads, counts = runs(*prefixes)
+    suffixes, rows = suffixes[is_window], rows[is_window]
+    heads, counts = runs(*_leading_bytes(octets(data), suffixes, width))
     ids = pieces["doc_id"].to_numpy()[rows]
     later = ids > np.minimum.reduceat(ids, heads).repeat(counts)
     starts = suffixes[later] - offsets[rows[later]]

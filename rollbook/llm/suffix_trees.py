@@ -65,7 +65,7 @@ def remove_repeated_passages(
     blocks = in_blocks(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
     pieces, settled = candidate_pieces(blocks, windows, max_variants)
     subtrees = partition_by_prefix(pieces, windows.gram, group_size)
-    spans = search_groups(subtrees, "prefix", partial(_search, windows), rows=2**15)
+    spans = search_groups(blocks, subtrees, "prefix", _search, windows, rows=2**15)
     return remove_spans(blocks, spans.union(settled), partial(_rewrite, keep_layout), _RESULT)
 
 

@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.llm import queries
+from rollbook.llm import exchange, queries
 from rollbook.llm.suffix_arrays import remove_repeated_bytes
 from rollbook.llm.suffix_trees import partition_by_prefix, remove_repeated_passages
 from tests.comparing import assert_rows
@@ -60,6 +62,27 @@ def test_byte_repeats_match_brute_force(documents, tangled, width, max_variants)
     assert_rows(result, without_repeated_bytes(tangled, width))
 
 
+def test_relayed_parcels_and_split_groups_change_no_result(documents, tangled, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN_OUT", 3)
+    assert_rows(remove_repeated_bytes(documents(*tangled), group_size=3), without_repeated_bytes(tangled, 50))
+
+
+def test_parcels_grow_with_the_senders_and_not_with_their_square(table, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN_OUT", 4)
+    post = exchange.Exchange(pa.schema({"letter": pa.int64()}), 50)
+    letters = pa.record_batch([np.arange(50)], post.schema)
+    parcels = pa.concat_tables(post.send(letters, np.arange(50), sender) for sender in range(50))
+
+    def opened(arrived):
+        counts = {"address": arrived["address"][:1], "parcels": [len(arrived)]}
+        return pa.table({**counts, "letters": [post.receive(arrived)["letter"].to_pylist()]})
+
+    routed = post.route(table("address long, content binary", *zip(*parcels.to_pydict().values())))
+    arrived = routed.applyInArrow(opened, "address long, parcels long, letters array<long>")
+    assert len(parcels) == 4 * 50
+    assert_rows(arrived, [(address, 4, [address] * 50) for address in range(50)])
+
+
 def test_the_layout_of_what_stays_is_kept_and_other_columns_are_ignored(documents):
     docs = documents((1, " one two\tthree\n"), (2, "Title:\n one  two three\nEnd.\n"), (3, "x one two three"))
     clashing = docs.withColumns({name: F.lit("?") for name in ("block", "text_key", "removed", "n_words")})

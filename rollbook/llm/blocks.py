@@ -15,8 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import list_array, list_sums, runs
-from rollbook.llm.batches import Columns
 from rollbook.llm.exchange import dealt
 from rollbook.llm.hashing import xxh64_longs
 
@@ -61,22 +59,6 @@ def buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> 33) + 2**30) * buckets >> 31
 
 
-def questions(block: int, buckets: int, keys: np.ndarray, **values: np.ndarray) -> Columns:
-    """Rows of `bucket`, `block` and lists of the block's sorted `keys` with their `values`."""
-    numbers = ((keys >> 33) + 2**30) * buckets >> 31
-    starts, sizes = runs(numbers)
-    lists = {name: list_array(column, sizes) for name, column in {"keys": keys, **values}.items()}
-    return {"bucket": numbers[starts], "block": np.full(len(starts), block), **lists}
-
-
-def answers(asked: pa.Table, answered: np.ndarray, **values: np.ndarray) -> Columns:
-    """Rows of `block` and lists of the `answered` ones of its `keys`; `values` has one for each of those."""
-    sizes = list_sums(answered, pc.list_value_length(asked["keys"]).to_numpy())
-    columns = {"keys": flat(asked, "keys")[answered], **values}
-    lists = {name: list_array(column, sizes[sizes > 0]) for name, column in columns.items()}
-    return {"block": asked["block"].to_numpy()[sizes > 0], **lists}
-
-
 def flat(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """The items of a column of lists."""
     return pc.list_flatten(table[name]).to_numpy(zero_copy_only=False)

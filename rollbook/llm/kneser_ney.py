@@ -12,26 +12,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.arrays import encode, find_sorted, list_sums, ranges, tally
-from rollbook.llm.batches import (
-    Columns,
-    annotate,
-    arrow_schema,
-    as_table,
-    record_batch,
-    sum_slices,
-    text_slices,
-)
-from rollbook.llm.blocks import answers, bucket_of, flat, in_blocks, questions
-from rollbook.llm.hashing import octets, xxh64_longs
+from rollbook.llm.batches import Columns, annotate, arrow_schema, record_batch, sum_slices, text_slices
+from rollbook.llm.blocks import bucket_of, buckets_of, flat, in_blocks
+from rollbook.llm.exchange import PARCELS, Exchange, dealt
+from rollbook.llm.hashing import PRIME_1, octets, xxh64_longs
 from rollbook.llm.stages import stored
 from rollbook.llm.words import framed, text_bytes
 from rollbook.plans import measured
@@ -50,6 +44,7 @@ _GRAM_BITS = 8 * MAX_ORDER
 _GRAM_MASK = (1 << _GRAM_BITS) - 1
 # Large slices repeat more of their n-grams, each of which is looked up only once.
 _SLICE_BYTES = 2**20
+_MEMORY_BITS = 21
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 
@@ -63,15 +58,19 @@ class NgramModel(NamedTuple):
     order: int
 
 
-def train_model(docs: DataFrame, order: int = 5, min_count: int = 1) -> NgramModel:
+def train_model(
+    docs: DataFrame, order: int = 5, min_count: int = 1, trusted: DataFrame | None = None
+) -> NgramModel:
     """Estimate a model per `lang` from every `text`. A null text is empty; a null language is one more.
 
     An n-gram that occurs fewer than `min_count` times is counted, but leaves all its mass to the order below.
+    If some documents are `trusted`, it must occur that often in those, unless its language has none.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
-    rows = docs.select(_language().alias("lang"), F.col("text").cast("string"))
-    longest = stored(sum_slices(rows, partial(_count_grams, order), "lang long, gram long", _SLICE_BYTES))
+    longest = _longest_grams(docs, order)
+    if trusted is not None:
+        longest = _vouched(longest, _longest_grams(trusted, order))
     counts = stored(_adjusted_counts(longest, order))
     entries = stored(_weights(stored(_discounted(counts, min_count)), order).where("weight != 0"))
     count = entries.count()
@@ -99,16 +98,15 @@ def score_documents(
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(lang) AS lang", "string(text) AS text")
     added = ", ".join(filter(None, ["perplexity double", described]))
-    order = model.order
 
-    def measure(lookup: Lookup, texts: pa.Array, languages: pa.Array) -> Columns:
-        return {"perplexity": _perplexities(lookup, order, texts, languages), **describe(texts)}
+    def measure(scorer: _Scorer, texts: pa.Array, languages: pa.Array) -> Columns:
+        return {"perplexity": scorer.perplexities(texts, languages), **describe(texts)}
 
     if model.entries > max_broadcast:
         return _score_against_shards(docs, model, measure, added)
     whole = model.shards.toArrow().sort_by("bucket")
     arrays = docs.sparkSession.sparkContext.broadcast((flat(whole, "keys"), flat(whole, "weights")))
-    with_model = partial(measure, lambda wanted: _look_up(*arrays.value, wanted))
+    with_model = partial(measure, _Scorer(lambda wanted: _look_up(*arrays.value, wanted), model.order))
     return annotate(docs, with_model, added, _language(), max_bytes=_SLICE_BYTES).drop("text")
 
 
@@ -116,53 +114,67 @@ def _score_against_shards(
     docs: DataFrame, model: NgramModel, measure: Callable[..., Columns], added: str
 ) -> DataFrame:
     """Each block of documents asks the shards for the weights it needs, and is scored with just those."""
-    order, buckets = model.order, model.buckets
-    asking = "bucket long, block long, keys array<long>"
-    answering = "block long, keys array<long>, weights array<float>"
-    scored = f"doc_id long, lang string, {added}"
-    asked, answered, result = map(arrow_schema, (asking, answering, scored))
+    blocks, order = in_blocks(docs.withColumn("language", _language())), model.order
+    asking = Exchange(pa.schema({"key": pa.int64(), "block": pa.int32()}), model.buckets)
+    answering = Exchange(pa.schema({"key": pa.int64(), "weight": pa.float32()}), blocks.count)
+    parcels, result = from_arrow_schema(PARCELS), arrow_schema(f"doc_id long, lang string, {added}")
 
     def ask(block: pa.Table) -> pa.Table:
-        return as_table(questions(block["block"][0].as_py(), buckets, _needed_keys(block, order)), asked)
+        number, keys = block["block"][0].as_py(), _needed_keys(block, order)
+        rows = pa.record_batch([keys, np.full(len(keys), number, np.int32)], asking.schema)
+        return asking.send(rows, buckets_of(keys, asking.count), number)
 
-    def answer(wanted: pa.Table, shard: pa.Table) -> pa.Table:
-        weights = _look_up(flat(shard, "keys"), flat(shard, "weights"), flat(wanted, "keys"))
-        return as_table(answers(wanted, weights != 0, weights=weights[weights != 0]), answered)
+    def answer(bucket: tuple[pa.Scalar], wanted: pa.Table, shard: pa.Table) -> pa.Table:
+        keys, askers = (column.to_numpy() for column in asking.receive(wanted).columns)
+        weights = _look_up(flat(shard, "keys"), flat(shard, "weights"), keys)
+        rows = pa.record_batch([keys, weights], answering.schema).filter(weights != 0)
+        return answering.send(rows, askers[weights != 0], bucket[0].as_py())
 
     def score(block: pa.Table, fetched: pa.Table) -> pa.Table:
-        by_key = np.argsort(flat(fetched, "keys"))
-        lookup = partial(_look_up, flat(fetched, "keys")[by_key], flat(fetched, "weights")[by_key])
-        parts = (
-            {
-                "doc_id": part["doc_id"],
-                "lang": part["lang"],
-                **measure(lookup, part["text"], part["language"]),
-            }
-            for part in _parts(block)
-        )
-        return pa.Table.from_batches([record_batch(part, result) for part in parts], result)
+        keys, weights = (column.to_numpy() for column in answering.receive(fetched).columns)
+        by_key = np.argsort(keys)
+        scorer, parts = _Scorer(partial(_look_up, keys[by_key], weights[by_key]), order), []
+        for part in _parts(block):
+            measures = measure(scorer, part["text"], part["language"])
+            parts.append(record_batch({"doc_id": part["doc_id"], "lang": part["lang"], **measures}, result))
+        return pa.Table.from_batches(parts, result)
 
-    blocks = in_blocks(docs.withColumn("language", _language())).docs.groupBy("block")
-    wanted = blocks.applyInArrow(ask, asking).groupBy("bucket")
-    fetched = wanted.cogroup(model.shards.groupBy("bucket")).applyInArrow(answer, answering)
-    return blocks.cogroup(fetched.groupBy("block")).applyInArrow(score, scored)
+    by_block, shards = blocks.docs.groupBy("block"), dealt(model.shards, "bucket", model.buckets)
+    wanted = asking.route(by_block.applyInArrow(ask, parcels))
+    fetched = wanted.cogroup(shards.groupBy("bucket")).applyInArrow(answer, parcels)
+    return by_block.cogroup(answering.route(fetched)).applyInArrow(score, from_arrow_schema(result))
 
 
 def _language() -> Column:
     return F.xxhash64(F.col("lang").cast("string"))
 
 
+def _longest_grams(docs: DataFrame, order: int) -> DataFrame:
+    rows = docs.select(_language().alias("lang"), F.col("text").cast("string"))
+    counts = sum_slices(rows, partial(_count_grams, order), "lang long, gram long", _SLICE_BYTES)
+    return stored(counts).withColumn("occurrences", F.col("n"))
+
+
+def _vouched(longest: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The counts `n` of all documents, with the `occurrences` in the trusted ones."""
+    languages = measured(stored(trusted.selectExpr("lang", "0 AS unseen").distinct()))
+    joined = longest.drop("occurrences").join(trusted.drop("n").hint("merge"), ["lang", "gram"], "left")
+    return joined.join(languages, "lang", "left").selectExpr(
+        "lang", "gram", "n", "coalesce(occurrences, unseen, n) AS occurrences"
+    )
+
+
 def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
     """Each n-gram's `occurrences` and `n`: below the highest order, how many different bytes precede it."""
     lower_orders = F.explode(F.lit(list(range(1, order))).cast("array<int>"))
     shorter = (
         longest.withColumn("order", lower_orders)
         .groupBy("lang", "order", F.expr(f"shiftright(gram, 8 * ({order} - order - 1)) AS extended"))
-        .agg(F.sum("n").alias("occurrences"))
+        .agg(F.sum("occurrences").alias("occurrences"))
         .groupBy("lang", "order", F.shiftright("extended", 8).alias("gram"))
         .agg(F.count("*").alias("n"), F.sum("occurrences").alias("occurrences"))
     )
-    return shorter.unionByName(longest.withColumns({"order": F.lit(order), "occurrences": F.col("n")}))
+    return shorter.unionByName(longest.withColumn("order", F.lit(order)))
 
 
 def _discounted(counts: DataFrame, min_count: int) -> DataFrame:
@@ -232,27 +244,49 @@ def _count_grams(order: int, rows: pa.RecordBatch) -> Columns:
     return {"lang": languages.take(grams >> _GRAM_BITS), "gram": grams & _GRAM_MASK, "n": counts}
 
 
-def _perplexities(lookup: Lookup, order: int, texts: pa.Array, languages: pa.Array) -> np.ndarray:
+class _Scorer:
+    """Scores slices of texts, and remembers the n-grams that it has seen so as to look up only new ones."""
+
+    def __init__(self, lookup: Lookup, order: int):
+        self._lookup, self._order = lookup, order
+
+    @cached_property
+    def _memory(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.zeros(2**_MEMORY_BITS, np.uint64), np.zeros(2**_MEMORY_BITS, np.float32)
+
+    def perplexities(self, texts: pa.Array, languages: pa.Array) -> np.ndarray:
+        (known_tags, known_values), (numbers, seeds) = self._memory, _seeds(languages)
+        grams, counts = _grams(self._order, texts, numbers)
+        tags = (grams & _GRAM_MASK).view(np.uint64)
+        tags ^= seeds[numbers].repeat(counts)
+        tags *= PRIME_1
+        slots = (tags >> 64 - _MEMORY_BITS).view(np.int64)
+        values, new = known_values.take(slots), np.flatnonzero(known_tags.take(slots) != tags)
+        values[new] = _log_probabilities(self._lookup, seeds, grams[new], self._order)
+        known_tags[slots[new]], known_values[slots[new]] = tags[new], values[new]
+        return np.exp(-list_sums(values, counts, np.float64) / counts)
+
+
+def _seeds(languages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each text's language, and the seed of each language's hashes."""
     numbers, distinct = encode(languages)
-    seeds = xxh64_longs(distinct.to_numpy().view(np.uint64), np.full(len(distinct), 42, np.uint64))
+    return numbers, xxh64_longs(distinct.to_numpy().view(np.uint64), np.full(len(distinct), 42, np.uint64))
+
 
+def _log_probabilities(lookup: Lookup, seeds: np.ndarray, grams: np.ndarray, length: int) -> np.ndarray:
     def weights(grams: np.ndarray, tag: int) -> np.ndarray:
         tagged = (grams & _GRAM_MASK | tag << _GRAM_BITS).view(np.uint64)
         return lookup(xxh64_longs(tagged, seeds[grams >> _GRAM_BITS]).view(np.int64))
 
-    def log_probabilities(grams: np.ndarray, length: int) -> np.ndarray:
-        if not length:
-            return np.full(len(grams), -math.log(_ALPHABET))
-        places, grams = encode(grams)
-        grams = grams.to_numpy()
-        language = grams & ~_GRAM_MASK
-        context_places, contexts = encode(language | grams & (1 << 8 * (length - 1)) - 1)
-        lower = log_probabilities(language | (grams & _GRAM_MASK) >> 8, length - 1)
-        backoff = weights(contexts.to_numpy(), 2 * length + 1)[context_places]
-        return (lower + backoff + weights(grams, 2 * length))[places]
-
-    longest, counts = _grams(order, texts, numbers)
-    return np.exp(-list_sums(log_probabilities(longest, order), counts, np.float64) / counts)
+    if not length:
+        return np.full(len(grams), -math.log(_ALPHABET))
+    places, grams = encode(grams)
+    grams = grams.to_numpy()
+    language = grams & ~_GRAM_MASK
+    context_places, contexts = encode(language | grams & (1 << 8 * (length - 1)) - 1)
+    lower = _log_probabilities(lookup, seeds, language | (grams & _GRAM_MASK) >> 8, length - 1)
+    backoff = weights(contexts.to_numpy(), 2 * length + 1)[context_places]
+    return (lower + backoff + weights(grams, 2 * length))[places]
 
 
 def _look_up(keys: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -267,13 +301,14 @@ def _parts(block: pa.Table) -> list[pa.RecordBatch]:
 
 
 def _needed_keys(block: pa.Table, order: int) -> np.ndarray:
-    """The sorted keys that scoring a block looks up, noted during a dry run."""
-    noted = []
+    """The keys of a block's distinct n-grams, of their tails and of their contexts."""
+    (numbers, seeds), texts = _seeds(block["language"].combine_chunks()), block["text"].combine_chunks()
+    slices, noted = text_slices(texts, _SLICE_BYTES), []
 
     def note(wanted: np.ndarray) -> np.ndarray:
         noted.append(wanted)
         return np.zeros(len(wanted))
 
-    for part in _parts(block):
-        _perplexities(note, order, part["text"], part["language"])
-    return tally(np.concatenate(noted))[0]
+    distinct = [tally(_grams(order, texts[rows], numbers[rows])[0])[0] for rows in slices]
+    _log_probabilities(note, seeds, np.concatenate(distinct), order)
+    return np.concatenate(noted)

@@ -28,7 +28,7 @@ def judge_quality(
     model: NgramModel | None = None,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    band_widths: tuple[float, float] = (8.0, 4.0),
+    band_widths: tuple[float, float] = (8.0, 12.0),
 ) -> DataFrame:
     """Decide for each row of `doc_id`, `lang` and `text` whether it is `kept`.
 
@@ -44,22 +44,25 @@ def judge_quality(
     scored = score_documents(docs, model or prose_model(docs), text_statistics, STATISTICS)
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     scored = stored(scored.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive))
-    bands = measured(stored(perplexity_bands(scored.where("NOT base_failed"), *band_widths)))
-    bands = bands.withColumnRenamed("lang", "band_lang")
+    return apply_bands(scored, stored(perplexity_bands(scored.where("NOT base_failed"), *band_widths)))
+
+
+def apply_bands(scored: DataFrame, bands: DataFrame) -> DataFrame:
+    """Add its language's band to each row with `perplexity` and `base_failed`, and whether it is `kept`."""
+    bands = measured(bands).withColumnRenamed("lang", "band_lang")
     in_band = F.col("perplexity").between(F.col("band_low"), F.col("band_high"))
     joined = scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
     return joined.withColumn("kept", ~F.col("base_failed") & in_band).drop("band_lang")
 
 
-def prose_model(docs: DataFrame) -> NgramModel:
-    """A model, counted over every document, that can judge the corpus itself.
+def prose_model(docs: DataFrame, trusted: DataFrame | None = None) -> NgramModel:
+    """A model, counted over every whole document, that can judge the corpus itself.
 
-    A model finds ordinary whatever it learns from. So it reads the texts without their `SYMBOLS`, which
-    leaves menus and markup surprising however common they are. N-grams that occur just once back off, or
-    a page of noise would vouch for itself.
+    A model finds ordinary whatever it learns from, so junk that is common would vouch for itself. Therefore
+    an n-gram backs off unless it occurs twice in the `trusted` documents, such as those labelled as good.
+    In a language without any, all documents are trusted.
     """
-    plain = F.regexp_replace(F.col("text").cast("string"), f"[{SYMBOLS.decode()}]+", "")
-    return train_model(docs.withColumn("text", plain), min_count=2)
+    return train_model(docs, min_count=2, trusted=trusted)
 
 
 def perplexity_bands(scored: DataFrame, below: float, above: float) -> DataFrame:

@@ -21,7 +21,7 @@ from rollbook.llm.license_templates import FAMILY_NAMES
 from rollbook.llm.licenses import scan_licenses
 from rollbook.llm.manifest import build_manifest, fold_witness, leaf_hash
 from rollbook.llm.packing import pack_in_buckets
-from rollbook.llm.quality import judge_quality
+from rollbook.llm.quality import judge_quality, prose_model
 from rollbook.llm.sanitisation import sanitise
 from rollbook.llm.simhash import near_duplicate_groups
 from rollbook.llm.stages import stored
@@ -30,7 +30,7 @@ from rollbook.llm.suffix_trees import remove_repeated_passages
 from rollbook.llm.tokens import count_tokens
 from rollbook.llm.url_reputation import ALLOW, BLOCK, Rule, judge_urls, url_path
 from rollbook.operators import join_lookup
-from rollbook.plans import spread
+from rollbook.plans import measured, spread
 from rollbook.sources import read_table
 
 URL_RULES = (
@@ -107,9 +107,14 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document passes the base rules and lies in its language's band of perplexity."""
+    """Whether each document passes the base rules and lies in its language's band of perplexity.
+
+    The documents that are labelled as good tell the model which n-grams to trust.
+    """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = judge_quality(_documents(spark, data_dir, "lang"))
+    docs = _documents(spark, data_dir, "lang")
+    good = measured(read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id"))
+    judged = judge_quality(docs, prose_model(docs, docs.join(good, "doc_id", "left_semi")))
     return judged.select("doc_id", *counts, "base_failed", "kept", "perplexity", "band_low", "band_high")
 
 

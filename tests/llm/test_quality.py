@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import queries
 from rollbook.llm.kneser_ney import score_documents, train_model
-from rollbook.llm.quality import judge_quality, perplexity_bands, prose_model
+from rollbook.llm.quality import apply_bands, judge_quality, perplexity_bands, prose_model
 from tests.comparing import assert_rows, table_rows
 from tests.llm.brute_force import ODD_TEXTS, KneserNey, prose, text_statistics
 
@@ -51,6 +51,15 @@ def test_each_language_has_its_own_band(table):
     assert bands == {"a": pytest.approx((0.5, 32), rel=0.01), None: pytest.approx((4.756, 5.256), rel=0.01)}
 
 
+def test_a_perplexity_on_the_edge_of_its_band_is_kept(table):
+    verdicts = {1.999: False, 2.0: True, 8.0: True, 8.001: False}
+    scored = table(
+        "lang string, perplexity double, base_failed boolean", *((None, p, False) for p in verdicts)
+    )
+    bands = table("lang string, band_low double, band_high double", (None, 2.0, 8.0))
+    assert_rows(apply_bands(scored, bands).select("perplexity", "kept"), verdicts.items())
+
+
 def test_noise_and_boilerplate_go_and_odd_rows_are_counted(table, corpus):
     english = [row["text"] for row in corpus if row["lang"] == "en"][:150]
     # Made up for the test: random letters, a text pasted many times, and odd or very long texts.
@@ -69,16 +78,20 @@ def test_noise_and_boilerplate_go_and_odd_rows_are_counted(table, corpus):
     assert judged.where("kept IS NULL OR kept AND base_failed").count() == 0
 
 
-def test_a_text_full_of_symbols_teaches_its_words_but_not_its_symbols(table):
-    # Made up for the test: a menu, which is all that its language has.
-    menu, plain = "home| news## about$ " * 30, "home news about " * 30
-    model = prose_model(table(SCHEMA, (1, "en", menu)))
-    scored = dict(
-        score_documents(table(SCHEMA, (1, "en", menu), (2, "en", plain)), model).drop("lang").collect()
-    )
-    by_hand = KneserNey([plain], 5, 2)
-    assert scored == pytest.approx({1: by_hand.perplexity(menu), 2: by_hand.perplexity(plain)}, rel=1e-5)
-    assert scored[1] > 10 * scored[2]
+def test_common_junk_does_not_vouch_for_itself_and_light_markup_is_kept(table, corpus, medium):
+    labelled = {row["doc_id"] for row in table_rows(medium, "labels") if row["quality"] == 1}
+    good = [row["text"].split() for row in corpus if row["lang"] == "en" and row["doc_id"] in labelled]
+    good = [words for words in good if len(words) >= 100]
+    # Made up for the test: prose with some words in bold, and menus that have none of the counted symbols.
+    bold = [[f"**{word}**" if n % 20 == 0 else word for n, word in enumerate(words)] for words in good[:20]]
+    menus = [[f"{word} ~" for word in words] for words in good[20:60]]
+    rows = [
+        (kind, "en", " ".join(words)) for kind, texts in enumerate((good, bold, menus)) for words in texts
+    ]
+    docs = table(SCHEMA, *rows, *((3, "unlabelled", " ".join(words)) for words in good[:30]))
+    judged = judge_quality(docs, prose_model(docs, docs.where("doc_id = 0")))
+    assert_rows(judged.select("doc_id", "kept").distinct(), [(0, True), (1, True), (2, False), (3, True)])
+    assert judged.where("doc_id = 3 AND perplexity > 20").isEmpty()
 
 
 def test_an_empty_table_gives_no_rows(table):

@@ -114,23 +114,23 @@ def format_conversations(
     turns: DataFrame,
     costs: PartVisitor = TokenCosts(),
     trained_role: str = "assistant",
-    turns_per_example: int = 1024,
+    exchanges_per_example: int | None = None,
 ) -> DataFrame:
     """Flatten rows of `conv_id`, `turn`, `role` and `parts` (of `PART_SCHEMA`) into training examples.
 
     A row of the result has `conv_id`, `example`, `formatted`, `loss_spans`, `attachments` and
     `attachment_tokens`. Spans are UTF-8 byte offsets, end exclusive, of the text parts of `trained_role`.
     Attachments list each placeholder's `number`, `type`, `uri`, byte `offset` and expanded `tokens`.
-    Each range of `turns_per_example` turn numbers is an `example` of its own, so an endless conversation
-    is spread over tasks and none of it is lost.
+    A conversation is one `example`, number 0. `exchanges_per_example` cuts a long one into several without
+    loss; an exchange is a prompt together with its answer, so the two are never parted.
 
     Turns are ordered by `turn`, nulls last, then by role and content; a repeated row is a repeated turn.
     Null roles, texts and part lists are empty. Rows without `conv_id` form one conversation. Text parts
     that follow each other are put on separate lines. Other columns are ignored.
     """
     keys = ["conv_id", "example"]
-    example = F.coalesce(F.floor(F.col("turn") / turns_per_example), F.lit(2**63 - 1))
-    turn_order = Window.partitionBy(*keys).orderBy("turn", "role", "parts")
+    turn_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "parts")
+    numbered = turns.select("conv_id", "role", "parts", F.row_number().over(turn_order).alias("turn_no"))
     part_order = Window.partitionBy(*keys).orderBy("turn_no", "part_no")
     so_far = part_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     part, part_no = F.col("part"), F.coalesce("part_no", F.lit(0))
@@ -144,8 +144,8 @@ def format_conversations(
     closing = F.when(part_no + 1 < F.col("n_parts"), "").otherwise(TURN_END)
     end = F.sum(F.octet_length("piece")).over(so_far) - F.octet_length(closing)
     pieces = (
-        turns.select("conv_id", example.alias("example"), "turn", "role", "parts")
-        .withColumns({"turn_no": F.row_number().over(turn_order), "n_parts": F.array_size("parts")})
+        _in_examples(numbered, trained_role, exchanges_per_example)
+        .withColumn("n_parts", F.array_size("parts"))
         .select(*keys, "turn_no", "role", "n_parts", F.posexplode_outer("parts").alias("part_no", "part"))
         .withColumns({"number": F.count_if(~is_text).over(so_far), "opening": opening})
         .withColumn("content", Flattener(F.col("number")).visit(part))
@@ -192,6 +192,15 @@ def read_trained_text(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(F.array(formatted.cast("binary")), under_mask)[0]
 
 
+def _in_examples(turns: DataFrame, trained_role: str, exchanges: int | None) -> DataFrame:
+    if exchanges is None:
+        return turns.withColumn("example", F.lit(0).cast("long"))
+    in_order = Window.partitionBy("conv_id").orderBy("turn_no")
+    answers = F.col("role").eqNullSafe(trained_role)
+    marked = turns.withColumn("opens", ~answers & F.lag(answers).over(in_order))
+    return marked.withColumn("example", F.floor(F.count_if("opens").over(in_order) / exchanges))
+
+
 def _is_text(part: Column) -> Column:
     return F.coalesce(part["type"], F.lit("text")) == "text"
 

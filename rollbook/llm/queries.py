@@ -55,38 +55,18 @@ def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format plain-text conversations, then read the turns and the trained text back and digest them.
-
-    A digest runs over a whole conversation, so the examples of a long one are put together again here.
-    """
+    """Format plain-text conversations, then read the turns and the trained text back and digest them."""
     examples = format_conversations(conversations.withColumn("parts", text_parts(F.col("text"))))
     formatted, turns = F.col("formatted"), F.col("turns")
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = examples.withColumn("turns", read_turns(formatted)).select(
-        "conv_id",
-        F.size(turns).alias("n_turns"),
-        F.length(formatted).alias("chars"),
-        "attachment_tokens",
-        F.struct(
-            "example",
-            F.array_join(lines, "").alias("lines"),
-            read_trained_text(formatted, F.col("loss_spans")).alias("trained"),
-        ).alias("texts"),
-    )
-    whole = read_back.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sum("chars").alias("formatted_chars"),
-        F.sum("attachment_tokens").alias("attachment_tokens"),
-        F.sort_array(F.collect_list("texts")).alias("texts"),
-    )
-    trained = F.array_join("texts.trained", "")
-    return whole.select(
+    read_back = {"turns": read_turns(formatted), "trained": read_trained_text(formatted, F.col("loss_spans"))}
+    return examples.withColumns(read_back).select(
         "conv_id",
-        "n_turns",
-        _sha256(F.array_join("texts.lines", "")).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        _sha256(trained).alias("loss_sha256"),
-        "formatted_chars",
+        F.size(turns).cast("long").alias("n_turns"),
+        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        _sha256("trained").alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
         "attachment_tokens",
     )
 

@@ -1,10 +1,12 @@
-from itertools import product
+from itertools import groupby, product
+from operator import itemgetter
 
 from pyspark.sql import functions as F
 
 from rollbook.llm.chat import PART_SCHEMA, escape, format_conversations, unescape
 from rollbook.llm.queries import chat_digests
-from tests.comparing import assert_rows
+from rollbook.sources import read_table
+from tests.comparing import assert_rows, table_rows
 from tests.llm.brute_force import sha256
 
 TURNS = f"conv_id long, turn long, role string, parts array<{PART_SCHEMA}>"
@@ -50,12 +52,26 @@ def test_parts_become_ordered_placeholders_with_their_cost(table):
     assert row.attachment_tokens == 1821
 
 
-def test_an_endless_conversation_is_split_into_examples(table):
-    turns = table(TURNS, *((1, turn, "user", [part("text", str(turn))]) for turn in range(5)))
-    examples = format_conversations(turns, turns_per_example=2)
-    assert_rows(
-        examples.select("example", F.regexp_replace("formatted", r"\D", "")), enumerate(["01", "23", "4"])
-    )
+def test_a_conversation_is_split_only_on_request_and_never_before_an_answer(table):
+    roles = [
+        "system", "user", "assistant", "user", None, "assistant", "assistant", "user", "assistant", "user"
+    ]
+    turns = table(TURNS, *((1, 1022 + n, role, [part("text", str(n))]) for n, role in enumerate(roles)))
+    splits = {None: ["0123456789"], 1: ["012", "3456", "78", "9"], 2: ["0123456", "789"]}
+    for exchanges, expected in splits.items():
+        examples = format_conversations(turns, exchanges_per_example=exchanges)
+        assert_rows(examples.select("example", F.regexp_replace("formatted", r"\D", "")), enumerate(expected))
+
+
+def test_the_conversations_table_reads_back_exactly(spark, medium):
+    rows, expected = sorted(table_rows(medium, "conversations"), key=itemgetter("conv_id", "turn")), []
+    for conv_id, turns in groupby(rows, itemgetter("conv_id")):
+        turns = [(row["role"], row["text"]) for row in turns]
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), sha256(lines), len(trained), sha256(trained)))
+    digests = chat_digests(read_table(spark, medium, "conversations"))
+    assert_rows(digests.drop("formatted_chars", "attachment_tokens"), expected)
 
 
 def test_odd_conversations_read_back_exactly_and_without_python(table):

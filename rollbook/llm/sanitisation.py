@@ -22,12 +22,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions import holds
 from rollbook.llm.arrays import encode, owners, tally
 from rollbook.llm.batches import Columns, annotate, map_slices, sum_slices
 from rollbook.llm.identifiers import HINT, KINDS, Span, find_identifiers
-from rollbook.llm.stages import stored
+from rollbook.llm.stages import stored, unused_name
 from rollbook.llm.words import Words, is_continuation
-from rollbook.plans import measured
+from rollbook.plans.bounds import MAX_BROADCAST_BYTES, fits_broadcast
 
 GENERALISED, REMOVED = "generalised", "removed"
 SPAN_KINDS = (*KINDS, GENERALISED, REMOVED)
@@ -55,18 +56,19 @@ def sanitise(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
     Spans have a `kind`, `start` and exclusive `end` in code points, ordered by start and then as in
     `SPAN_KINDS`. An identifier becomes a placeholder such as `[EMAIL]`; overlapping ones share the first's.
     A term that reveals it is generalised to `[NAME]`, `[NUMBER]` or `[TERM]`, or removed, wherever it stands
-    in a document that holds the identifier. Terms are split at ASCII punctuation, and A-Z matches a-z.
+    in a document that holds the identifier. Terms are split at any punctuation, and A-Z matches a-z.
 
     A document without an identifier is left as it is; a null text stays null and has no spans. A value on
     a threshold reaches it. Repeated rows stay repeated, and columns of the added names are replaced.
     """
-    marked = _with_findings(docs.drop("spans", "sanitised"), policy)
-    return marked.withColumnsRenamed({"_spans": "spans", "_sanitised": "sanitised"})
+    return _with_findings(docs.drop("spans", "sanitised"), policy, "spans", "sanitised")
 
 
 def sanitise_texts(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
-    """The same rows and columns, with each `text` as `sanitise` gives it."""
-    return _with_findings(docs, policy).withColumn("text", F.col("_sanitised")).drop("_spans", "_sanitised")
+    """The same rows and columns, whatever their names, with each `text` as `sanitise` gives it."""
+    spans, sanitised = unused_name(docs, "spans"), unused_name(docs, "sanitised")
+    marked = _with_findings(docs, policy, spans, sanitised)
+    return marked.withColumn("text", F.col(sanitised)).drop(spans, sanitised)
 
 
 def find_mentions(docs: DataFrame, context_words: int) -> DataFrame:
@@ -109,20 +111,29 @@ def disclosure_risks(docs: DataFrame, mentions: DataFrame, context_words: int) -
     )
 
 
-def _with_findings(docs: DataFrame, policy: Disclosure) -> DataFrame:
+def _with_findings(docs: DataFrame, policy: Disclosure, spans: str, sanitised: str) -> DataFrame:
     mentions = stored(find_mentions(docs, policy.context_words))
     risks = disclosure_risks(docs, mentions, policy.context_words)
     risks = stored(risks.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at)))
     action = F.struct("term", (F.col("disclosure") >= policy.remove_at).alias("remove"))
-    per_text = (
-        _risks_per_text(docs, mentions, risks)
-        .groupBy(F.col("text_key").alias("_text_key"))
-        .agg(F.collect_set(action).alias("_actions"))
-    )
-    keyed = docs.drop("_actions").withColumn("_text_key", F.xxhash64(F.col("text").cast("string")))
-    joined = keyed.join(measured(stored(per_text)), "_text_key", "left")
-    marked = annotate(joined, _sanitise, f"_spans {_SPANS}, _sanitised string", "_actions")
-    return marked.withColumn("_sanitised", F.coalesce("_sanitised", "text")).drop("_text_key", "_actions")
+    key, actions = unused_name(docs, "text_key"), unused_name(docs, "actions")
+    text = F.col("text").cast("string")
+    per_text = _risks_per_text(docs, mentions, risks).groupBy(F.col("text_key").alias(key))
+    per_text = stored(per_text.agg(F.collect_set(action).alias(actions)))
+    keyed = docs.withColumn(key, F.xxhash64(text))
+    if fits_broadcast(per_text, MAX_BROADCAST_BYTES):
+        joined = keyed.join(F.broadcast(per_text), key, "left")
+    else:
+        # Only the texts that may hold an identifier are shuffled.
+        suspect = holds(text.rlike(HINT))
+        joined = keyed.where(suspect).join(per_text.hint("merge"), key, "left")
+        joined = joined.unionByName(keyed.where(~suspect), allowMissingColumns=True)
+
+    def kernel(texts: pa.Array, chosen: pa.Array) -> Columns:
+        return dict(zip((spans, sanitised), _sanitise(texts, chosen)))
+
+    marked = annotate(joined, kernel, f"{spans} {_SPANS}, {sanitised} string", actions)
+    return marked.withColumn(sanitised, F.coalesce(sanitised, "text")).drop(key, actions)
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -212,7 +223,7 @@ def _wanted_terms(wanted: Broadcast, rows: pa.RecordBatch) -> Columns:
     return found
 
 
-def _sanitise(texts: pa.Array, actions: pa.Array) -> Columns:
+def _sanitise(texts: pa.Array, actions: pa.Array) -> tuple[list, list]:
     listed, rewritten = [[]] * len(texts), [None] * len(texts)
     for row, finding in _findings(texts):
         spans = finding.identifiers + _term_spans(finding, actions[row].as_py() or [])
@@ -226,7 +237,7 @@ def _sanitise(texts: pa.Array, actions: pa.Array) -> Columns:
         while exposed := find_identifiers(text):
             text = _masked(text, sorted(exposed, key=lambda span: span.start))
         rewritten[row] = text.decode(errors="replace")
-    return {"_spans": listed, "_sanitised": rewritten}
+    return listed, rewritten
 
 
 def _term_spans(finding: _Finding, actions: Sequence[dict]) -> list[Span]:

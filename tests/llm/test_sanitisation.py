@@ -1,12 +1,16 @@
+import math
+import random
 import re
+from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rollbook.llm import queries
+from rollbook.llm import queries, sanitisation
 from rollbook.llm.identifiers import HINT, KINDS, find_identifiers
-from rollbook.llm.sanitisation import sanitise, sanitise_texts
+from rollbook.llm.sanitisation import Disclosure, disclosure_risks, find_mentions, sanitise, sanitise_texts
 from tests.comparing import assert_rows
 from tests.llm.brute_force import ODD_TEXTS, identifiers, prose, sha256
 
@@ -85,6 +89,63 @@ def test_a_revealing_term_is_masked_anywhere_in_a_document_that_holds_its_entity
     assert_rows(sanitise_texts(documents(*enumerate(masked))), list(enumerate(masked.values())))
 
 
+def terms_of(text):
+    inside = {place for _, start, end in identifiers(text) for place in range(start, end)}
+    return [
+        (word[0].lower(), *word.span())
+        for word in re.finditer(r"[^\W_]+", text)
+        if word.start() not in inside
+    ]
+
+
+def disclosures_by_hand(texts, reach):
+    contexts, together, near, holding = defaultdict(set), defaultdict(set), defaultdict(set), Counter()
+    for number, text in enumerate(texts):
+        terms = terms_of(text)
+        holding.update({term for term, _, _ in terms})
+        for _, start, end in identifiers(text):
+            place = sum(first < start for _, first, _ in terms)
+            context = tuple(term for term, _, _ in terms[max(0, place - reach) : place + reach])
+            for term in context:
+                contexts[text[start:end]].add(context)
+                together[text[start:end], term].add(context)
+                near[text[start:end], term].add(number)
+    found = {}
+    for (entity, term), shared in together.items():
+        prior = len(contexts[entity]) / len(texts)
+        given_term = len(shared) / (len(shared) + holding[term] - len(near[entity, term]))
+        if given_term >= 2 * prior:
+            not_by_chance = (1 - prior ** len(shared)) ** (2 * reach)
+            found[entity, term] = math.log(given_term / prior, 1 / prior) * not_by_chance
+    return found
+
+
+def test_disclosures_and_term_spans_equal_a_plain_count_and_reach_a_threshold_that_they_are_on(
+    documents, monkeypatch
+):
+    chance, vocabulary = random.Random(3), prose(0, 300).split()
+    texts = [chance.choices(vocabulary, [1 / rank for rank in range(1, 301)], k=12) for _ in range(300)]
+    for words in chance.choices(texts, k=60):
+        person = chance.randrange(20)
+        for mention in (f"p{person}@example.org", f"“Name{person}x”"):
+            words.insert(chance.randrange(13), mention)
+    texts = list(map(" ".join, texts + texts[:20]))
+    docs, by_hand = documents(*enumerate(texts)), disclosures_by_hand(texts, 4)
+    values = sorted(row.disclosure for row in disclosure_risks(docs, find_mentions(docs, 4), 4).collect())
+    assert values == pytest.approx(sorted(by_hand.values()))
+
+    low, high, expected = values[len(values) // 2], values[-10], []
+    for number, text in enumerate(texts):
+        spans = identifiers(text)
+        for term, *place in terms_of(text):
+            entities = [text[start:end] for _, start, end in identifiers(text)]
+            risk = max((by_hand.get((entity, term), 0) for entity in entities), default=0) + 1e-12
+            spans += [("removed" if risk >= high else "generalised", *place)] * (risk >= low)
+        expected.append((number, sorted(spans, key=lambda span: span[1])))
+    monkeypatch.setattr(sanitisation, "MAX_BROADCAST_BYTES", 0)
+    assert_rows(sanitise(docs, Disclosure(low, high, 4)).select("doc_id", "spans"), expected)
+
+
 def test_the_corpus_query_digests_the_identifiers_and_leaves_clean_documents_alone(spark, medium, corpus):
     found = {row.doc_id: row for row in queries.personal_data_spans(spark, medium).collect()}
     assert len(found) == len(corpus)

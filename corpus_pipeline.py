@@ -1,7 +1,8 @@
 """From raw documents to training batches: filter, deduplicate, decontaminate, mask and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but
-the last return the columns that they were given, and every stage turns an empty table into an empty one.
+the last return the columns that they were given, whatever their names, and every stage turns an empty
+table into an empty one.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from rollbook.sources import read_table
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages that the corpus labels.
 
-    A document needs no label of its own to stay, but if none has one, no language is known and all go.
+    A document needs no label of its own to stay. If none has one, all texts with a letter stay.
     """
     docs = spread(docs, "doc_id")
     return keep_known_languages(docs, learn_profiles(docs))

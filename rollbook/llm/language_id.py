@@ -7,6 +7,7 @@ whose profile has its n-grams least out of place.
 
 from __future__ import annotations
 
+import logging
 import unicodedata
 from dataclasses import dataclass
 from functools import partial
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import encode, find_sorted, list_sums, offsets_of, ranges, runs, sort_order, tally
 from rollbook.llm.batches import Columns, annotate, sum_slices
+from rollbook.llm.stages import unused_name
 from rollbook.llm.words import framed, text_bytes
 from rollbook.plans import collect_bounded
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 DOCUMENT_SIZE = 300
@@ -75,14 +79,20 @@ def identify_languages(docs: DataFrame, profiles: Profiles, document_size: int =
 
 
 def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.25) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the profiled languages with at least `min_score`."""
+    """The rows, unchanged, whose text is in one of the profiled languages with at least `min_score`.
+
+    Empty profiles can reject no language, so then every text with a letter stays and a warning is logged.
+    """
+    if not profiles.languages:
+        logger.warning("no language is labelled, so no text is rejected for its language")
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    name = unused_name(docs, "is_known")
 
     def is_known(texts: pa.Array) -> Columns:
         found = _predict(profiles, DOCUMENT_SIZE, texts)
-        return {"_known_language": found["judged"] & (found["score"] >= min_score)}
+        return {name: found["judged"] & (found["score"] >= min_score)}
 
-    judged = annotate(docs, is_known, "_known_language boolean")
-    return judged.where("_known_language").drop("_known_language")
+    return annotate(docs, is_known, f"{name} boolean").where(name).drop(name)
 
 
 def _count_by_language(rows: pa.RecordBatch) -> Columns:

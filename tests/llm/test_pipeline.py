@@ -7,7 +7,8 @@ from tests.comparing import table_rows
 from tests.llm.brute_force import ODD_TEXTS, components, simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-EXTRAS = ("score", "fingerprint", "matches", "spans", "n_tokens", "row")
+EXTRAS = ("score", "fingerprint", "matches", "spans", "n_tokens", "row", "id", "hash", "member", "IS_KNOWN")
+EXTRAS += ("_is_known", "_known_language", "_matches", "_spans", "sanitised", "text_key", "actions")
 STAGES = dict(corpus_pipeline.STAGES)
 
 
@@ -43,6 +44,12 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, table, small, name, rows
     assert STAGES[name](spark, table(SCHEMA), small).count() == 0
 
 
+def test_a_corpus_without_language_labels_does_not_vanish(spark, table, small, caplog):
+    docs = table(SCHEMA, *((n, text, None, None, None) for n, text in enumerate(["é", "12 !", None, "a b"])))
+    assert [row.doc_id for row in STAGES["language_id"](spark, docs, small).collect()] == [0, 3]
+    assert "no language is labelled" in caplog.text
+
+
 @pytest.mark.parametrize("name", ["language_id", "decontamination", "packing"])
 def test_bytes_that_are_not_utf8_stop_no_stage_that_decodes(spark, small, name):
     # Made up for the test: a text with two stray bytes.

@@ -18,16 +18,17 @@ Result = TypeVar("Result")
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share out rows that are costly to decode if their files make fewer splits than there are cores.
+    """Share out rows that are costly to decode if they come in fewer splits than there are cores.
 
-    Many files, or large ones, are read in parallel anyway and are not shuffled; nor are rows that come
-    from no file. So this never lowers the number of tasks.
+    Many files, or large ones, are read in parallel anyway and are not shuffled. So this never lowers the
+    number of tasks.
     """
     spark, files = df.sparkSession, df.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if 0 < len(files) < cores and sum(_splits(spark, file) for file in files) < cores:
-        return df.repartition(cores, *columns(keys))
-    return df
+    if len(files) >= cores:
+        return df
+    splits = sum(_splits(spark, file) for file in files) if files else df._jdf.rdd().getNumPartitions()
+    return df if splits >= cores else df.repartition(cores, *columns(keys))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -115,7 +115,8 @@ def test_a_hundred_times_the_rules_take_no_more_scans_and_none_is_collected(spar
 
 def test_spreading_never_lowers_the_number_of_tasks(spark, settings, tmp_path):
     spark.range(0, ROWS, 1, 1).write.parquet(path := str(tmp_path / "one file"))
-    assert "Exchange" in plan_of(spread(spark.read.parquet(path), "id"))
+    for df in (spark.read.parquet(path), spark.range(0, ROWS, 1, 2)):
+        assert "Exchange" in plan_of(spread(df, "id"))
     settings({"spark.sql.files.maxPartitionBytes": "16k"})
     for df in (spark.read.parquet(path), spark.range(0, ROWS, 1, 32)):
         assert spread(df, "id") is df

@@ -53,9 +53,8 @@ def pair_rows(old: DataFrame, new: DataFrame, group: Names, id_col: str, feature
         F.min(F.when(F.col("is_new"), row)).alias("new"),
     )
     shared = F.size(F.array_intersect("old.features", "new.features")).alias("n_shared")
-    groups = staged(
-        sides.dropna().select("group", "n_rows", *map(F.expr, ("old.id old_id", "new.id new_id")), shared)
-    )
+    ids = F.col("old.id").alias("old_id"), F.col("new.id").alias("new_id")
+    groups = staged(sides.dropna().select("group", "n_rows", *ids, shared))
     contested = _paired_by_kind(_with_kinds(join_semi(rows, groups.where("n_rows > 2"), "group")))
     pairs = groups.where("n_rows = 2").drop("n_rows").unionByName(contested)
     return pairs.select("group.*", "old_id", "new_id", "n_shared")

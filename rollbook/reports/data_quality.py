@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions import digest, email_key, holds
+from rollbook.functions import digest, email_key, holds, term_number
+from rollbook.functions.logic import first_case
 from rollbook.operators import (
     connected_groups,
     count_duplicates,
@@ -16,6 +17,7 @@ from rollbook.operators import (
     drop_null_rows,
     join_inner,
     join_lookup,
+    join_outer,
     number_within_group,
     profile_columns,
     stack_tables,
@@ -116,6 +118,29 @@ def term_snapshot_diff(
     return diff_snapshots(*(snapshot.select(*SNAPSHOT_COLUMNS) for snapshot in snapshots))
 
 
+def enrollment_degree_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each enrollment row beside each degree of its student and level, to find those out of order.
+
+    Rows of either table that have no partner appear once; a row without a student or level has none.
+    """
+    key = ["student_id", "degree_level"]
+    terms = read_table(spark, data_dir, "enrollment").selectExpr(
+        *key, "row_id AS enrollment_row_id", "term_desc"
+    )
+    degrees = read_table(spark, data_dir, "completions").selectExpr(
+        *key, "row_id AS completion_row_id", "completion_term"
+    )
+    is_late = term_number("term_desc") > term_number("completion_term")
+    findings = [
+        (F.isnull("completion_row_id"), "no degree"),
+        (F.isnull("enrollment_row_id"), "never enrolled"),
+        (is_late, "enrolled after the degree"),
+        (~is_late, "in order"),
+    ]
+    pairs = join_outer(terms, degrees, key, match_nulls=False)
+    return pairs.withColumn("finding", first_case(findings, "undated"))
+
+
 def person_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find student ids that shared email addresses link, and that may thus be one person."""
     return identity_groups(read_table(spark, data_dir, "enrollment"))

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rollbook.functions import exact_cast, to_numeric
-from rollbook.operators import assign_pseudonyms, join_anti, join_inner, join_lookup, lookup_first
+from rollbook.operators import (
+    assign_pseudonyms,
+    count_by_rules,
+    join_anti,
+    join_inner,
+    join_lookup,
+    lookup_first,
+)
 from rollbook.plans import cached
 from rollbook.sources import drive_files, read_table, roster_list, unreadable_files, workbook_rows
 from rollbook.sources.workbooks import cell_at
@@ -20,6 +27,8 @@ SALARY_HEADER_ROW = 6
 LAST_ROW_COLUMN = "E"
 
 IDENTIFYING_COLUMNS = ("student_id", "primary_name", "email")
+# What a released degree record still tells about its holder.
+RELEASED_TRAITS = ("major", "degree_level", "gender", "race", "residency")
 
 
 class Crosswalk:
@@ -106,6 +115,19 @@ def masked_salary_ranking(
     return out.read("ranking")
 
 
+def release_crowd_sizes(spark: SparkSession, data_dir: str, *, smallest_crowd: int = 5) -> DataFrame:
+    """Count how many enrolled students each degree record could be about, before it is released without ids.
+
+    A trait that the record lacks rules nobody out, so each record is a population rule and not a join key.
+    It is `at_risk` if fewer than `smallest_crowd` students have ever fitted it.
+    """
+    students = read_table(spark, data_dir, "enrollment").withColumnRenamed("primary_major", "major")
+    allowed = (F.when(F.isnotnull(name), F.array(name)).alias(name) for name in RELEASED_TRAITS)
+    rules = read_table(spark, data_dir, "completions").select("row_id", *allowed)
+    crowds = count_by_rules(students, rules, "student_id", out="n_students")
+    return crowds.select("row_id", "n_students", (F.col("n_students") < smallest_crowd).alias("at_risk"))
+
+
 def stable_pseudonyms(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: str = "2024-01-01"
 ) -> DataFrame:

@@ -66,7 +66,8 @@ def scan_csv(
     """Read a CSV file, a folder of them or the matches of a glob, each after `skip_rows` lines of preamble.
 
     Files are matched by header, and blank or repeated headers get names of their own. Types are inferred
-    unless there is a `schema` or `all_strings` is set; see `typed_table`.
+    unless there is a `schema` or `all_strings` is set; see `typed_table`. A compressed file cannot be read
+    in ranges, so unpack it first.
     """
     headers, records = split_records(list_files(spark, path), encoding, skip_rows, split_bytes)
     return typed_table(records, headers, schema, all_strings)

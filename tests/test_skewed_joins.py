@@ -63,7 +63,7 @@ def test_bucketed_tables_keep_hot_keys_apart_and_join_like_any_others(spark, sid
     paths = [str(tmp_path / "a 5%"), str(tmp_path / "b's")]
     for side, path in zip(sides, paths):
         write_bucketed(side, path, "key", 8)
-    for known in spark.catalog.listTables():
+    for known in spark.catalog.listTables(pattern="rollbook_*"):
         spark.sql(f"DROP TABLE {known.name}")  # as in a later session; the files stay
     left, right = (read_bucketed(spark, path) for path in paths)
     assert (sorted(left.hot_keys), sorted(right.hot_keys)) == ([0, 1, 3], [2, 4])

@@ -39,9 +39,8 @@ def test_converged_prices_are_feasible_and_expose_the_first_cheapest_path(seed):
     auction = Auction(layers, 2)
     for origin in range(3):
         cost = auction.converge(origin)
-        assert (
-            cost, auction.trace(origin) if cost < math.inf else []
-        ) == best_of_all_paths(layers, origin, 2)
+        choices = auction.trace(origin) if cost < math.inf else []
+        assert (cost, choices) == best_of_all_paths(layers, origin, 2)
     for arcs, here, ahead in zip(layers, auction.prices, auction.prices[1:]):
         assert all(here[source] <= cost + ahead[target] for source, target, cost in arcs)
 

@@ -147,9 +147,8 @@ def test_recall_against_weighing_every_passage_for_every_item(table, documents):
             passages = (words[start:end] for start, end in combinations(range(len(words) + 1), 2))
             if (best := max(weighted_similarity(item, passage) for passage in passages)) >= 0.8:
                 expected[n, item_id] = best
-    docs, benchmark = documents(*enumerate(map(" ".join, texts))), table(
-        ITEMS, *enumerate(map(" ".join, items))
-    )
+    docs = documents(*enumerate(map(" ".join, texts)))
+    benchmark = table(ITEMS, *enumerate(map(" ".join, items)))
     matches = find_contamination(docs, benchmark).select("doc_id", F.inline("matches")).collect()
     found = {(row.doc_id, row.item_id): row.similarity for row in matches}
     assert found == pytest.approx({pair: expected[pair] for pair in found})

@@ -38,9 +38,8 @@ def test_blocks_of_any_size_give_the_tree_that_is_built_level_by_level(table, ar
 def test_only_unchanged_rows_verify_and_other_columns_are_carried(documents):
     def leaves(*rows):
         clashing = {name: F.lit("?") for name in ("tree", "place", "row", "digest", "root", "verified")}
-        return documents(*rows).select(
-            "doc_id", leaf_hash(["doc_id", "text"]).alias("leaf")
-        ).withColumns(clashing)
+        leaf = leaf_hash(["doc_id", "text"]).alias("leaf")
+        return documents(*rows).select("doc_id", leaf).withColumns(clashing)
 
     manifest = build_manifest(leaves((1, "a"), (2, None), (3, "-"), (4, "b")), shard_by="tree").cache()
     assert_rows(manifest.select("tree", "place", "row", "digest").distinct(), [("?",) * 4])

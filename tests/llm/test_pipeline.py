@@ -46,7 +46,7 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, table, small, name, rows
 
 def test_a_corpus_without_language_labels_does_not_vanish(spark, table, small, caplog):
     docs = table(SCHEMA, *((n, text, None, None, None) for n, text in enumerate(["é", "12 !", None, "a b"])))
-    assert [row.doc_id for row in STAGES["language_id"](spark, docs, small).collect()] == [0, 3]
+    assert sorted(row.doc_id for row in STAGES["language_id"](spark, docs, small).collect()) == [0, 3]
     assert "no language is labelled" in caplog.text
 
 

@@ -24,6 +24,7 @@ from rollbook.llm.hashing import LOW_BIT_OF_EACH_BYTE, xxh64_slices
 from rollbook.llm.stages import stored
 from rollbook.llm.words import Words, lower_ascii
 from rollbook.operators import connected_groups
+from rollbook.plans import measured
 
 SHINGLE_SEED = 42
 _LINKS_AT_ONCE = 2**20
@@ -50,7 +51,7 @@ def near_duplicate_groups(
     """
     prints = stored(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
     members = _members(prints.withColumnRenamed("doc_id", "member"), radius, tile_size)
-    lowest = members.groupBy("root").agg(F.min("member").alias("component_id"))
+    lowest = stored(members.groupBy("root").agg(F.min("member").alias("component_id")))
     components = stored(members.join(lowest, "root").select("fingerprint", "component_id"))
     return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -67,14 +68,23 @@ def drop_near_duplicates(
         with_fingerprints(docs.select(identity.alias("member"), "text"), shingle_words).drop("text")
     )
     kept = _members(prints, radius, tile_size).groupBy("root").agg(F.min("member").alias("member"))
-    copies = Window.partitionBy("id", "hash").orderBy("tie")
-    return (
-        docs.select(identity.alias("member"), F.struct("*").alias("row"))
-        .select("member.*", "row", F.xxhash64(F.col("row").cast("string")).alias("tie"))
-        .withColumn("copy", F.row_number().over(copies))
-        .where("copy = 1")
-        .join(kept.select("member.*"), ["id", "hash"])
-        .select("row.*")
+    # Only the members that go, and the few that stay but have several rows, ever meet the texts.
+    verdicts = prints.groupBy("member").count().join(kept.withColumn("stays", F.lit(True)), "member", "left")
+    affected = stored(verdicts.where("stays IS NULL OR count > 1").select("member.*", "stays"))
+
+    def among(members: DataFrame, how: str) -> DataFrame:
+        members = measured(members.drop("stays"))
+        return docs.join(
+            members, (identity["id"] == members["id"]) & (identity["hash"] == members["hash"]), how
+        )
+
+    untouched, repeated = among(affected, "left_anti"), affected.where("stays")
+    if repeated.isEmpty():
+        return untouched
+    copies = Window.partitionBy("member").orderBy(F.xxhash64(F.col("row").cast("string")))
+    rows = among(repeated, "left_semi").select(identity.alias("member"), F.struct("*").alias("row"))
+    return untouched.union(
+        rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")
     )
 
 

@@ -59,6 +59,11 @@ def test_equally_frequent_groups_rank_by_value_with_null_last(codes):
     assert_rows(ops.top_groups(codes, "code", 3), [("a", 2, 1), ("b", 2, 2), (None, 2, 3)])
 
 
+def test_the_first_rows_have_nulls_last_whichever_way_they_are_sorted(codes):
+    assert_rows(ops.head_rows(codes, 2, "n", out="rank"), [(1, "b", 1), (2, "a", 2)])
+    assert_rows(ops.head_rows(codes, 1, ops.desc("n")), [(6, "a")])
+
+
 def test_each_block_is_ranked_alone_with_nulls_last_in_both_directions(table):
     pay = table("block string, amount int", (None, None), (None, 1), (None, 2), ("x", 9))
     rising, falling = (ops.sort_within_blocks(pay, "block", way("amount")) for way in (ops.asc, ops.desc))

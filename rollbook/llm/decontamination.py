@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, lru_cache, reduce
 from itertools import groupby
 
 import numpy as np
@@ -38,6 +38,7 @@ _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _PAIRS_AT_ONCE = 2**21
 # Up to this many bytes of items, an index is worth the seventeenfold room that saves probes.
 _ROOMY_INDEX_BYTES = 2**20
+_REMEMBERED_ITEMS = 2**10
 
 Shingle = tuple[bytes, ...]
 Passage = tuple[float, int, int]
@@ -252,6 +253,18 @@ class _Search:
             indexes.append((size, HammingIndex(fingerprints, radius, compact), numbers, places))
         return indexes
 
+    @cached_property
+    def _shingled(self) -> Callable[[int], tuple[int, int, Counter, int]]:
+        """For an item: its words, the words of its shingles, the shingles, and their weight."""
+
+        @lru_cache(_REMEMBERED_ITEMS)
+        def shingled(item: int) -> tuple[int, int, Counter, int]:
+            words = _plain_words(self._items[item : item + 1])
+            shape = len(words.starts), min(self._matching.shingle_words, len(words.starts))
+            return *shape, Counter(_shingles(words, 0, *shape)), int(_weights(words, 0, *shape).sum())
+
+        return shingled
+
     def __call__(self, texts: pa.Array) -> Columns:
         words, found = _plain_words(texts), [[] for _ in range(len(texts))]
         ids = self._shard.value["item_id"]
@@ -276,11 +289,7 @@ class _Search:
         It begins and ends on a hit, a shingle of the item. So every run of hits is weighed, except those that
         share too little or weigh too much to reach the threshold.
         """
-        item_words = _plain_words(self._items[item : item + 1])
-        length = int(item_words.counts[0])
-        width = min(self._matching.shingle_words, length)
-        whole_item = (item_words, 0, length, width)
-        wanted, item_weight = Counter(_shingles(*whole_item)), int(_weights(*whole_item).sum())
+        length, width, wanted, item_weight = self._shingled(item)
         first, slack = int(words.first[row]), length // 4
         end, least, best = first + int(words.counts[row]), self._matching.min_similarity, (0.0, 0, 0)
         around = ((max(first, start - slack), min(end, start + length + slack)) for start in starts)

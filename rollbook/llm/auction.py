@@ -13,13 +13,13 @@ of one layer in a shorter lattice, which is solved in the same way.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import list_sums, offsets_of, ranges
@@ -67,6 +67,24 @@ def cheapest_paths(layers: DataFrame, run_layers: int = 32) -> DataFrame:
     return steps.selectExpr("lattice", f"place * {run_layers} + step AS place", "choice")
 
 
+def cheapest_choices(kinds: Column, arcs_by_kind: Mapping[str, Sequence[Arc]]) -> Column:
+    """The choices of `cheapest_paths` for a lattice that is short enough to be one list of `kinds` of layer.
+
+    Kinds are named without commas. A lattice without a path gives null.
+    """
+
+    def choices(listed: str) -> list[int] | None:
+        auction = Auction([arcs_by_kind[kind] for kind in listed.split(",")], 0)
+        return auction.trace(0) if auction.converge(0) < math.inf else None
+
+    def solve(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remembered = lru_cache(_REMEMBERED_RUNS)(choices)
+        for batch in batches:
+            yield pa.array([remembered(listed) for listed in batch.to_pylist()], pa.list_(pa.int32()))
+
+    return F.arrow_udf(solve, "array<int>")(F.array_join(kinds, ","))
+
+
 class Auction:
     """The prices of a lattice's nodes on the way to one `destination` state behind its last layer."""
 

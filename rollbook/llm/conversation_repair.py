@@ -2,7 +2,10 @@
 
 A sound conversation is empty, or an optional system turn and then user and assistant turns in pairs. The
 states of that grammar, before and after each turn, are the nodes of a lattice, and the edits are its arcs.
-`auction` finds the cheapest path. No step gathers a whole conversation, so one may be of any length.
+`auction` finds the cheapest path.
+
+Conversations are weighed first. One that fits in a single run of the auction is gathered and repaired after
+one shuffle. The others are numbered, diagnosed and solved across tasks, so they may be of any length.
 """
 
 from __future__ import annotations
@@ -13,9 +16,11 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.auction import cheapest_paths
+from rollbook.llm.auction import cheapest_choices, cheapest_paths
 from rollbook.llm.stages import stored
 from rollbook.operators import join_inner, join_lookup, number_within_group
+from rollbook.operators.equijoin import equijoin
+from rollbook.plans import measured
 
 BLANK, DUPLICATE, TRUNCATED = FAULTS = ("blank", "duplicate", "truncated")
 DELETE, INSERT, KEEP, REROLE = "Delete", "Insert", "Keep", "Rerole"
@@ -33,6 +38,8 @@ _LEGAL_NEIGHBOURS = ("su", "ua", "au")
 _END, _UNKNOWN_ROLE, _WHITE_SPACE = "end", "?", " \t\n\x0b\x0c\r"
 _ARCS = "array<struct<source int, target int, cost long, edits array<struct<edit string, role string>>>>"
 _KEY = ["conv_id", "place"]
+_SOLVED = [*_KEY, "turn", "old_role", "text", "fault", "illegal", "kind", "choice"]
+_MAX_GATHERED_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -57,7 +64,7 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), run_t
 
     Turns are taken by `turn`, nulls first, then by role and text, so a repeated row is a duplicate. A null
     role or text is empty, and rows without `conv_id` form one conversation. An empty table gives no rows.
-    Other columns are ignored.
+    Other columns are ignored. `run_turns` shapes the plan and never the result.
     """
     if min(astuple(costs)) < 1:
         raise ValueError("edit costs must be positive")
@@ -67,16 +74,17 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), run_t
         "coalesce(string(role), '') AS old_role",
         "coalesce(string(text), '') AS text",
     )
-    order = [F.isnotnull("turn"), "turn", "old_role", "text"]
-    rows = number_within_group(rows, "conv_id", order, "place", size_col="size")
-    rows = rows.withColumn("place", F.col("place") - 1)
-    layers = stored(_with_ends(_diagnosed(rows))).withColumn("arcs", _arcs_by_kind(costs)[F.col("kind")])
-    paths = cheapest_paths(
-        layers.select(F.col("conv_id").alias("lattice"), "place", "size", "arcs"), run_turns
-    )
-    edits = join_inner(layers, paths.withColumnRenamed("lattice", "conv_id").hint("merge"), _KEY)
-    edits = join_lookup(edits, rows.hint("merge"), _KEY, "text")
-    edits = edits.selectExpr("*", "posexplode(arcs[choice].edits) AS (step, made)")
+    weight = F.sum(F.octet_length("old_role") + F.octet_length("text"))
+    is_long = ((F.count("*") >= run_turns) | (weight > _MAX_GATHERED_BYTES)).alias("is_long")
+    long_ids = stored(rows.groupBy("conv_id").agg(is_long).where("is_long").select("conv_id"))
+    if long_ids.isEmpty():
+        layers = _solved_gathered(rows, costs)
+    else:
+        long_ids = measured(long_ids)
+        short, long = (equijoin(rows, long_ids, "conv_id", how=how) for how in ("left_anti", "left_semi"))
+        layers = _solved_gathered(short, costs).union(_solved_in_runs(stored(long), costs, run_turns))
+    made = _arcs_by_kind(costs)[F.col("kind")][F.col("choice")]["edits"]
+    edits = layers.select("*", F.posexplode(made).alias("step", "made"))
 
     edit = F.col("made.edit")
     own = [
@@ -113,23 +121,65 @@ def repair_report(edits: DataFrame) -> DataFrame:
     )
 
 
+def _solved_gathered(rows: DataFrame, costs: EditCosts) -> DataFrame:
+    """The layers of short conversations, each with its findings and its `choice` of arc."""
+    turns = F.col("turns")
+
+    def diagnosed(turn: Column, place: Column) -> Column:
+        role, text = turn["old_role"], turn["text"]
+        earlier = F.slice(turns, 1, place)
+        seen = F.exists(earlier, lambda other: (other["old_role"] == role) & (other["text"] == text))
+        return F.struct(*_findings(role, _last_mark(text), seen, F.get(turns, place - 1)["old_role"]))
+
+    gathered = rows.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "old_role", "text"))).alias("turns")
+    )
+    kinds = F.array_append(F.col("findings.kind"), _END)
+    arcs = {kind: [(a["source"], a["target"], a["cost"]) for a in _arcs(kind, costs)] for kind in _kinds()}
+    solved = gathered.withColumn("findings", F.transform(turns, diagnosed)).withColumns(
+        {"kind": kinds, "choice": cheapest_choices(kinds, arcs)}
+    )
+    layers = F.posexplode_outer(F.arrays_zip("turns", "findings", "kind", "choice")).alias("place", "layer")
+    fields = ("turns.*", "findings.fault", "findings.illegal", "kind", "choice")
+    return solved.select("conv_id", layers).select(
+        "conv_id", F.col("place").cast("long"), *(f"layer.{field}" for field in fields)
+    )
+
+
+def _solved_in_runs(rows: DataFrame, costs: EditCosts, run_turns: int) -> DataFrame:
+    """The same layers for conversations of any length. No task holds more than a run of one."""
+    order = [F.isnotnull("turn"), "turn", "old_role", "text"]
+    rows = number_within_group(rows, "conv_id", order, "place", size_col="size")
+    rows = rows.withColumn("place", F.col("place") - 1)
+    layers = stored(_with_ends(_diagnosed(rows)))
+    arcs = _arcs_by_kind(costs)[F.col("kind")].alias("arcs")
+    paths = cheapest_paths(layers.select(F.col("conv_id").alias("lattice"), "place", "size", arcs), run_turns)
+    solved = join_inner(layers, paths.withColumnRenamed("lattice", "conv_id").hint("merge"), _KEY)
+    return join_lookup(solved, rows.hint("merge"), _KEY, "text").select(*_SOLVED)
+
+
+def _last_mark(text: Column) -> Column:
+    return F.right(F.rtrim(text, F.lit(_WHITE_SPACE)), F.lit(1))
+
+
+def _findings(role: Column, last_mark: Column, seen: Column, role_before: Column) -> list[Column]:
+    """A turn's first `fault`, whether its role is `illegal` there, and the `kind` that picks its arcs."""
+    initial, before = (F.substring(name, 1, 1) for name in (role, role_before))
+    fault = F.when(last_mark == "", BLANK).when(seen, DUPLICATE).when(~last_mark.isin(*".!?"), TRUNCATED)
+    illegal = F.coalesce(~F.concat(before, initial).isin(*_LEGAL_NEIGHBOURS), F.lit(False))
+    kind = F.concat_ws(" ", F.when(initial.isin(*"sua"), initial).otherwise(_UNKNOWN_ROLE), fault)
+    return [fault.alias("fault"), illegal.alias("illegal"), kind.alias("kind")]
+
+
 def _diagnosed(rows: DataFrame) -> DataFrame:
-    """The rows without their texts, with their `fault`, `illegal` and the `kind` that picks their arcs."""
-    last = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
-    slim = stored(rows.withColumns({"last": last, "text": F.unhex(F.sha2("text", 256))}))
-    initial = F.substring("old_role", 1, 1)
+    """The numbered rows with their findings, and without their texts."""
+    slim = stored(rows.withColumns({"last": _last_mark(F.col("text")), "text": F.unhex(F.sha2("text", 256))}))
     firsts = slim.groupBy("conv_id", "old_role", "text").agg(F.min("place").alias("place"))
     firsts = firsts.select(*_KEY, F.lit(True).alias("is_first"))
-    before = slim.select("conv_id", (F.col("place") + 1).alias("place"), initial.alias("before"))
-    fault = (
-        F.when(F.col("last") == "", BLANK)
-        .when(F.isnull("is_first"), DUPLICATE)
-        .when(~F.col("last").isin(*".!?"), TRUNCATED)
-    )
-    illegal = F.coalesce(~F.concat("before", initial).isin(*_LEGAL_NEIGHBOURS), F.lit(False))
-    kind = F.concat_ws(" ", F.when(initial.isin(*"sua"), initial).otherwise(_UNKNOWN_ROLE), fault)
+    before = slim.selectExpr("conv_id", "place + 1 AS place", "old_role AS before")
+    findings = _findings(F.col("old_role"), F.col("last"), F.isnull("is_first"), F.col("before"))
     return join_lookup(join_lookup(slim, firsts.hint("merge"), _KEY), before.hint("merge"), _KEY).select(
-        *_KEY, "size", "turn", "old_role", fault.alias("fault"), illegal.alias("illegal"), kind.alias("kind")
+        *_KEY, "size", "turn", "old_role", *findings
     )
 
 
@@ -144,9 +194,13 @@ def _with_ends(rows: DataFrame) -> DataFrame:
     return rows.withColumn("extra", extra).withColumns(changes).drop("extra")
 
 
-def _arcs_by_kind(costs: EditCosts) -> Column:
+def _kinds() -> list[str]:
     kinds = [f"{initial} {fault}".strip() for initial in (*"sua", _UNKNOWN_ROLE) for fault in ("", *FAULTS)]
-    arcs = {kind: _arcs(kind, costs) for kind in (*kinds, _END)}
+    return [*kinds, _END]
+
+
+def _arcs_by_kind(costs: EditCosts) -> Column:
+    arcs = {kind: _arcs(kind, costs) for kind in _kinds()}
     return F.from_json(F.lit(json.dumps(arcs)), f"map<string, {_ARCS}>")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.auction import Auction, cheapest_paths
 from rollbook.llm.conversation_repair import EditCosts, repair_conversations, repaired_turns
 from rollbook.llm.queries import repair_digests
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.llm.brute_force import ODD_TEXTS, cheapest_repair, repair_summary
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -106,6 +106,21 @@ def test_all_short_and_some_odd_conversations_match_a_plain_search(table):
     assert_rows(digests, [(conv_id, *repair_summary(rows)) for conv_id, rows in conversations.items()])
 
 
+def test_odd_conversations_get_the_same_edits_gathered_and_in_runs(table):
+    chance, roles = random.Random(3), ["user", "assistant"] * 3 + ["system", "agent", "User", "", None]
+    texts = [*ODD_TEXTS, "ok.", "ok?\r\n", "no!\xa0"]
+    rows = [
+        (conv_id, turn, chance.choice(roles), chance.choice(texts))
+        for conv_id in [None, *range(40)]
+        for turn in chance.choices([None, *range(-3, 9)], k=12)
+    ]
+    turns = table(TURNS, *rows, *rows)
+    gathered = repair_conversations(turns)
+    plan = plan_of(gathered)
+    assert "Join" not in plan and plan.count("hashpartitioning") == 1
+    assert_rows(repair_conversations(turns, run_turns=5), gathered.collect())
+
+
 def test_other_costs_are_minimised_too(table):
     chance, costs = random.Random(2), EditCosts(rerole=4, delete=7, insert=1, truncated=5)
     roles = ["system", "user", "assistant"]

@@ -3,7 +3,7 @@
 A familiar title gets the code it usually has. Any other is taken as a set of three-letter fragments,
 which survive typos, shortening and a change of word order. Each code's profile is the sum of its
 titles' fragments, weighted up where few codes share them, so that `BA in` counts for little. The
-title gets the code whose profile is closest. Titles are compared with codes, never with each other.
+title gets the code whose profile is closest. It is compared only with the codes that could be.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import holds
-from rollbook.operators import join_anti, join_inner, join_lookup, value_counts
-from rollbook.plans import measured, pin, pin_together
+from rollbook.operators import best_matches, join_anti, join_inner, join_lookup, value_counts
+from rollbook.plans import pin, pin_together
 from rollbook.sources import read_table
 from rollbook.storage import Outputs
 
@@ -56,24 +56,13 @@ def usual_codes(examples: DataFrame) -> DataFrame:
 
 def nearest_codes(titles: DataFrame, profiles: DataFrame) -> DataFrame:
     """The code with the closest profile, and its cosine, for each of the distinct titles."""
-    # Profiles grow with the code list, not with the rows. While they are small enough to broadcast, a
-    # title's scores are summed in the task that holds it and no pair of title and code is shuffled.
-    profiles = measured(profiles)
-    pieces = titles.repartition("title").withColumn("fragment", F.explode(fragments(F.col("title"))))
-    lengths = (
-        join_inner(pieces, profiles.select("fragment", "rarity").distinct(), "fragment")
-        .groupBy("title")
-        .agg(F.sqrt(F.sum(F.col("rarity") ** 2)).alias("length"))
-    )
-    best = (
-        join_inner(pieces, profiles, "fragment")
-        .groupBy("title", "cip_code")
-        .agg(F.round(F.sum(F.col("rarity") * F.col("weight")), 9).alias("score"))
-        .groupBy("title")
-        .agg(F.max(F.struct("score", "cip_code")).alias("best"))
-    )
-    return best.join(lengths, "title").selectExpr(
-        "title", "best.cip_code AS guessed_code", "least(best.score / length, 1) AS confidence"
+    pieces = titles.select("title", F.explode(fragments(F.col("title"))).alias("fragment"))
+    known = join_inner(pieces, profiles.select("fragment", "rarity").distinct(), "fragment")
+    queries = pin(known.selectExpr("title AS query", "fragment AS feature", "rarity AS weight"))
+    lengths = queries.groupBy("query").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    best = best_matches(queries, profiles.selectExpr("cip_code AS vector", "fragment AS feature", "weight"))
+    return best.join(lengths, "query").selectExpr(
+        "query AS title", "vector AS guessed_code", "least(score / length, 1) AS confidence"
     )
 
 

@@ -52,6 +52,7 @@ from rollbook.operators.joins import (
     lookup_first,
     mark_membership,
 )
+from rollbook.operators.nearest import best_matches
 from rollbook.operators.numbering import assign_pseudonyms, number_rows, number_within_group, pseudonymize
 from rollbook.operators.ordering import (
     head_rows,
@@ -98,6 +99,7 @@ __all__ = [
     "align_by_position",
     "asc",
     "assign_pseudonyms",
+    "best_matches",
     "carry_annotations",
     "change_summary",
     "check_references",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook import operators as ops
 from rollbook.codes import OVERVIEW_SHEETS
+from rollbook.operators.nearest import bounded_terms, partial_scores
 from rollbook.operators.similarity import candidate_pairs
 from rollbook.operators.transport import best_plan
 from rollbook.reports.comment_matching import comment_row_matching
@@ -162,3 +163,36 @@ def test_titles_are_ranked_by_similarity_then_by_use(table):
         ("??", None, None, None, None, None),
     ]
     assert_rows(match_titles(uncoded, coded, 0.6), expected)
+
+
+def test_best_matches_equal_scoring_all_pairs_with_ties_zeros_and_nulls(table):
+    chance, features = random.Random(5), [None, *range(24)]
+
+    def sparse(size):
+        return {feature: float(chance.randrange(4)) for feature in chance.sample(features, size)}
+
+    vectors = {name: sparse(chance.randint(1, 9)) for name in range(40)}
+    queries = {name: sparse(chance.randint(1, 7)) for name in [None, *range(200)]} | {-1: {99: 1.0}}
+    expected = []
+    for query, asked in queries.items():
+        scores = [
+            (sum(asked[feature] * weights[feature] for feature in shared), vector)
+            for vector, weights in vectors.items()
+            if (shared := asked.keys() & weights.keys())
+        ]
+        if scores:
+            expected.append((query, *reversed(max(scores))))
+
+    def long(name, listed):
+        rows = ((key, *entry) for key, weights in listed.items() for entry in weights.items())
+        return table(f"{name} long, feature long, weight double", *rows)
+
+    assert_rows(ops.best_matches(long("query", queries), long("vector", vectors)), expected)
+    assert ops.best_matches(long("query", queries), long("vector", {})).isEmpty()
+
+
+def test_a_feature_that_everything_has_brings_no_pairs_together(table):
+    rows = [entry for name in range(300) for entry in ((name, -1, 0.3), (name, name, 1.0))]
+    postings = table("vector long, feature long, vector_weight double", *rows)
+    terms = bounded_terms(table("query long, feature long, weight double", *rows), postings)
+    assert partial_scores(terms, postings).count() == 300

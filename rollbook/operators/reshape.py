@@ -11,7 +11,7 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions import names
@@ -20,6 +20,7 @@ from rollbook.functions.names import Names, columns, name_list
 from rollbook.operators.dedupe import columns_except
 from rollbook.operators.equijoin import equijoin
 from rollbook.operators.filters import drop_null_rows
+from rollbook.operators.numbering import number_rows
 from rollbook.plans import TooManyRowsError, domain_of, literal_table
 
 MAX_NUMBERED_COLUMNS = 1000
@@ -117,16 +118,15 @@ def wide_lines(df: DataFrame, index: str, column: str, value: str, fill: str | N
     Sorting by `part` and `index` puts the header first. Rows with a null label are left out.
     """
     long = drop_null_rows(df, [index, column])
-    heading, line = names.column(column), Window.orderBy(names.column(column))
-    whole_line = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbering = {"slot": F.row_number().over(line), "width": F.count("*").over(whole_line)}
-    slots = long.select(heading).distinct().withColumns(numbering)  # the header line
+    heading = names.column(column)
+    slots = number_rows(long.select(heading).distinct(), column, "slot")
+    slots = slots.withColumn("slot", F.col("slot").cast("int"))
 
     def entries(text: Column) -> Column:
         return F.sort_array(F.collect_list(F.struct("slot", text.cast("string").alias("text"))))
 
     header = slots.agg(F.array_prepend(entries(heading)["text"], index).alias("cells"))
-    cells = filled_line(entries(names.column(value)), F.max("width"), fill)
+    cells = filled_line(entries(names.column(value)), F.lit(slots.count()), fill)
     rows = equijoin(long, slots, column).groupBy(names.column(index))
     body = rows.agg(F.array_prepend(cells, names.column(index).cast("string")).alias("cells"))
     return body.withColumn("part", F.lit(1)).unionByName(

@@ -50,7 +50,7 @@ def worksheet_lines(rows: DataFrame, version: int) -> DataFrame:
     row = line(number, cells_under_headers(), student_id, F.lit(None), surplus_cells())
     titles = {"Description:": "description", "Link:": "link"}
     banner = F.array(*(F.array(F.concat_ws(" ", F.lit(title), name)) for title, name in titles.items()))
-    numbered = join_inner(rows, tables.select(*table_key, "table_no"), table_key)
+    numbered = join_inner(rows.hint("merge"), tables.select(*table_key, "table_no"), table_key)
     parts = {
         "banner": tables.where("table_no = 1").select(
             *SHEET_KEY, F.posexplode(banner).alias("row_no", "cells")
@@ -83,7 +83,8 @@ def read_catalog(spark: SparkSession, path: str, reports: DataFrame | None = Non
         "cells": F.slice("cells", 3, F.size("cells")),
     }
     lines = csv_lines(scan_files(spark, path, "part-*", sheets.select("folder"))).withColumns(lead)
-    lines = pin(lines.drop("file_path")).where(F.col("table").startswith(_TABLE))
+    # Spark takes the lines to be as small as the list of their folders, and would broadcast them.
+    lines = pin(lines.drop("file_path")).where(F.col("table").startswith(_TABLE)).hint("merge")
     is_header = F.col("number") == _ROW_HEADER
     headers = lines.where(is_header).join(sheets, "folder").selectExpr(
         "folder", "table", *SHEET_KEY, "cells AS headers"

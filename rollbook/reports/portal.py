@@ -94,7 +94,9 @@ def catalog_rows(followed: DataFrame, tables: DataFrame, crosswalk: DataFrame) -
     rows = tables.dropna(subset="row_no").withColumnRenamed("url", "table_url")
     rows = rows.withColumn("state_id", null_if_empty(F.get("cell_texts", (place - 1).cast("int"))))
     ids = crosswalk.select("detail", "student_id")
-    return join_crosswalk(join_inner(rows, wanted, "table_url"), ids, "state_id", "detail", match_nulls=False)
+    # Spark takes the rows to be as small as the compressed pages, and would broadcast them.
+    rows = join_inner(rows.hint("merge"), wanted, "table_url")
+    return join_crosswalk(rows, ids, "state_id", "detail", match_nulls=False)
 
 
 def dead_links(followed: DataFrame, tables: DataFrame) -> DataFrame:

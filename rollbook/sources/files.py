@@ -148,11 +148,11 @@ def _listing(folders: DataFrame, address: str, glob: str, pattern: Sequence[str]
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = fs.FileSystem.from_uri(address)
         top = top.rstrip("/")
-        waiting, seen = [path for batch in batches for path in batch["file_path"].to_pylist()], 0
+        waiting, found, seen = [path for batch in batches for path in batch["file_path"].to_pylist()], [], 0
         while waiting and seen < budget:
             place = system.get_file_info(posixpath.join(top, waiting.pop()))
             entries = [place] if place.is_file else system.get_file_info(fs.FileSelector(place.path))
-            found, seen = [], seen + len(entries)
+            seen += len(entries)
             for entry in entries:
                 relative, name = entry.path[len(top) + 1 :], entry.base_name
                 levels, is_mark = relative.split("/"), any(fnmatchcase(name, mark) for mark in _WRITER_MARKS)
@@ -162,7 +162,7 @@ def _listing(folders: DataFrame, address: str, glob: str, pattern: Sequence[str]
                     waiting.append(relative)
                 elif fnmatchcase(name, glob) and len(levels) >= len(pattern) and not is_mark:
                     found.append((relative, False, entry.size, entry.mtime_ns // 1000))
-            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_ENTRY)))
+        yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_ENTRY)))
         yield pa.RecordBatch.from_struct_array(
             pa.array([(w, True, 0, None) for w in waiting], pa.struct(_ENTRY))
         )

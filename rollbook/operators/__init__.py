@@ -48,6 +48,7 @@ from rollbook.operators.joins import (
     join_lookup,
     join_outer,
     join_semi,
+    join_streamed_lookup,
     join_with_indicator,
     lookup_first,
     mark_membership,
@@ -140,6 +141,7 @@ __all__ = [
     "join_lookup",
     "join_outer",
     "join_semi",
+    "join_streamed_lookup",
     "join_similar",
     "join_with_indicator",
     "letter_grams",

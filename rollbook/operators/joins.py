@@ -11,8 +11,12 @@ from rollbook.functions.names import Names, column, name_list, quoted
 from rollbook.operators.dedupe import dedupe_by_position
 from rollbook.operators.equijoin import equijoin
 from rollbook.operators.numbering import number_rows, number_within_group
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import salted_join, salted_lookup_sides
 from rollbook.operators.sort_keys import Order
+from rollbook.plans.bounds import MAX_BROADCAST_BYTES, weight_of
+
+# A hash table cannot spill to disk, so a task builds one from at most this many bytes.
+MAX_HASHED_BYTES = 256 * 2**20
 
 Suffixes = tuple[str, str]
 SUFFIXES = ("_x", "_y")
@@ -64,6 +68,23 @@ def join_lookup(
     return equijoin(left, right, on, how="left", match_nulls=match_nulls)
 
 
+def join_streamed_lookup(left: DataFrame, right: DataFrame, on: Names, columns: Names) -> DataFrame:
+    """`join_lookup` for many wide rows, which pass through the tasks without being sorted or held.
+
+    A light right side is broadcast. Otherwise hot keys are split and a task hashes its share of the right
+    side; only if that share is too heavy to hold are the sides sorted. The right side and the left one's
+    keys are read more than once.
+    """
+    right = _only(right, on, columns)
+    weight = weight_of(right)
+    if weight <= MAX_BROADCAST_BYTES:
+        return join_lookup(left, right.hint("broadcast"), on)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    method = "shuffle_hash" if weight <= tasks * MAX_HASHED_BYTES else "merge"
+    left, right = salted_lookup_sides(left, right, on)
+    return join_lookup(left, right.hint(method), [*name_list(on), "_salt"]).drop("_salt")
+
+
 def join_crosswalk(
     df: DataFrame, xwalk: DataFrame, left_on: Names, right_on: Names, match_nulls: bool = True
 ) -> DataFrame:

@@ -77,6 +77,19 @@ def salted_join(
     return joined.drop("_side", "_in_rows", "_in_columns", "_left_shared", "_right_shared")
 
 
+def salted_lookup_sides(left: DataFrame, right: DataFrame, on: Names) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a lookup with one more key, `_salt`, that splits the left rows of each hot key.
+
+    The salt comes from a row's content, so nothing is sorted, but identical rows stay together.
+    """
+    hot = hot_keys(left, right, on).select(*columns(on), F.col("grid_rows").alias("_salts")).hint("broadcast")
+    left, right = (equijoin(side, hot, on, how="left") for side in (left, right))
+    content = F.xxhash64(F.to_json(F.struct(*columns(left.columns))))
+    own = F.when(F.isnotnull("_salts"), F.pmod(content, F.col("_salts")).cast("int")).otherwise(0)
+    every = F.expr("explode(sequence(0, nvl(_salts, 1) - 1))")
+    return left.withColumn("_salt", own).drop("_salts"), right.withColumn("_salt", every).drop("_salts")
+
+
 def _dealt(df: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row into one line of its key's grid along `own`, and copy it along `other`."""
     # Salting by place spreads even identical rows. Sorting first makes a repeated task deal them alike.

@@ -12,7 +12,7 @@ from rollbook.operators import (
     count_by_rules,
     join_anti,
     join_inner,
-    join_lookup,
+    join_streamed_lookup,
     lookup_first,
 )
 from rollbook.plans import cached
@@ -53,7 +53,7 @@ class Crosswalk:
 
     def mask(self, rows: DataFrame) -> DataFrame:
         """The rows under their pseudonyms, without id, name and email."""
-        return join_lookup(rows, self.read(), "student_id", "name_masked").drop(*IDENTIFYING_COLUMNS)
+        return join_streamed_lookup(rows, self.read(), "student_id", "name_masked").drop(*IDENTIFYING_COLUMNS)
 
 
 def salary_layouts(rows: DataFrame) -> DataFrame:

@@ -1,27 +1,31 @@
 """Exact headcounts for any number of overlapping population rules at once.
 
-Joining rows to rules would multiply the table by the number of rules. Instead every rule is one
-bit on a page of a few thousand. An inverted index gives each value of a column the bits of the rules
-that allow it; a combination of values meets the rules whose bits survive all its columns, and a
-person those of any of their rows. What is shuffled is thus a few integers per person and page.
+Joining rows to rules would multiply the table by the number of rules. Instead every rule is one bit of
+a word, and similar rules share words. A rule is filed under the values of its most selective column, its
+anchor, so a combination of values visits only the words that are filed under one of its own. It meets
+the rules whose bits survive all its columns, and a person those of any of their rows. Only words with
+a bit left are kept, so the work follows the rules that are met and not the rules that there are.
 
-The index is built by the executors, and the facts are read twice however many pages there are.
+The index is built by the executors, and the facts are read twice however many rules there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.names import column, columns
 from rollbook.operators.counts import value_counts
 from rollbook.operators.equijoin import equijoin
-from rollbook.plans import measured, pin
-from rollbook.plans.bounds import MAX_BROADCAST_BYTES
+from rollbook.plans import measured, pin, pin_together, spread
+from rollbook.plans.bounds import fits_broadcast
 
+# The words that a combination meets travel in one row for each page of so many rules.
 RULES_PER_PAGE = 4096
+# People are dealt out to so many tasks that each gets about this many words at most.
+WORDS_PER_TASK = 2_000_000
 _WORD_BITS = 64
 
 
@@ -42,82 +46,106 @@ def count_by_rules(
     if not dimensions:
         raise ValueError("no list column of the rules is named like a column of the facts")
     lists = F.array(*(F.sort_array(F.array_distinct(c.cast("array<string>"))) for c in columns(dimensions)))
-    keyed = pin(rules.withColumn("_allowed", lists))
-    index = _RuleIndex(keyed.select("_allowed").distinct())
+    keyed, combinations = pin_together(
+        rules.withColumn("_allowed", lists), value_counts(facts, dimensions, out="_rows")
+    )
+    index = _RuleIndex(keyed.select("_allowed").distinct(), combinations, dimensions)
     results = {out: F.zeroifnull("_people" if id_col else "_rows")}
     if rows_out:
         results[rows_out] = F.zeroifnull("_rows")
-    counts = _count(facts, dimensions, index, id_col).join(index.weighed(index.rules), ["_page", "_bit"])
-    counted = keyed.join(index.weighed(counts), "_allowed", "left")
-    return counted.withColumns(results).drop("_allowed", "_page", "_bit", "_people", "_rows")
+    method = _join_method(index.rules.select("_allowed"))
+    counts = _count(facts, dimensions, index.met(), id_col).join(index.rules.hint(method), ["_word", "_bit"])
+    counted = keyed.join(counts.select("_allowed", "_people", "_rows").hint(method), "_allowed", "left")
+    return counted.withColumns(results).drop("_allowed", "_people", "_rows")
 
 
 class _RuleIndex:
-    """Distinct `rules`, each with the `_page` and `_bit` that stand for it."""
-
-    def __init__(self, distinct: DataFrame):
-        sizes = F.lit(1), F.size(F.flatten(F.array_compact("_allowed"))), F.length(F.to_json("_allowed"))
-        fullest, n_values, n_bytes = (total or 0 for total in distinct.agg(*map(F.sum, sizes)).first())
-        self._pages = fullest // RULES_PER_PAGE + 1
-        paged = distinct.withColumn("_page", F.pmod(F.hash(F.to_json("_allowed")), F.lit(self._pages)))
-        bit = F.row_number().over(Window.partitionBy("_page").orderBy("_allowed")) - 1
-        self.rules = pin(paged.withColumn("_bit", bit))
-        if self._pages > 1:
-            fullest = self.rules.agg(F.max("_bit")).first()[0]
-        self._words = fullest // _WORD_BITS + 1
-        self._is_light = n_bytes + n_values * self._words * _WORD_BITS // 8 <= MAX_BROADCAST_BYTES
-
-    def weighed(self, part: DataFrame) -> DataFrame:
-        """A table with a row per rule or listed value, to be broadcast only if the whole index is light."""
-        return part.hint("broadcast" if self._is_light else "merge")
-
-    def met(self, combinations: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-        """Each combination of values with the bits of the rules `_met`, on every `_page` that has any."""
-        lists = self.rules.selectExpr("_page", "_bit", "posexplode(_allowed) AS (_place, values)")
-        listed = self._bitmaps(lists.withColumn("_value", F.explode("values")), "_listed", "_value")
-        indifferent = self._bitmaps(lists.where("values IS NULL"), "_indifferent")
-        texts = F.array(*(value.cast("string") for value in columns(dimensions)))
-        values = combinations.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(self._pages - 1))))
-        values = values.select("*", F.posexplode(texts).alias("_place", "_value"))
-        values = equijoin(values, self.weighed(listed), ["_page", "_place", "_value"], how="left")
+    """Distinct `rules`, each with the `_word` and `_bit` that stand for it."""
+
+    def __init__(self, distinct: DataFrame, combinations: DataFrame, dimensions: Sequence[str]):
+        self._combinations, self._dimensions = combinations, dimensions
+        # The estimates only choose the anchors, and any choice gives the same counts.
+        varieties = combinations.agg(*map(F.approx_count_distinct, self._keys())).first()
+        shares = F.array(*(F.array_size(F.get("_allowed", p)) / max(n, 1) for p, n in enumerate(varieties)))
+        # The rule that allows everything is anchored past the last column.
+        anchor = F.coalesce(F.array_position(shares, F.array_min(shares)) - 1, F.lit(len(dimensions)))
+        anchored = distinct.withColumn("_anchor", anchor.cast("int"))
+        ordered = anchored.orderBy("_anchor", F.get("_allowed", "_anchor"), "_allowed")
+        self.rules = pin(ordered.withColumn("_number", F.monotonically_increasing_id())).selectExpr(
+            "_allowed",
+            "_anchor",
+            f"_number DIV {RULES_PER_PAGE} AS _page",
+            f"_number DIV {_WORD_BITS} * {len(dimensions) + 1} + _anchor AS _word",
+            f"int(_number % {_WORD_BITS}) AS _bit",
+        )
+
+    def met(self) -> DataFrame:
+        """Each combination of values with the bits of the rules `_met`, in every `_word` that has any."""
+        entries, keys = pin(self._entries()), self._keys()
+        method = _join_method(entries)
+        anchors = entries.where("_is_anchor").selectExpr("_key", "_page", "_word", "_open", "_listed AS _met")
+        listed = entries.select("_word", "_key", "_listed").hint(method)
+        visits = F.explode(F.array(*keys, _key(F.lit(len(keys)), F.lit(None))))
+        met = spread(self._combinations).withColumn("_key", visits).join(anchors.hint(method), "_key")
+        for place, key in enumerate(keys):
+            met = met.withColumn("_key", key).join(listed, ["_word", "_key"], "left")
+            met = met.withColumn("_met", F.expr(f"_met & (nvl(_listed, 0) | _open[{place}])"))
+            met = met.drop("_listed").where("_met != 0")
+        return met.drop("_key", "_open")
+
+    def _keys(self) -> list[Column]:
+        return [_key(F.lit(place), value) for place, value in enumerate(columns(self._dimensions))]
+
+    def _entries(self) -> DataFrame:
+        """Per word and value, the rules that have it `_listed`; and those that leave each column `_open`."""
+        rules = self.rules.withColumn("_mask", F.expr("shiftleft(1L, _bit)"))
+        places = range(len(self._dimensions))
+        unlisted = (F.expr(f"bit_or(if(_allowed[{place}] IS NULL, _mask, 0))") for place in places)
+        words = rules.groupBy("_word").agg(F.min("_page").alias("_page"), F.array(*unlisted).alias("_open"))
+        lists = rules.selectExpr("*", "posexplode(concat(_allowed, array(array(null)))) AS (_place, _values)")
         return (
-            equijoin(values, self.weighed(indifferent), ["_page", "_place"], how="left")
-            .groupBy(*columns(combinations.columns), "_page")
-            .agg(self.word_by_word("bit_and(nvl(_listed[{0}], 0) | nvl(_indifferent[{0}], 0))"))
-            .where("size(array_remove(_met, 0L)) > 0")
+            lists.withColumn("_value", F.explode("_values"))
+            .groupBy("_word", _key(F.col("_place"), F.col("_value")).alias("_key"))
+            .agg(F.bit_or("_mask").alias("_listed"), F.expr("bool_or(_place = _anchor) AS _is_anchor"))
+            .join(words.hint("merge"), "_word")
         )
 
-    def word_by_word(self, aggregate: str) -> Column:
-        """A bitmap `_met` from an aggregate in which `{0}` stands for the number of a word."""
-        return F.expr(f"array({', '.join(map(aggregate.format, range(self._words)))}) AS _met")
 
-    def _bitmaps(self, entries: DataFrame, name: str, *more: str) -> DataFrame:
-        keys = ["_page", "_place", *more]
-        words = entries.repartition(*keys).groupBy(*keys, F.expr(f"int(_bit DIV {_WORD_BITS}) AS word"))
-        words = words.agg(F.expr(f"bit_or(shiftleft(1L, _bit % {_WORD_BITS})) AS bits"))
-        sparse = words.groupBy(*keys).agg(F.expr("map_from_entries(collect_list((word, bits))) AS words"))
-        return sparse.selectExpr(*keys, f"transform(sequence(0, {self._words - 1}), n -> words[n]) AS {name}")
+def _key(place: Column, value: Column) -> Column:
+    """A column's place and value as one text, which is the place alone for a null."""
+    return F.concat_ws(":", place.cast("string"), value.cast("string"))
+
 
+def _join_method(side: DataFrame) -> str:
+    return "broadcast" if fits_broadcast(side) else "merge"
 
-def _count(facts: DataFrame, dimensions: Sequence[str], index: _RuleIndex, id_col: str | None) -> DataFrame:
-    """The `_rows` and `_people` of each `_page` and `_bit` that anything meets."""
-    combinations = index.met(value_counts(facts, dimensions, out="_rows"), dimensions)
+
+def _count(facts: DataFrame, dimensions: Sequence[str], met: DataFrame, id_col: str | None) -> DataFrame:
+    """The `_rows` and `_people` of each `_word` and `_bit` that anything meets."""
     if id_col is None:
-        patterns = combinations.selectExpr("_page", "_met", "_rows", "0 AS _people")
+        patterns = met.selectExpr("_word", "_met", "_rows", "0 AS _people")
     else:
-        combinations = pin(combinations)
-        identified = facts.where(column(id_col).isNotNull())
-        identified = identified.select(column(id_col).alias("_id"), *columns(dimensions))
-        people = equijoin(identified, measured(combinations), dimensions).groupBy("_id", "_page")
-        people = people.agg(index.word_by_word("bit_or(_met[{0}])"))
-        patterns = value_counts(people, ["_page", "_met"], out="_people").unionByName(
-            combinations.select("_page", "_met", "_rows"), allowMissingColumns=True
-        )
+        pages = met.groupBy(*columns(dimensions), "_rows", "_page")
+        pages = pin(pages.agg(F.collect_list(F.struct("_word", "_met")).alias("_words")))
+        people = _people(facts, dimensions, pages, id_col).selectExpr("_word", "_met", "1 AS _people")
+        patterns = people.unionByName(pages.select(F.inline("_words"), "_rows"), allowMissingColumns=True)
+    totals = [F.sum(name).alias(name) for name in ("_rows", "_people")]
     return (
-        patterns.selectExpr("_page", "_rows", "_people", "posexplode(_met) AS (word, bits)")
-        .where("bits != 0")
-        .selectExpr("*", f"explode(sequence(0, {_WORD_BITS - 1})) AS bit")
-        .where("bit_get(bits, bit) = 1")
-        .groupBy("_page", F.expr(f"word * {_WORD_BITS} + bit AS _bit"))
-        .agg(F.sum("_rows").alias("_rows"), F.sum("_people").alias("_people"))
+        patterns.groupBy("_word", "_met")
+        .agg(*totals)
+        .selectExpr("*", f"explode(sequence(0, {_WORD_BITS - 1})) AS _bit")
+        .where("bit_get(_met, _bit) = 1")
+        .groupBy("_word", "_bit")
+        .agg(*totals)
     )
+
+
+def _people(facts: DataFrame, dimensions: Sequence[str], pages: DataFrame, id_col: str) -> DataFrame:
+    """Per person and `_word`, the bits of the rules `_met` by any of their rows."""
+    n_words = pages.agg(F.sum(F.col("_rows") * F.size("_words"))).first()[0] or 0
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, n_words // WORDS_PER_TASK + 1)
+    identified = facts.where(column(id_col).isNotNull())
+    identified = identified.select(column(id_col).alias("_id"), *columns(dimensions)).distinct()
+    visits = equijoin(identified, measured(pages.drop("_rows")), dimensions).select("_id", "_page", "_words")
+    words = visits.repartition(tasks, "_id", "_page").select("_id", "_page", F.inline("_words"))
+    return words.groupBy("_id", "_page", "_word").agg(F.bit_or("_met").alias("_met"))

@@ -113,6 +113,24 @@ def test_a_hundred_times_the_rules_take_no_more_scans_and_none_is_collected(spar
         assert (counted.agg(F.sum("headcount")).first()[0], seen.value) == (total, 2 * 3000)
 
 
+def test_rules_that_a_person_does_not_meet_add_little_to_the_shuffle(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(5000).selectExpr("id AS who", "id % 10 AS level")
+
+    def shuffled(plan):
+        own, below = plan.metrics().get("dataSize"), plan.children()
+        n_bytes = own.get().value() if plan.nodeName() == "Exchange" else 0
+        return n_bytes + sum(shuffled(below.apply(n)) for n in range(below.size()))
+
+    def weight(count):
+        rules = spark.range(count).selectExpr("array(id) AS level")
+        total = ops.count_by_rules(facts, rules, "who").agg(F.sum("headcount"))
+        assert total.collect()[0][0] == 5000
+        return shuffled(total._jdf.queryExecution().executedPlan())
+
+    assert weight(10_000) < 2 * weight(100)
+
+
 def test_spreading_never_lowers_the_number_of_tasks(spark, settings, tmp_path):
     spark.range(0, ROWS, 1, 1).write.parquet(path := str(tmp_path / "one file"))
     for df in (spark.read.parquet(path), spark.range(0, ROWS, 1, 2)):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.codes import STATE_ID_HEADER
 from rollbook.functions import digest
 from rollbook.operators import dedupe_by_position, filter_in, join_inner, join_lookup, join_semi, stack_tables
-from rollbook.plans import pin, pin_together
+from rollbook.plans import measured, pin, pin_together
 from rollbook.reports.error_changes import (
     CHANGE_HEADERS,
     change_log,
@@ -182,7 +182,7 @@ def workbook_change_log(
         raise ValueError("name two different versions, or none")
     files = versioned(drive_files(spark, data_dir, "errors/", ".xlsx", folder, table="error_files"))
     decoded = pin(workbook_rows(files if report is None else files.where(F.col("report") == report)))
-    books = pin(compared_versions(decoded, (old, new) if new else None))
+    books = measured(pin(compared_versions(decoded, (old, new) if new else None)))
     rows = error_sheets(join_inner(decoded, books, "file_path"))
     tops, body = pin_together(
         sheet_tops(rows, [*_SIDE_KEY, "version_no"]),

@@ -95,6 +95,19 @@ def test_a_delivered_log_holds_every_comment_column(spark, rough, tmp_path):
     assert_rows(lost, [(report, *note) for report in ("aid", "fees") for note in notes])
 
 
+def test_a_delivered_log_has_no_side_files_in_its_sheet_folders(spark, made_up, tmp_path):
+    # Made up for the test.
+    book = workbook({"E1": grid(["SOCSEC1"], ["01"], first_row=3)})
+    folder = write_files(tmp_path / "in", {"aid v1.xlsx": book, "aid v2.xlsx": book})
+    tables = made_up(lookups=[{"entry_id": 1, "list_name": "merge_sheet", "code": "E2"}])
+    out = Outputs(spark, str(tmp_path / "out"), "")
+    log = workbook_change_log(spark, tables, out.folder, folder=folder)
+    assert_rows(log.select("sheet", "state_id", "new_error"), [("E1", "01", "No")])
+    sheets = sheets_in(out, "logs")
+    assert sheet_rows(sheets["aid", "E1"])[2:] == [["SOCSEC1", "New Error?"], ["01", "No"]]
+    assert all(file.name.startswith("part-") for sheet in sheets.values() for file in sheet.iterdir())
+
+
 def test_the_worklist_does_not_depend_on_the_order_of_arrival(spark, medium, reports, tmp_path):
     expected = []
     for report, versions in reports.items():
